@@ -17,7 +17,7 @@ from pyspark.sql.types import DateType
 from freguesia.config import FlowConfig
 from freguesia.operators.lookup import Lookup
 from freguesia.operators.matching import Dictionary
-from freguesia.plans import cities, customers, gold, landing, publishing, transactions, validation
+from freguesia.plans import cities, customers, gold, ingest_log, landing, publishing, transactions, validation
 from freguesia.plans.validation import CUSTOMERS, TRANSACTIONS, Dataset, ValidatedDay
 from freguesia.runtime import checkpoint, concurrently
 from freguesia.sources import deliveries
@@ -103,6 +103,18 @@ class Flow:
         tables = (self.cube, self.pivot, self.customers, self.transactions)
         return publishing.check_gold(self.config.gold_dir, *(table.read() for table in tables))
 
+    def audit(self) -> list[DataFrame]:
+        """Report drift between the logged runs, and landed copies that were altered or lost since."""
+        records = checkpoint(ingest_log.parse_lines(ingest_log.read_lines(self.spark, self.log_dir)))
+        findings = {
+            "drift_alerts": ingest_log.drift_alerts(records),
+            "damaged_copies": landing.verify_copies(records).where(F.col("status") != "intact"),
+        }
+        return [
+            publishing.report(Table(self.spark, f"{self.config.catalog_dir}/{name}"), rows, name)
+            for name, rows in findings.items()
+        ]
+
     def backfill(self, days: Sequence[date] | None = None) -> DataFrame:
         """Build one cube per landed day, from that day's files alone and as of that day.
 

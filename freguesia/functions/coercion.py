@@ -1,12 +1,15 @@
 """Tolerant typing of cleaned text: a value that does not fit becomes null and never fails a job.
 
-Each rule spells out the forms it accepts, because Spark's casts alone accept more than is safe
-(``2024`` as a date, digits of other scripts). No result depends on ANSI mode or the time zone.
+Each rule takes a column's name and spells out the forms it accepts, because Spark's casts alone accept
+more than is safe (``2024`` as a date, digits of other scripts). No result depends on ANSI mode or on
+the session's time zone.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from freguesia.functions.text import quoted
+
 MONEY = "decimal(18,2)"
 TIER = "decimal(6,0)"
 
@@ -14,55 +17,67 @@ TIER = "decimal(6,0)"
 # one row per day: about 213,000 rows.
 FIRST_YEAR, LAST_YEAR = 1678, 2261
 
-_ISO_DATE = r"^\d{4}-\d\d-\d\d(?: (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d)?\z"
 _DAY_FIRST_DATE = r"^(\d\d?)/(\d\d?)/(\d{4})\z"
-
 _PLAIN_NUMBER = r"^[+-]?+(?:\d++\.?+\d*+|\.\d++)\z"
 _EXPONENT_NUMBER = r"^[+-]?+(?:\d++\.?+\d*+|\.\d++)[eE][+-]?\d+\z"
 
 
-def to_date(text: Column) -> Column:
-    """``YYYY-MM-DD``, optionally with ``HH:MM:SS``, or day-first ``D/M/YYYY``, as a date."""
-    day = (
-        F.when(text.rlike(_ISO_DATE), text)
-        .when(text.rlike(_DAY_FIRST_DATE), F.regexp_replace(text, _DAY_FIRST_DATE, "$3-$2-$1"))
-        .try_cast("date")
-    )
-    return F.when(F.year(day).between(FIRST_YEAR, LAST_YEAR), day)
+def to_timestamp(column: str) -> Column:
+    """``YYYY-MM-DD``, optionally with ``HH:MM:SS``, or day-first ``D/M/YYYY``; midnight by default."""
+    text = quoted(column)
+    years = f"BETWEEN '{FIRST_YEAR}' AND '{LAST_YEAR}'"
+    # The common ISO forms are told by their separators, which is much faster than a pattern. The
+    # cast then checks the digits between them.
+    separators = ", ".join(f"substr({text}, {position}, 1)" for position in (5, 8, 11, 14, 17))
+    return F.expr(f"""
+        try_cast(CASE
+            WHEN octet_length({text}) IN (10, 19) AND concat({separators}) IN ('--', '-- ::')
+                 AND substr(binary({text}), -1) BETWEEN binary('0') AND binary('9')
+                 AND substr({text}, 1, 4) {years}
+            THEN {text}
+            WHEN {text} RLIKE r'{_DAY_FIRST_DATE}' AND substr({text}, -4) {years}
+            THEN regexp_replace({text}, r'{_DAY_FIRST_DATE}', '$3-$2-$1')
+        END AS timestamp_ntz)
+    """)
 
 
-def to_timestamp(text: Column) -> Column:
-    """The forms of :func:`to_date` with their time of day kept, midnight if there is none."""
-    day = to_date(text)
-    has_time = day.isNotNull() & text.contains(":")
-    return F.when(has_time, text.try_cast("timestamp_ntz")).otherwise(day.cast("timestamp_ntz"))
+def to_date(column: str) -> Column:
+    """The forms of :func:`to_timestamp`, without the time of day."""
+    return to_timestamp(column).cast("date")
 
 
-def to_decimal(text: Column, decimal_type: str) -> Column:
-    """A number with a decimal point and an optional exponent, rounded half away from zero."""
-    exact = text.try_cast(decimal_type)
-    # An exponent such as 1e-999999999 would make the exact conversion build a gigantic number,
-    # so the magnitude is looked at in floating point first.
-    magnitude = F.abs(text.try_cast("double"))
-    scientific = F.when(magnitude < 1e-40, F.lit(0).cast(decimal_type)).when(magnitude < 1e40, exact)
-    return F.when(text.rlike(_PLAIN_NUMBER), exact).when(text.rlike(_EXPONENT_NUMBER), scientific)
+def _decimal(text: str, decimal_type: str) -> str:
+    # An exponent such as 1e-999999999 would make the exact conversion build a gigantic number, so
+    # the magnitude is looked at in floating point first.
+    return f"""
+        try_cast(CASE
+            WHEN {text} RLIKE r'{_PLAIN_NUMBER}' THEN {text}
+            WHEN {text} NOT RLIKE r'{_EXPONENT_NUMBER}' THEN NULL
+            WHEN abs(try_cast({text} AS double)) < 1e-40 THEN '0'
+            WHEN abs(try_cast({text} AS double)) < 1e40 THEN {text}
+        END AS {decimal_type})
+    """
 
 
-def to_money(text: Column) -> Column:
-    """An amount, rounded to cents."""
-    return to_decimal(text, MONEY)
+def to_money(column: str) -> Column:
+    """A number with a decimal point and an optional exponent, rounded half away from zero to cents."""
+    return F.expr(_decimal(quoted(column), MONEY))
 
 
-def to_tier(text: Column) -> Column:
-    """A loyalty tier, rounded to a whole number."""
-    return to_decimal(text, TIER)
+def to_tier(column: str) -> Column:
+    """A number as in :func:`to_money`, rounded to a whole number."""
+    return F.expr(_decimal(quoted(column), TIER))
 
 
-def to_id(text: Column) -> Column:
+def to_id(column: str) -> Column:
     """A number whose exact value is whole and fits 64 bits: ``12``, ``0012``, ``12.0``, ``1.2e1``."""
-    value = to_decimal(text, "decimal(38,19)")
-    # A whole 64-bit value has at most 19 significant digits; more would be hidden by rounding.
-    digits = F.length(F.btrim(F.regexp_replace(text, r"[eE].*|\D", ""), F.lit("0")))
-    whole = value.try_cast("bigint")
-    is_whole = (value == whole.cast("decimal(19,0)")) & (digits <= 19) & ((whole != 0) | (digits == 0))
-    return F.when(text.rlike(r"^\d{1,18}\z"), text.try_cast("bigint")).when(is_whole, whole)
+    text = quoted(column)
+    value = _decimal(text, "decimal(38,19)")
+    # Rounding to 19 places could hide a fraction, but not from a count of the significant digits.
+    digits = rf"length(btrim(regexp_replace({text}, r'[eE].*|\D', ''), '0'))"
+    return F.expr(rf"""
+        CASE
+            WHEN {text} RLIKE r'^\d++\z' THEN try_cast({text} AS bigint)
+            WHEN {value} % 1 = 0 AND {digits} <= if({value} = 0, 0, 19) THEN try_cast({value} AS bigint)
+        END
+    """)

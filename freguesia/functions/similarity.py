@@ -23,17 +23,17 @@ def _hits(short: str, long: str) -> list[int]:
     return [places.get(char, 0) for char in long]
 
 
-def _lcs_ratio(hits: list[int], width: int) -> float:
-    """Bit-parallel LCS (Hyyrö, 2004) over the output of :func:`_hits`, as a percentage."""
+def _lcs_length(hits: list[int], width: int) -> int:
+    """Bit-parallel LCS (Hyyrö, 2004) over the output of :func:`_hits`."""
     row = ones = (1 << width) - 1
     for hit in hits:
         matched = row & hit
         row = (row + matched) | (row - matched)
-    return 200 * (ones & ~row).bit_count() / (width + len(hits))
+    return (ones & ~row).bit_count()
 
 
 def _whole(a: str, b: str) -> float:
-    return _lcs_ratio(_hits(a, b), len(a))
+    return 200 * _lcs_length(_hits(a, b), len(a)) / (len(a) + len(b))
 
 
 def _fragment(a: str, b: str, floor: float) -> float:
@@ -43,13 +43,14 @@ def _fragment(a: str, b: str, floor: float) -> float:
         width = len(short)
         if width > len(long) or floor >= 100:
             continue
-        hits = _hits(short, long)
-        for start in range(1 - width, len(long)):
-            window = hits[start if start > 0 else 0 : start + width]
-            # A window whose leading edge matches nothing is no better than its neighbour.
-            edge = window[0] if start + width > len(long) else window[-1]
-            if edge and 200 * (len(window) - window.count(0)) > floor * (width + len(window)):
-                best = max(best, _lcs_ratio(window, width))
+        hits, at_most = _hits(short, long), 0
+        for end in range(1, len(long) + width):
+            window = hits[end - width if end > width else 0 : end]
+            # The LCS grows only when a matching character enters the window, and then by one.
+            at_most += end <= len(long) and window[-1] != 0
+            if 200 * at_most > floor * (width + len(window)):
+                at_most = _lcs_length(window, width)
+                best = max(best, 200 * at_most / (width + len(window)))
                 floor = max(floor, best)
     return best
 
@@ -83,7 +84,7 @@ def similarity_of(a: str, b: str, at_least: float = 0.0) -> float:
     stretch = max(len(a), len(b)) / min(len(a), len(b))
     best = _whole(a, b) if 200 / (1 + stretch) > floor else 0.0
     if stretch < FRAGMENT_FROM:
-        if several_words:
+        if several_words and max(best, floor) < WORD_ORDER_WEIGHT * 100:
             best = max(best, WORD_ORDER_WEIGHT * _any_word_order(words_a, words_b))
         return round(best, 6)
 

@@ -1,4 +1,8 @@
-"""White space, missing-value markers and column names."""
+"""White space, missing-value markers and column names.
+
+The cleaning rules take a column's name and are written as SQL. Every job applies them to many
+columns, and building them operator by operator would take hundreds of calls into the JVM.
+"""
 
 import re
 
@@ -18,27 +22,36 @@ MISSING_MARKERS = (
 )
 
 
-def strip(text: Column) -> Column:
-    """Remove outer Unicode white space."""
+def quoted(name: str) -> str:
+    """A column name as an SQL identifier, whatever characters it holds."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _stripped(text: str) -> str:
     # Trimming by a character set is slow, and nearly all values start and end in visible ASCII.
-    last = F.substring(text, -1, 1)
-    unpadded = (last >= "!") & (last <= "~") & (text >= "!") & (text < "~")
-    return F.when(unpadded, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
+    return f"""
+        if({text} BETWEEN '!' AND '~' AND substr(binary({text}), -1) BETWEEN X'21' AND X'7E',
+           {text}, btrim({text}, '{WHITE_SPACE}'))
+    """
+
+
+def _unless_missing(text: str) -> str:
+    return f"if({text} IN {MISSING_MARKERS}, NULL, {text})"
 
 
-def is_missing(text: Column) -> Column:
-    """True for null, empty text or an exact missing marker. Nothing is trimmed first."""
-    return F.coalesce(text, F.lit("")).isin(*MISSING_MARKERS)
+def strip(column: str) -> Column:
+    """The text without outer Unicode white space."""
+    return F.expr(_stripped(quoted(column)))
 
 
-def missing_to_null(text: Column) -> Column:
-    """Turn empty text and missing markers into null."""
-    return F.when(~text.isin(*MISSING_MARKERS), text)
+def missing_to_null(column: str) -> Column:
+    """The text, or null if it is empty or exactly a missing marker. Nothing is trimmed first."""
+    return F.expr(_unless_missing(quoted(column)))
 
 
-def clean_text(text: Column) -> Column:
-    """Trimmed text, or null if nothing but white space or a missing marker was there."""
-    return missing_to_null(strip(text))
+def clean_map_values(column: str) -> Column:
+    """A map of texts with :func:`strip` and then :func:`missing_to_null` applied to its values."""
+    return F.expr(f"transform_values({quoted(column)}, (_, text) -> {_unless_missing(_stripped('text'))})")
 
 
 def upper_snake(header: Column) -> Column:

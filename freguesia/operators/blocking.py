@@ -1,14 +1,21 @@
 """Finding the pairs of match keys that are worth scoring, by equi-joins on what they share."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from freguesia.functions.similarity import FRAGMENT_FROM, TINY_FRAGMENT_ABOVE
+from freguesia.functions.similarity import FRAGMENT_FROM, TINY_FRAGMENT_ABOVE, similarity, similarity_of
+from freguesia.operators.cleaning import compute_once
+from freguesia.operators.expand import expand_rows
 from freguesia.operators.lookup import count_by
+from freguesia.runtime import parallelism
 
 # Two keys are candidates if they share this part of the smaller one's trigrams. Two typos in ten
 # letters, which is about what the match threshold allows, leave four trigrams of ten.
 MIN_SHARED_TRIGRAMS = 0.33
+# Against this few entries, scoring every pair costs less than finding candidates.
+COMPARE_ALL_UP_TO = 200
 
 
 def _words(key: Column | str) -> Column:
@@ -80,6 +87,28 @@ def candidate_pairs(values: DataFrame, entries: DataFrame) -> DataFrame:
     return _sharing_trigrams(values, entries).unionByName(_sharing_a_word(values, entries)).distinct()
 
 
+def score_pairs(pairs: DataFrame) -> DataFrame:
+    """Add the ``score`` of each ``value_key`` and ``match_key``."""
+    spread = pairs.repartition(parallelism(pairs.sparkSession))
+    return compute_once(spread, {"score": similarity("value_key", "match_key")})
+
+
+def similar_pairs(
+    values: DataFrame, entries: DataFrame, at_least: float, compare_all_up_to: int = COMPARE_ALL_UP_TO
+) -> DataFrame:
+    """The pairs that score ``at_least``: all of them for a few entries, else the candidates among them."""
+    few = [row.match_key for row in entries.select("match_key").take(compare_all_up_to + 1)]
+    if len(few) > compare_all_up_to:
+        return score_pairs(candidate_pairs(values, entries)).where(F.col("score") >= at_least)
+
+    def close_entries(value_key: str) -> Iterator[tuple[str, float]]:
+        scores = ((key, similarity_of(value_key, key, at_least)) for key in few)
+        return (pair for pair in scores if pair[1] >= at_least)
+
+    spread = values.select("value_key").repartition(parallelism(values.sparkSession))
+    return expand_rows(spread, close_entries, ["value_key"], "match_key string, score double")
+
+
 def compact(text: Column) -> Column:
     """A stand-in of bounded length that is equal for equal texts: the text, or its SHA-256."""
     return F.when(F.octet_length(text) <= 64, text).otherwise(F.concat(F.lit("#"), F.sha2(text, 256)))

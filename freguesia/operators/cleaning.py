@@ -1,21 +1,19 @@
 """Minimal cleaning of a raw table: names, white space, empty rows and types. Nothing shuffles."""
 
-import operator
 from collections import defaultdict
 from collections.abc import Callable, Collection, Mapping
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from freguesia.functions.text import missing_to_null, strip, upper_snake_name
+from freguesia.functions.text import missing_to_null, quoted, strip, upper_snake_name
 
-Coercion = Callable[[Column], Column]
+Coercion = Callable[[str], Column]
 
 
 def named(name: str) -> Column:
     """The column with exactly this name, even if it holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    return F.col(quoted(name))
 
 
 def require_columns(df: DataFrame, *names: str) -> DataFrame:
@@ -39,35 +37,37 @@ def normalize_columns(df: DataFrame) -> DataFrame:
 def clean_columns(df: DataFrame) -> DataFrame:
     """Trim every text column and turn blanks and missing markers into null."""
     texts = [name for name, kind in df.dtypes if kind == "string"]
-    trimmed = df.withColumns({name: strip(named(name)) for name in texts})
-    return trimmed.withColumns({name: missing_to_null(named(name)) for name in texts})
-
-
-def has_content(df: DataFrame, ignore: Collection[str] = ()) -> Column:
-    """True for rows with a value in some column outside ``ignore``."""
-    return reduce(operator.or_, (named(c).isNotNull() for c in df.columns if c not in ignore))
-
-
-def drop_empty_rows(df: DataFrame, ignore: Collection[str] = ()) -> DataFrame:
-    """Drop rows that are null in every column outside ``ignore``."""
-    return df.where(has_content(df, ignore))
+    trimmed = df.withColumns({name: strip(name) for name in texts})
+    return trimmed.withColumns({name: missing_to_null(name) for name in texts})
 
 
 def compute_once(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """Like ``withColumns``, for costly expressions that are filtered on afterwards.
 
-    Spark pushes a filter below a projection by pasting the expression into it, once per use. A
-    filter cannot pass a generator, so the values are handed on through one that emits one row.
+    Spark pushes a filter below a projection by pasting the expression into it, once per use. That
+    repeats the work and can make the generated method too long for the JVM to compile. A filter
+    cannot pass a generator, so the values are handed on through one that emits a single row.
     """
     if not columns:
         return df
     computed = df.withColumns(dict(columns))
-    others = [named(name) for name in computed.columns if name not in columns]
-    handed_on = computed.select(*others, F.inline(F.array(F.struct(*map(named, columns)))))
-    return handed_on.select(*map(named, computed.columns))
+    others = [quoted(name) for name in computed.columns if name not in columns]
+    handed_on = computed.selectExpr(*others, f"inline(array(struct({', '.join(map(quoted, columns))})))")
+    return handed_on.selectExpr(*map(quoted, computed.columns))
+
+
+def is_empty_row(df: DataFrame, ignore: Collection[str] = ()) -> Column:
+    """True for rows that are null in every column outside ``ignore``."""
+    return F.expr(" AND ".join(f"{quoted(name)} IS NULL" for name in df.columns if name not in ignore))
+
+
+def drop_empty_rows(df: DataFrame, ignore: Collection[str] = ()) -> DataFrame:
+    """Drop the rows of :func:`is_empty_row`."""
+    marked = compute_once(df, {"_is_empty": is_empty_row(df, ignore)})
+    return marked.where("NOT _is_empty").drop("_is_empty")
 
 
 def coerce_columns(df: DataFrame, coercions: Mapping[str, Coercion]) -> DataFrame:
     """Type the listed columns that ``df`` has. Bad values become null; rows always stay."""
-    present = {name: rule(named(name)) for name, rule in coercions.items() if name in df.columns}
+    present = {name: rule(name) for name, rule in coercions.items() if name in df.columns}
     return compute_once(df, present)

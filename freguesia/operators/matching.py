@@ -37,7 +37,7 @@ def dictionary_keys(lines: DataFrame) -> DataFrame:
 
     Of names that share a key, the last one wins, at the place of the first.
     """
-    names = lines.select("line_no", strip(F.col("line_text")).alias("name"))
+    names = lines.select("line_no", strip("line_text").alias("name"))
     return (
         compute_once(names, {"match_key": match_key("name")})
         .where(F.col("match_key") != "")

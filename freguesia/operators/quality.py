@@ -61,7 +61,7 @@ def profile_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     is_text = {name: kind == "string" for name, kind in df.dtypes}
     values = F.array(*(named(name).cast("string") for name in columns))
     cells = df.select(F.posexplode(values).alias("column_no", "value"))
-    distinct = count_by(cells, "column_no", "value").withColumn("value", missing_to_null(F.col("value")))
+    distinct = count_by(cells, "column_no", "value").withColumn("value", missing_to_null("value"))
 
     def profile(column_no: int, name: str) -> Column:
         here = F.col("column_no") == column_no
@@ -82,7 +82,7 @@ def profile_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def lost_values(cleaned: DataFrame, coercions: Mapping[str, Coercion], *carry: str) -> DataFrame:
     """One row (``column_name``, ``lost_text``) per value that typing would turn into null."""
-    lost = [F.when(rule(named(c)).isNull(), named(c)).alias(c) for c, rule in coercions.items()]
+    lost = [F.when(rule(c).isNull(), named(c)).alias(c) for c, rule in coercions.items()]
     return (
         cleaned.select(*carry, *lost)
         .unpivot(list(carry), list(coercions), "column_name", "lost_text")

@@ -74,7 +74,7 @@ def repeated_customer_ids(typed_snapshots: DataFrame) -> DataFrame:
 
 def repeated_transactions(cleaned_ledger: DataFrame) -> DataFrame:
     """Rows delivered more than once, and the value that their copies add to the scores."""
-    amount = F.greatest(to_money(F.col("valor_transacao")), F.lit(0))
+    amount = F.greatest(to_money("valor_transacao"), F.lit(0))
     return (
         cleaned_ledger.groupBy(*ledger.SOURCE_COLUMNS)
         .agg(

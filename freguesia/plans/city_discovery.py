@@ -10,10 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from freguesia.functions.measures import sum_counts
-from freguesia.functions.similarity import similarity, similarity_of
+from freguesia.functions.similarity import similarity_of
 from freguesia.functions.spelling import display_case, match_key
-from freguesia.operators.blocking import candidate_pairs, compact, one_edit_links
-from freguesia.operators.cleaning import compute_once
+from freguesia.operators.blocking import candidate_pairs, compact, one_edit_links, score_pairs, similar_pairs
 from freguesia.operators.components import connected_components
 from freguesia.operators.expand import expand_rows
 from freguesia.operators.lookup import Lookup, count_by
@@ -91,10 +90,6 @@ def propose_entries(
     return small_table(pool.sparkSession, report, _PROPOSALS)
 
 
-def _scored(pairs: DataFrame) -> DataFrame:
-    return compute_once(pairs, {"score": similarity("value_key", "match_key")})
-
-
 class BlockedMatch(NamedTuple):
     """Matches, and how many pairs were scored for them against how many there are."""
 
@@ -111,7 +106,7 @@ def match_by_blocking(
     entries, entry_count = checkpoint_measured(entries.select("match_key"), n=F.count("*"))
     exact = entries.select(F.col("match_key").alias("value_key"), "match_key", F.lit(100.0).alias("score"))
     inexact = keys.join(exact.select("value_key"), "value_key", "left_anti")
-    scored, pair_count = checkpoint_measured(_scored(candidate_pairs(inexact, entries)), n=F.count("*"))
+    scored, pair_count = checkpoint_measured(score_pairs(candidate_pairs(inexact, entries)), n=F.count("*"))
     best = (
         scored.unionByName(exact)
         .where(F.col("score") >= threshold)
@@ -143,8 +138,7 @@ def learn_names(keys: DataFrame) -> DataFrame:
             F.col("value_key").alias("match_key"), evidence.alias("name_evidence")
         )
         parents = (
-            _scored(candidate_pairs(band, names))
-            .where(F.col("score") >= VARIANT_SCORE)
+            similar_pairs(band, names, VARIANT_SCORE)
             .join(names, "match_key")
             .join(band, "value_key")
             .where(F.col("name_evidence") >= evidence * VARIANT_DOMINANCE)

@@ -56,7 +56,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     instant = F.when(stamp.rlike(_UTC_INSTANT), stamp.try_cast("timestamp"))
     is_valid = instant.isNotNull() & _is_one_object(json) & _has_text(json, "source_file")
     return (
-        lines.where(strip(F.col("line_text")) != "")
+        lines.where(strip("line_text") != "")
         .withColumn("json", F.regexp_replace("line_text", _UP_TO_BARE_NAN, "$1null"))
         .withColumn("record", F.from_json(json, RECORD_SCHEMA, _STRICT_JSON))
         .withColumn("is_valid", F.coalesce(is_valid, F.lit(False)))

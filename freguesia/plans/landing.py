@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from freguesia.operators.expand import expand_rows
-from freguesia.runtime import checkpoint, checkpoint_measured
+from freguesia.runtime import checkpoint, checkpoint_measured, parallelism
 from freguesia.sources.blobs import read_blocks, write_file
 from freguesia.sources.csv_files import FileSet, profile_files, read_pieces
 from freguesia.sources.deliveries import RECORD_SUFFIX
@@ -111,3 +111,31 @@ def land(
 def append_to_log(manifest: DataFrame, log_dir: str) -> None:
     """Add the records of a manifest to the JSON-lines ingest log. A rerun is logged again."""
     manifest.where("readable").select("record").write.mode("append").text(log_dir)
+
+
+def _current_checksum(path: str) -> Iterator[tuple[str | None]]:
+    digest = hashlib.sha256()
+    try:
+        for block in read_blocks(path):
+            digest.update(block)
+    except FileNotFoundError:
+        yield (None,)
+    else:
+        yield (digest.hexdigest(),)
+
+
+def verify_copies(log_records: DataFrame) -> DataFrame:
+    """Hash each logged copy again: its ``status`` is 'intact', 'altered' or 'missing'.
+
+    A copy that was landed more than once is held against its latest record.
+    """
+    logged = (
+        log_records.where(F.col("bronze_path").isNotNull())
+        .groupBy("bronze_path")
+        .agg(F.max_by("sha256", "ingest_ts").alias("logged_sha256"))
+        .repartition(parallelism(log_records.sparkSession))
+    )
+    found = F.col("found_sha256")
+    status = F.when(found.isNull(), "missing").when(found == F.col("logged_sha256"), "intact")
+    hashed = expand_rows(logged, _current_checksum, ["bronze_path"], "found_sha256 string")
+    return hashed.withColumn("status", status.otherwise("altered"))

@@ -4,11 +4,12 @@ import logging
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from freguesia.functions.rfv import STANDARD_RULES, RfvRules
 from freguesia.operators.keys import require_primary_key
-from freguesia.operators.lookup import Lookup, count_by
+from freguesia.operators.lookup import Lookup
 from freguesia.operators.matching import MATCH_THRESHOLD
 from freguesia.plans import checks, cities, customers, gold, transactions
 from freguesia.runtime import concurrently
@@ -34,10 +35,11 @@ def report(table: Table, rows: DataFrame, title: str) -> DataFrame:
 
 
 def report_set_aside(table: Table, rows: DataFrame, what: str) -> DataFrame:
-    """Store rows that were set aside and warn with their number by ``reason``."""
-    stored = table.replace(rows)
-    if counts := dict(count_by(stored, "reason").collect()):
-        logger.warning("%s: %s; listed in %s.", what, counts, table.path)
+    """Store rows that were set aside, with their reasons, and warn if there are any."""
+    written = Observation()
+    stored = table.replace(rows.observe(written, F.count("*").alias("n_rows")))
+    if n_rows := written.get["n_rows"]:
+        logger.warning("%s: %d, listed with the reasons in %s.", what, n_rows, table.path)
     return stored
 
 

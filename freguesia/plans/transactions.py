@@ -12,7 +12,7 @@ from freguesia.operators.cleaning import (
     clean_columns,
     coerce_columns,
     drop_empty_rows,
-    has_content,
+    is_empty_row,
     require_columns,
 )
 from freguesia.operators.lookup import Lookup
@@ -63,7 +63,7 @@ def typed_keeping_empty(raw: DataFrame) -> DataFrame:
     from here it reads no more columns than it uses.
     """
     rows = clean_columns(raw)
-    marked = rows.withColumn("is_empty", ~has_content(rows, ignore=["ingest_date"]))
+    marked = rows.withColumn("is_empty", is_empty_row(rows, ignore=["ingest_date"]))
     return coerce_columns(marked, COERCIONS)
 
 

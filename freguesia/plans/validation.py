@@ -7,14 +7,15 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import cached_property
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freguesia.functions.coercion import to_id, to_money, to_tier, to_timestamp
-from freguesia.functions.text import clean_text, upper_snake
-from freguesia.operators.cleaning import Coercion, clean_columns, coerce_columns
+from freguesia.functions.text import clean_map_values, upper_snake
+from freguesia.operators.cleaning import Coercion, clean_columns, coerce_columns, drop_empty_rows
 from freguesia.sources.csv_files import FileSet, explode_records, read_pieces, with_header
 from freguesia.sources.deliveries import list_day
 from freguesia.sources.tables import Table
@@ -25,6 +26,8 @@ HEADER_COLLISION, MISSING_COLUMN = "header_collision", "missing_required_column"
 
 # A CSV export gives this many extra columns a column of their own; any others share a JSON column.
 MAX_EXTRA_COLUMNS = 100
+# Up to this many rejected files are filtered out by id in the scan; more than that by a join.
+_MAX_LISTED_REJECTS = 1_000
 
 
 class Field(NamedTuple):
@@ -93,8 +96,8 @@ def parse(pieces: DataFrame, dataset: Dataset) -> DataFrame:
     problem = F.coalesce("problem", F.when(F.col("is_header"), F.col("header_problem")))
     is_data = ~F.col("is_header") & F.col("header_problem").isNull()
 
-    def extra_value(name):
-        return clean_text(F.try_element_at("fields", F.array_position(names, name).cast("int")))
+    def extra_value(name: Column) -> Column:
+        return F.try_element_at("fields", F.array_position(names, name).cast("int"))
 
     texts = (
         explode_records(located)
@@ -106,9 +109,10 @@ def parse(pieces: DataFrame, dataset: Dataset) -> DataFrame:
             problem.alias("problem"),
             F.when(problem.isNotNull(), F.col("path")).alias("path"),
         )
+        .withColumn("extras", clean_map_values("extras"))
     )
-    has_extra = F.array_max(F.map_values("extras")).isNotNull()
-    kept = clean_columns(texts).where(F.coalesce(*dataset.columns, "problem").isNotNull() | has_extra)
+    rows = clean_columns(texts).withColumn("any_extra", F.array_max(F.map_values("extras")))
+    kept = drop_empty_rows(rows, ignore=["file_id", "extras"]).drop("any_extra")
     return coerce_columns(kept, {f.name: f.coercion for f in dataset.fields if f.coercion})
 
 
@@ -152,17 +156,22 @@ class ValidatedDay:
         files = FileSet.of(list_day(self.spark, landing_dir, self.day, self.dataset.name))
         self.parsed.replace(parse(read_pieces(files), self.dataset))
 
+    @cached_property
     def _accepted(self) -> DataFrame:
         parsed = self.parsed.read()
         rejected = parsed.where(F.col("problem").isNotNull()).select("file_id").distinct()
+        listed = [row.file_id for row in rejected.take(_MAX_LISTED_REJECTS + 1)]
+        if len(listed) <= _MAX_LISTED_REJECTS:
+            accepted = parsed.where(~F.col("file_id").isin(listed))
+        else:
+            accepted = parsed.join(rejected, "file_id", "left_anti")
         day = F.lit(self.day).alias("ingest_date")
-        accepted = parsed.join(rejected, "file_id", "left_anti")
         return accepted.select("file_id", *self.dataset.columns, day, "extras")
 
     def rows(self) -> DataFrame:
         """The known columns of the accepted files' rows, stamped with the delivery day."""
-        return self._accepted().drop("extras")
+        return self._accepted.drop("extras")
 
     def rows_with_extras(self) -> DataFrame:
         """:meth:`rows` and the columns that the files have besides."""
-        return spread_extras(self._accepted())
+        return spread_extras(self._accepted)

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from freguesia.functions.measures import rounded_share
-from freguesia.functions.text import is_missing
+from freguesia.functions.text import missing_to_null
 from freguesia.operators.cleaning import compute_once
 from freguesia.operators.expand import expand_rows
 from freguesia.runtime import checkpoint_measured, parallelism
@@ -193,7 +193,7 @@ def profile_files(pieces: DataFrame) -> DataFrame:
         )
         .agg(
             F.count_if(~is_header).alias("n_fields"),
-            F.count_if(~is_header & ~is_missing(F.col("field"))).alias("n_values"),
+            F.count_if(~is_header & missing_to_null("field").isNotNull()).alias("n_values"),
         )
     )
     # Both lists hold at most one entry per header field.

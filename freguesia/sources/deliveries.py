@@ -21,7 +21,7 @@ RECORD_SUFFIX = ".meta.json"
 
 # The label of a dated folder is free, so that existing trees such as data=2024-02-01 can be read.
 _DATED = r"\w+=(\d{4}-\d\d-\d\d)"
-_LAYOUT = rf"(?s)^(?:{_DATED}/)?+([^/]+)/((?:file_id=(-?\d+)/)?(.+))"
+_LAYOUT = rf"(?s)^(?:{_DATED}/)?+([^/]+)/((?:file_id=(-?\d+)\.)?(.*))"
 _UNSAFE_IN_NAME = re.compile(r"^[._]|[\x00-\x1f%+/\\:=*?\[\]{}]|\.(?=meta\.json$)")
 
 
@@ -48,7 +48,7 @@ def newest_day(spark: SparkSession, root: str, dataset: str) -> date:
 def describe_paths(files: DataFrame, root_uri: str, today: date | None) -> DataFrame:
     """Read ``ingest_date``, ``dataset``, ``file_name`` and ``file_id`` off each ``path``.
 
-    The id comes from a ``file_id=N`` folder, as made by :func:`unpack_archive`, or else from a hash
+    The id comes from a ``file_id=N.`` prefix, as given by :func:`unpack_archive`, or else from a hash
     of the other three. Files outside a dataset folder are left out.
     """
     below_root = F.substr("path", F.lit(len(root_uri) + 2))
@@ -64,7 +64,7 @@ def describe_paths(files: DataFrame, root_uri: str, today: date | None) -> DataF
         F.coalesce(part(4).try_cast("bigint"), F.xxhash64(day, part(2), part(3))).alias("file_id"),
         day.alias("ingest_date"),
         original(part(2)).alias("dataset"),
-        original(part(5)).alias("file_name"),
+        F.coalesce(original(part(5)), F.lit("")).alias("file_name"),
         F.concat_ws("/", part(2), part(3)).alias("relative_path"),
         "path",
         "n_bytes",
@@ -115,10 +115,10 @@ def unpack_archive(archive: DataFrame, root: str) -> int:
     root_uri = Folder(archive.sparkSession, root).uri
 
     def safe(name: str) -> str:
-        return _UNSAFE_IN_NAME.sub(lambda match: f"%{ord(match[0]):02X}", name) or "unnamed"
+        return _UNSAFE_IN_NAME.sub(lambda match: f"%{ord(match[0]):02X}", name)
 
     def unpack(file_id: int, day: date, dataset: str, name: str, content: bytes) -> Iterator[tuple]:
-        path = f"{root_uri}/ingest_date={day}/{safe(dataset)}/file_id={file_id}/{safe(name)}"
+        path = f"{root_uri}/ingest_date={day}/{safe(dataset)}/file_id={file_id}.{safe(name)}"
         write_file(path, [content])
         yield (path,)
 

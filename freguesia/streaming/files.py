@@ -8,6 +8,7 @@ from pyspark.sql.types import LongType
 
 from freguesia.functions.measures import sum_counts
 from freguesia.plans.landing import land
+from freguesia.runtime import parallelism
 from freguesia.sources.csv_files import LATIN_1
 from freguesia.sources.deliveries import describe_paths, list_deliveries
 from freguesia.sources.hadoop import Folder
@@ -23,6 +24,16 @@ def manifest_table(spark: SparkSession, out_dir: str) -> PartedTable:
     return PartedTable(spark, f"{out_dir}/manifest", "batch_id", LongType())
 
 
+def _listing_session(spark: SparkSession) -> SparkSession:
+    """A copy of the session that looks a batch's files up in a few tasks instead of one task each."""
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if session.conf.get(name, None) != value:
+            session.conf.set(name, value)
+    session.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", parallelism(spark))
+    return session
+
+
 def ingest_files(
     spark: SparkSession,
     drop_dir: str,
@@ -35,6 +46,7 @@ def ingest_files(
 
     Files must appear in the folder whole, for example by being renamed into it.
     """
+    spark = _listing_session(spark)
     drop_uri = Folder(spark, drop_dir).uri
     manifests = manifest_table(spark, out_dir)
 
