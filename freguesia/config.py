@@ -3,7 +3,7 @@
 import json
 import tomllib
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from datetime import date
 from pathlib import Path
 from typing import Any
@@ -11,7 +11,6 @@ from typing import Any
 from freguesia.functions.rfv import STANDARD_RULES, RfvRules, Segment
 from freguesia.operators.matching import MATCH_THRESHOLD
 from freguesia.plans.transactions import PRODUCTS
-from freguesia.plans.validation import CUSTOMERS, TRANSACTIONS
 
 # Where each folder lies below ``data_root`` unless it is named on its own.
 _DEFAULT_FOLDERS = {
@@ -28,8 +27,8 @@ _DEFAULT_FOLDERS = {
 class FlowConfig:
     """Everything that one flow needs to know.
 
-    ``files`` maps each dataset to a pattern for its file names. Without ``city_dictionary`` the city
-    names are inferred from the customers.
+    ``files`` maps each dataset to a pattern for its file names; without it every file is landed.
+    Without ``city_dictionary`` the city names are inferred from the customers.
     """
 
     raw_dir: str
@@ -39,7 +38,7 @@ class FlowConfig:
     silver_dir: str
     gold_dir: str
     city_dictionary: str | None = None
-    files: Mapping[str, str] = field(default_factory=lambda: {CUSTOMERS.name: "*", TRANSACTIONS.name: "*"})
+    files: Mapping[str, str] | None = None
     products: Sequence[str] = PRODUCTS
     threshold: float = MATCH_THRESHOLD
     rules: RfvRules = STANDARD_RULES

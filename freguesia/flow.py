@@ -66,7 +66,8 @@ class Flow:
         now = now or datetime.now(UTC)
         patterns = self.config.files
         files = deliveries.list_deliveries(self.spark, self.config.raw_dir, now.date(), patterns)
-        manifest = landing.land(files, self.config.bronze_landing, now, expected=patterns)
+        expected = patterns or (CUSTOMERS.name, TRANSACTIONS.name)
+        manifest = landing.land(files, self.config.bronze_landing, now, expected)
         landing.append_to_log(manifest, self.log_dir)
         return self.manifest.replace(manifest.drop("record"))
 

@@ -28,30 +28,33 @@ def _trigrams(key: Column | str) -> Column:
     return F.array_distinct(F.regexp_extract_all(padded, F.lit("(?=(.[a-z].))"), 1))
 
 
-def _needed(n_trigrams: Column) -> Column:
-    return F.ceil(n_trigrams * MIN_SHARED_TRIGRAMS)
+def _trigram_weights(entries: DataFrame) -> DataFrame:
+    """Each trigram of the entries with its ``weight``: 1 if one entry has it, less the more do.
+
+    Keys use 26 letters and the space, so there are at most 27 × 26 × 27 trigrams to broadcast.
+    """
+    counts = count_by(entries.select(F.explode(_trigrams("match_key")).alias("trigram")), "trigram")
+    return F.broadcast(counts.select("trigram", F.pow("n_rows", -0.5).alias("weight")))
 
 
-def _postings(keys: DataFrame, key: str, entry_counts: DataFrame) -> DataFrame:
-    """Each key's trigrams; ``is_rare`` marks a subset that any sufficient overlap must touch."""
-    rarest_first = Window.partitionBy(key).orderBy(F.asc_nulls_first("n_rows"), "trigram")
-    size = F.col("size")
+def _postings(keys: DataFrame, key: str, weights: DataFrame) -> DataFrame:
+    """A key's trigrams that some entry has. The commonest, which together weigh little, are not rare."""
+    own, weight = Window.partitionBy(key), F.sum("weight")
+    from_commonest = weight.over(own.orderBy("weight", "trigram"))
     return (
         keys.select(key, _trigrams(key).alias("trigrams"))
-        .select(key, F.array_size("trigrams").alias("size"), F.explode("trigrams").alias("trigram"))
-        .join(entry_counts, "trigram", "left")
-        .withColumn("is_rare", F.row_number().over(rarest_first) <= size - _needed(size) + 1)
-        .where(F.col("n_rows").isNotNull())
-        .select(key, "trigram", size.alias(f"{key}_size"), F.col("is_rare").alias(f"{key}_rare"))
+        .select(key, F.array_size("trigrams").alias(f"{key}_size"), F.explode("trigrams").alias("trigram"))
+        .join(weights, "trigram")
+        .withColumn(f"{key}_rare", from_commonest >= MIN_SHARED_TRIGRAMS * weight.over(own))
+        .drop("weight")
     )
 
 
 def _sharing_trigrams(values: DataFrame, entries: DataFrame) -> DataFrame:
-    # Keys use 26 letters and the space, so there are fewer than 20,000 trigrams to broadcast.
-    entry_trigrams = entries.select(F.explode(_trigrams("match_key")).alias("trigram"))
-    counts = F.broadcast(count_by(entry_trigrams, "trigram"))
-    of_values, of_entries = _postings(values, "value_key", counts), _postings(entries, "match_key", counts)
-    # Prefix filtering (Chaudhuri et al., 2006): the smaller key leaves its commonest trigrams out.
+    weights = _trigram_weights(entries)
+    of_values, of_entries = _postings(values, "value_key", weights), _postings(entries, "match_key", weights)
+    # Weighted prefix filtering (Chaudhuri et al., 2006): the smaller key joins on its rare trigrams
+    # only, so a word that thousands of names begin with does not pair them all up.
     value_is_smaller = F.col("value_key_size") <= F.col("match_key_size")
     smaller_values = of_values.where("value_key_rare").join(of_entries, "trigram").where(value_is_smaller)
     larger_values = of_values.join(of_entries.where("match_key_rare"), "trigram").where(~value_is_smaller)
@@ -60,7 +63,7 @@ def _sharing_trigrams(values: DataFrame, entries: DataFrame) -> DataFrame:
         smaller_values.unionByName(larger_values)
         .groupBy("value_key", "match_key")
         .agg(F.min(F.least("value_key_size", "match_key_size")).alias("smaller"))
-        .where(n_shared >= _needed(F.col("smaller")))
+        .where(n_shared >= MIN_SHARED_TRIGRAMS * F.col("smaller"))
         .drop("smaller")
     )
 

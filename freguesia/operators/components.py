@@ -1,19 +1,21 @@
 """Connected components by alternating large-star and small-star steps (Kiveris et al., 2014).
 
 The number of passes grows with the logarithm of the longest chain, the number of edges never grows,
-and a node's neighbours are only ever aggregated or joined, never gathered in a list.
+and the neighbours of a hub never meet in one task.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from freguesia.operators.lookup import Lookup
 from freguesia.runtime import checkpoint
 
 
 def _relink(neighbours: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Each ``node`` with the ``low`` end of its neighbourhood, and that joined to the neighbours."""
-    lows = neighbours.groupBy("node").agg(F.least(F.min("other"), F.col("node")).alias("low"))
-    return lows, neighbours.join(lows, "node")
+    """Each ``node`` with the ``low`` end of its neighbourhood, and that attached to the neighbours."""
+    low = F.least(F.min("other"), F.col("node")).alias("low")
+    lows = Lookup(neighbours.groupBy("node").agg(low, F.count("*").alias("n_rows")), "node")
+    return lows.table.select("node", "low"), lows.attach(neighbours, "low")
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:

@@ -44,23 +44,22 @@ def require_primary_key(df: DataFrame, key: str) -> None:
 def _versions(df: DataFrame, key: str, within: Sequence[str]) -> DataFrame:
     """Each key's least and greatest row: they are equal exactly if all its rows agree."""
     values = F.struct(*(c for c in df.columns if c != key and c not in within))
-    return (
-        df.where(F.col(key).isNotNull())
-        .groupBy(key, *within)
-        .agg(F.min(values).alias("least"), F.max(values).alias("greatest"))
+    return df.groupBy(key, *within).agg(
+        F.min(values).alias("least"), F.max(values).alias("greatest"), F.count("*").alias("n_rows")
     )
 
 
 def unambiguous_rows(df: DataFrame, key: str, within: Sequence[str] = ()) -> DataFrame:
     """One row for each non-null key whose rows are all copies of each other."""
-    agreed = _versions(df, key, within).where(F.col("least") == F.col("greatest"))
-    return agreed.select(key, *within, "least.*").select(df.columns)
+    versions = _versions(df.where(F.col(key).isNotNull()), key, within)
+    return versions.where("least = greatest").select(key, *within, "least.*").select(df.columns)
 
 
 def ambiguous_rows(df: DataFrame, key: str, within: Sequence[str] = ()) -> DataFrame:
     """The distinct rows that :func:`unambiguous_rows` leaves out, with ``reason`` and ``n_rows``."""
-    disputed = _versions(df, key, within).where(F.col("least") != F.col("greatest"))
-    conflicting = df.join(disputed.select(key, *within), [key, *within], "left_semi")
-    reason = F.when(F.col(key).isNull(), "null_id").otherwise("conflicting_id")
-    set_aside = df.where(F.col(key).isNull()).unionByName(conflicting)
+    repeated = _versions(df, key, within).where(F.col("n_rows") > 1)
+    in_conflict = (F.col("least") != F.col("greatest")).alias("in_conflict")
+    conflicts = Lookup(repeated.select(key, *within, "n_rows", in_conflict), key, *within)
+    reason = F.when(F.col(key).isNull(), "null_id").when(F.col("in_conflict"), "conflicting_id")
+    set_aside = conflicts.attach(df, "in_conflict").where(reason.isNotNull())
     return count_by(set_aside, *df.columns, reason.alias("reason"))

@@ -54,7 +54,10 @@ def _seeds(cells: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray:
 
 
 def fit_centres(points: DataFrame, coordinates: Sequence[str], k: int) -> list[list[float]]:
-    """Up to ``k`` centres for points with standardised coordinates. ``points`` is read several times."""
+    """Up to ``k`` centres for points with standardised coordinates. ``points`` is read several times.
+
+    The centres are ordered by their members' mean on the last coordinate.
+    """
     if len(coordinates) > _MAX_DIMENSIONS:
         raise ValueError(f"The seeding grid is bounded for at most {_MAX_DIMENSIONS} coordinates.")
     cell = [
@@ -64,14 +67,14 @@ def fit_centres(points: DataFrame, coordinates: Sequence[str], k: int) -> list[l
     grid = np.array(sorted(count_by(points, *cell).collect()), dtype=float)
     if not len(grid):
         return []
-    centres = _seeds(grid[:, :-1] * _GRID_STEP, grid[:, -1], k)
+    means = _seeds(grid[:, :-1] * _GRID_STEP, grid[:, -1], k)
 
-    # Decimal sums are exact, so the means do not depend on the order of addition.
-    means = [F.avg(F.col(name).cast("decimal(14,6)")) for name in coordinates]
+    # Sums of whole millionths are exact, so the means do not depend on the order of addition.
+    averages = [F.sum(F.floor(F.col(name) * 1e6)) / F.count("*") / 1e6 for name in coordinates]
     for _ in range(_MAX_PASSES):
-        before = centres.copy()
-        for position, *mean in points.groupBy(nearest_centre(coordinates, centres)).agg(*means).collect():
-            centres[position - 1] = mean
-        if np.abs(centres - before).max() < _SETTLED:
+        centres = means.copy()
+        for position, *mean in points.groupBy(nearest_centre(coordinates, centres)).agg(*averages).collect():
+            means[position - 1] = mean
+        if np.abs(means - centres).max() < _SETTLED:
             break
-    return centres.tolist()
+    return centres[means[:, -1].argsort(kind="stable")].tolist()

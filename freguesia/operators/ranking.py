@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from freguesia.operators.lookup import join_null_safe
+from freguesia.operators.lookup import Lookup
 from freguesia.runtime import checkpoint
 
 
@@ -30,9 +30,10 @@ def running_totals(
     earlier_slices = whole_group.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         sliced.groupBy(*keys)
-        .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
+        .agg(F.count("*").alias("n_rows"), *(F.sum(amount).alias(name) for name, amount in amounts.items()))
         .select(
             *keys,
+            "n_rows",
             *(F.sum(name).over(earlier_slices).alias(f"running_{name}") for name in amounts),
             *(F.sum(name).over(whole_group).alias(f"total_{name}") for name in amounts),
         )
@@ -42,7 +43,8 @@ def running_totals(
         f"running_{name}": F.coalesce(f"running_{name}", F.lit(0)) + F.sum(amount).over(so_far)
         for name, amount in amounts.items()
     }
-    return join_null_safe(sliced, offsets, keys, "inner").withColumns(running).drop("_slice")
+    placed = Lookup(offsets, *keys).attach(sliced, *running, *(f"total_{name}" for name in amounts))
+    return placed.withColumns(running).drop("_slice")
 
 
 def value_positions(histogram: DataFrame, group_by: Sequence[str], value: str) -> DataFrame:

@@ -7,9 +7,13 @@ occasions on which a like customer does not: same quarter, tier, recent purchase
 and time away. This is risk-set matching (Li, Propert and Rosenbaum, 2001) on coarsened covariates
 (Iacus, King and Porro, 2012), and it needs only aggregates; no customer is paired with another.
 
-The estimate is the effect of adopting now rather than later or never, on those who adopted. It is
-causal only if like customers would have fared alike. The placebo outcome, spending well before the
-occasion, is not matched on and cannot be affected, so an effect on it warns that they would not.
+Some controls adopt during the follow-up. Leaving them out would keep only the less active controls,
+so they stay, and the difference is scaled up by the share of the follow-up that controls spend as
+adopters (a Wald ratio). That takes the effect to be proportional to the time since adopting.
+
+The estimate is causal only if like customers would have fared alike. The placebo outcome, spending well
+before the occasion, is not matched on and cannot be affected, so an effect on it warns that they would
+not.
 """
 
 from datetime import date
@@ -32,7 +36,8 @@ _Z_95 = 1.959964
 def occasions(
     purchases: DataFrame, tier_events: DataFrame, window_days: int = WINDOW_DAYS, as_of: date = AS_OF
 ) -> DataFrame:
-    """One row per occasion with a full follow-up: ``id_pessoa``, ``adopts``, ``stratum``, outcomes."""
+    """One row per occasion with a full follow-up: ``id_pessoa``, ``adopts``, ``stratum``, the outcomes,
+    and ``exposure``, the share of the follow-up that the customer spends as an adopter."""
     in_time = Window.partitionBy("id_pessoa").orderBy("day_no")
     earlier = in_time.rangeBetween(Window.unboundedPreceding, -1)
 
@@ -53,6 +58,8 @@ def occasions(
         band(spent(-window_days, -1) / 50),
         band(F.datediff("day", F.max("day").over(earlier)) / 30),
     )
+    adoption_day = F.min(F.when(F.col("has_recarga"), F.col("day_no"))).over(Window.partitionBy("id_pessoa"))
+    days_as_adopter = F.greatest(F.col("day_no") + window_days - adoption_day + 1, F.lit(0))
     outcomes = (
         spent(1, window_days),
         n_days(1, window_days),
@@ -68,6 +75,7 @@ def occasions(
             F.bool_or("has_recarga").over(earlier).alias("had_adopted"),
             F.col("has_recarga").alias("adopts"),
             stratum.alias("stratum"),
+            F.least(days_as_adopter / window_days, F.lit(1.0)).alias("exposure"),
             *(value.cast("double").alias(name) for name, value in zip(OUTCOMES, outcomes)),
         )
         .where(~F.col("had_adopted") & (F.date_add("day", window_days) <= F.lit(as_of)))
@@ -110,14 +118,15 @@ def estimate(occasions: DataFrame) -> DataFrame:
             F.bool_or(matched & ~adopts).alias("is_control"),
             F.sum(F.when(matched & adopts, value)).alias("treated_sum"),
             F.sum(F.when(matched, weight * (value - F.col("expected")))).alias("excess"),
+            F.sum(F.when(matched, weight * F.col("exposure"))).alias("excess_exposure"),
         )
     )
 
-    excess, n_treated = F.col("excess"), F.sum("n_treated")
-    effect = ratio(F.sum(excess), n_treated)
-    # The sum over customers of (excess - effect × n_treated)², where n_treated is 0 or 1.
-    spread = F.sum(excess**2) - 2 * effect * F.sum(excess * F.col("n_treated")) + effect**2 * n_treated
-    std_error = ratio(F.sqrt(F.greatest(spread, F.lit(0.0))), n_treated)
+    excess, exposure, n_treated = F.col("excess"), F.col("excess_exposure"), F.sum("n_treated")
+    effect = ratio(F.sum(excess), F.sum(exposure))
+    # The sum over customers of (excess - effect × exposure)².
+    spread = F.sum(excess**2) - 2 * effect * F.sum(excess * exposure) + effect**2 * F.sum(exposure**2)
+    std_error = ratio(F.sqrt(F.greatest(spread, F.lit(0.0))), F.sum(exposure))
     adopter_mean = ratio(F.sum("treated_sum"), n_treated)
     unmatched = ratio(F.sum("adopting_sum"), F.sum("n_adopting")) - ratio(
         F.sum("not_adopting_sum"), F.sum("n_not_adopting")

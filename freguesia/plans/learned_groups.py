@@ -47,8 +47,7 @@ class Grouping:
             name: (round(mean or 0.0, 6), round(deviation or 0.0, 6))
             for name, (mean, deviation) in zip(COORDINATES, moments)
         }
-        centres = fit_centres(points.withColumns(_scaled(scaling)), COORDINATES, n_groups)
-        return cls(scaling, sorted(centres, key=lambda centre: centre[::-1]))
+        return cls(scaling, fit_centres(points.withColumns(_scaled(scaling)), COORDINATES, n_groups))
 
     def assign(self, points: DataFrame) -> DataFrame:
         """Replace the coordinates of ``points`` by their ``group_no``."""

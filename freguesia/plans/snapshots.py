@@ -75,7 +75,7 @@ def version_history(loadable: DataFrame, days: Sequence[date]) -> DataFrame:
     """One row per unbroken run of snapshots in which an id had the same values.
 
     ``days`` are all snapshot days in order. Missing or being quarantined on one of them ends a run.
-    An id has at most one row per snapshot, which bounds its window.
+    The calendar has one row per snapshot, and so at most has the window of an id.
     """
     calendar = small_table(
         loadable.sparkSession, zip(days, [*days[1:], None]), "ingest_date date, next_date date"
@@ -85,7 +85,7 @@ def version_history(loadable: DataFrame, days: Sequence[date]) -> DataFrame:
     continues = F.lag("next_date").over(in_time).eqNullSafe(F.col("ingest_date"))
     unchanged = F.lag(values).over(in_time).eqNullSafe(values)
     return (
-        loadable.join(calendar, "ingest_date")
+        loadable.join(F.broadcast(calendar), "ingest_date")
         .withColumn("starts_version", ~(continues & unchanged))
         .withColumn("version_no", F.count_if("starts_version").over(in_time).cast("int"))
         .groupBy("id_pessoa", "version_no", *ATTRIBUTES)

@@ -49,7 +49,7 @@ def describe_paths(files: DataFrame, root_uri: str, today: date | None) -> DataF
     """Read ``ingest_date``, ``dataset``, ``file_name`` and ``file_id`` off each ``path``.
 
     The id comes from a ``file_id=N.`` prefix, as given by :func:`unpack_archive`, or else from a hash
-    of the other three. Files outside a dataset folder are left out.
+    of the other three. Ingest records, and files outside a dataset folder, are left out.
     """
     below_root = F.substr("path", F.lit(len(root_uri) + 2))
 
@@ -60,7 +60,7 @@ def describe_paths(files: DataFrame, root_uri: str, today: date | None) -> DataF
         return F.coalesce(F.when(part(4).isNotNull(), F.try_url_decode(name)), name)
 
     day = F.coalesce(part(1).try_cast("date"), F.lit(today))
-    return files.where(below_root.rlike(_LAYOUT)).select(
+    return files.where(below_root.rlike(_LAYOUT) & ~below_root.endswith(RECORD_SUFFIX)).select(
         F.coalesce(part(4).try_cast("bigint"), F.xxhash64(day, part(2), part(3))).alias("file_id"),
         day.alias("ingest_date"),
         original(part(2)).alias("dataset"),
@@ -74,8 +74,7 @@ def describe_paths(files: DataFrame, root_uri: str, today: date | None) -> DataF
 def _list(spark: SparkSession, folders: Sequence[tuple[str, str]]) -> DataFrame:
     def matching_files(folder: str, pattern: str) -> Iterator[tuple[str, int]]:
         for name, n_bytes in list_files(folder):
-            wanted = fnmatch.fnmatchcase(name.rpartition("/")[2], pattern)
-            if wanted and not name.endswith(RECORD_SUFFIX):
+            if fnmatch.fnmatchcase(name.rpartition("/")[2], pattern):
                 yield f"{folder}/{name}", n_bytes
 
     table = small_table(spark, folders, "folder string, pattern string")

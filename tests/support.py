@@ -1,9 +1,11 @@
 """Helpers shared by the tests."""
 
+import itertools
 import math
 from collections.abc import Callable, Iterable
 from datetime import UTC, datetime
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -11,6 +13,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from freguesia.jobs import sql
+from freguesia.sources.hadoop import Folder
 
 TABLES = ("raw_transacoes", "raw_clientes", "raw_files", "ingest_log", "canon_cidades")
 
@@ -67,3 +70,17 @@ def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: Iterable[tup
 
 def plan_of(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
+
+
+def stopping_at_commit(commit_no: int, committed: bool = False):
+    """Break off the given table write once its rows are written: before its commit, or just after."""
+    commit, counter = Folder.create_text, itertools.count(1)
+
+    def commit_or_stop(folder: Folder, name: str, text: str) -> None:
+        stops = next(counter) == commit_no
+        if committed or not stops:
+            commit(folder, name, text)
+        if stops:
+            raise InterruptedError("stopped by the test")
+
+    return mock.patch.object(Folder, "create_text", commit_or_stop)
