@@ -19,7 +19,7 @@ from freguesia.operators.lookup import Lookup
 from freguesia.operators.matching import Dictionary
 from freguesia.plans import cities, customers, gold, ingest_log, landing, publishing, transactions, validation
 from freguesia.plans.validation import CUSTOMERS, TRANSACTIONS, Dataset, ValidatedDay
-from freguesia.runtime import checkpoint, concurrently
+from freguesia.runtime import checkpoint, concurrently, scratch_table
 from freguesia.sources import deliveries
 from freguesia.sources.dictionaries import read_dictionary_lines
 from freguesia.sources.hadoop import Folder
@@ -96,7 +96,7 @@ class Flow:
 
     def score(self) -> None:
         """Rebuild the cube and the volume table from the silver tables."""
-        measures = checkpoint(gold.measure_products(transactions.purchases(self.transactions.read())))
+        measures = scratch_table(gold.measure_products(transactions.purchases(self.transactions.read())))
         publishing.build_gold(self.config.gold_dir, self.customers.read(), measures, self.config.rules)
 
     def check(self) -> DataFrame:
@@ -141,7 +141,8 @@ class Flow:
 
         def measures() -> DataFrame:
             rows = transactions.purchases(parsed(TRANSACTIONS))
-            return gold.measure_products(transactions.with_product(rows, self._product_mapping(rows)))
+            standardised = transactions.with_product(rows, self._product_mapping(rows))
+            return scratch_table(gold.measure_products(standardised))
 
         rules = replace(self.config.rules, as_of=day)
         cube = gold.rfv_cube(*concurrently(self.spark, customer_rows, measures), rules)

@@ -17,33 +17,31 @@ TIER = "decimal(6,0)"
 # one row per day: about 213,000 rows.
 FIRST_YEAR, LAST_YEAR = 1678, 2261
 
+_ISO_DATE = r"^\d{4}-\d\d-\d\d(?: (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d)?+\z"
 _DAY_FIRST_DATE = r"^(\d\d?)/(\d\d?)/(\d{4})\z"
 _PLAIN_NUMBER = r"^[+-]?+(?:\d++\.?+\d*+|\.\d++)\z"
 _EXPONENT_NUMBER = r"^[+-]?+(?:\d++\.?+\d*+|\.\d++)[eE][+-]?\d+\z"
 
 
-def to_timestamp(column: str) -> Column:
-    """``YYYY-MM-DD``, optionally with ``HH:MM:SS``, or day-first ``D/M/YYYY``; midnight by default."""
-    text = quoted(column)
-    years = f"BETWEEN '{FIRST_YEAR}' AND '{LAST_YEAR}'"
-    # The common ISO forms are told by their separators, which is much faster than a pattern. The
-    # cast then checks the digits between them.
-    separators = ", ".join(f"substr({text}, {position}, 1)" for position in (5, 8, 11, 14, 17))
-    return F.expr(f"""
-        try_cast(CASE
-            WHEN octet_length({text}) IN (10, 19) AND concat({separators}) IN ('--', '-- ::')
-                 AND substr(binary({text}), -1) BETWEEN binary('0') AND binary('9')
-                 AND substr({text}, 1, 4) {years}
-            THEN {text}
+def _iso_text(text: str) -> str:
+    years = f"BETWEEN '{FIRST_YEAR}' AND '{LAST_YEAR}-99'"
+    return f"""
+        CASE
+            WHEN {text} RLIKE r'{_ISO_DATE}' AND {text} {years} THEN {text}
             WHEN {text} RLIKE r'{_DAY_FIRST_DATE}' AND substr({text}, -4) {years}
             THEN regexp_replace({text}, r'{_DAY_FIRST_DATE}', '$3-$2-$1')
-        END AS timestamp_ntz)
-    """)
+        END
+    """
+
+
+def to_timestamp(column: str) -> Column:
+    """``YYYY-MM-DD``, optionally with ``HH:MM:SS``, or day-first ``D/M/YYYY``; midnight by default."""
+    return F.expr(_iso_text(quoted(column))).try_cast("timestamp_ntz")
 
 
 def to_date(column: str) -> Column:
     """The forms of :func:`to_timestamp`, without the time of day."""
-    return to_timestamp(column).cast("date")
+    return F.expr(_iso_text(quoted(column))).try_cast("date")
 
 
 def _decimal(text: str, decimal_type: str) -> str:

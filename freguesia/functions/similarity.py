@@ -5,6 +5,10 @@ of one measure: twice the longest common subsequence (LCS) over the summed lengt
 is no substitute, since 'vale' has to match 'vale pre pago'.
 """
 
+import bisect
+from collections.abc import Sequence
+from typing import NamedTuple
+
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,6 +18,8 @@ WORD_ORDER_WEIGHT = 0.95
 FRAGMENT_FROM, FRAGMENT_WEIGHT = 1.5, 0.9
 TINY_FRAGMENT_ABOVE, TINY_FRAGMENT_WEIGHT = 8, 0.6
 
+_ROUNDING_SLACK = 1e-5
+
 
 def _hits(short: str, long: str) -> list[int]:
     """For each character of ``long``, a bit set of the places where ``short`` has it."""
@@ -55,6 +61,10 @@ def _fragment(a: str, b: str, floor: float) -> float:
     return best
 
 
+def _fragment_weight(stretch: float) -> float:
+    return TINY_FRAGMENT_WEIGHT if stretch > TINY_FRAGMENT_ABOVE else FRAGMENT_WEIGHT
+
+
 def _phrase(*word_groups) -> str:
     return " ".join(word for words in word_groups for word in sorted(words))
 
@@ -78,7 +88,7 @@ def similarity_of(a: str, b: str, at_least: float = 0.0) -> float:
     """
     if not a or not b:
         return 0.0
-    floor = at_least - 1e-5
+    floor = at_least - _ROUNDING_SLACK
     words_a, words_b = a.split(), b.split()
     several_words = len(words_a) + len(words_b) > 2
     stretch = max(len(a), len(b)) / min(len(a), len(b))
@@ -88,7 +98,7 @@ def similarity_of(a: str, b: str, at_least: float = 0.0) -> float:
             best = max(best, WORD_ORDER_WEIGHT * _any_word_order(words_a, words_b))
         return round(best, 6)
 
-    weight = TINY_FRAGMENT_WEIGHT if stretch > TINY_FRAGMENT_ABOVE else FRAGMENT_WEIGHT
+    weight = _fragment_weight(stretch)
     views = {(a, b): weight}
     if not set(words_a).isdisjoint(words_b):
         best = max(best, WORD_ORDER_WEIGHT * weight * 100)
@@ -100,6 +110,55 @@ def similarity_of(a: str, b: str, at_least: float = 0.0) -> float:
     return round(best, 6)
 
 
+class Outline(NamedTuple):
+    """What a key is made of, regardless of order. That is enough to put a ceiling on its scores."""
+
+    key: str
+    words: frozenset[str]
+    repeats_a_word: bool
+    letters: int
+
+    @classmethod
+    def of(cls, key: str) -> "Outline":
+        words = key.split()
+        phrase = " ".join(words)
+        # One bit for each letter's first occurrence, one for its second, and so on.
+        bits = (32 * n + ord(char) % 32 for char in set(phrase) for n in range(phrase.count(char)))
+        return cls(key, frozenset(words), len(set(words)) < len(words), sum(1 << bit for bit in bits))
+
+
+def _ceiling(a: Outline, b: Outline) -> float:
+    """The score if all the letters that two keys share were to line up."""
+    short, long = sorted((len(a.key), len(b.key)))
+    repeats = a.repeats_a_word or b.repeats_a_word
+    n_shared = short if repeats else (a.letters & b.letters).bit_count()
+    by_words = 100 * WORD_ORDER_WEIGHT if repeats or not a.words.isdisjoint(b.words) else 0
+    whole = 200 * n_shared / (short + long)
+    if long < FRAGMENT_FROM * short:
+        return max(whole, by_words)
+    return max(whole, _fragment_weight(long / short) * max(200 * n_shared / (short + n_shared), by_words))
+
+
+def closest(
+    key: str, entries: Sequence[Outline], keep: int | None = None, at_least: float = 0.0
+) -> list[tuple[str, float]]:
+    """The entries that score ``at_least``, or the ``keep`` best of them; the earlier wins a tie.
+
+    The result is exact. Entries are tried by falling ceiling, until none that is left can get in.
+    """
+    own, found, keep = Outline.of(key), [], keep or len(entries)
+    ceilings = ((_ceiling(own, entry), place) for place, entry in enumerate(entries))
+    for ceiling, place in sorted(ceilings, reverse=True):
+        if ceiling < at_least - _ROUNDING_SLACK:
+            break
+        if (score := similarity_of(key, entries[place].key, at_least)) >= at_least:
+            bisect.insort(found, (-score, place))
+            del found[keep:]
+            if len(found) == keep:
+                at_least = -found[-1][0]
+    return [(entries[place].key, -negated_score) for negated_score, place in found]
+
+
 def similarity(left: Column | str, right: Column | str) -> Column:
     """:func:`similarity_of` for two columns of match keys."""
 

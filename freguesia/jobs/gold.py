@@ -8,9 +8,18 @@ from pyspark.sql import functions as F
 
 from freguesia.functions.rfv import STANDARD_RULES, RfvRules
 from freguesia.jobs.inputs import Inputs, Outputs
-from freguesia.plans import estimates, gold, incremental, publishing, segment_history, segments, transactions
+from freguesia.plans import (
+    estimates,
+    gold,
+    incremental,
+    publishing,
+    segment_history,
+    segments,
+    stores,
+    transactions,
+)
 from freguesia.plans.gold import OVERALL
-from freguesia.runtime import checkpoint
+from freguesia.runtime import checkpoint, concurrently
 
 # Deliveries from this day on are the increment; earlier ones are the base.
 INCREMENT_START = date(2024, 1, 1)
@@ -42,20 +51,22 @@ def rfv_incremental_merge(
     rules: RfvRules = STANDARD_RULES,
     increment_start: date = INCREMENT_START,
 ) -> DataFrame:
-    """Store the scores of the older deliveries, then merge the newer ones into them."""
+    """Merge the deliveries since the last run into stored scores, without reading the history again.
+
+    The first run stores the deliveries before ``increment_start`` as the base.
+    """
     ledger = Inputs(spark, data_dir).ledger
     table = Outputs(spark, out_dir).table("product_scores")
-    for name, period in (("base", (None, increment_start)), ("increment", (increment_start, None))):
-        purchases = transactions.raw_purchases(transactions.delivered(ledger, *period), with_products=True)
-        incremental.merge_scores(table, name, purchases, rules)
-    return table.read()
+    if not table.exists():
+        incremental.merge_deliveries(table, transactions.delivered(ledger, None, increment_start), rules)
+    return incremental.merge_deliveries(table, ledger, rules)
 
 
 def product_engagement(spark: SparkSession, data_dir: str, rules: RfvRules = STANDARD_RULES) -> DataFrame:
     """Compare customers' engagement with each product with their engagement overall."""
     inputs = Inputs(spark, data_dir)
-    measures = gold.measure_products(inputs.purchases(with_products=True))
-    return segments.product_engagement(gold.score_products(inputs.customers(), measures, rules))
+    cube = gold.score_products(*concurrently(spark, inputs.customers, inputs.product_measures), rules)
+    return segments.product_engagement(cube)
 
 
 def segment_playbook(spark: SparkSession, data_dir: str, rules: RfvRules = STANDARD_RULES) -> DataFrame:
@@ -119,7 +130,7 @@ def revenue_concentration(spark: SparkSession, data_dir: str, rules: RfvRules =
 def store_scorecard(spark: SparkSession, data_dir: str, rules: RfvRules = STANDARD_RULES) -> DataFrame:
     """Compare stores on sales, digital uptake and the segments of their buyers."""
     inputs = Inputs(spark, data_dir)
-    return segments.store_scorecard(inputs.purchases(with_products=True), inputs.customers(), rules)
+    return stores.scorecard(inputs.purchases(with_products=True), inputs.customers(), rules)
 
 
 def campaign_holdout(

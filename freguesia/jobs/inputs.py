@@ -5,11 +5,12 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from freguesia.functions.rfv import STANDARD_RULES, RfvRules
+from freguesia.operators.cleaning import coerce_columns
 from freguesia.operators.lookup import Lookup
 from freguesia.operators.matching import Dictionary
 from freguesia.plans import cities, customers, gold, transactions
 from freguesia.plans.publishing import SILVER_CUSTOMERS, SILVER_TRANSACTIONS
-from freguesia.runtime import concurrently, scratch_folder
+from freguesia.runtime import concurrently, scratch_folder, scratch_table
 from freguesia.sources.tables import Table
 
 LEDGER, REGISTER, ARCHIVE = "raw_transacoes", "raw_clientes", "raw_files"
@@ -59,10 +60,12 @@ class Inputs:
         """The newest snapshot's city spellings, matched against the dictionary."""
         return cities.city_mapping(customers.cleaned(self.newest_snapshot), self.city_dictionary)
 
-    def transactions(self) -> DataFrame:
-        """Typed transactions of any amount, without standardised products."""
+    def transactions(self, *columns: str) -> DataFrame:
+        """The given source columns of all transactions, of any amount. No other column is typed."""
         stored = self._published(SILVER_TRANSACTIONS)
-        return transactions.typed(self.ledger) if stored is None else stored
+        if stored is not None:
+            return stored.select(*columns)
+        return coerce_columns(transactions.cleaned(self.ledger).select(*columns), transactions.COERCIONS)
 
     def purchases(self, with_products: bool = False) -> DataFrame:
         stored = self._published(SILVER_TRANSACTIONS)
@@ -89,14 +92,13 @@ class Inputs:
     def scored_customers(self, rules: RfvRules = STANDARD_RULES, with_cities: bool = False) -> DataFrame:
         return gold.score_customers(self.customers(with_cities), self.purchases(), rules)
 
-    def gold_inputs(self) -> tuple[DataFrame, DataFrame]:
-        """Customers with cities and measures per product; the two matchings run side by side."""
-        customer_rows, purchases = concurrently(
-            self.spark,
-            lambda: self.customers(with_cities=True),
-            lambda: self.purchases(with_products=True),
-        )
-        return customer_rows, gold.measure_products(purchases)
+    def product_measures(self) -> DataFrame:
+        """The measures per buyer and product, computed now because their users read them twice."""
+        return scratch_table(gold.measure_products(self.purchases(with_products=True)))
+
+    def gold_inputs(self) -> list[DataFrame]:
+        """Customers with cities and the measures per product, prepared side by side."""
+        return concurrently(self.spark, lambda: self.customers(with_cities=True), self.product_measures)
 
 
 class Outputs:

@@ -51,13 +51,13 @@ def dictionary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def infer_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the five commonest city names of the newest snapshot as a makeshift dictionary."""
-    return cities.inferred_names(customers.cleaned(Inputs(spark, data_dir).newest_snapshot))
+    return cities.inferred_names(customers.city_column(Inputs(spark, data_dir).newest_snapshot))
 
 
 def similarity_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every distinct city key against every dictionary entry."""
     inputs = Inputs(spark, data_dir)
-    return cities.all_scores(customers.cleaned(inputs.register), inputs.city_dictionary)
+    return cities.all_scores(customers.city_column(inputs.register), inputs.city_dictionary)
 
 
 def city_mapping_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -76,17 +76,17 @@ def match_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def city_review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Queue the city keys that need a decision: near misses, and those that fit two cities."""
     inputs = Inputs(spark, data_dir)
-    return cities.doubtful_matches(customers.cleaned(inputs.newest_snapshot), inputs.city_dictionary)
+    return cities.doubtful_matches(customers.city_column(inputs.newest_snapshot), inputs.city_dictionary)
 
 
 def product_mapping_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every product spelling with its match and the money that depends on it."""
-    return transactions.product_audit(Inputs(spark, data_dir).transactions())
+    return transactions.product_audit(Inputs(spark, data_dir).transactions("produto", "valor_transacao"))
 
 
 def city_spelling_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group city keys into families along chains of one-letter differences."""
-    rows = customers.cleaned(Inputs(spark, data_dir).register)
+    rows = customers.city_column(Inputs(spark, data_dir).register)
     return city_discovery.spelling_families(matching.count_keys(rows, "cidade"))
 
 
@@ -99,7 +99,7 @@ def approx_city_match(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Match city keys while scoring only likely pairs, for dictionaries too large to compare in full."""
     inputs = Inputs(spark, data_dir)
     matches, *effort = city_discovery.match_by_blocking(
-        matching.count_keys(customers.cleaned(inputs.register), "cidade"),
+        matching.count_keys(customers.city_column(inputs.register), "cidade"),
         matching.dictionary_keys(inputs.read(CITY_DICTIONARY)),
     )
     counts = small_table(spark, [effort], "n_pairs_scored bigint, n_pairs_possible bigint")
@@ -109,7 +109,7 @@ def approx_city_match(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def learned_city_matcher(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Learn the true city names and their variants from the data, and store them as a dictionary."""
-    rows = customers.cleaned(Inputs(spark, data_dir).newest_snapshot)
+    rows = customers.city_column(Inputs(spark, data_dir).newest_snapshot)
     learned = city_discovery.learn_names(matching.count_keys(rows, "cidade"))
     Outputs(spark, out_dir).table("learned_cities").replace(city_discovery.learned_dictionary(learned, rows))
     return learned

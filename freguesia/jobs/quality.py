@@ -1,20 +1,20 @@
 """Jobs that measure data quality in every layer."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from freguesia.jobs.inputs import LEDGER, REGISTER, Inputs, Outputs
 from freguesia.plans import checks, customers, estimates, publishing, transactions
-from freguesia.runtime import checkpoint, concurrently
+from freguesia.runtime import concurrently, scratch_table
 
 
 def gold_sanity_checks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build both gold tables and check their rows, keys, nulls, volumes and orphans."""
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir)
-    customer_rows, measures = concurrently(spark, *(partial(checkpoint, df) for df in inputs.gold_inputs()))
+    customer_rows, measures = concurrently(
+        spark, lambda: scratch_table(inputs.customers(with_cities=True)), inputs.product_measures
+    )
     cube, pivot = publishing.build_gold(outputs.folder, customer_rows, measures)
-    return publishing.check_gold(outputs.folder, cube, pivot, customer_rows, inputs.transactions())
+    return publishing.check_gold(outputs.folder, cube, pivot, customer_rows, inputs.transactions("id_pessoa"))
 
 
 def profile_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +32,7 @@ def coercion_losses(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the dates, amounts and tiers that are missing or implausible."""
     inputs = Inputs(spark, data_dir)
-    return checks.out_of_range(inputs.transactions(), inputs.customers())
+    return checks.out_of_range(inputs.transactions(*checks.TRANSACTION_BOUNDS), inputs.customers())
 
 
 def check_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +53,8 @@ def duplicate_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 def orphan_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the ids whose transactions have no customer, and why."""
     inputs = Inputs(spark, data_dir)
-    return checks.orphan_accounts(inputs.transactions(), inputs.register)
+    rows = inputs.transactions("id_pessoa", "data_transacao", "valor_transacao")
+    return checks.orphan_accounts(rows, inputs.register)
 
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,14 +2,12 @@
 
 from collections.abc import Sequence
 from datetime import date
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freguesia.jobs.inputs import Inputs, Outputs
 from freguesia.plans import cities, customers, incremental, publishing, snapshots, transactions
-from freguesia.runtime import concurrently
 
 # The delivery days on which the second and the third load begin.
 LOAD_STARTS = (date(2024, 1, 1), date(2024, 2, 1))
@@ -37,19 +35,10 @@ def customer_key_gate(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def customer_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the snapshots not merged yet, one at a time, into a table that keeps former customers."""
-    register, outputs = Inputs(spark, data_dir).register, Outputs(spark, out_dir)
-    table = outputs.table("all_customers")
-
-    def merge_new_snapshots() -> None:
-        merged = table.notes().get("snapshots", [])
-        for day in customers.snapshot_dates(register) or [None]:
-            if str(day) not in merged:
-                typed = customers.typed(customers.snapshot(register, day))
-                snapshots.merge_snapshot(table, customers.loadable(typed), day)
-
-    quarantined = customers.quarantined(customers.typed(register))
-    concurrently(spark, merge_new_snapshots, lambda: outputs.table("quarantine_history").replace(quarantined))
-    return table.read()
+    outputs = Outputs(spark, out_dir)
+    return snapshots.merge_new_snapshots(
+        outputs.table("all_customers"), outputs.table("quarantine_history"), Inputs(spark, data_dir).register
+    )
 
 
 def customer_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -78,9 +67,6 @@ def transactions_incremental_load(
     load_starts: Sequence[date] = LOAD_STARTS,
 ) -> DataFrame:
     """Store deliveries load by load under their transaction month, and report how late rows came."""
-    ledger = Inputs(spark, data_dir).ledger
     table = incremental.MonthlyLedger(spark, Outputs(spark, out_dir).path("transactions_by_month"))
-    for load_no, period in enumerate(pairwise((None, *load_starts, None)), start=1):
-        if not table.has(load_no):
-            table.load(load_no, transactions.silver(transactions.delivered(ledger, *period)))
+    table.catch_up(Inputs(spark, data_dir).ledger, load_starts)
     return table.lateness()

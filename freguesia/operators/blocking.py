@@ -1,11 +1,11 @@
 """Finding the pairs of match keys that are worth scoring, by equi-joins on what they share."""
 
-from collections.abc import Iterator
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from freguesia.functions.similarity import FRAGMENT_FROM, TINY_FRAGMENT_ABOVE, similarity, similarity_of
+from freguesia.functions.similarity import FRAGMENT_FROM, TINY_FRAGMENT_ABOVE, Outline, closest, similarity
 from freguesia.operators.cleaning import compute_once
 from freguesia.operators.expand import expand_rows
 from freguesia.operators.lookup import count_by
@@ -100,14 +100,10 @@ def similar_pairs(
     values: DataFrame, entries: DataFrame, at_least: float, compare_all_up_to: int = COMPARE_ALL_UP_TO
 ) -> DataFrame:
     """The pairs that score ``at_least``: all of them for a few entries, else the candidates among them."""
-    few = [row.match_key for row in entries.select("match_key").take(compare_all_up_to + 1)]
+    few = [Outline.of(row.match_key) for row in entries.select("match_key").take(compare_all_up_to + 1)]
     if len(few) > compare_all_up_to:
         return score_pairs(candidate_pairs(values, entries)).where(F.col("score") >= at_least)
-
-    def close_entries(value_key: str) -> Iterator[tuple[str, float]]:
-        scores = ((key, similarity_of(value_key, key, at_least)) for key in few)
-        return (pair for pair in scores if pair[1] >= at_least)
-
+    close_entries = partial(closest, entries=few, at_least=at_least)
     spread = values.select("value_key").repartition(parallelism(values.sparkSession))
     return expand_rows(spread, close_entries, ["value_key"], "match_key string, score double")
 

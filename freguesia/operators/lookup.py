@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from freguesia.runtime import checkpoint_measured
 
 BROADCAST_BYTES = 32 << 20
+MAX_HOT_KEYS = 10_000
 _FIELD_OVERHEAD_BYTES = 16
 
 
@@ -18,6 +19,15 @@ def count_by(rows: DataFrame, *keys: str | Column) -> DataFrame:
     return rows.groupBy(*keys).agg(F.count("*").alias("n_rows"))
 
 
+def hot_keys(rows: DataFrame, key: str, more_rows_than: int) -> list:
+    """The non-null keys that have too many rows for one task, so that a plan can treat them apart.
+
+    The list ends at ``MAX_HOT_KEYS``. Any key beyond holds less than one row in that many.
+    """
+    counts = count_by(rows.where(F.col(key).isNotNull()), key).where(F.col("n_rows") > more_rows_than)
+    return [row[key] for row in counts.orderBy(F.desc("n_rows")).take(MAX_HOT_KEYS)]
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Equi-join in which null equals null; the key columns of ``left`` are kept."""
     renamed = {key: f"_right_{key}" for key in keys}

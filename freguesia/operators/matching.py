@@ -4,7 +4,6 @@ Only distinct spellings are scored. The rows of a table never leave the JVM: the
 from a :class:`~freguesia.operators.lookup.Lookup`.
 """
 
-import bisect
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -12,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from freguesia.functions.similarity import similarity, similarity_of
+from freguesia.functions.similarity import Outline, closest, similarity
 from freguesia.functions.spelling import key_of, match_key, title_case
 from freguesia.functions.text import WHITE_SPACE, strip
 from freguesia.operators.cleaning import compute_once
@@ -74,31 +73,18 @@ class Dictionary:
         return cls(keys=checkpoint(dictionary_keys(lines)))
 
 
-def _rank_in_task(
-    values: DataFrame, column: str, names: dict[str, str], keep: int | None
-) -> DataFrame:
-    entries = [(place, key, frozenset(key)) for place, key in enumerate(names)]
-    wanted = keep or len(entries)
-
-    def leaders(value_key: str) -> list[tuple[float, int, str]]:
-        if wanted == 1 and value_key in names:
-            return [(-100.0, 0, value_key)]
-        # Entries with similar letters go first: they raise the score that the others must reach.
-        letters, found, at_least = frozenset(value_key), [], 0.0
-        for place, key, _ in sorted(entries, key=lambda entry: len(letters ^ entry[2])):
-            bisect.insort(found, (-similarity_of(value_key, key, at_least), place, key))
-            del found[wanted:]
-            if len(found) == wanted:
-                at_least = -found[-1][0]
-        return found
+def _rank_in_task(values: DataFrame, column: str, names: dict[str, str], keep: int | None) -> DataFrame:
+    entries = [Outline.of(key) for key in names]
 
     def rank(value: str | None) -> Iterator[tuple]:
         value_key = key_of(value)
         if not value_key or not names:
             yield value_key, None, None, None, 0.0
-            return
-        for place, (negated_score, _, key) in enumerate(leaders(value_key), start=1):
-            yield value_key, place, key, names[key], -negated_score
+        elif keep == 1 and value_key in names:
+            yield value_key, 1, value_key, names[value_key], 100.0
+        else:
+            for place, (key, score) in enumerate(closest(value_key, entries, keep), start=1):
+                yield value_key, place, key, names[key], score
 
     if len(names) > _CHEAP_ENTRIES:
         values = values.repartition(parallelism(values.sparkSession))

@@ -39,6 +39,11 @@ def cleaned(raw: DataFrame) -> DataFrame:
     return drop_empty_rows(clean_columns(raw), ignore=["ingest_date"])
 
 
+def city_column(raw: DataFrame) -> DataFrame:
+    """Just the clean ``cidade`` of every raw row, for jobs to which rows without a city mean nothing."""
+    return clean_columns(raw.select("cidade"))
+
+
 def typed(raw: DataFrame) -> DataFrame:
     """Cleaned snapshots with tiers and dates; repeated and null ids stay."""
     return coerce_columns(cleaned(raw), COERCIONS)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from freguesia.functions.text import upper_snake
 from freguesia.operators.lookup import Lookup
 from freguesia.runtime import checkpoint
-from freguesia.sources.csv_files import archived_pieces, profile_files
+from freguesia.sources.csv_files import archived_pieces, profile_files, readable_headers
 
 
 def null_profile(archive: DataFrame) -> DataFrame:
@@ -25,8 +25,9 @@ def normalized_headers(archive: DataFrame) -> DataFrame:
     """Each header field of each readable file, its normalised name, and whether that is shared."""
     same_name = Window.partitionBy("file_id", "normalized_name")
     return (
-        null_profile(archive)
-        .select("file_id", "column_no", "raw_name")
+        readable_headers(archived_pieces(archive))
+        .select("file_id", F.posexplode("header").alias("position", "raw_name"))
+        .select("file_id", (F.col("position") + 1).alias("column_no"), "raw_name")
         .withColumn("normalized_name", upper_snake(F.col("raw_name")))
         .withColumn("collides", F.count("*").over(same_name) > 1)
     )

@@ -6,11 +6,12 @@ reaches every shuffle as one row per product and task.
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from freguesia.functions.coercion import MONEY
 from freguesia.functions.rfv import STANDARD_RULES, RfvRules
+from freguesia.operators.lookup import hot_keys
 from freguesia.plans.transactions import DIGITAL, VOUCHER
 
 
@@ -40,8 +41,11 @@ PRODUCT_VOLUMES = {"volume_recarga": DIGITAL, "volume_pre_pago": VOUCHER}
 # The three measures behind the scores, and how partial results of each are combined.
 MEASURES = {"last_date": F.max, "n_purchases": F.sum, "purchase_value": F.sum}
 
+# An account with more rows of measures than this is kept out of shuffles by id.
+MAX_ACCOUNT_ROWS = 20_000
 
-def measure(purchases: DataFrame, *keys) -> DataFrame:
+
+def measure(purchases: DataFrame, *keys: str | Column) -> DataFrame:
     """``last_date``, ``n_purchases`` and ``purchase_value`` per key."""
     return purchases.groupBy(*keys).agg(
         F.max("data_transacao").alias("last_date"),
@@ -56,14 +60,37 @@ def measure_products(purchases: DataFrame) -> DataFrame:
     return measure(identified, "id_pessoa", F.col("produto_padronizado").alias("produto"))
 
 
-def combine_over(measures: DataFrame, window) -> DataFrame:
+def combine_over(measures: DataFrame, window: WindowSpec) -> DataFrame:
     """Replace each row's measures by their combination over a window."""
     return measures.withColumns({name: fold(name).over(window) for name, fold in MEASURES.items()})
 
 
-def score(
-    measures: DataFrame, names: ScoreColumns, rules: RfvRules = STANDARD_RULES
-) -> DataFrame:
+def join_with_totals(customers: DataFrame, measures: DataFrame) -> DataFrame:
+    """Left-join ``customers`` to their rows of ``measures``, and add their sum as the struct ``totals``.
+
+    The totals are a window on the partitioning of the join. But every unmatched spelling is a product,
+    so a walk-in account can have any number of rows. The rows of such accounts stay where they are,
+    and the accounts are broadcast to them. Finding them reads ``measures`` once more.
+    """
+    wide_accounts = hot_keys(measures, "id_pessoa", more_rows_than=MAX_ACCOUNT_ROWS)
+    is_wide, account = F.col("id_pessoa").isin(wide_accounts), Window.partitionBy("id_pessoa")
+    rows = (
+        customers.where(~is_wide)
+        .join(measures.where(~is_wide), "id_pessoa", "left")
+        .withColumn("totals", F.struct(*(fold(m).over(account).alias(m) for m, fold in MEASURES.items())))
+    )
+    if not wide_accounts:
+        return rows
+    wide_customers = (
+        measures.where(is_wide)
+        .groupBy("id_pessoa")
+        .agg(F.struct(*(fold(m).alias(m) for m, fold in MEASURES.items())).alias("totals"))
+        .join(customers.where(is_wide), "id_pessoa")
+    )
+    return rows.unionByName(measures.where(is_wide).join(F.broadcast(wide_customers), "id_pessoa"))
+
+
+def score(measures: DataFrame, names: ScoreColumns, rules: RfvRules = STANDARD_RULES) -> DataFrame:
     """Add one level of scores. Missing counts and values are 0; a missing recency stays null."""
     return (
         measures.withColumns({
@@ -76,13 +103,16 @@ def score(
             names.f_score: rules.frequency_score(F.col(names.frequency)),
             names.v_score: rules.value_score(F.col(names.value)),
         })
-        .withColumn(
-            names.rfv_score, F.col(names.r_score) + F.col(names.f_score) + F.col(names.v_score)
-        )
+        .withColumn(names.rfv_score, F.col(names.r_score) + F.col(names.f_score) + F.col(names.v_score))
         .withColumn(names.segment, rules.segment(F.col(names.rfv_score)))
     )
 
 
+def score_totals(rows: DataFrame, rules: RfvRules = STANDARD_RULES) -> DataFrame:
+    """Add the overall scores to the rows of :func:`join_with_totals`."""
+    return score(rows.drop(*MEASURES).select("*", "totals.*"), OVERALL, rules)
+
+
 def _described(customers: DataFrame) -> DataFrame:
     return customers.select("id_pessoa", F.col("cidade_padronizada").alias("cidade"), "nivel_cliente")
 
@@ -93,11 +123,10 @@ def score_products(
     """``customers`` once per product bought, scored for that product and overall.
 
     A customer without purchases keeps one row with no product; purchases of unknown ids drop out.
-    The overall measures are summed from the per-product ones, on the partitioning of the join.
+    The overall measures are summed from the per-product ones, so the ledger is aggregated only once.
     """
-    rows = customers.join(product_measures, "id_pessoa", "left")
-    totals = combine_over(score(rows, PER_PRODUCT, rules), Window.partitionBy("id_pessoa"))
-    return score(totals, OVERALL, rules).select(*customers.columns, "produto", *PER_PRODUCT, *OVERALL)
+    rows = score(join_with_totals(customers, product_measures), PER_PRODUCT, rules)
+    return score_totals(rows, rules).select(*customers.columns, "produto", *PER_PRODUCT, *OVERALL)
 
 
 def rfv_cube(

@@ -1,12 +1,18 @@
 """Adding new deliveries to stored tables without reading the history again."""
 
+from collections.abc import Sequence
+from datetime import date
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
 from freguesia.functions.measures import month_start, sum_money
 from freguesia.functions.rfv import STANDARD_RULES, RfvRules
-from freguesia.plans import gold
+from freguesia.operators.lookup import count_by
+from freguesia.plans import gold, transactions
+from freguesia.plans.customers import newest_date
 from freguesia.plans.gold import PER_PRODUCT
 from freguesia.plans.transactions import LATE_AFTER_DAYS, delivery_delay_days
 from freguesia.sources.tables import PartedTable, Table
@@ -22,15 +28,22 @@ class MonthlyLedger:
     def __init__(self, spark: SparkSession, path: str):
         self._loads = PartedTable(spark, path, "load_no", IntegerType())
 
-    def has(self, load_no: int) -> bool:
-        return self._loads.part(load_no).exists()
+    def catch_up(self, ledger: DataFrame, load_starts: Sequence[date]) -> None:
+        """Store the loads that are missing, or that have had deliveries since they were stored.
 
-    def load(self, load_no: int, transactions: DataFrame) -> None:
-        """Store a load. Storing it again replaces its rows, so none are added twice."""
-        rows = transactions.withColumn("transaction_month", month_start("data_transacao"))
-        # Rebalancing gives each month files of a good size and splits the large months.
-        balanced = rows.hint("rebalance", "transaction_month")
-        self._loads.part(load_no).replace(balanced, partition_by=["transaction_month"])
+        ``load_starts`` are the delivery days on which the second and each later load begin. Storing a
+        load again replaces its rows, so none are added twice.
+        """
+        begun = (F.col("ingest_date") >= F.lit(start) for start in load_starts)
+        sizes = dict(count_by(ledger, sum((b.cast("int") for b in begun), F.lit(1))).collect())
+        for load_no, period in enumerate(pairwise((None, *load_starts, None)), start=1):
+            load, notes = self._loads.part(load_no), {"n_delivered": sizes.get(load_no, 0)}
+            if load.notes() != notes:
+                rows = transactions.silver(transactions.delivered(ledger, *period))
+                rows = rows.withColumn("transaction_month", month_start("data_transacao"))
+                # Rebalancing gives each month files of a good size and splits the large months.
+                balanced = rows.hint("rebalance", "transaction_month")
+                load.replace(balanced, partition_by=["transaction_month"], notes=notes)
 
     def read(self) -> DataFrame:
         return self._loads.read()
@@ -49,37 +62,38 @@ class MonthlyLedger:
         )
 
 
-def merge_scores(
-    table: Table, load_name: str, purchases: DataFrame, rules: RfvRules = STANDARD_RULES
-) -> DataFrame:
-    """Merge new purchases into stored customer-by-product scores and return the stored rows.
+def _merged(stored_scores: DataFrame, new_measures: DataFrame) -> DataFrame:
+    old_measures = stored_scores.withColumnsRenamed(
+        {PER_PRODUCT.frequency: "n_purchases", PER_PRODUCT.value: "purchase_value"}
+    ).select(*new_measures.columns, F.lit(False).alias("is_new"))
+    action = F.when(F.bool_and("is_new"), "inserted").when(F.bool_or("is_new"), "updated")
+    return (
+        old_measures.unionByName(new_measures.withColumn("is_new", F.lit(True)))
+        .groupBy("id_pessoa", "produto")
+        .agg(
+            *(fold(name).alias(name) for name, fold in gold.MEASURES.items()),
+            action.otherwise("unchanged").alias("merge_action"),
+        )
+    )
+
+
+def merge_deliveries(table: Table, ledger: DataFrame, rules: RfvRules = STANDARD_RULES) -> DataFrame:
+    """Merge the ledger's new deliveries into stored customer-by-product scores; return the stored rows.
 
-    The names of the merged loads are committed with the rows, so a repeated load counts once.
-    ``merge_action`` tells what the last load did to each row.
+    The last delivery day is committed with the rows, so nothing counts twice; a day must therefore be
+    complete when it is merged. ``merge_action`` tells what the last merge did to each row.
     """
-    merged_loads = table.notes().get("loads", [])
-    if load_name in merged_loads:
+    if last_merged := table.notes().get("last_delivery"):
+        ledger = ledger.where(F.col("ingest_date") > F.lit(date.fromisoformat(last_merged)))
+    last_delivery = newest_date(ledger)
+    if last_delivery is None and table.exists():
         return table.read()
 
-    parts = gold.measure_products(purchases).withColumn("is_new", F.lit(True))
-    if merged_loads:
-        stored = table.read().select(
-            "id_pessoa",
-            "produto",
-            "last_date",
-            F.col(PER_PRODUCT.frequency).alias("n_purchases"),
-            F.col(PER_PRODUCT.value).alias("purchase_value"),
-            F.lit(False).alias("is_new"),
-        )
-        parts = parts.unionByName(stored)
-    action = (
-        F.when(F.bool_and("is_new"), "inserted")
-        .when(F.bool_or("is_new"), "updated")
-        .otherwise("unchanged")
-    )
-    measures = parts.groupBy("id_pessoa", "produto").agg(
-        *(fold(name).alias(name) for name, fold in gold.MEASURES.items()), action.alias("merge_action")
-    )
+    measures = gold.measure_products(transactions.raw_purchases(ledger, with_products=True))
+    if table.exists():
+        measures = _merged(table.read(), measures)
+    else:
+        measures = measures.withColumn("merge_action", F.lit("unchanged"))
     rows = gold.score(measures, PER_PRODUCT, rules).select(
         "id_pessoa",
         "produto",
@@ -90,4 +104,4 @@ def merge_scores(
         PER_PRODUCT.segment,
         "merge_action",
     )
-    return table.replace(rows, notes={"loads": [*merged_loads, load_name]})
+    return table.replace(rows, notes={"last_delivery": last_delivery and str(last_delivery)})

@@ -12,12 +12,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from freguesia.functions.measures import MONEY_TOTAL, ratio, sum_money
-from freguesia.functions.rfv import AT_RISK, DORMANT, INACTIVE, STANDARD_RULES, VIP, RfvRules
-from freguesia.operators.lookup import count_by, join_null_safe
-from freguesia.operators.ranking import exact_median, exact_quantile, running_totals, value_positions
-from freguesia.plans import gold
+from freguesia.functions.rfv import AT_RISK, DORMANT, INACTIVE, STANDARD_RULES, RfvRules
+from freguesia.operators.lookup import count_by
+from freguesia.operators.ranking import exact_quantile, running_totals, value_positions
 from freguesia.plans.gold import OVERALL, PER_PRODUCT
-from freguesia.plans.transactions import DIGITAL, is_product
 
 MEASURE_COLUMNS = {"recency": OVERALL.recency, "frequency": OVERALL.frequency, "value": OVERALL.value}
 LAPSING_SEGMENTS = (AT_RISK.name, DORMANT.name, INACTIVE.name)
@@ -206,39 +204,3 @@ def assign_arms(scored: DataFrame, campaign: str = "campaign", one_in: int = 10)
     is_control = (F.col("running_customers") - 1) * one_in < F.col("total_customers")
     arm = F.when(is_control, "control").otherwise("campaign")
     return drawn.select("id_pessoa", OVERALL.segment, arm.alias("arm"))
-
-
-def store_scorecard(
-    purchases: DataFrame, customers: DataFrame, rules: RfvRules = STANDARD_RULES
-) -> DataFrame:
-    """Per store: sales, the digital share, the exact median amount and its buyers' segments."""
-    amounts = purchases.groupBy("num_loja", "valor_transacao").agg(
-        F.count("*").alias("n_rows"), F.count_if(is_product(DIGITAL)).alias("n_digital")
-    )
-    value = sum_money(F.col("valor_transacao") * F.col("n_rows"))
-    digital_value = sum_money(F.col("valor_transacao") * F.col("n_digital"))
-    sales = (
-        value_positions(amounts, ["num_loja"], "valor_transacao")
-        .groupBy("num_loja")
-        .agg(
-            F.sum("n_rows").alias("n_purchases"),
-            value.alias("purchase_value"),
-            ratio(digital_value, value).alias("recarga_share"),
-            exact_median("valor_transacao").alias("median_amount"),
-        )
-    )
-
-    # A buyer's window holds one row per store visited.
-    visits = gold.measure(purchases.where(F.col("id_pessoa").isNotNull()), "id_pessoa", "num_loja")
-    overall = gold.score(gold.combine_over(visits, Window.partitionBy("id_pessoa")), OVERALL, rules)
-    segment = F.when(F.col("is_customer"), F.col(OVERALL.segment))
-    audience = (
-        overall.join(customers.select("id_pessoa", F.lit(True).alias("is_customer")), "id_pessoa", "left")
-        .groupBy("num_loja")
-        .agg(
-            F.count("*").alias("n_buyers"),
-            F.count_if(segment == VIP.name).alias("n_vip"),
-            F.count_if(segment == AT_RISK.name).alias("n_at_risk"),
-        )
-    )
-    return join_null_safe(sales, audience, ["num_loja"], "left").fillna(0, audience.columns[1:])

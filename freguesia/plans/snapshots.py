@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from freguesia.operators.keys import key_faults
 from freguesia.plans import customers
 from freguesia.plans.customers import ATTRIBUTES
-from freguesia.runtime import small_table
+from freguesia.runtime import concurrently, small_table
 from freguesia.sources.tables import Table
 
 logger = logging.getLogger(__name__)
@@ -25,22 +25,23 @@ def offer_snapshots(table: Table, raw_register: DataFrame) -> DataFrame:
     """Offer each snapshot, oldest first, to a table with a strict primary key; one row per offer.
 
     A snapshot with a null or repeated id is refused, even for identical rows, and the table stays.
+    Offering the snapshots again never puts an older one back.
     """
     measured = key_faults(customers.cleaned(raw_register), "id_pessoa", ["ingest_date"])
-    faults = {day: counts for day, *counts in measured.collect()}
-    live = table.notes()
-    live_day, live_rows = live and date.fromisoformat(live["ingest_date"]), live.get("n_rows", 0)
-    report = []
-    for day in customers.snapshot_dates(raw_register):
+    days, counted = concurrently(table.spark, lambda: customers.snapshot_dates(raw_register), measured.collect)
+    faults = {day: counts for day, *counts in counted}
+    loaded, report = table.notes().get("rows_by_day", {}), []
+    for day in days:
         n_rows, n_null, n_repeated = faults.get(day, (0, 0, 0))
         accepted = n_null == n_repeated == 0
-        if accepted:
-            rows = customers.typed(customers.snapshot(raw_register, day))
-            table.replace(rows, notes={"ingest_date": str(day), "n_rows": n_rows})
-            live_day, live_rows = day, n_rows
-        else:
+        if not accepted:
             logger.warning("Snapshot %s refused: %d null and %d repeated ids.", day, n_null, n_repeated)
-        report.append((day, n_rows, n_null, n_repeated, accepted, live_day or None, live_rows))
+        elif str(day) > max(loaded, default=""):
+            loaded[str(day)] = n_rows
+            rows = customers.typed(customers.snapshot(raw_register, day))
+            table.replace(rows, notes={"rows_by_day": loaded})
+        live_day = max((d for d in map(date.fromisoformat, loaded) if d <= day), default=None)
+        report.append((day, n_rows, n_null, n_repeated, accepted, live_day, loaded.get(str(live_day), 0)))
     return small_table(table.spark, report, _GATE_REPORT)
 
 
@@ -71,6 +72,34 @@ def merge_snapshot(table: Table, loadable: DataFrame, day: date | None) -> DataF
     return table.replace(rows.withColumn("in_latest", in_latest), notes={"snapshots": merged_days})
 
 
+def merge_new_snapshots(table: Table, quarantine: Table, raw_register: DataFrame) -> DataFrame:
+    """Merge each snapshot that ``table`` lacks, and add the rows that cannot be loaded to ``quarantine``.
+
+    Both tables note the snapshots they hold, so a later or restarted run reads only the others.
+    """
+    days = customers.snapshot_dates(raw_register) or [None]
+
+    def new_days(stored: Table) -> list[date | None]:
+        held = stored.notes().get("snapshots", [])
+        return [day for day in days if str(day) not in held]
+
+    def merge() -> None:
+        for day in new_days(table):
+            typed = customers.typed(customers.snapshot(raw_register, day))
+            merge_snapshot(table, customers.loadable(typed), day)
+
+    def set_aside() -> None:
+        if added := new_days(quarantine):
+            rows = customers.quarantined(customers.typed(raw_register.where(F.col("ingest_date").isin(added))))
+            if quarantine.exists():
+                rows = rows.unionByName(quarantine.read())
+            held = [*quarantine.notes().get("snapshots", []), *map(str, added)]
+            quarantine.replace(rows, notes={"snapshots": held})
+
+    concurrently(table.spark, merge, set_aside)
+    return table.read()
+
+
 def version_history(loadable: DataFrame, days: Sequence[date]) -> DataFrame:
     """One row per unbroken run of snapshots in which an id had the same values.
 

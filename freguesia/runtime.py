@@ -47,6 +47,13 @@ def checkpoint_measured(df: DataFrame, **metrics: Column) -> tuple[DataFrame, di
     return kept, observation.get
 
 
+def scratch_table(df: DataFrame) -> DataFrame:
+    """Like :func:`checkpoint`, but as Parquet, for many rows that are read again column by column."""
+    path = scratch_folder(df.sparkSession, "table")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def parallelism(spark: SparkSession) -> int:
     """How many tasks to give work that is heavy for its size in bytes."""
     return max(spark.sparkContext.defaultParallelism, 2)

@@ -173,6 +173,18 @@ def explode_records(decoded: DataFrame) -> DataFrame:
     )
 
 
+def readable_headers(pieces: DataFrame) -> DataFrame:
+    """``file_id`` and ``header`` of each file that has no problem in any of its records."""
+    return (
+        explode_records(with_header(pieces))
+        .where(F.col("is_header") | F.col("problem").isNotNull())
+        .groupBy("file_id")
+        .agg(F.any_value("header").alias("header"), F.count("problem").alias("n_problems"))
+        .where(F.col("n_problems") == 0)
+        .drop("n_problems")
+    )
+
+
 def profile_files(pieces: DataFrame) -> DataFrame:
     """One row per file with its ``problem`` or else its ``encoding``, ``n_rows`` and ``columns``.
 

@@ -92,6 +92,7 @@ class Table:
         rows: DataFrame,
         *,
         partition_by: Sequence[str] = (),
+        rows_per_file: int | None = None,
         notes: Mapping[str, Any] | None = None,
         verify: Callable[[DataFrame], None] | None = None,
     ) -> DataFrame:
@@ -101,7 +102,8 @@ class Table:
         """
         name = f"version={max(self._version_numbers(), default=0) + 1}"
         path = f"{self.path}/{name}"
-        rows.write.format(self._format).options(**self._options).partitionBy(*partition_by).save(path)
+        options = self._options | ({"maxRecordsPerFile": rows_per_file} if rows_per_file else {})
+        rows.write.format(self._format).options(**options).partitionBy(*partition_by).save(path)
         stored = self._scan(path, rows.schema)
         if verify:
             verify(stored)

@@ -111,6 +111,6 @@ def replay(
     if Folder(spark, table_path).is_file():
         copy = Table(spark, copy_dir)
         if not copy.exists():
-            copy.replace(table.repartition(n_batches * parallelism(spark)))
+            copy.replace(table, rows_per_file=table.count() // (n_batches * parallelism(spark)) + 1)
         table_path, table = copy.current().path, copy.read()
     return watch_parquet(spark, table_path, schema, math.ceil(len(table.inputFiles()) / n_batches))

@@ -1,6 +1,7 @@
 """Edge cases for all five raw tables. Every value here, the corrupted ones too, is made up for the tests."""
 
 import json
+import random
 from datetime import date
 from pathlib import Path
 
@@ -118,7 +119,12 @@ LOG_LINES = [
 DICTIONARY_LINES = [(100, "NULL"), (101, "ZANUNUCU"), (102, "12 - 34")]
 
 
+def _shuffled(table: pa.Table) -> pa.Table:
+    return table.take(random.Random(0).sample(range(len(table)), len(table)))
+
+
 def added_to(source: str, target: Path) -> str:
+    """Copy the tables with the edge cases added, in random row order, since no result may depend on it."""
     added = {
         "raw_transacoes": TRANSACTIONS,
         "raw_clientes": CUSTOMERS,
@@ -128,6 +134,6 @@ def added_to(source: str, target: Path) -> str:
     }
 
     def appending(rows):
-        return lambda table: pa.concat_tables([table, table_like(table, rows)])
+        return lambda table: _shuffled(pa.concat_tables([table, table_like(table, rows)]))
 
     return copy_tables(source, target, **{name: appending(rows) for name, rows in added.items()})

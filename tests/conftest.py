@@ -26,6 +26,15 @@ def spark(tmp_path_factory) -> SparkSession:
     return session
 
 
+@pytest.fixture(scope="session")
+def wide(spark) -> SparkSession:
+    """A session that neither merges small partitions nor broadcasts by itself, as on large data."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])

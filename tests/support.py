@@ -11,6 +11,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from freguesia.jobs import sql
 from freguesia.sources.hadoop import Folder
@@ -68,6 +69,10 @@ def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: Iterable[tup
     assert len(actual) == len(expected)
 
 
+def largest_task(df: DataFrame) -> int:
+    return max(row["count"] for row in df.groupBy(F.spark_partition_id()).count().collect())
+
+
 def plan_of(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 

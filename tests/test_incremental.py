@@ -1,12 +1,26 @@
 """Loads and merges that are repeated, reordered or stopped halfway."""
 
+from datetime import date
+
+import pyarrow.compute as pc
 import pytest
 
 from freguesia.jobs import gold, silver
 from freguesia.jobs.inputs import Inputs
 from freguesia.plans import customers, snapshots
+from freguesia.runtime import small_table
 from freguesia.sources.tables import Table
-from tests.support import assert_same_rows, query, stopping_at_commit
+from tests.support import assert_same_rows, copy_tables, query, stopping_at_commit
+
+
+@pytest.fixture(scope="module")
+def until_february_2(awkward, tmp_path_factory) -> str:
+    """The tables as they stood a few days before their last delivery."""
+
+    def earlier(table):
+        return table.filter(pc.field("ingest_date") <= date(2024, 2, 2))
+
+    return copy_tables(awkward, tmp_path_factory.mktemp("early"), raw_transacoes=earlier, raw_clientes=earlier)
 
 
 @pytest.mark.parametrize(
@@ -33,3 +47,32 @@ def test_the_key_gate_keeps_the_last_accepted_snapshot(spark, small, tmp_path):
     assert not last.accepted
     stored = Table(spark, tmp_path / "keyed_customers").read()
     assert_same_rows(stored.groupBy("ingest_date").count(), [(last.live_ingest_date, last.live_rows)])
+
+
+@pytest.mark.parametrize("job", [silver.transactions_incremental_load, silver.customer_upsert])
+def test_a_later_run_takes_up_new_deliveries(spark, awkward, awkward_db, until_february_2, tmp_path, job):
+    job(spark, until_february_2, str(tmp_path))
+    assert_same_rows(job(spark, awkward, str(tmp_path)), query(awkward_db, job.__name__).fetchall())
+    if job is silver.customer_upsert:
+        quarantined = Table(spark, tmp_path / "quarantine_history").read()
+        assert_same_rows(quarantined, query(awkward_db, "quarantined_customers").fetchall())
+    else:
+        assert [path.parent.name for path in tmp_path.glob("*/load_no=*/version=2")] == ["load_no=3"]
+
+
+def test_a_later_merge_equals_a_full_rebuild(spark, awkward, awkward_db, until_february_2, tmp_path):
+    gold.rfv_incremental_merge(spark, until_february_2, str(tmp_path))
+    merged = gold.rfv_incremental_merge(spark, awkward, str(tmp_path)).drop("merge_action")
+    assert_same_rows(merged, query(awkward_db, "rfv_incremental_merge").select(*merged.columns).fetchall())
+
+
+def test_the_key_gate_never_goes_back_to_an_older_snapshot(spark, tmp_path):
+    days = [date(2024, month, 1) for month in (1, 2, 3)]
+    rows = [(None, "a", days[0]), (1, "b", days[1]), (1, "c", days[2])]
+    register = small_table(spark, rows, "id_pessoa bigint, cidade string, ingest_date date")
+    table = Table(spark, tmp_path)
+    for _ in range(2):
+        offers = snapshots.offer_snapshots(table, register)
+        assert_same_rows(offers.select("live_ingest_date"), [(None,), (days[1],), (days[2],)])
+    assert len(table.superseded()) == 1
+    assert_same_rows(table.read(), rows[2:])

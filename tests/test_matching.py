@@ -4,7 +4,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from freguesia.functions.similarity import similarity_of
+from freguesia.functions.similarity import Outline, closest, similarity_of
 from freguesia.functions.spelling import display_case, key_of, title_case
 from freguesia.operators import matching
 from freguesia.operators.matching import Dictionary
@@ -77,6 +77,14 @@ def test_the_score_agrees_with_its_definition(a, b, at_least):
     assert pruned == score if score >= at_least else pruned <= score
 
 
+@settings(max_examples=1000, deadline=None)
+@given(keys, st.lists(keys, max_size=8, unique=True), st.sampled_from([1, 2, None]), st.sampled_from([0, 60, 80]))
+def test_skipping_entries_by_their_ceiling_loses_nothing(key, entries, keep, at_least):
+    scores = sorted(((entry, similarity_of(key, entry)) for entry in entries), key=lambda pair: -pair[1])
+    expected = [pair for pair in scores if pair[1] >= at_least][:keep]
+    assert closest(key, [Outline.of(entry) for entry in entries], keep, at_least) == expected
+
+
 def test_the_end_of_a_long_text_counts():
     assert similarity_of("x" * 5000 + "taruma", "taruma") == 60
 

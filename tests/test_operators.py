@@ -12,20 +12,7 @@ from freguesia.operators.components import connected_components
 from freguesia.operators.expand import expand_rows
 from freguesia.operators.lookup import Lookup, count_by
 from freguesia.runtime import small_table
-from tests.support import assert_same_rows, rows_of
-
-
-@pytest.fixture(scope="module")
-def wide(spark):
-    """A session that neither merges small partitions nor broadcasts by itself, as on large data."""
-    session = spark.newSession()
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    return session
-
-
-def largest_task(df) -> int:
-    return count_by(df.select(F.spark_partition_id().alias("task")), "task").agg(F.max("n_rows")).first()[0]
+from tests.support import assert_same_rows, largest_task, rows_of
 
 
 @pytest.mark.parametrize("budget", [1 << 20, 2000])

@@ -15,7 +15,9 @@ from tests.support import plan_of
 
 
 def test_the_cube_scans_each_table_once_and_keeps_rows_out_of_python(spark, small):
-    plan = plan_of(gold.rfv_cube(*Inputs(spark, small).gold_inputs()))
+    inputs = Inputs(spark, small)
+    measures = gold.measure_products(inputs.purchases(with_products=True))
+    plan = plan_of(gold.rfv_cube(inputs.customers(with_cities=True), measures))
     assert plan.count("FileScan") == 2
     assert not re.search("Python|InArrow|InPandas", plan)
     assert "num_loja" not in plan

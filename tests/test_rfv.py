@@ -10,7 +10,7 @@ from freguesia.functions.rfv import STANDARD_RULES, RfvRules, Segment
 from freguesia.plans import checks, gold, transactions
 from freguesia.plans.transactions import DIGITAL, VOUCHER
 from freguesia.runtime import small_table
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, largest_task, rows_of
 
 NOTHING = (None, 0, Decimal("0.00"), 1, 1, 1, 3, "Inativos")
 
@@ -78,6 +78,22 @@ def test_the_cube(customers, measures):
     )
 
 
+def test_an_account_with_very_many_products_is_not_gathered_in_one_task(wide, monkeypatch):
+    row = F.col("id")
+    bought = wide.range(12_000, numPartitions=8).select(
+        F.when(row % 3 == 0, 1).when(row % 3 == 1, -1).otherwise(row % 1000).alias("id_pessoa"),
+        F.concat(F.lit("note "), row).alias("produto_padronizado"),
+        F.date_sub(F.lit(date(2024, 1, 1)), (row % 400).cast("int")).alias("data_transacao"),
+        (row % 90 + 1).cast("decimal(18,2)").alias("valor_transacao"),
+    )
+    ids, per_product = wide.range(1200).toDF("id_pessoa"), gold.measure_products(bought)
+    by_window = gold.score_products(ids, per_product)
+    monkeypatch.setattr(gold, "MAX_ACCOUNT_ROWS", 100)
+    split = gold.score_products(ids, per_product)
+    assert_same_rows(split, rows_of(by_window))
+    assert largest_task(split) < 1500 < 4000 <= largest_task(by_window)
+
+
 def test_the_rules_are_parameters(customers, measures):
     segments = [Segment("good", 6, "keep"), Segment("other", 3, "call")]
     rules = RfvRules(date(2024, 1, 3), [1], [3], [1049.99], segments)
