@@ -31,6 +31,13 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
+def _description(job_name: str | None) -> str:
+    texts = {name: inspect.getdoc(job) for name, job in jobs().items()}
+    if job_name:
+        return texts[job_name]
+    return "\n".join(f"{name:32}{text.splitlines()[0]}" for name, text in texts.items())
+
+
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     Flow(spark, FlowConfig.from_file(args.config)).run(args.steps, args.run_id)
 
@@ -71,7 +78,8 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="freguesia", description=__doc__)
     parser.add_argument("--master", help="Spark master; by default the one of spark-submit, or local")
     commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="list the jobs")
+    listing = commands.add_parser("list", help="list the jobs, or describe one")
+    listing.add_argument("name", nargs="?", choices=jobs(), metavar="NAME")
 
     def configured(name: str, action: Callable, purpose: str) -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=purpose)
@@ -84,7 +92,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--run-id", help="give the same id after a stop to skip the finished steps")
     backfill = configured("backfill", _backfill, "build the cubes of the landed days that have none")
     backfill.add_argument("--days", nargs="+", type=date.fromisoformat, help="rebuild these days instead")
-    configured("audit", _audit, "check the ingest log for drift and the landed files for damage")
+    configured("audit", _audit, "check the ingest log for drift and gaps, and the landed files for damage")
     watch = configured("watch", _watch, "land and log the files that appear in the raw folder")
     watch.add_argument("--every", help="keep running at this interval, such as '1 minute'")
 
@@ -105,8 +113,7 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     if args.command == "list":
-        for name, job in jobs().items():
-            print(f"{name:32}{inspect.getdoc(job).splitlines()[0]}")
+        print(_description(args.name))
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("freguesia").setLevel(logging.INFO)

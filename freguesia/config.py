@@ -10,6 +10,7 @@ from typing import Any
 
 from freguesia.functions.rfv import STANDARD_RULES, RfvRules, Segment
 from freguesia.operators.matching import MATCH_THRESHOLD
+from freguesia.plans.ingest_log import RUN_EVERY_DAYS
 from freguesia.plans.transactions import PRODUCTS
 
 # Where each folder lies below ``data_root`` unless it is named on its own.
@@ -39,6 +40,7 @@ class FlowConfig:
     gold_dir: str
     city_dictionary: str | None = None
     files: Mapping[str, str] | None = None
+    delivery_every_days: int = RUN_EVERY_DAYS
     products: Sequence[str] = PRODUCTS
     threshold: float = MATCH_THRESHOLD
     rules: RfvRules = STANDARD_RULES
@@ -51,9 +53,9 @@ class FlowConfig:
 
     @classmethod
     def from_file(cls, path: str) -> "FlowConfig":
-        """Read the sections ``paths``, ``files``, ``matching`` and ``rfv`` of a TOML, JSON or YAML file."""
+        """Read a TOML, JSON or YAML file; ``flow.example.toml`` shows its sections."""
         document = _parse(Path(path))
-        settings = {**document.get("paths", {}), **document.get("matching", {})}
+        settings = {**document.get("paths", {}), **document.get("audit", {}), **document.get("matching", {})}
         if "data_root" not in settings:
             raise ValueError(f"{path} must set paths.data_root.")
         if "files" in document:

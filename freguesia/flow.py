@@ -19,7 +19,7 @@ from freguesia.operators.lookup import Lookup
 from freguesia.operators.matching import Dictionary
 from freguesia.plans import cities, customers, gold, ingest_log, landing, publishing, transactions, validation
 from freguesia.plans.validation import CUSTOMERS, TRANSACTIONS, Dataset, ValidatedDay
-from freguesia.runtime import checkpoint, concurrently, scratch_table
+from freguesia.runtime import checkpoint, concurrently, scratch_table, small_table
 from freguesia.sources import deliveries
 from freguesia.sources.dictionaries import read_dictionary_lines
 from freguesia.sources.hadoop import Folder
@@ -105,10 +105,11 @@ class Flow:
         return publishing.check_gold(self.config.gold_dir, *(table.read() for table in tables))
 
     def audit(self) -> list[DataFrame]:
-        """Report drift between the logged runs, and landed copies that were altered or lost since."""
+        """Report drift and gaps between the logged runs, and landed copies that were altered or lost."""
         records = checkpoint(ingest_log.parse_lines(ingest_log.read_lines(self.spark, self.log_dir)))
         findings = {
             "drift_alerts": ingest_log.drift_alerts(records),
+            "missed_runs": ingest_log.missed_runs(records, self.config.delivery_every_days),
             "damaged_copies": landing.verify_copies(records).where(F.col("status") != "intact"),
         }
         return [
@@ -127,6 +128,8 @@ class Flow:
             days = [day for day in landed if not self.daily_cubes.part(day).exists()]
         dictionary = self._city_dictionary()
         concurrently(self.spark, *(partial(self._build_day, day, dictionary) for day in days))
+        if not self.daily_cubes.started_parts():
+            return small_table(self.spark, [], f"{gold.CUBE_SCHEMA}, ingest_date date")
         return self.daily_cubes.read()
 
     def _build_day(self, day: date, dictionary: Dictionary | None) -> None:
@@ -168,7 +171,9 @@ class Flow:
         mapping = cities.city_mapping(rows, self._city_dictionary(), threshold)
         concurrently(
             self.spark,
-            lambda: publishing.export_final_customers(layer.csv, layer.rows_with_extras(), mapping, threshold),
+            lambda: publishing.export_final_customers(
+                layer.csv, layer.rows_with_extras(), mapping, threshold
+            ),
             lambda: publishing.load_silver_customers(self.config.silver_dir, rows, mapping),
         )
 

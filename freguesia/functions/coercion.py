@@ -21,6 +21,8 @@ _ISO_DATE = r"^\d{4}-\d\d-\d\d(?: (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d)?+\z"
 _DAY_FIRST_DATE = r"^(\d\d?)/(\d\d?)/(\d{4})\z"
 _PLAIN_NUMBER = r"^[+-]?+(?:\d++\.?+\d*+|\.\d++)\z"
 _EXPONENT_NUMBER = r"^[+-]?+(?:\d++\.?+\d*+|\.\d++)[eE][+-]?\d+\z"
+_POINT_CENTS = r"^-?\d++(?:\.\d\d?)?\z"
+_COMMA_CENTS = r"^-?(?:\d{1,3}(?:\.\d{3})++|\d++),\d\d?\z"
 
 
 def _iso_text(text: str) -> str:
@@ -62,6 +64,17 @@ def to_money(column: str) -> Column:
     return F.expr(_decimal(quoted(column), MONEY))
 
 
+def to_local_money(column: str) -> Column:
+    """An amount as Brazilian spreadsheets write it: ``R$ 12.50``, ``1.250,00``, or ``(40.00)`` for -40.
+
+    Three digits after the last separator could be thousands or a fraction, so they give null.
+    """
+    signed = F.regexp_replace(F.col(quoted(column)), r"^\((.*)\)\z", "-$1")
+    bare = F.regexp_replace(signed, r"^(-?)R\$\h*", "$1")
+    with_point = F.translate(bare, ",.", ".")
+    return F.when(bare.rlike(_POINT_CENTS), bare).when(bare.rlike(_COMMA_CENTS), with_point).try_cast(MONEY)
+
+
 def to_tier(column: str) -> Column:
     """A number as in :func:`to_money`, rounded to a whole number."""
     return F.expr(_decimal(quoted(column), TIER))

@@ -74,6 +74,10 @@ class RfvRules:
     def value_score(self, value: Column) -> Column:
         return _band([value >= Decimal(str(edge)) for edge in self.min_value])
 
+    def rfv_score(self, days: Column, count: Column, value: Column) -> Column:
+        """The sum of the three scores."""
+        return self.recency_score(days) + self.frequency_score(count) + self.value_score(value)
+
     def segment(self, rfv_score: Column) -> Column:
         """The name of the best segment that the summed score reaches."""
         cases = [(rfv_score >= segment.min_score, segment.name) for segment in self.segments]

@@ -9,7 +9,7 @@ from freguesia.jobs.inputs import ARCHIVE, CITY_DICTIONARY, INGEST_LOG, Inputs,
 from freguesia.plans import file_audits, ingest_log, segments
 from freguesia.plans.customers import newest_snapshot
 from freguesia.plans.validation import CUSTOMERS, TRANSACTIONS, Dataset
-from freguesia.runtime import checkpoint
+from freguesia.runtime import scratch_table
 from freguesia.sources.deliveries import unpack_archive
 
 
@@ -25,8 +25,16 @@ def _validate_newest(inputs: Inputs, dataset: Dataset, out_dir: str | None) -> D
     return flow.validate_dataset(dataset).rows()
 
 
+def _parsed_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scratch_table(ingest_log.parse_lines(Inputs(spark, data_dir).read(INGEST_LOG)))
+
+
 def bronze_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Land every delivered file unchanged and record its checksum, encoding and profile."""
+    """Land every delivered file unchanged and record its checksum, encoding and profile.
+
+    The archive is written out as a raw folder and landed from there. One row per file. An unreadable file
+    is landed too, but has no encoding, counts or header, and gets no record in the log.
+    """
     inputs = Inputs(spark, data_dir)
     flow = _flow(inputs, out_dir)
     unpack_archive(inputs.read(ARCHIVE), flow.config.raw_dir)
@@ -37,17 +45,28 @@ def bronze_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 
 def bronze_validate_customers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Clean and type the newest landed customer files, rejecting those that cannot be trusted."""
+    """Clean and type the newest landed customer files, rejecting those that cannot be trusted.
+
+    One row per record of an accepted file; repeated ids stay. The rows, with any extra columns, and the
+    rejected files are also written as CSV under the delivery day.
+    """
     return _validate_newest(Inputs(spark, data_dir), CUSTOMERS, out_dir)
 
 
 def bronze_validate_transactions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Clean and type the newest landed transaction files, rejecting those that cannot be trusted."""
+    """Clean and type the newest landed transaction files, rejecting those that cannot be trusted.
+
+    One row per record of an accepted file. Times of day and the leading zeros of store codes stay. The
+    rows, with any extra columns, and the rejected files are also written as CSV under the delivery day.
+    """
     return _validate_newest(Inputs(spark, data_dir), TRANSACTIONS, out_dir)
 
 
 def raw_to_gold(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Run the whole flow on the delivered files and return the stored, checked cube."""
+    """Run the whole flow on the delivered files and return the stored, checked cube.
+
+    The cube comes from each dataset's newest delivery alone. See :class:`freguesia.flow.Flow`.
+    """
     inputs = Inputs(spark, data_dir)
     flow = _flow(inputs, out_dir)
     unpack_archive(inputs.read(ARCHIVE), flow.config.raw_dir)
@@ -56,7 +75,10 @@ def raw_to_gold(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 
 def snapshot_backfill(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Build a cube for every delivery day, as of that day, and sum up each day's segments."""
+    """Build a cube for every delivery day, as of that day, and sum up each day's segments.
+
+    One row per day and overall segment. Days whose cube is already stored are not built again.
+    """
     inputs = Inputs(spark, data_dir)
     flow = _flow(inputs, out_dir)
     unpack_archive(inputs.read(ARCHIVE), flow.config.bronze_landing)
@@ -64,23 +86,37 @@ def snapshot_backfill(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def header_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how each file's column names are normalised, and which then collide."""
+    """Show how each file's column names are normalised, and which then collide.
+
+    One row per header field of a readable file. A collision gets the file rejected at validation.
+    """
     return file_audits.normalized_headers(Inputs(spark, data_dir).read(ARCHIVE))
 
 
 def file_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure the missing values in every column of every file, before any cleaning."""
+    """Measure the missing values in every column of every file, before any cleaning.
+
+    One row per column of a readable file. A field is missing if it is absent, empty or a missing marker.
+    """
     return file_audits.null_profile(Inputs(spark, data_dir).read(ARCHIVE))
 
 
 def file_change_detection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spot stale re-sends, and files that came twice under different names."""
+    """Spot stale re-sends, and files that came twice under different names.
+
+    One row per file: whether it is new, changed or unchanged against the last file of its name, and the
+    file of the same day that it is a byte-for-byte ``copy_of``.
+    """
     return file_audits.content_changes(Inputs(spark, data_dir).read(ARCHIVE))
 
 
 def ingest_log_read(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Read the ingest log into a typed table, marking broken lines and replaced runs."""
-    parsed = checkpoint(ingest_log.parse_lines(Inputs(spark, data_dir).read(INGEST_LOG)))
+    """Read the ingest log into a typed table, marking broken lines and replaced runs.
+
+    One row per line that is not blank; a file's last run of a UTC day ``is_current``. Broken lines are
+    stored aside with their text.
+    """
+    parsed = _parsed_log(spark, data_dir)
     Outputs(spark, out_dir).table("broken_log_lines").replace(ingest_log.broken_lines(parsed))
     return ingest_log.mark_current(parsed).select(
         "line_id", "is_valid", "dataset", "source_file", "ingest_ts", "encoding", "sha256",
@@ -89,6 +125,16 @@ def ingest_log_read(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 def ingest_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raise alerts where a file's volume, columns, encoding or nulls changed, or nothing did."""
-    parsed = checkpoint(ingest_log.parse_lines(Inputs(spark, data_dir).read(INGEST_LOG)))
-    return ingest_log.drift_alerts(parsed)
+    """Raise alerts where a file's volume, columns, encoding or nulls changed, or nothing did.
+
+    One row per current log line and alert, against the same file's previous run.
+    """
+    return ingest_log.drift_alerts(_parsed_log(spark, data_dir))
+
+
+def ingest_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the weeks in which a file was not delivered, and the files that have stopped coming.
+
+    One row per file and gap, with the runs on either side and the number of runs missed.
+    """
+    return ingest_log.missed_runs(_parsed_log(spark, data_dir))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from freguesia.functions.rfv import STANDARD_RULES, RfvRules
 from freguesia.jobs.inputs import Inputs, Outputs
 from freguesia.plans import (
+    corrections,
     estimates,
     gold,
     incremental,
@@ -28,18 +29,28 @@ INCREMENT_START = date(2024, 1, 1)
 def rfv_cube(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: RfvRules = STANDARD_RULES
 ) -> DataFrame:
-    """Score and segment every customer, per product and overall, and replace the stored cube."""
+    """Score and segment every customer, per product and overall, and replace the stored cube.
+
+    One row per customer and product bought, or one without a product for a customer who never bought.
+    Columns that end in ``_prod`` cover that product, the others all of the customer's purchases.
+    """
     cube = gold.rfv_cube(*Inputs(spark, data_dir).gold_inputs(), rules)
     return Outputs(spark, out_dir).table(publishing.RFV_CUBE).replace(cube)
 
 
 def rfv_by_customer(spark: SparkSession, data_dir: str, rules: RfvRules = STANDARD_RULES) -> DataFrame:
-    """Give every customer one overall score and segment."""
+    """Give every customer one overall score and segment.
+
+    The values equal the cube's overall columns, but no city or product has to be matched for them.
+    """
     return Inputs(spark, data_dir).scored_customers(rules).select("id_pessoa", *OVERALL)
 
 
 def customer_volume_pivot(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Replace the table of each customer's total volume and volume per product."""
+    """Replace the table of each customer's total volume and volume per product.
+
+    The total includes other and missing products, so it can exceed the sum of the two columns.
+    """
     pivot = gold.volume_pivot(*Inputs(spark, data_dir).gold_inputs())
     return Outputs(spark, out_dir).table(publishing.VOLUME_PIVOT).replace(pivot)
 
@@ -63,31 +74,64 @@ def rfv_incremental_merge(
 
 
 def product_engagement(spark: SparkSession, data_dir: str, rules: RfvRules = STANDARD_RULES) -> DataFrame:
-    """Compare customers' engagement with each product with their engagement overall."""
+    """Compare customers' engagement with each product with their engagement overall.
+
+    One row per product and product segment. ``n_higher_overall`` counts those who only look lapsed from
+    this product's side, because they buy another.
+    """
     inputs = Inputs(spark, data_dir)
     cube = gold.score_products(*concurrently(spark, inputs.customers, inputs.product_measures), rules)
     return segments.product_engagement(cube)
 
 
 def segment_playbook(spark: SparkSession, data_dir: str, rules: RfvRules = STANDARD_RULES) -> DataFrame:
-    """Show each segment's size and revenue next to the action suggested for it."""
+    """Show each segment's size and revenue next to the action suggested for it.
+
+    One row per overall segment that has customers.
+    """
     return segments.playbook(Inputs(spark, data_dir).scored_customers(rules), rules)
 
 
 def reactivation_priority(spark: SparkSession, data_dir: str, rules: RfvRules = STANDARD_RULES) -> DataFrame:
-    """Pick the thousand lapsing customers most worth winning back."""
+    """Pick the thousand lapsing customers most worth winning back.
+
+    They come from the three lowest segments, by value and then recency, each with the suggested action.
+    """
     return segments.reactivation_list(Inputs(spark, data_dir).scored_customers(rules), rules=rules)
 
 
+def segment_outlook(spark: SparkSession, data_dir: str, rules: RfvRules = STANDARD_RULES) -> DataFrame:
+    """Tell when each customer will drop a segment, and which segment one more purchase would bring.
+
+    One row per customer, for timing a reminder. ``downgrade_date`` is null if time alone changes nothing.
+    """
+    return segments.outlook(Inputs(spark, data_dir).scored_customers(rules), rules)
+
+
+def rfv_restated(spark: SparkSession, data_dir: str, rules: RfvRules = STANDARD_RULES) -> DataFrame:
+    """Rescore customers without re-sent rows, net of refunds and with lost amounts recovered.
+
+    One row per customer, with each correction's size. It shows whose segment rests on a fault.
+    """
+    inputs = Inputs(spark, data_dir)
+    return corrections.restate_scores(inputs.customers(), transactions.cleaned(inputs.ledger), rules)
+
+
 def segment_rollup(spark: SparkSession, data_dir: str, rules: RfvRules = STANDARD_RULES) -> DataFrame:
-    """Sum customers up by city, tier and segment, with every subtotal."""
+    """Sum customers up by city, tier and segment, with every subtotal.
+
+    The ``by_`` flags tell which columns a row is grouped by, since a null city or tier is a group too.
+    """
     return segments.rollup(Inputs(spark, data_dir).scored_customers(rules, with_cities=True))
 
 
 def rfv_band_calibration(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: RfvRules = STANDARD_RULES
 ) -> DataFrame:
-    """Rescore buyers on exact quintiles of the customer base, to see whose segment would change."""
+    """Rescore buyers on exact quintiles of the customer base, to see whose segment would change.
+
+    One row per customer with a purchase. The twelve edges are stored, ready to be used as new bands.
+    """
     buyers = checkpoint(segments.buyers(rfv_by_customer(spark, data_dir, rules)))
     table = Outputs(spark, out_dir).table("quintile_edges")
     edges = defaultdict(list)
@@ -97,7 +141,10 @@ def rfv_band_calibration(
 
 
 def approx_rfv_percentiles(spark: SparkSession, data_dir: str, rules: RfvRules = STANDARD_RULES) -> DataFrame:
-    """Estimate percentiles of recency, frequency, value and amount, as a guide for the bands."""
+    """Estimate percentiles of recency, frequency, value and amount, as a guide for the bands.
+
+    One row per measure and percentile. Each estimate is a value that occurs, within 0.05% of its rank.
+    """
     inputs = Inputs(spark, data_dir)
     amounts = inputs.purchases().select(
         F.lit("amount").alias("measure_name"), F.col("valor_transacao").alias("value")
@@ -107,28 +154,43 @@ def approx_rfv_percentiles(spark: SparkSession, data_dir: str, rules: RfvRules =
 
 
 def rfv_monthly_history(spark: SparkSession, data_dir: str, rules: RfvRules = STANDARD_RULES) -> DataFrame:
-    """Recompute every buyer's score as it stood at the start of each of thirteen months."""
+    """Recompute every buyer's score as it stood at the start of each of thirteen months.
+
+    One row per buyer, registered or not, and month start, from the purchases dated before that day.
+    """
     return segment_history.monthly_history(Inputs(spark, data_dir).traceable_purchases(), rules)
 
 
 def segment_transitions(spark: SparkSession, data_dir: str, rules: RfvRules = STANDARD_RULES) -> DataFrame:
-    """Count how buyers move between segments from month to month."""
+    """Count how buyers move between segments from month to month.
+
+    One row per month and pair of segments, staying included. New buyers come from the lowest segment.
+    """
     return segment_history.transitions(rfv_monthly_history(spark, data_dir, rules), rules)
 
 
 def segment_forecast(spark: SparkSession, data_dir: str, rules: RfvRules = STANDARD_RULES) -> DataFrame:
-    """Project each tier's buyers across the segments for a year, if past moves continue."""
+    """Project each tier's buyers across the segments for a year, if past moves continue.
+
+    One row per tier, month ahead and segment. No new buyers join, so a tier's total stays the same.
+    """
     history = rfv_monthly_history(spark, data_dir, rules)
     return segment_history.forecast(history, Inputs(spark, data_dir).customers(), rules)
 
 
 def revenue_concentration(spark: SparkSession, data_dir: str, rules: RfvRules = STANDARD_RULES) -> DataFrame:
-    """Rank all buyers by value with cumulative shares, showing whose loss would cost most."""
+    """Rank all buyers by value with cumulative shares, showing whose loss would cost most.
+
+    Class A makes up the first 80% of the revenue, B the next 15% and C the rest.
+    """
     return segments.revenue_concentration(Inputs(spark, data_dir).scored_customers(rules))
 
 
 def store_scorecard(spark: SparkSession, data_dir: str, rules: RfvRules = STANDARD_RULES) -> DataFrame:
-    """Compare stores on sales, digital uptake and the segments of their buyers."""
+    """Compare stores on sales, digital uptake and the segments of their buyers.
+
+    One row per store code. A buyer counts in every store used, with the segment earned over all stores.
+    """
     inputs = Inputs(spark, data_dir)
     return stores.scorecard(inputs.purchases(with_products=True), inputs.customers(), rules)
 
@@ -136,6 +198,9 @@ def store_scorecard(spark: SparkSession, data_dir: str, rules: RfvRules = STANDA
 def campaign_holdout(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: RfvRules = STANDARD_RULES
 ) -> DataFrame:
-    """Split each segment into a campaign list and a repeatable random tenth kept as control."""
+    """Split each segment into a campaign list and a repeatable random tenth kept as control.
+
+    One row per customer. A CSV list is also written for each segment and arm.
+    """
     arms = segments.assign_arms(Inputs(spark, data_dir).scored_customers(rules))
     return Outputs(spark, out_dir).csv("campaign_lists").replace(arms, partition_by=[OVERALL.segment, "arm"])

@@ -4,14 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from freguesia.jobs.inputs import CITY_DICTIONARY, Inputs, Outputs
 from freguesia.operators import matching
-from freguesia.operators.cleaning import coerce_columns
-from freguesia.plans import cities, city_discovery, customers, publishing, transactions
+from freguesia.operators.cleaning import clean_columns, coerce_columns
+from freguesia.operators.proposals import propose_entries
+from freguesia.plans import cities, city_discovery, customers, publishing, stores, transactions
 from freguesia.plans.cities import MATCH_COLUMNS
 from freguesia.runtime import small_table
 
 
 def standardize_city(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Correct the newest snapshot's cities against the dictionary, keeping misses as typed."""
+    """Correct the newest snapshot's cities against the dictionary, keeping misses as typed.
+
+    One row per customer row, repeated ids included. The final rows, the mapping audit and the share of
+    matched rows are also written as CSV under the snapshot's day.
+    """
     inputs = Inputs(spark, data_dir)
     day = customers.newest_date(inputs.register)
     rows = customers.cleaned(customers.snapshot(inputs.register, day))
@@ -24,14 +29,20 @@ def standardize_city(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def standardize_city_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Correct cities without a dictionary, against the commonest names in the data."""
+    """Correct cities without a dictionary, against the commonest names in the data.
+
+    A stopgap for a new source: towns outside the five commonest stay as typed.
+    """
     rows = customers.cleaned(Inputs(spark, data_dir).newest_snapshot)
     mapping = cities.city_mapping(rows, dictionary=None)
     return cities.with_city(rows, mapping).select("id_pessoa", "cidade", *MATCH_COLUMNS)
 
 
 def standardize_product(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Map each transaction's typed product to a product name, keeping misses as typed."""
+    """Map each transaction's typed product to a product name, keeping misses as typed.
+
+    One row per transaction. The final rows and the sorted list of products are also written as CSV.
+    """
     rows = transactions.cleaned(Inputs(spark, data_dir).ledger)
     outputs = Outputs(spark, Outputs(spark, out_dir).path("transacoes"))
     final = publishing.export_final_transactions(outputs.csv, rows, transactions.product_mapping(rows))
@@ -39,64 +50,120 @@ def standardize_product(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def distinct_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the products that remain after standardising, with their rows and spellings."""
+    """List the products that remain after standardising, with their rows and spellings.
+
+    Anything besides the two product names is a miss, which the cube treats as a product of its own.
+    """
     rows = transactions.cleaned(Inputs(spark, data_dir).ledger)
     return transactions.distinct_products(transactions.product_mapping(rows))
 
 
 def dictionary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the city dictionary as the matcher sees it: one name and place per match key."""
+    """Show the city dictionary as the matcher sees it: one name and place per match key.
+
+    Lines without letters are skipped. Of names with the same key, the last wins, at the first one's place.
+    """
     return matching.dictionary_keys(Inputs(spark, data_dir).read(CITY_DICTIONARY))
 
 
 def infer_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Take the five commonest city names of the newest snapshot as a makeshift dictionary."""
+    """Take the five commonest city names of the newest snapshot as a makeshift dictionary.
+
+    Names are counted in title case. A very common misspelling is taken for a name like any other.
+    """
     return cities.inferred_names(customers.city_column(Inputs(spark, data_dir).newest_snapshot))
 
 
 def similarity_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every distinct city key against every dictionary entry."""
+    """Score every distinct city key against every dictionary entry.
+
+    One row per pair, from 0 to 100, over all snapshots. It shows how close the runners-up came.
+    """
     inputs = Inputs(spark, data_dir)
     return cities.all_scores(customers.city_column(inputs.register), inputs.city_dictionary)
 
 
 def city_mapping_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """List every city spelling with the name it was given, for a person to look through."""
+    """List every city spelling with the name it was given, for a person to look through.
+
+    One row per spelling in the newest snapshot, also written as sorted CSV. A miss has an empty match key
+    and keeps its best score.
+    """
     audit = cities.mapping_audit(Inputs(spark, data_dir).city_mapping)
     Outputs(spark, out_dir).csv("city_mapping_audit").replace(audit)
     return audit
 
 
 def match_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show, per snapshot, how the share of matched customers depends on the threshold."""
+    """Show, per snapshot, how the share of matched customers depends on the threshold.
+
+    One row per snapshot and threshold from 70 to 100. The share is of rows, not of spellings.
+    """
     inputs = Inputs(spark, data_dir)
     return cities.coverage_by_snapshot(customers.cleaned(inputs.register), inputs.city_dictionary)
 
 
 def city_review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Queue the city keys that need a decision: near misses, and those that fit two cities."""
+    """Queue the city keys that need a decision: near misses, and those that fit two cities.
+
+    One row per key with its two best entries and the number of customer rows that depend on it.
+    """
     inputs = Inputs(spark, data_dir)
     return cities.doubtful_matches(customers.city_column(inputs.newest_snapshot), inputs.city_dictionary)
 
 
 def product_mapping_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every product spelling with its match and the money that depends on it."""
+    """List every product spelling with its match and the money that depends on it.
+
+    A miss with much value calls for a new entry; a match with a low score may be an over-match.
+    """
     return transactions.product_audit(Inputs(spark, data_dir).transactions("produto", "valor_transacao"))
 
 
+def store_code_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every store code with its standard form, exposing codes that lost their leading zeros.
+
+    The other jobs compare codes as text, so each code that differs from its standard form shows up there as
+    a store of its own.
+    """
+    return stores.code_audit(Inputs(spark, data_dir).transactions("num_loja", "valor_transacao"))
+
+
 def city_spelling_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group city keys into families along chains of one-letter differences."""
+    """Group city keys into families along chains of one-letter differences.
+
+    One row per key of any snapshot. No dictionary is needed; the commonest member names the family.
+    """
     rows = customers.city_column(Inputs(spark, data_dir).register)
     return city_discovery.spelling_families(matching.count_keys(rows, "cidade"))
 
 
 def city_dictionary_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Propose the next twenty dictionary entries and show how many rows each would match."""
-    return city_discovery.propose_entries(Inputs(spark, data_dir).city_mapping)
+    """Propose the next twenty cities for the dictionary and show how many rows each would match.
+
+    Each proposal is the commonest key that neither the dictionary nor an earlier proposal matches.
+    """
+    inputs = Inputs(spark, data_dir)
+    rows = customers.city_column(inputs.newest_snapshot)
+    return propose_entries(matching.match_spellings(rows, "cidade", inputs.city_dictionary))
+
+
+def product_dictionary_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Propose the products and abbreviations that the product list lacks, commonest first.
+
+    One row per proposal, as in :func:`city_dictionary_growth`.
+    """
+    rows = clean_columns(Inputs(spark, data_dir).ledger)
+    products = matching.Dictionary.of(transactions.PRODUCTS)
+    return propose_entries(matching.match_spellings(rows, "produto", products))
 
 
 def approx_city_match(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Match city keys while scoring only likely pairs, for dictionaries too large to compare in full."""
+    """Match city keys while scoring only likely pairs, for dictionaries too large to compare in full.
+
+    One row per key. A reported score is exact, but a few matches are missed. The number of pairs scored is
+    stored beside the full number.
+    """
     inputs = Inputs(spark, data_dir)
     matches, *effort = city_discovery.match_by_blocking(
         matching.count_keys(customers.city_column(inputs.register), "cidade"),
@@ -108,7 +175,10 @@ def approx_city_match(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def learned_city_matcher(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Learn the true city names and their variants from the data, and store them as a dictionary."""
+    """Learn the true city names and their variants from the data, and store them as a dictionary.
+
+    One row per key of the newest snapshot, with the key that is taken for its correct spelling.
+    """
     rows = customers.city_column(Inputs(spark, data_dir).newest_snapshot)
     learned = city_discovery.learn_names(matching.count_keys(rows, "cidade"))
     Outputs(spark, out_dir).table("learned_cities").replace(city_discovery.learned_dictionary(learned, rows))

@@ -16,7 +16,11 @@ from freguesia.runtime import checkpoint
 def churn_model(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, horizon: Horizon = STANDARD_HORIZON
 ) -> DataFrame:
-    """Learn each buyer's risk of buying nothing in the next 120 days."""
+    """Learn each buyer's risk of buying nothing in the next 120 days.
+
+    One row per buyer known on the cut-off, with the probability and what then happened. The model and its
+    quality are stored.
+    """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir)
     scored = predictions.churn(
         inputs.traceable_purchases(), inputs.loadable_snapshots(), outputs.table("churn_model"), horizon
@@ -29,7 +33,11 @@ def churn_model(
 def migration_propensity(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, horizon: Horizon = STANDARD_HORIZON
 ) -> DataFrame:
-    """Learn which voucher-only buyers are likeliest to adopt in the next 120 days."""
+    """Learn which voucher-only buyers are likeliest to adopt in the next 120 days.
+
+    One row per such buyer on the cut-off, with the probability and what then happened. The model and its
+    quality are stored.
+    """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir)
     purchases = inputs.traceable_purchases(with_products=True)
     scored = predictions.adoption(
@@ -44,7 +52,11 @@ def migration_propensity(
 def customer_value_forecast(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, horizon: Horizon = STANDARD_HORIZON
 ) -> DataFrame:
-    """Predict each buyer's spending over the next 120 days."""
+    """Predict each buyer's spending over the next 120 days.
+
+    One row per buyer known on the cut-off, with the spending before, after and as predicted. The model and
+    its quality are stored.
+    """
     outputs = Outputs(spark, out_dir)
     purchases = Inputs(spark, data_dir).traceable_purchases()
     scored = predictions.spending(purchases, outputs.table("spending_model"), horizon)
@@ -55,7 +67,11 @@ def customer_value_forecast(
 def rfv_learned_clusters(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: RfvRules = STANDARD_RULES
 ) -> DataFrame:
-    """Learn five compact customer groups to compare with the rule-based segments."""
+    """Learn five compact customer groups to compare with the rule-based segments.
+
+    One row per customer with a dated purchase. Groups are numbered by rising value; their centres and the
+    scaling are stored.
+    """
     points = checkpoint(learned_groups.points(Inputs(spark, data_dir).scored_customers(rules)))
     grouping = learned_groups.Grouping.learn(points)
     Outputs(spark, out_dir).table("group_centres").replace(grouping.as_table(spark))
@@ -68,7 +84,10 @@ def product_revenue_forecast(
     out_dir: str | None = None,
     month: date = revenue_forecast.FORECAST_MONTH,
 ) -> DataFrame:
-    """Forecast a month of daily revenue for both products in every store."""
+    """Forecast a month of daily revenue for both products in every store.
+
+    One row per store, product and day, beside the actual value and the mean of the 28 days before.
+    """
     purchases = Inputs(spark, data_dir).purchases(with_products=True)
     forecasts = checkpoint(revenue_forecast.forecast(purchases, month))
     table = Outputs(spark, out_dir).table("revenue_forecast_quality")
@@ -77,7 +96,11 @@ def product_revenue_forecast(
 
 
 def migration_causal_effect(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Estimate what adopting does to spending and retention, against like customers who did not."""
+    """Estimate what adopting does to spending and retention, against like customers who did not.
+
+    One row per outcome over the next 90 days, with a 95% interval. Read the placebo row first; see
+    :mod:`freguesia.plans.adoption_effect`.
+    """
     inputs = Inputs(spark, data_dir)
     purchases = inputs.traceable_purchases(with_products=True)
     events = tiers.tier_events(inputs.loadable_snapshots())

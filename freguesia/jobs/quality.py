@@ -3,12 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from freguesia.jobs.inputs import LEDGER, REGISTER, Inputs, Outputs
-from freguesia.plans import checks, customers, estimates, publishing, transactions
+from freguesia.operators.cleaning import clean_columns
+from freguesia.plans import checks, corrections, customers, estimates, publishing, transactions
 from freguesia.runtime import concurrently, scratch_table
 
 
 def gold_sanity_checks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Build both gold tables and check their rows, keys, nulls, volumes and orphans."""
+    """Build both gold tables and check their rows, keys, nulls, volumes and orphans.
+
+    One row per table. Repeated keys and negative volumes must be 0; orphans ideally are.
+    """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir)
     customer_rows, measures = concurrently(
         spark, lambda: scratch_table(inputs.customers(with_cities=True)), inputs.product_measures
@@ -18,52 +22,96 @@ def gold_sanity_checks(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def profile_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile every column of the raw ledger and register: missing, distinct and longest values."""
+    """Profile every column of the raw ledger and register: missing, distinct and longest values.
+
+    One row per column. Values are taken untrimmed, and the distinct counts are exact.
+    """
     inputs = Inputs(spark, data_dir)
     return checks.profile_tables({LEDGER: inputs.ledger, REGISTER: inputs.register})
 
 
 def coercion_losses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which dates and numbers tolerant typing turns into null, and how often."""
+    """Show which dates and numbers tolerant typing turns into null, and how often.
+
+    One row per column and lost text. Blanks and missing markers are no losses.
+    """
     inputs = Inputs(spark, data_dir)
     return checks.coercion_losses(inputs.ledger, inputs.register)
 
 
+def recoverable_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show, per store, the money that is lost only to decimal commas and currency signs.
+
+    One row per store code with a lost amount. It tells whose export is worth fixing.
+    """
+    return corrections.recoverable_amounts(clean_columns(Inputs(spark, data_dir).ledger))
+
+
 def check_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the dates, amounts and tiers that are missing or implausible."""
+    """Count the dates, amounts and tiers that are missing or implausible.
+
+    One row per checked column; its four counts add up to the table's rows.
+    """
     inputs = Inputs(spark, data_dir)
     return checks.out_of_range(inputs.transactions(*checks.TRANSACTION_BOUNDS), inputs.customers())
 
 
 def check_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find ids that repeat within a snapshot, and tell copies from conflicts."""
+    """Find ids that repeat within a snapshot, and tell copies from conflicts.
+
+    One row per snapshot and repeated id. More than one version means that the id is quarantined.
+    """
     return checks.repeated_customer_ids(customers.typed(Inputs(spark, data_dir).register))
 
 
 def quarantined_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the customer rows of all snapshots that cannot be loaded, for the source to correct."""
+    """List the customer rows of all snapshots that cannot be loaded, for the source to correct.
+
+    One row per distinct typed row, with its reason and its number of copies.
+    """
     return customers.quarantined(customers.typed(Inputs(spark, data_dir).register))
 
 
 def duplicate_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find transactions that were delivered more than once, and what the copies add."""
+    """Find transactions that were delivered more than once, and what the copies add.
+
+    One row per cleaned row that repeats. The scores count every copy; ``excess_value`` is what that adds.
+    """
     return checks.repeated_transactions(transactions.cleaned(Inputs(spark, data_dir).ledger))
 
 
+def refund_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trace each refund to the buyer's purchases of the same amount, exposing refunds without one.
+
+    One row per buyer, amount and day with refunds. A purchase covers at most one refund.
+    """
+    rows = Inputs(spark, data_dir).transactions("id_pessoa", "data_transacao", "valor_transacao")
+    return corrections.match_refunds(transactions.traceable(rows))
+
+
 def orphan_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the ids whose transactions have no customer, and why."""
+    """List the ids whose transactions have no customer, and why.
+
+    One row per id, null included: it is missing, quarantined, removed from the register or unknown.
+    """
     inputs = Inputs(spark, data_dir)
     rows = inputs.transactions("id_pessoa", "data_transacao", "valor_transacao")
     return checks.orphan_accounts(rows, inputs.register)
 
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for every raw row and every cent between the ledger and the cube."""
+    """Account for every raw row and every cent between the ledger and the cube.
+
+    One row per delivery month and fate: empty, without amount, not positive, orphan, or in the cube.
+    """
     inputs = Inputs(spark, data_dir)
     return checks.reconcile_layers(inputs.ledger, inputs.customers())
 
 
 def approx_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the accounts, stores and product spellings that dominate the ledger."""
+    """Find the accounts, stores and product spellings that dominate the ledger.
+
+    Every value on 1% of the rows is listed. Such an account is a till, not a customer, and distorts scores.
+    """
     rows = transactions.cleaned(Inputs(spark, data_dir).ledger)
     return estimates.heavy_hitters(rows, ["id_pessoa", "num_loja", "produto"])

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from freguesia.functions.rfv import AS_OF
 from freguesia.jobs.inputs import Inputs, Outputs
 from freguesia.plans import activity, estimates, migration, tiers
+from freguesia.runtime import concurrently
 
 
 def _product_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -14,64 +15,113 @@ def _product_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_migration_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Classify every buyer by how far they have moved to the digital product."""
+    """Classify every buyer by how far they have moved to the digital product.
+
+    One row per buyer of either product: only one product, digital first, migrated for good, or using both.
+    """
     return migration.migration_status(_product_purchases(spark, data_dir))
 
 
+def migration_by_city(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """Show in which cities and tiers the move to the digital product lags, and what is left to win.
+
+    One row per city and tier, over the current customers who began with the voucher.
+    """
+    purchases, customers = concurrently(
+        spark,
+        lambda: _product_purchases(spark, data_dir),
+        lambda: Inputs(spark, data_dir).customers(with_cities=True),
+    )
+    return migration.progress_by_city(migration.migration_status(purchases), customers, as_of)
+
+
 def migration_revenue_impact(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Compare each adopter's spending in the 90 days before and after adopting."""
+    """Compare each adopter's spending in the 90 days before and after adopting.
+
+    One row per buyer who began with the voucher. ``is_complete`` tells whether the later 90 days are over.
+    """
     return migration.revenue_impact(_product_purchases(spark, data_dir), as_of=as_of)
 
 
 def migration_survival(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Estimate how long voucher buyers take to adopt, allowing for those who have not yet."""
+    """Estimate how long voucher buyers take to adopt, allowing for those who have not yet.
+
+    One row per duration in days. ``survival`` is the share that has still not adopted by then.
+    """
     return migration.time_to_adoption(_product_purchases(spark, data_dir), as_of)
 
 
 def product_switch_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, per month, how often buyers stay with a product or switch."""
+    """Count, per month, how often buyers stay with a product or switch.
+
+    A step leads from one purchase day of a buyer to the next. One row per month and pair of baskets.
+    """
     return migration.switch_matrix(_product_purchases(spark, data_dir))
 
 
 def monthly_product_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track each product's monthly revenue, buyers, share and growth."""
+    """Track each product's monthly revenue, buyers, share and growth.
+
+    One row per month and product. Unmatched products count as 'other', undated purchases under no month.
+    """
     return activity.monthly_product_mix(Inputs(spark, data_dir).purchases(with_products=True))
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the products' retention by month of first purchase."""
+    """Compare the products' retention by month of first purchase.
+
+    One row per product, cohort and month since, with the share of the cohort that bought it then.
+    """
     return activity.cohort_retention(_product_purchases(spark, data_dir))
 
 
 def monthly_revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Explain each month's change in revenue by the buyers who caused it."""
+    """Explain each month's change in revenue by the buyers who caused it.
+
+    One row per month: current = previous + new + returned + growth - shrink - lost.
+    """
     return activity.revenue_bridge(Inputs(spark, data_dir).traceable_purchases())
 
 
 def purchase_cadence(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Measure each buyer's usual time between purchases and flag those who are overdue."""
+    """Measure each buyer's usual time between purchases and flag those who are overdue.
+
+    One row per buyer with two purchase days or more. Overdue means away for over twice the median gap.
+    """
     return activity.purchase_cadence(Inputs(spark, data_dir).traceable_purchases(), as_of)
 
 
 def rolling_active_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, for every day, the buyers of each product and of both in the last 30 days."""
+    """Count, for every day, the buyers of each product and of both in the last 30 days.
+
+    The counts are exact, and go on for 29 days after the last purchase.
+    """
     return activity.rolling_active_buyers(_product_purchases(spark, data_dir))
 
 
 def approx_active_buyers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Estimate distinct buyers per store and month, with subtotals from stored sketches."""
+    """Estimate distinct buyers per store and month, with subtotals from stored sketches.
+
+    ``grain`` names a row's grouping. Purchases are exact; buyers have a standard error of about 1%.
+    """
     sketches = estimates.buyer_sketches(Inputs(spark, data_dir).traceable_purchases())
     return estimates.buyer_subtotals(Outputs(spark, out_dir).table("buyer_sketches").replace(sketches))
 
 
 def spend_by_tier_at_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Credit each purchase to the tier that its customer held on that day."""
+    """Credit each purchase to the tier that its customer held on that day.
+
+    One row per month and tier. A purchase before the customer's first known tier has a null tier.
+    """
     inputs = Inputs(spark, data_dir)
     return tiers.spend_by_tier(inputs.traceable_purchases(), tiers.tier_events(inputs.loadable_snapshots()))
 
 
 def tier_change_effect(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Compare purchases in the 60 days before and after each change of tier."""
+    """Compare purchases in the 60 days before and after each change of tier.
+
+    One row per upgrade or downgrade. ``is_complete`` tells whether the later 60 days are over.
+    """
     inputs = Inputs(spark, data_dir)
     events = tiers.tier_events(inputs.loadable_snapshots())
     return tiers.tier_change_effect(inputs.traceable_purchases(), events, as_of=as_of)

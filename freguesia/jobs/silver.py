@@ -14,7 +14,10 @@ LOAD_STARTS = (date(2024, 1, 1), date(2024, 2, 1))
 
 
 def silver_customers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load the newest snapshot as one typed row per customer, quarantining null and conflicting ids."""
+    """Load the newest snapshot as one typed row per customer, quarantining null and conflicting ids.
+
+    Cities are standardised. The table is published only after its key has been verified.
+    """
     inputs = Inputs(spark, data_dir)
     return publishing.load_silver_customers(
         Outputs(spark, out_dir).folder, customers.typed(inputs.newest_snapshot), inputs.city_mapping
@@ -22,19 +25,28 @@ def silver_customers(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def silver_transactions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load the whole ledger, cleaned, typed and with standard products."""
+    """Load the whole ledger, cleaned, typed and with standard products.
+
+    Repeated rows, unknown ids and refunds stay. A bad date or amount becomes null and keeps its row.
+    """
     rows = transactions.silver(Inputs(spark, data_dir).ledger)
     return Outputs(spark, out_dir).table(publishing.SILVER_TRANSACTIONS).replace(rows)
 
 
 def customer_key_gate(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load snapshots under a strict primary key and report which were refused."""
+    """Load snapshots under a strict primary key and report which were refused.
+
+    One row per snapshot, with its key faults and the snapshot that was in force after the attempt.
+    """
     table = Outputs(spark, out_dir).table("keyed_customers")
     return snapshots.offer_snapshots(table, Inputs(spark, data_dir).register)
 
 
 def customer_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge the snapshots not merged yet, one at a time, into a table that keeps former customers."""
+    """Merge the snapshots not merged yet, one at a time, into a table that keeps former customers.
+
+    One row per id with its newest values, the first and last day it was seen, and whether it is current.
+    """
     outputs = Outputs(spark, out_dir)
     return snapshots.merge_new_snapshots(
         outputs.table("all_customers"), outputs.table("quarantine_history"), Inputs(spark, data_dir).register
@@ -42,7 +54,11 @@ def customer_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 def customer_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Turn the snapshots into versions of each customer with periods of validity."""
+    """Turn the snapshots into versions of each customer with periods of validity.
+
+    A version ends when a value changes or the id is absent or quarantined. ``valid_to`` is exclusive, and
+    null for the current version.
+    """
     inputs = Inputs(spark, data_dir)
     days = customers.snapshot_dates(inputs.register)
     history = snapshots.version_history(inputs.loadable_snapshots(), days)
@@ -50,7 +66,10 @@ def customer_history(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the real changes between the two newest snapshots, ignoring respelled cities."""
+    """List the real changes between the two newest snapshots, ignoring respelled cities.
+
+    One row per customer who was added, was removed, or has another standard city or tier.
+    """
     inputs = Inputs(spark, data_dir)
     days = [None, None, *customers.snapshot_dates(inputs.register)][-2:]
     both = inputs.register.where(F.col("ingest_date").isin(days))
@@ -66,7 +85,10 @@ def transactions_incremental_load(
     out_dir: str | None = None,
     load_starts: Sequence[date] = LOAD_STARTS,
 ) -> DataFrame:
-    """Store deliveries load by load under their transaction month, and report how late rows came."""
+    """Store deliveries load by load under their transaction month, and report how late rows came.
+
+    One row per load and month. A later run stores only the loads that have had new deliveries.
+    """
     table = incremental.MonthlyLedger(spark, Outputs(spark, out_dir).path("transactions_by_month"))
     table.catch_up(Inputs(spark, data_dir).ledger, load_starts)
     return table.lateness()

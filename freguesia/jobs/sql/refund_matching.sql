@@ -1,0 +1,23 @@
+-- Walks through each buyer's days with a stock of purchases that are not refunded yet.
+WITH RECURSIVE counted AS (
+    SELECT id_pessoa, abs(valor_transacao) AS amount, data_transacao AS day,
+           count(*) FILTER (valor_transacao < 0) AS n_refunds, count(*) FILTER (valor_transacao > 0) AS n_bought
+    FROM $ledger_rows
+    WHERE id_pessoa IS NOT NULL AND data_transacao IS NOT NULL AND valor_transacao <> 0
+    GROUP BY ALL
+), days AS MATERIALIZED (
+    SELECT *, row_number() OVER (PARTITION BY id_pessoa, amount ORDER BY day) AS step
+    FROM counted
+    QUALIFY sum(n_refunds) OVER (PARTITION BY id_pessoa, amount) > 0
+), walk AS (
+    SELECT id_pessoa, amount, 0::BIGINT AS step, 0::BIGINT AS balance, NULL::DATE AS last_purchase_date
+    FROM days
+    WHERE step = 1
+    UNION ALL
+    SELECT d.id_pessoa, d.amount, d.step, greatest(balance, 0) + n_bought - n_refunds,
+           if(n_bought > 0, day, last_purchase_date)
+    FROM walk w JOIN days d ON (d.id_pessoa, d.amount, d.step) = (w.id_pessoa, w.amount, w.step + 1)
+)
+SELECT id_pessoa, day AS refund_date, amount, n_refunds, greatest(-balance, 0) AS n_unmatched, last_purchase_date
+FROM days JOIN walk USING (id_pessoa, amount, step)
+WHERE n_refunds > 0

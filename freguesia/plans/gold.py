@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from freguesia.functions.coercion import MONEY
+from freguesia.functions.coercion import MONEY, TIER
 from freguesia.functions.rfv import STANDARD_RULES, RfvRules
 from freguesia.operators.lookup import hot_keys
 from freguesia.plans.transactions import DIGITAL, VOUCHER
@@ -36,6 +36,10 @@ OVERALL = ScoreColumns(
     "recencia_dias_total", "frequencia_total", "valor_total_geral",
     "r_score_total", "f_score_total", "v_score_total", "rfv_score_total", "cluster_rfv_total",
 )
+_SCORE_TYPES = ScoreColumns("int", "bigint", MONEY, "int", "int", "int", "int", "string")
+CUBE_SCHEMA = f"id_pessoa bigint, cidade string, nivel_cliente {TIER}, produto string, " + ", ".join(
+    f"{name} {kind}" for names in (PER_PRODUCT, OVERALL) for name, kind in zip(names, _SCORE_TYPES)
+)
 PRODUCT_VOLUMES = {"volume_recarga": DIGITAL, "volume_pre_pago": VOUCHER}
 
 # The three measures behind the scores, and how partial results of each are combined.

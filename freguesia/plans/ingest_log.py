@@ -21,6 +21,7 @@ RECORD_SCHEMA = """
 # or if a column's share of nulls rises by more than this.
 ROWS_DROPPED_BELOW, ROWS_JUMPED_ABOVE = Decimal("0.8"), Decimal("1.5")
 NULL_SHARE_RISE = Decimal("0.1")
+RUN_EVERY_DAYS = 7
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _UP_TO_BARE_NAN = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"N]++)*+)NaN'
@@ -123,3 +124,20 @@ def drift_alerts(parsed: DataFrame) -> DataFrame:
             previous["line_id"].alias("previous_line_id"),
         )
     )
+
+
+def missed_runs(parsed: DataFrame, every_days: int = RUN_EVERY_DAYS) -> DataFrame:
+    """One row per stretch in which a file was due but not logged; a run skips what is not delivered.
+
+    ``next_run`` is null for a file that has not come back by the last day of the log.
+    """
+    days = parsed.where("is_valid").select("source_file", F.col("utc_day").cast("date").alias("last_run"))
+    next_due = F.date_add(days.agg(F.max("last_run")).scalar(), every_days)
+    in_time = Window.partitionBy("source_file").orderBy("last_run")
+    periods = F.round(F.datediff(F.coalesce("next_run", next_due), "last_run") / every_days)
+    return (
+        days.distinct()
+        .withColumn("next_run", F.lead("last_run").over(in_time))
+        .withColumn("n_missed", periods.cast("int") - 1)
+        .where(F.col("n_missed") > 0)
+    )

@@ -13,6 +13,10 @@ from freguesia.functions.rfv import AS_OF
 from freguesia.plans.activity import buyer_days, of_known_products
 from freguesia.plans.transactions import DIGITAL, VOUCHER, is_product
 
+BEGAN_WITH_VOUCHER = ("vale_only", "migrated", "uses_both")
+# A voucher buyer who has been away for longer has to be won back before being won over.
+PROSPECT_DAYS = 120
+
 
 def migration_status(purchases: DataFrame) -> DataFrame:
     """Each buyer's first and last date and spending per product, and where that puts the buyer."""
@@ -35,6 +39,28 @@ def migration_status(purchases: DataFrame) -> DataFrame:
     return per_buyer.withColumn("status", status)
 
 
+def progress_by_city(status: DataFrame, customers: DataFrame, as_of: date = AS_OF) -> DataFrame:
+    """Per city and tier: how many voucher buyers have adopted, and how many can still be won over.
+
+    ``status`` is a :func:`migration_status`. Prospects have bought only the voucher, and did so lately.
+    """
+    adopted = F.col("status") != "vale_only"
+    is_prospect = ~adopted & (F.datediff(F.lit(as_of), "last_vale") <= PROSPECT_DAYS)
+    return (
+        status.where(F.col("status").isin(*BEGAN_WITH_VOUCHER))
+        .join(customers, "id_pessoa")
+        .groupBy(F.col("cidade_padronizada").alias("cidade"), "nivel_cliente")
+        .agg(
+            F.count("*").alias("n_voucher_buyers"),
+            F.count_if(adopted).alias("n_adopters"),
+            F.count_if(F.col("status") == "migrated").alias("n_migrated"),
+            ratio(F.count_if(adopted), F.count("*")).alias("adoption_rate"),
+            F.count_if(is_prospect).alias("n_prospects"),
+            sum_money("vale_value", is_prospect).alias("prospect_value"),
+        )
+    )
+
+
 def revenue_impact(purchases: DataFrame, window_days: int = 90, as_of: date = AS_OF) -> DataFrame:
     """Each adopter's spending in the days before and from their first digital purchase."""
     buyer = Window.partitionBy("id_pessoa")
@@ -73,7 +99,7 @@ def time_to_adoption(purchases: DataFrame, as_of: date = AS_OF) -> DataFrame:
     n_leaving = F.col("n_adopted") + F.col("n_censored")
     return (
         migration_status(purchases.where(F.col("data_transacao") <= F.lit(as_of)))
-        .where(F.col("status").isin("vale_only", "migrated", "uses_both"))
+        .where(F.col("status").isin(*BEGAN_WITH_VOUCHER))
         .groupBy(duration.alias("duration_days"))
         .agg(F.count_if(adopted).alias("n_adopted"), F.count_if(~adopted).alias("n_censored"))
         .select(

@@ -35,11 +35,7 @@ def monthly_history(
         F.greatest(months_before_last, F.lit(-months_back)).alias("step"),
     )
     in_time = Window.partitionBy("id_pessoa").orderBy("step")
-    rfv_score = (
-        rules.recency_score(F.col("recency_days"))
-        + rules.frequency_score(F.col("n_purchases"))
-        + rules.value_score(F.col("purchase_value"))
-    )
+    rfv_score = rules.rfv_score(F.col("recency_days"), F.col("n_purchases"), F.col("purchase_value"))
     return (
         gold.combine_over(steps, in_time)
         .withColumn("next_step", F.lead("step", 1, 1).over(in_time))

@@ -11,6 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from freguesia.functions.coercion import MONEY
 from freguesia.functions.measures import MONEY_TOTAL, ratio, sum_money
 from freguesia.functions.rfv import AT_RISK, DORMANT, INACTIVE, STANDARD_RULES, RfvRules
 from freguesia.operators.lookup import count_by
@@ -85,6 +86,36 @@ def reactivation_list(
     )
 
 
+def outlook(scored: DataFrame, rules: RfvRules = STANDARD_RULES) -> DataFrame:
+    """When each customer drops a segment without a purchase, and where one usual purchase would lead.
+
+    Only recency changes by itself, so a drop comes on the day after one of its edges, or never.
+    """
+    recency, frequency, value = map(F.col, (OVERALL.recency, OVERALL.frequency, OVERALL.value))
+
+    def drop_after(edge: int) -> Column:
+        segment = rules.segment(rules.recency_score(F.lit(edge + 1)) + F.col("lasting_score"))
+        day = F.date_add(F.lit(rules.as_of), edge + 1 - recency)
+        drops = (recency <= edge) & (segment != F.col(OVERALL.segment))
+        return F.when(drops, F.struct(day.alias("downgrade_date"), segment.alias("cluster_after_downgrade")))
+
+    mean_cents = F.expr(f"{OVERALL.value} * 100 div greatest({OVERALL.frequency}, 1)")
+    after_purchase = rules.rfv_score(F.least(recency, F.lit(0)), frequency + 1, value + F.col("usual_amount"))
+    return (
+        scored.withColumn("lasting_score", F.col(OVERALL.f_score) + F.col(OVERALL.v_score))
+        .withColumn("drop", F.coalesce(*map(drop_after, rules.max_recency_days)))
+        .withColumn("usual_amount", (mean_cents * Decimal("0.01")).cast(MONEY))
+        .withColumn("next_score", after_purchase)
+        .select(
+            "id_pessoa",
+            OVERALL.segment,
+            "drop.*",
+            "usual_amount",
+            rules.segment(F.col("next_score")).alias("cluster_after_purchase"),
+        )
+    )
+
+
 def rollup(scored: DataFrame) -> DataFrame:
     """Customers by city, tier and segment with every subtotal, expanded from the finest groups."""
     flags = {"cidade": "by_cidade", "nivel_cliente": "by_nivel", OVERALL.segment: "by_cluster"}

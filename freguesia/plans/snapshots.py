@@ -28,7 +28,9 @@ def offer_snapshots(table: Table, raw_register: DataFrame) -> DataFrame:
     Offering the snapshots again never puts an older one back.
     """
     measured = key_faults(customers.cleaned(raw_register), "id_pessoa", ["ingest_date"])
-    days, counted = concurrently(table.spark, lambda: customers.snapshot_dates(raw_register), measured.collect)
+    days, counted = concurrently(
+        table.spark, lambda: customers.snapshot_dates(raw_register), measured.collect
+    )
     faults = {day: counts for day, *counts in counted}
     loaded, report = table.notes().get("rows_by_day", {}), []
     for day in days:
@@ -90,7 +92,8 @@ def merge_new_snapshots(table: Table, quarantine: Table, raw_register: DataFrame
 
     def set_aside() -> None:
         if added := new_days(quarantine):
-            rows = customers.quarantined(customers.typed(raw_register.where(F.col("ingest_date").isin(added))))
+            typed = customers.typed(raw_register.where(F.col("ingest_date").isin(added)))
+            rows = customers.quarantined(typed)
             if quarantine.exists():
                 rows = rows.unionByName(quarantine.read())
             held = [*quarantine.notes().get("snapshots", []), *map(str, added)]

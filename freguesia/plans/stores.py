@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from freguesia.functions.measures import ratio, sum_money
@@ -11,7 +11,7 @@ from freguesia.operators.lookup import join_null_safe
 from freguesia.operators.ranking import exact_median, value_positions
 from freguesia.plans import gold
 from freguesia.plans.gold import OVERALL
-from freguesia.plans.transactions import DIGITAL, is_product
+from freguesia.plans.transactions import DIGITAL, is_product, is_purchase
 from freguesia.runtime import concurrently, scratch_table
 
 
@@ -52,3 +52,26 @@ def scorecard(purchases: DataFrame, customers: DataFrame, rules: RfvRules = STAN
         purchases.sparkSession, partial(_sales, purchases), partial(_audience, purchases, customers, rules)
     )
     return join_null_safe(sales, audience, ["num_loja"], "left").fillna(0, audience.columns[1:])
+
+
+def code_audit(transactions: DataFrame) -> DataFrame:
+    """Every store code with the code that it most likely stands for, and the rows and money behind it.
+
+    A spreadsheet turns '007' into '7' or '7.0'. Codes that are equal as whole numbers, or apart from
+    case, are taken for one store, whose ``standard_code`` is the commonest of them.
+    """
+    store = F.upper(F.regexp_replace("num_loja", r"^0*(\d+)(?:\.0*)?\z", "$1"))
+    commonest_first = Window.partitionBy(store).orderBy(F.desc("n_rows"), "num_loja")
+    return (
+        transactions.groupBy("num_loja")
+        .agg(
+            F.count("*").alias("n_rows"),
+            sum_money("valor_transacao", is_purchase()).alias("purchase_value"),
+        )
+        .select(
+            "num_loja",
+            F.first("num_loja").over(commonest_first).alias("standard_code"),
+            "n_rows",
+            "purchase_value",
+        )
+    )

@@ -24,6 +24,9 @@ class Folder:
         """Whether the folder, or the entry ``name`` in it, exists."""
         return self._fs.exists(self._new_path(self._path, name) if name else self._path)
 
+    def create(self) -> None:
+        self._fs.mkdirs(self._path)
+
     def is_file(self) -> bool:
         return self._fs.getFileStatus(self._path).isFile()
 

@@ -8,7 +8,7 @@ from pyspark.sql.types import LongType
 
 from freguesia.functions.measures import sum_counts
 from freguesia.plans.landing import land
-from freguesia.runtime import parallelism
+from freguesia.runtime import parallelism, small_table
 from freguesia.sources.csv_files import LATIN_1
 from freguesia.sources.deliveries import describe_paths, list_deliveries
 from freguesia.sources.hadoop import Folder
@@ -17,6 +17,10 @@ from freguesia.streaming.runner import LiveTable, start
 from freguesia.streaming.sinks import RunningTotals
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_TOTALS = """
+    ingest_date date, dataset string, n_files bigint, n_bytes bigint, n_unreadable bigint, n_latin1 bigint,
+    n_rows bigint
+"""
 
 
 def manifest_table(spark: SparkSession, out_dir: str) -> PartedTable:
@@ -47,7 +51,8 @@ def ingest_files(
     Files must appear in the folder whole, for example by being renamed into it.
     """
     spark = _listing_session(spark)
-    drop_uri = Folder(spark, drop_dir).uri
+    drop = Folder(spark, drop_dir)
+    drop.create()
     manifests = manifest_table(spark, out_dir)
 
     def new_empty_files(now: datetime, batch_id: int) -> DataFrame:
@@ -62,7 +67,7 @@ def ingest_files(
         manifest = manifests.part(batch_id)
         if not manifest.exists():
             now = datetime.now(UTC)
-            arrived = describe_paths(batch, drop_uri, now.date()).unionByName(new_empty_files(now, batch_id))
+            arrived = describe_paths(batch, drop.uri, now.date()).unionByName(new_empty_files(now, batch_id))
             manifest.replace(land(arrived, landing_dir, now))
         return (
             manifest.read()
@@ -81,10 +86,10 @@ def ingest_files(
         spark.readStream.format("binaryFile")
         .schema(_FILE_SCHEMA)
         .options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-        .load(drop_uri)
+        .load(drop.uri)
         .where(F.col("length") > 0)
         .select("path", F.col("length").alias("n_bytes"))
     )
     totals = RunningTotals(spark, f"{out_dir}/table", ["ingest_date", "dataset"])
     query = start(arrivals, totals, f"{out_dir}/progress", prepare=prepare, every=every)
-    return LiveTable([query], totals.read)
+    return LiveTable([query], lambda: totals.read() if totals.has(0) else small_table(spark, [], _TOTALS))

@@ -37,6 +37,16 @@ TRANSACTIONS = [
     (5, "2023-05-31", "vale", "50", "002", SECOND),
     (5, "2023-08-28", "recarga", "60", "002", THIRD),
     (5, "2023-08-29", "recarga", "70", "002", THIRD),
+    # A refund before its purchase, two for one purchase, one on the same day, and amounts in local notation.
+    (8, "2023-06-01", "vale", "-25", "0007.00", THIRD),
+    (8, "2023-06-02", "vale", "25", "app", THIRD),
+    (8, "2023-06-03", "vale", "-25", "000", THIRD),
+    (8, "2023-06-03", "vale", "-25.00", "0", THIRD),
+    (8, "2023-06-04", "vale", "-25", "7.5", THIRD),
+    (8, "2023-06-04", "vale", "25", "70", THIRD),
+    (9, "2024-01-20", "vale", "R$ 1.250,00", "007", NEWEST),
+    (9, "2024-01-20", "vale", "R$ 1.250,00", "007", NEWEST),
+    (9, "2024-01-21", "vale", "(250.01)", "007", NEWEST),
     # Quarantined, removed and unknown ids.
     (6, "2024-01-15", "pix", "1,50", "001", NEWEST),
     (7, "2024-01-15", "pix", "9e99", "001", NEWEST),

@@ -67,7 +67,9 @@ def similarity(a: str, b: str) -> float:
         as_sets = max(_ratio(common, with_a), _ratio(common, with_b), _ratio(with_a, with_b))
         return round(max(_ratio(a, b), 0.95 * _ratio(sorted_a, sorted_b), 0.95 * as_sets), 6)
     scale = 0.9 if stretch <= 8 else 0.6
-    by_words = 100 if shared else max(_partial(sorted_a, sorted_b), _partial(" ".join(rest_a), " ".join(rest_b)))
+    by_words = 100 if shared else max(
+        _partial(sorted_a, sorted_b), _partial(" ".join(rest_a), " ".join(rest_b))
+    )
     return round(max(_ratio(a, b), scale * _partial(a, b), 0.95 * scale * by_words), 6)
 
 

@@ -63,7 +63,8 @@ def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: Iterable[tup
         both_floats = isinstance(a, float) and isinstance(b, float)
         return math.isclose(a, b, rel_tol=1e-10, abs_tol=1e-12) if both_floats else a == b
 
-    actual, expected = in_order(rows_of(actual) if isinstance(actual, DataFrame) else actual), in_order(expected)
+    actual = in_order(rows_of(actual) if isinstance(actual, DataFrame) else actual)
+    expected = in_order(expected)
     differing = [(a, b) for a, b in zip(actual, expected) if len(a) != len(b) or not all(map(same, a, b))]
     assert not differing, differing[:3]
     assert len(actual) == len(expected)

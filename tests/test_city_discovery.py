@@ -6,8 +6,9 @@ from collections import Counter
 import pytest
 
 from freguesia.functions.similarity import similarity_of
+from freguesia.functions.spelling import key_of
 from freguesia.jobs import matching
-from freguesia.operators import blocking
+from freguesia.operators import blocking, proposals
 from freguesia.plans import city_discovery
 from freguesia.runtime import small_table
 from freguesia.sources.dictionaries import read_dictionary_lines
@@ -15,21 +16,32 @@ from freguesia.sources.tables import Table
 from tests.support import assert_same_rows, query, rows_of
 
 
-@pytest.mark.parametrize("leaders_per_pass", [500, 7])
-def test_proposals_equal_choosing_them_one_at_a_time(spark, medium, medium_db, monkeypatch, leaders_per_pass):
-    misses = query(medium_db, "standardize_city").filter("city_match_score < 80 AND cidade_normalizada <> ''")
-    pool, expected = Counter(misses.df().cidade_normalizada), []
-    while pool and len(expected) < 20:
+def proposed_one_at_a_time(unmatched_keys) -> list[tuple]:
+    pool, chosen = Counter(filter(None, unmatched_keys)), []
+    while pool and len(chosen) < 20:
         key, own_rows = min(pool.items(), key=lambda item: (-item[1], item[0]))
         gained = [pool.pop(other) for other in list(pool) if similarity_of(other, key) >= 80]
-        expected.append((len(expected) + 1, key, own_rows, len(gained), sum(gained), pool.total()))
-    monkeypatch.setattr(city_discovery, "_LEADERS_PER_PASS", leaders_per_pass)
-    assert_same_rows(matching.city_dictionary_growth(spark, medium), expected)
+        chosen.append((len(chosen) + 1, key, own_rows, len(gained), sum(gained), pool.total()))
+    return chosen
+
+
+@pytest.mark.parametrize("leaders_per_pass", [500, 7])
+def test_proposals_equal_choosing_them_one_at_a_time(spark, medium, medium_db, monkeypatch, leaders_per_pass):
+    misses = query(medium_db, "standardize_city").filter("city_match_score < 80").df().cidade_normalizada
+    monkeypatch.setattr(proposals, "_LEADERS_PER_PASS", leaders_per_pass)
+    assert_same_rows(matching.city_dictionary_growth(spark, medium), proposed_one_at_a_time(misses))
+
+
+def test_products_are_proposed_like_cities(spark, awkward, awkward_db):
+    misses = query(awkward_db, "matched_ledger").filter("match_score < 80").df().produto.map(key_of)
+    assert_same_rows(matching.product_dictionary_growth(spark, awkward), proposed_one_at_a_time(misses))
 
 
 def test_families_follow_single_edits_also_in_long_keys(spark):
     long = "abcde" * 100
-    rows = [("a", 1), ("ab", 5), ("cab", 5), ("cub", 1), ("bca", 9), (long, 1), (long + "x", 2), (long + "yyy", 1)]
+    rows = [
+        ("a", 1), ("ab", 5), ("cab", 5), ("cub", 1), ("bca", 9), (long, 1), (long + "x", 2), (long + "yyy", 1)
+    ]
     families = city_discovery.spelling_families(small_table(spark, rows, "value_key string, n_rows bigint"))
     expected = [("ab", 4, 12)] * 4 + [("bca", 1, 9)] + [(long + "x", 2, 3)] * 2 + [(long + "yyy", 1, 1)]
     assert_same_rows(families, [row + family for row, family in zip(rows, expected)])
@@ -52,7 +64,9 @@ def test_blocking_finds_nearly_all_best_matches_with_few_pairs(spark, medium, me
 def test_blocking_holds_up_against_a_large_dictionary_with_a_common_word(spark):
     rng = random.Random(4)
     syllables = [c + v for c in "bcdfglmnprstv" for v in "aeiou"]
-    names = sorted({rng.choice(["", "", "santa "]) + "".join(rng.choices(syllables, k=5)) for _ in range(3000)})
+    names = sorted(
+        {rng.choice(["", "", "santa "]) + "".join(rng.choices(syllables, k=5)) for _ in range(3000)}
+    )
     typos = {name[:-4] + "x" + name[-3:]: name for name in names[::5]}
     values = small_table(spark, [(typo,) for typo in typos], "value_key string")
     entries = small_table(spark, [(name,) for name in names], "match_key string")
@@ -72,12 +86,16 @@ def test_a_common_misspelling_is_a_variant_and_a_similar_town_is_not(spark):
         ("belo porto", 1, 1, "porto belo"),
         ("quixote", 1, 1, "quixote"),
     ]
-    keys = small_table(spark, [row[:3] for row in rows], "value_key string, n_rows bigint, n_spellings bigint")
+    keys = small_table(
+        spark, [row[:3] for row in rows], "value_key string, n_rows bigint, n_spellings bigint"
+    )
     assert_same_rows(city_discovery.learn_names(keys), [(key, n, name) for key, n, _, name in rows])
 
 
 def test_learned_names_agree_with_the_dictionary_they_never_saw(spark, medium, medium_db, tmp_path):
-    learned = {key: name for key, _, name in rows_of(matching.learned_city_matcher(spark, medium, str(tmp_path)))}
+    learned = {
+        key: name for key, _, name in rows_of(matching.learned_city_matcher(spark, medium, str(tmp_path)))
+    }
     assert all(learned[name] == name for name in learned.values())
     matched = query(medium_db, "standardize_city").filter("city_match_key <> ''").df()
     n_wrong = (matched.cidade_normalizada.map(learned) != matched.city_match_key).sum()

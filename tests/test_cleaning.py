@@ -59,7 +59,9 @@ def test_colliding_names_are_refused(spark):
 
 def test_cleaning_trims_all_white_space_and_knows_missing_markers(spark):
     cores = ["x", "é", "~é~", "a\tb", "na", " 007", *MISSING_MARKERS]
-    texts = [f"{a}{core}{b}" for core in cores for pad in WHITE_SPACE for a, b in ((pad, ""), ("", pad), ("", ""))]
+    texts = [
+        f"{a}{core}{b}" for core in cores for pad in WHITE_SPACE for a, b in ((pad, ""), ("", pad), ("", ""))
+    ]
     table = small_table(spark, [(text,) for text in texts], "`odd.``name` string")
     once = cleaning.clean_columns(table)
     expected = [(None if text.strip() in MISSING_MARKERS else text.strip(),) for text in texts]
@@ -83,7 +85,17 @@ def test_known_dates_and_amounts(spark):
     moments = [datetime(2024, 1, 5), datetime(2024, 1, 5, 10)]
     assert applied(spark, coercion.to_timestamp, dates) == moments + [None] * 5
     amounts = ["10.005", "-10.005", "1e3", "1,50", "nan", "10d"]
-    assert applied(spark, coercion.to_money, amounts) == [Decimal("10.01"), Decimal("-10.01"), 1000] + [None] * 3
+    values = [Decimal("10.01"), Decimal("-10.01"), 1000]
+    assert applied(spark, coercion.to_money, amounts) == values + [None] * 3
+
+
+def test_amounts_in_local_notation(spark):
+    readable = {
+        "R$ 12.5": "12.5", "R$\xa01.250,00": "1250", "-R$3": "-3", "R$ -1,5": "-1.5", "(40.00)": "-40"
+    }
+    assert applied(spark, coercion.to_local_money, readable) == list(map(Decimal, readable.values()))
+    doubtful = ["R$ 1.000", "1,250", "12.34,5", "(-4)", "1 000", "R$", "9" * 30 + ",00", None]
+    assert applied(spark, coercion.to_local_money, doubtful) == [None] * len(doubtful)
 
 
 @pytest.mark.parametrize("ansi", ["true", "false"])

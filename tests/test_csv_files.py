@@ -13,7 +13,10 @@ from freguesia.sources.deliveries import list_deliveries
 from tests import brute_force
 from tests.support import assert_same_rows, rows_of
 
-FIELDS = [b"a", b"", b" ", b"NA", b"s\xc3\xa3o", b'"x,y"', b'"l1\nl2\r\n\n"', b'"q""q"', b'""', b'5"', b'"a"b"', b"\\"]
+FIELDS = [
+    b"a", b"", b" ", b"NA", b"s\xc3\xa3o",
+    b'"x,y"', b'"l1\nl2\r\n\n"', b'"q""q"', b'""', b'5"', b'"a"b"', b"\\",
+]
 NOISE = [b'"', b",", b"\n", b"\r", b"\r\n", b"\xe3", b" \t\n", b"\x00"]
 
 
@@ -35,7 +38,9 @@ def assert_profiles(pieces) -> None:
     def profile(encoding, records):
         header, *data = records
         cells = [record + [""] * len(header) for record in data]
-        return encoding, len(data), header, [sum(r[i] in MISSING_MARKERS for r in cells) for i in range(len(header))]
+        return encoding, len(data), header, [
+            sum(r[i] in MISSING_MARKERS for r in cells) for i in range(len(header))
+        ]
 
     result = csv_files.profile_files(pieces)
     assert_same_rows(
@@ -72,6 +77,8 @@ def test_cutting_files_into_pieces_changes_nothing(stored, piece_bytes):
 
 
 def test_a_very_long_field_is_read_whole(spark):
-    archive = small_table(spark, [(1, b'note\n"' + b'x""\n' * 200_000 + b'"')], "file_id int, file_bytes binary")
+    archive = small_table(
+        spark, [(1, b'note\n"' + b'x""\n' * 200_000 + b'"')], "file_id int, file_bytes binary"
+    )
     records = csv_files.explode_records(csv_files.with_header(csv_files.archived_pieces(archive)))
     assert rows_of(records.select("fields")) == [(["note"],), (['x"\n' * 200_000],)]

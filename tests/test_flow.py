@@ -3,24 +3,29 @@
 import csv
 import hashlib
 import json
+import re
 from dataclasses import replace
 from datetime import UTC, date, datetime
 from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark.sql.types import StructType
 
 from freguesia import cli
 from freguesia.config import FlowConfig
 from freguesia.flow import Flow
 from freguesia.jobs import bronze, gold
 from freguesia.plans import validation
+from freguesia.plans.gold import CUBE_SCHEMA
 from freguesia.sources.tables import Table
 from tests.support import assert_same_rows, query, rows_of
 
 NOW = datetime(2024, 2, 5, 23, 30, tzinfo=UTC)
 FILES = {
-    "clientes/north.csv": "Id Pessoa,Cidade,Obs\n1,TARUMÃ,vip\n2,taruma - xy,\n3,Vila,\n3,Outra,\n".encode("latin-1"),
+    "clientes/north.csv": (
+        "Id Pessoa,Cidade,Obs\n1,TARUMÃ,vip\n2,taruma - xy,\n3,Vila,\n3,Outra,\n".encode("latin-1")
+    ),
     "clientes/south/list.csv": "cidade,id_pessoa\r\nsão bento,4.0\r\n,\r\n".encode("utf-8-sig"),
     "clientes/cut.csv": b'ID_PESSOA,CIDADE\n5,"Vi',
     "transacoes/all.csv": (
@@ -46,7 +51,9 @@ def new_flow(spark, root: Path, files=FILES) -> Flow:
 
 
 def assert_cube(flow: Flow) -> None:
-    columns = ["id_pessoa", "cidade", "produto", "recencia_dias_prod", "valor_total_geral", "cluster_rfv_total"]
+    columns = [
+        "id_pessoa", "cidade", "produto", "recencia_dias_prod", "valor_total_geral", "cluster_rfv_total"
+    ]
     assert_same_rows(flow.cube.read().select(columns), CUBE)
 
 
@@ -72,6 +79,7 @@ def flow(spark, tmp_path_factory) -> Flow:
 
 def test_the_cube_comes_from_the_newest_accepted_files(flow):
     assert_cube(flow)
+    assert flow.cube.read().schema == StructType.fromDDL(CUBE_SCHEMA)
     results = Table(flow.spark, f"{flow.config.gold_dir}/sanity_checks").read()
     assert set(rows_of(results.select("clientes_rows", "transacoes_orfas"))) == {(3, 1)}
 
@@ -98,7 +106,9 @@ def test_a_record_lies_beside_each_readable_copy(flow):
 
 def test_csv_outputs_keep_extra_columns_times_and_zeros(flow):
     assert {row["id_pessoa"]: row["OBS"] for row in csv_rows(flow, "clientes/validated")}["1"] == "vip"
-    assert ("vip", "Tarumã") in {(r["OBS"], r["cidade_padronizada"]) for r in csv_rows(flow, "clientes/final")}
+    assert ("vip", "Tarumã") in {
+        (r["OBS"], r["cidade_padronizada"]) for r in csv_rows(flow, "clientes/final")
+    }
     first = csv_rows(flow, "transacoes/final")[0]
     assert (first["data_transacao"], first["num_loja"], first["ingest_date"]) == (
         "2024-01-20 10:00:00", "007", "2024-02-05",
@@ -119,7 +129,9 @@ def test_reports_are_kept_in_order_and_with_reasons(flow):
 def test_many_rejected_files_and_extra_columns_take_the_unbounded_routes(flow, monkeypatch):
     monkeypatch.setattr(validation, "_MAX_LISTED_REJECTS", 0)
     monkeypatch.setattr(validation, "MAX_EXTRA_COLUMNS", 0)
-    layer = validation.ValidatedDay(flow.spark, flow.config.bronze_validated, validation.CUSTOMERS, NOW.date())
+    layer = validation.ValidatedDay(
+        flow.spark, flow.config.bronze_validated, validation.CUSTOMERS, NOW.date()
+    )
     expected = [(1, '{"OBS":"vip"}'), (2, "{}"), (3, "{}"), (3, "{}"), (4, "{}")]
     assert_same_rows(layer.rows_with_extras().select("id_pessoa", "other_columns"), expected)
 
@@ -157,9 +169,11 @@ def test_landing_again_replaces_the_copy_and_the_audit_sees_drift_and_damage(spa
     flow.ingest(NOW.replace(minute=45))
     assert local(first_day).read_bytes() == b"CIDADE\ny\n"
 
-    local(flow.ingest(NOW.replace(day=6)).first().bronze_path).write_bytes(b"damaged")
-    alerts, damaged = flow.audit()
-    assert (rows_of(alerts.select("alert")), rows_of(damaged.select("status"))) == ([("stale",)], [("altered",)])
+    local(flow.ingest(NOW.replace(day=19)).first().bronze_path).write_bytes(b"damaged")
+    alerts, gaps, damaged = flow.audit()
+    assert rows_of(alerts.select("alert")) == [("stale",)]
+    assert rows_of(gaps.select("n_missed")) == [(1,)]
+    assert rows_of(damaged.select("status")) == [("altered",)]
     assert spark.read.text(flow.log_dir).count() == 3
     with pytest.raises(FileNotFoundError, match="No dated folder with the dataset 'transacoes'"):
         flow.validate_dataset(validation.TRANSACTIONS)
@@ -194,7 +208,8 @@ def test_configurations(tmp_path):
     assert (example.gold_dir, example.rules.as_of) == ("/data/customers/gold", date(2024, 2, 1))
     pytest.importorskip("yaml")
     (tmp_path / "flow.yaml").write_text(
-        "project: {name: x}\npaths: {data_root: /d, raw_dir: /in}\nfiles: {clientes: c.csv}\nrfv: {as_of: 2025-01-01}"
+        "project: {name: x}\npaths: {data_root: /d, raw_dir: /in}\n"
+        "files: {clientes: c.csv}\nrfv: {as_of: 2025-01-01}"
     )
     config = FlowConfig.from_file(tmp_path / "flow.yaml")
     assert (config.raw_dir, config.silver_dir, config.files) == ("/in", "/d/silver", {"clientes": "c.csv"})
@@ -208,3 +223,8 @@ def test_the_command_line_runs_a_job_and_saves_its_result(spark, small, tmp_path
     assert Table(spark, tmp_path).read().where("cluster_rfv_total = 'Clientes VIP'").isEmpty()
     cli.main(["list"])
     assert len(capsys.readouterr().out.splitlines()) == len(cli.jobs())
+
+
+def test_the_catalogue_lists_every_job():
+    catalogue = (Path(__file__).parents[1] / "JOBS.md").read_text(encoding="utf-8")
+    assert re.findall(r"^\| `(\w+)` \|", catalogue, re.MULTILINE) == list(cli.jobs())

@@ -20,7 +20,9 @@ def until_february_2(awkward, tmp_path_factory) -> str:
     def earlier(table):
         return table.filter(pc.field("ingest_date") <= date(2024, 2, 2))
 
-    return copy_tables(awkward, tmp_path_factory.mktemp("early"), raw_transacoes=earlier, raw_clientes=earlier)
+    return copy_tables(
+        awkward, tmp_path_factory.mktemp("early"), raw_transacoes=earlier, raw_clientes=earlier
+    )
 
 
 @pytest.mark.parametrize(
@@ -38,7 +40,9 @@ def test_snapshots_may_be_merged_in_any_order_and_twice(spark, awkward, awkward_
     register, table = Inputs(spark, awkward).register, Table(spark, tmp_path)
     days = customers.snapshot_dates(register)
     for day in (*reversed(days), days[1]):
-        snapshots.merge_snapshot(table, customers.loadable(customers.typed(customers.snapshot(register, day))), day)
+        snapshots.merge_snapshot(
+            table, customers.loadable(customers.typed(customers.snapshot(register, day))), day
+        )
     assert_same_rows(table.read(), query(awkward_db, "customer_upsert").fetchall())
 
 

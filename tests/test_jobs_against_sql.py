@@ -25,7 +25,16 @@ def test_job_equals_its_sql(spark, awkward, awkward_db, name):
 
 
 @pytest.mark.parametrize(
-    "name", ["gold_sanity_checks", "check_ranges", "profile_tables", "customer_upsert", "stream_rfv_segments"]
+    "name",
+    [
+        "gold_sanity_checks",
+        "check_ranges",
+        "profile_tables",
+        "customer_upsert",
+        "snapshot_backfill",
+        "stream_file_ingest",
+        "stream_rfv_segments",
+    ],
 )
 def test_job_equals_its_sql_on_empty_tables(spark, empty, name):
     assert_same_rows(jobs()[name](spark, empty), query(connect(empty), name).fetchall())

@@ -78,7 +78,9 @@ def test_the_score_agrees_with_its_definition(a, b, at_least):
 
 
 @settings(max_examples=1000, deadline=None)
-@given(keys, st.lists(keys, max_size=8, unique=True), st.sampled_from([1, 2, None]), st.sampled_from([0, 60, 80]))
+@given(
+    keys, st.lists(keys, max_size=8, unique=True), st.sampled_from([1, 2, None]), st.sampled_from([0, 60, 80])
+)
 def test_skipping_entries_by_their_ceiling_loses_nothing(key, entries, keep, at_least):
     scores = sorted(((entry, similarity_of(key, entry)) for entry in entries), key=lambda pair: -pair[1])
     expected = [pair for pair in scores if pair[1] >= at_least][:keep]
@@ -97,7 +99,9 @@ def test_the_last_name_of_a_key_wins_at_the_first_place(spark):
 
 def test_a_dictionary_file_is_read_in_line_order(spark, tmp_path):
     (tmp_path / "names.txt").write_text("Tarumã\r\n\nVila", encoding="utf-8-sig", newline="")
-    assert rows_of(read_dictionary_lines(spark, str(tmp_path / "names.txt"))) == [(1, "Tarumã"), (2, ""), (3, "Vila")]
+    assert rows_of(read_dictionary_lines(spark, str(tmp_path / "names.txt"))) == [
+        (1, "Tarumã"), (2, ""), (3, "Vila")
+    ]
 
 
 @pytest.mark.parametrize("keep", [1, 2, None])

@@ -90,7 +90,9 @@ def test_revenue_forecast(spark, large, bought):
     last_weeks = known[known.day.between("2023-12-04", "2023-12-31")]
     assert result.baseline_value.sum() == pytest.approx(last_weeks.amount.sum() * 31 / 28)
     for rows in (result, result.groupby(["produto", "forecast_date"]).sum(numeric_only=True)):
-        errors = [((rows[name] - rows.actual_value) ** 2).sum() for name in ("predicted_value", "baseline_value")]
+        errors = [
+            ((rows[name] - rows.actual_value) ** 2).sum() for name in ("predicted_value", "baseline_value")
+        ]
         assert errors[0] < 0.9 * errors[1]
 
 

@@ -42,8 +42,12 @@ def test_running_totals_split_a_large_group(wide):
 
 def test_exact_medians_and_quantiles(wide):
     rng = random.Random(2)
-    groups = {size: sorted(rng.choice([7, rng.randrange(100)]) for _ in range(size)) for size in (1, 2, 5, 600, 601)}
-    table = small_table(wide, [(size, v) for size, values in groups.items() for v in values], "size int, v int")
+    groups = {
+        size: sorted(rng.choice([7, rng.randrange(100)]) for _ in range(size)) for size in (1, 2, 5, 600, 601)
+    }
+    table = small_table(
+        wide, [(size, v) for size, values in groups.items() for v in values], "size int, v int"
+    )
     placed = ranking.value_positions(count_by(table, "size", "v"), ["size"], "v")
     result = placed.groupBy("size").agg(ranking.exact_median("v"), ranking.exact_quantile("v", 4, 5))
     expected = [(n, statistics.median(values), values[-(-4 * n // 5) - 1]) for n, values in groups.items()]

@@ -32,7 +32,15 @@ def test_overall_scores_read_three_ledger_columns_and_one_snapshot(spark, small,
 
 @pytest.mark.parametrize(
     "name",
-    ["similarity_join", "store_scorecard", "tier_change_effect", "spend_by_tier_at_purchase", "segment_forecast"],
+    [
+        "similarity_join",
+        "store_scorecard",
+        "tier_change_effect",
+        "spend_by_tier_at_purchase",
+        "segment_forecast",
+        "refund_matching",
+        "rfv_restated",
+    ],
 )
 def test_no_nested_loop_and_no_single_task(spark, small, name):
     assert not re.search("Cartesian|NestedLoop|SinglePartition", plan_of(jobs()[name](spark, small)))
@@ -48,7 +56,9 @@ def test_cleaning_generates_methods_short_enough_for_the_jvm_to_compile(spark, s
 
 
 def test_task_helpers_run_where_the_package_is_not_installed(tmp_path):
-    script = "import pickle, sys; print(pickle.load(sys.stdin.buffer)('ab', 'abc'), 'freguesia' in sys.modules)"
+    script = (
+        "import pickle, sys; print(pickle.load(sys.stdin.buffer)('ab', 'abc'), 'freguesia' in sys.modules)"
+    )
     command = [sys.executable, "-c", script]
     done = subprocess.run(command, input=cloudpickle.dumps(similarity_of), cwd=tmp_path, capture_output=True)
     assert done.stdout.split() == [b"90.0", b"False"]

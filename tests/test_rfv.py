@@ -34,7 +34,9 @@ def ledger(spark):
         (99, date(2024, 1, 15), VOUCHER, "10.00"),
         (None, date(2024, 1, 15), VOUCHER, "10.00"),
     ]
-    columns = "id_pessoa bigint, data_transacao date, produto_padronizado string, valor_transacao decimal(18,2)"
+    columns = (
+        "id_pessoa bigint, data_transacao date, produto_padronizado string, valor_transacao decimal(18,2)"
+    )
     return small_table(spark, [(*row, Decimal(amount)) for *row, amount in rows], columns)
 
 
@@ -46,9 +48,15 @@ def measures(ledger):
 @pytest.mark.parametrize(
     "rule, expected",
     [
-        (STANDARD_RULES.recency_score, {-4: 5, 30: 5, 31: 4, 60: 4, 61: 3, 120: 3, 121: 2, 240: 2, 241: 1, None: 1}),
+        (
+            STANDARD_RULES.recency_score,
+            {-4: 5, 30: 5, 31: 4, 60: 4, 61: 3, 120: 3, 121: 2, 240: 2, 241: 1, None: 1},
+        ),
         (STANDARD_RULES.frequency_score, {0: 1, 1: 2, 2: 2, 3: 3, 5: 3, 6: 4, 9: 4, 10: 5}),
-        (STANDARD_RULES.value_score, {49.99: 1, 50: 2, 199.99: 2, 200: 3, 499.99: 3, 500: 4, 999.99: 4, 1000: 5}),
+        (
+            STANDARD_RULES.value_score,
+            {49.99: 1, 50: 2, 199.99: 2, 200: 3, 499.99: 3, 500: 4, 999.99: 4, 1000: 5},
+        ),
         (
             STANDARD_RULES.segment,
             {3: "Inativos", 4: "Adormecidos", 6: "Adormecidos", 7: "Em risco", 9: "Em risco",
@@ -98,7 +106,9 @@ def test_the_rules_are_parameters(customers, measures):
     segments = [Segment("good", 6, "keep"), Segment("other", 3, "call")]
     rules = RfvRules(date(2024, 1, 3), [1], [3], [1049.99], segments)
     cube = gold.rfv_cube(customers, measures, rules).where("id_pessoa IN (1, 4)")
-    assert set(rows_of(cube.select("recencia_dias_total", "cluster_rfv_total"))) == {(1, "good"), (-33, "other")}
+    assert set(rows_of(cube.select("recencia_dias_total", "cluster_rfv_total"))) == {
+        (1, "good"), (-33, "other")
+    }
     with pytest.raises(ValueError, match="min_value"):
         RfvRules(min_value=(50, 200, 500, 1000))
 

@@ -45,7 +45,8 @@ def test_resends_are_dropped_across_batches_and_restarts(spark, awkward, awkward
 
     def deliver(name: str, positions: list[int]):
         pq.write_table(table.take(positions), inbox / f"{name}.parquet")
-        return ledger.drop_resends(watch_parquet(spark, str(inbox), ledger.SCHEMA), str(tmp_path / "out")).wait()
+        arrivals = watch_parquet(spark, str(inbox), ledger.SCHEMA)
+        return ledger.drop_resends(arrivals, str(tmp_path / "out")).wait()
 
     deliver("first", order[:2000] + order[:1] * 1000)
     with stopping_at_commit(1), pytest.raises(StreamingQueryException):

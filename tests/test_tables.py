@@ -25,7 +25,9 @@ def test_a_failed_or_refused_write_leaves_the_old_rows(spark, tmp_path):
     with pytest.raises(PySparkException):
         table.replace(spark.range(9).where(F.assert_true(F.col("id") < 8).isNull()))
     with pytest.raises(PrimaryKeyError):
-        table.replace(spark.range(2).union(spark.range(2)), verify=lambda rows: require_primary_key(rows, "id"))
+        table.replace(
+            spark.range(2).union(spark.range(2)), verify=lambda rows: require_primary_key(rows, "id")
+        )
     assert_same_rows(table.read(), [(0,), (1,)])
     assert (table.notes(), table.superseded()) == ({"load": 1}, [])
 
