@@ -19,7 +19,7 @@ from freguesia.operators.lookup import Lookup
 from freguesia.operators.matching import Dictionary
 from freguesia.plans import cities, customers, gold, ingest_log, landing, publishing, transactions, validation
 from freguesia.plans.validation import CUSTOMERS, TRANSACTIONS, Dataset, ValidatedDay
-from freguesia.runtime import checkpoint, concurrently, scratch_table, small_table
+from freguesia.runtime import checkpoint, concurrently, small_table
 from freguesia.sources import deliveries
 from freguesia.sources.dictionaries import read_dictionary_lines
 from freguesia.sources.hadoop import Folder
@@ -96,8 +96,8 @@ class Flow:
 
     def score(self) -> None:
         """Rebuild the cube and the volume table from the silver tables."""
-        measures = scratch_table(gold.measure_products(transactions.purchases(self.transactions.read())))
-        publishing.build_gold(self.config.gold_dir, self.customers.read(), measures, self.config.rules)
+        products = gold.Breakdown.of(gold.measure_products(transactions.purchases(self.transactions.read())))
+        publishing.build_gold(self.config.gold_dir, self.customers.read(), products, self.config.rules)
 
     def check(self) -> DataFrame:
         """Run the sanity checks on the stored tables and keep their results."""
@@ -142,13 +142,12 @@ class Flow:
             rows = parsed(CUSTOMERS)
             return customers.silver(rows, cities.city_mapping(rows, dictionary, self.config.threshold))
 
-        def measures() -> DataFrame:
+        def products() -> gold.Breakdown:
             rows = transactions.purchases(parsed(TRANSACTIONS))
-            standardised = transactions.with_product(rows, self._product_mapping(rows))
-            return scratch_table(gold.measure_products(standardised))
+            return gold.by_product(rows, self._product_mapping(rows))
 
         rules = replace(self.config.rules, as_of=day)
-        cube = gold.rfv_cube(*concurrently(self.spark, customer_rows, measures), rules)
+        cube = gold.rfv_cube(*concurrently(self.spark, customer_rows, products), rules)
         self.daily_cubes.part(day).replace(cube)
 
     def _layer(self, dataset: Dataset, day: date) -> ValidatedDay:

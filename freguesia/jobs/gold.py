@@ -80,7 +80,7 @@ def product_engagement(spark: SparkSession, data_dir: str, rules: RfvRules = STA
     this product's side, because they buy another.
     """
     inputs = Inputs(spark, data_dir)
-    cube = gold.score_products(*concurrently(spark, inputs.customers, inputs.product_measures), rules)
+    cube = gold.score_products(*concurrently(spark, inputs.customers, inputs.product_breakdown), rules)
     return segments.product_engagement(cube)
 
 

@@ -1,16 +1,16 @@
 """What the jobs read from a data folder, and where they write."""
 
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from freguesia.functions.rfv import STANDARD_RULES, RfvRules
-from freguesia.operators.cleaning import coerce_columns
+from freguesia.operators.cleaning import clean_columns, coerce_columns
 from freguesia.operators.lookup import Lookup
 from freguesia.operators.matching import Dictionary
 from freguesia.plans import cities, customers, gold, transactions
 from freguesia.plans.publishing import SILVER_CUSTOMERS, SILVER_TRANSACTIONS
-from freguesia.runtime import concurrently, scratch_folder, scratch_table
+from freguesia.runtime import concurrently, scratch_folder
 from freguesia.sources.tables import Table
 
 LEDGER, REGISTER, ARCHIVE = "raw_transacoes", "raw_clientes", "raw_files"
@@ -92,13 +92,16 @@ class Inputs:
     def scored_customers(self, rules: RfvRules = STANDARD_RULES, with_cities: bool = False) -> DataFrame:
         return gold.score_customers(self.customers(with_cities), self.purchases(), rules)
 
-    def product_measures(self) -> DataFrame:
-        """The measures per buyer and product, computed now because their users read them twice."""
-        return scratch_table(gold.measure_products(self.purchases(with_products=True)))
+    def product_breakdown(self) -> gold.Breakdown:
+        """The measures per buyer and product."""
+        if self._published(SILVER_TRANSACTIONS) is None:
+            return gold.by_product(self.purchases(), transactions.product_mapping(clean_columns(self.ledger)))
+        return gold.Breakdown.of(gold.measure_products(self.purchases()))
 
-    def gold_inputs(self) -> list[DataFrame]:
-        """Customers with cities and the measures per product, prepared side by side."""
-        return concurrently(self.spark, lambda: self.customers(with_cities=True), self.product_measures)
+    def gold_inputs(self) -> tuple[DataFrame, gold.Breakdown]:
+        """Customers with cities and the measures per product; the two matchings run side by side."""
+        with_cities = partial(self.customers, with_cities=True)
+        return tuple(concurrently(self.spark, with_cities, self.product_breakdown))
 
 
 class Outputs:

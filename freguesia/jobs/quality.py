@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from freguesia.jobs.inputs import LEDGER, REGISTER, Inputs, Outputs
 from freguesia.operators.cleaning import clean_columns
-from freguesia.plans import checks, corrections, customers, estimates, publishing, transactions
+from freguesia.plans import checks, corrections, customers, estimates, gold, publishing, transactions
 from freguesia.runtime import concurrently, scratch_table
 
 
@@ -14,10 +14,12 @@ def gold_sanity_checks(spark: SparkSession, data_dir: str, out_dir: str | None =
     One row per table. Repeated keys and negative volumes must be 0; orphans ideally are.
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir)
-    customer_rows, measures = concurrently(
-        spark, lambda: scratch_table(inputs.customers(with_cities=True)), inputs.product_measures
+    customer_rows, products = concurrently(
+        spark,
+        lambda: scratch_table(inputs.customers(with_cities=True)),
+        lambda: gold.Breakdown.of(gold.measure_products(inputs.purchases(with_products=True))),
     )
-    cube, pivot = publishing.build_gold(outputs.folder, customer_rows, measures)
+    cube, pivot = publishing.build_gold(outputs.folder, customer_rows, products)
     return publishing.check_gold(outputs.folder, cube, pivot, customer_rows, inputs.transactions("id_pessoa"))
 
 

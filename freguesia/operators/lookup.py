@@ -47,12 +47,13 @@ class Lookup:
     Its ``n_rows`` column tells how many rows of the large table have the key; see :func:`count_by`.
     """
 
-    def __init__(self, table: DataFrame, *keys: str, broadcast_bytes: int = BROADCAST_BYTES):
+    def __init__(self, table: DataFrame, *keys: str, broadcast_bytes: int | None = None):
         self.keys = keys
-        self.broadcast_bytes = broadcast_bytes
+        self.broadcast_bytes = broadcast_bytes or BROADCAST_BYTES
         self.table, totals = checkpoint_measured(
-            table, n_bytes=F.sum(_row_bytes(table)), n_rows=F.sum("n_rows")
+            table, n_keys=F.count("*"), n_bytes=F.sum(_row_bytes(table)), n_rows=F.sum("n_rows")
         )
+        self.n_keys = totals["n_keys"]
         self.n_bytes = totals["n_bytes"] or 0
         self.n_rows = totals["n_rows"] or 0
 

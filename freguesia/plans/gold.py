@@ -4,15 +4,18 @@ Purchases are aggregated before they meet the customers, so an account with a th
 reaches every shuffle as one row per product and task.
 """
 
-from typing import NamedTuple
+from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from freguesia.functions.coercion import MONEY, TIER
 from freguesia.functions.rfv import STANDARD_RULES, RfvRules
-from freguesia.operators.lookup import hot_keys
-from freguesia.plans.transactions import DIGITAL, VOUCHER
+from freguesia.operators.lookup import Lookup, hot_keys
+from freguesia.plans.transactions import DIGITAL, VOUCHER, with_product
+from freguesia.runtime import scratch_table
 
 
 class ScoreColumns(NamedTuple):
@@ -46,7 +49,7 @@ PRODUCT_VOLUMES = {"volume_recarga": DIGITAL, "volume_pre_pago": VOUCHER}
 MEASURES = {"last_date": F.max, "n_purchases": F.sum, "purchase_value": F.sum}
 
 # An account with more rows of measures than this is kept out of shuffles by id.
-MAX_ACCOUNT_ROWS = 20_000
+MAX_ACCOUNT_ROWS = 200_000
 
 
 def measure(purchases: DataFrame, *keys: str | Column) -> DataFrame:
@@ -69,29 +72,49 @@ def combine_over(measures: DataFrame, window: WindowSpec) -> DataFrame:
     return measures.withColumns({name: fold(name).over(window) for name, fold in MEASURES.items()})
 
 
-def join_with_totals(customers: DataFrame, measures: DataFrame) -> DataFrame:
-    """Left-join ``customers`` to their rows of ``measures``, and add their sum as the struct ``totals``.
+@dataclass(frozen=True)
+class Breakdown:
+    """Measures with several rows per account, and the accounts that have too many rows for one task.
 
-    The totals are a window on the partitioning of the join. But every unmatched spelling is a product,
-    so a walk-in account can have any number of rows. The rows of such accounts stay where they are,
-    and the accounts are broadcast to them. Finding them reads ``measures`` once more.
+    Every unmatched spelling is a product, so a walk-in account can have any number of rows.
     """
-    wide_accounts = hot_keys(measures, "id_pessoa", more_rows_than=MAX_ACCOUNT_ROWS)
-    is_wide, account = F.col("id_pessoa").isin(wide_accounts), Window.partitionBy("id_pessoa")
-    rows = (
-        customers.where(~is_wide)
-        .join(measures.where(~is_wide), "id_pessoa", "left")
-        .withColumn("totals", F.struct(*(fold(m).over(account).alias(m) for m, fold in MEASURES.items())))
-    )
-    if not wide_accounts:
-        return rows
-    wide_customers = (
-        measures.where(is_wide)
-        .groupBy("id_pessoa")
-        .agg(F.struct(*(fold(m).alias(m) for m, fold in MEASURES.items())).alias("totals"))
-        .join(customers.where(is_wide), "id_pessoa")
-    )
-    return rows.unionByName(measures.where(is_wide).join(F.broadcast(wide_customers), "id_pessoa"))
+
+    measures: DataFrame
+    wide_accounts: Sequence[int] = ()
+
+    @classmethod
+    def of(cls, measures: DataFrame, most_per_account: int | None = None) -> "Breakdown":
+        """Look for wide accounts, unless a known limit, such as the number of products, rules them out."""
+        if most_per_account is not None and most_per_account <= MAX_ACCOUNT_ROWS:
+            return cls(measures)
+        kept = scratch_table(measures)
+        return cls(kept, hot_keys(kept, "id_pessoa", more_rows_than=MAX_ACCOUNT_ROWS))
+
+    def joined_to(self, customers: DataFrame, how: Literal["left", "right"] = "left") -> DataFrame:
+        """``customers`` joined to their measures, with the sum of these in the struct ``totals``.
+
+        The totals are a window on the partitioning of the join. The rows of wide accounts stay where
+        they are instead, and those few accounts are broadcast to them.
+        """
+        is_wide, account = F.col("id_pessoa").isin(*self.wide_accounts), Window.partitionBy("id_pessoa")
+        totals = F.struct(*(fold(name).over(account).alias(name) for name, fold in MEASURES.items()))
+        narrow = customers.where(~is_wide).join(self.measures.where(~is_wide), "id_pessoa", how)
+        narrow = narrow.withColumn("totals", totals)
+        if not self.wide_accounts:
+            return narrow
+        wide = self.measures.where(is_wide)
+        wide_customers = (
+            wide.groupBy("id_pessoa")
+            .agg(F.struct(*(fold(name).alias(name) for name, fold in MEASURES.items())).alias("totals"))
+            .join(customers.where(is_wide), "id_pessoa", "inner" if how == "left" else "left")
+        )
+        return narrow.unionByName(wide.join(F.broadcast(wide_customers), "id_pessoa"))
+
+
+def by_product(purchases: DataFrame, product_mapping: Lookup) -> Breakdown:
+    """Standardise the products of ``purchases`` and measure them per buyer."""
+    measures = measure_products(with_product(purchases, product_mapping))
+    return Breakdown.of(measures, most_per_account=product_mapping.n_keys)
 
 
 def score(measures: DataFrame, names: ScoreColumns, rules: RfvRules = STANDARD_RULES) -> DataFrame:
@@ -113,7 +136,7 @@ def score(measures: DataFrame, names: ScoreColumns, rules: RfvRules = STANDARD_R
 
 
 def score_totals(rows: DataFrame, rules: RfvRules = STANDARD_RULES) -> DataFrame:
-    """Add the overall scores to the rows of :func:`join_with_totals`."""
+    """Add the overall scores to the rows of :meth:`Breakdown.joined_to`."""
     return score(rows.drop(*MEASURES).select("*", "totals.*"), OVERALL, rules)
 
 
@@ -121,23 +144,19 @@ def _described(customers: DataFrame) -> DataFrame:
     return customers.select("id_pessoa", F.col("cidade_padronizada").alias("cidade"), "nivel_cliente")
 
 
-def score_products(
-    customers: DataFrame, product_measures: DataFrame, rules: RfvRules = STANDARD_RULES
-) -> DataFrame:
+def score_products(customers: DataFrame, products: Breakdown, rules: RfvRules = STANDARD_RULES) -> DataFrame:
     """``customers`` once per product bought, scored for that product and overall.
 
     A customer without purchases keeps one row with no product; purchases of unknown ids drop out.
     The overall measures are summed from the per-product ones, so the ledger is aggregated only once.
     """
-    rows = score(join_with_totals(customers, product_measures), PER_PRODUCT, rules)
+    rows = score(products.joined_to(customers), PER_PRODUCT, rules)
     return score_totals(rows, rules).select(*customers.columns, "produto", *PER_PRODUCT, *OVERALL)
 
 
-def rfv_cube(
-    customers: DataFrame, product_measures: DataFrame, rules: RfvRules = STANDARD_RULES
-) -> DataFrame:
+def rfv_cube(customers: DataFrame, products: Breakdown, rules: RfvRules = STANDARD_RULES) -> DataFrame:
     """The gold cube: :func:`score_products` for silver customers with their city and tier."""
-    return score_products(_described(customers), product_measures, rules)
+    return score_products(_described(customers), products, rules)
 
 
 def score_customers(
@@ -148,13 +167,13 @@ def score_customers(
     return score(rows, OVERALL, rules).drop(*MEASURES)
 
 
-def volume_pivot(customers: DataFrame, product_measures: DataFrame) -> DataFrame:
+def volume_pivot(customers: DataFrame, products: Breakdown) -> DataFrame:
     """One row per customer with the total volume and one volume column per product."""
     value = F.col("purchase_value")
     volumes = {"volume_total": value} | {
         name: F.when(F.col("produto") == product, value) for name, product in PRODUCT_VOLUMES.items()
     }
-    per_buyer = product_measures.groupBy("id_pessoa").agg(
+    per_buyer = products.measures.groupBy("id_pessoa").agg(
         *(F.sum(volume).alias(name) for name, volume in volumes.items())
     )
     return (

@@ -1,6 +1,7 @@
 """Landing: freeze delivered files, byte for byte, and record what they contained."""
 
 import hashlib
+import json
 import logging
 from collections.abc import Collection, Iterator
 from dataclasses import replace
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from freguesia.operators.expand import expand_rows
 from freguesia.runtime import checkpoint, checkpoint_measured, parallelism
-from freguesia.sources.blobs import read_blocks, write_file
+from freguesia.sources.blobs import file_exists, read_blocks, write_file
 from freguesia.sources.csv_files import FileSet, profile_files, read_pieces
 from freguesia.sources.deliveries import RECORD_SUFFIX
 from freguesia.sources.hadoop import Folder
@@ -33,9 +34,11 @@ def _copy(source: str, target: str) -> Iterator[tuple[str, int]]:
     yield digest.hexdigest(), sum(sizes)
 
 
-def _write_record(bronze_path: str, record: str | None) -> Iterator[tuple[bool]]:
-    if record is not None:
-        write_file(bronze_path + RECORD_SUFFIX, [record.encode(), b"\n"])
+def _write_record(bronze_path: str, record: str | None, problem: str | None) -> Iterator[tuple[bool]]:
+    """An unreadable file gets no record. If it replaced a readable one, its problem replaces that record."""
+    path = bronze_path + RECORD_SUFFIX
+    if record or file_exists(path):
+        write_file(path, [(record or json.dumps({"problem": problem})).encode(), b"\n"])
     yield (record is not None,)
 
 
@@ -92,7 +95,7 @@ def land(
         .drop("columns", "relative_path")
     )
     recorded = expand_rows(
-        delivered.spread(described), _write_record, ["bronze_path", "record"], "readable boolean"
+        delivered.spread(described), _write_record, ["bronze_path", "record", "problem"], "readable boolean"
     )
     manifest, found = checkpoint_measured(
         recorded,

@@ -87,13 +87,13 @@ def load_silver_customers(silver_dir: str, typed_snapshot: DataFrame, city_mappi
 
 
 def build_gold(
-    gold_dir: str, customer_rows: DataFrame, product_measures: DataFrame, rules: RfvRules = STANDARD_RULES
+    gold_dir: str, customer_rows: DataFrame, products: gold.Breakdown, rules: RfvRules = STANDARD_RULES
 ) -> list[DataFrame]:
     """Replace the cube and the volume table and return them. Both inputs are read twice."""
     spark = customer_rows.sparkSession
     tables = {
-        RFV_CUBE: gold.rfv_cube(customer_rows, product_measures, rules),
-        VOLUME_PIVOT: gold.volume_pivot(customer_rows, product_measures),
+        RFV_CUBE: gold.rfv_cube(customer_rows, products, rules),
+        VOLUME_PIVOT: gold.volume_pivot(customer_rows, products),
     }
     writes = (partial(Table(spark, f"{gold_dir}/{name}").replace, rows) for name, rows in tables.items())
     return concurrently(spark, *writes)

@@ -1,7 +1,5 @@
 """Reports per store."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,7 +10,7 @@ from freguesia.operators.ranking import exact_median, value_positions
 from freguesia.plans import gold
 from freguesia.plans.gold import OVERALL
 from freguesia.plans.transactions import DIGITAL, is_product, is_purchase
-from freguesia.runtime import concurrently, scratch_table
+from freguesia.runtime import checkpoint_measured
 
 
 def _sales(purchases: DataFrame) -> DataFrame:
@@ -33,24 +31,22 @@ def _sales(purchases: DataFrame) -> DataFrame:
     )
 
 
-def _audience(purchases: DataFrame, customers: DataFrame, rules: RfvRules) -> DataFrame:
-    identified = purchases.where(F.col("id_pessoa").isNotNull())
-    visits = scratch_table(gold.measure(identified, "id_pessoa", "num_loja"))
-    registered = gold.join_with_totals(customers.select("id_pessoa"), visits).where("n_purchases > 0")
-    segment = F.col(OVERALL.segment)
-    by_segment = gold.score_totals(registered, rules).groupBy("num_loja").agg(
+def _audience(purchases: DataFrame, customers: DataFrame, n_stores: int, rules: RfvRules) -> DataFrame:
+    visits = gold.measure(purchases.where(F.col("id_pessoa").isNotNull()), "id_pessoa", "num_loja")
+    known = customers.select("id_pessoa", F.lit(True).alias("is_customer"))
+    buyers = gold.Breakdown.of(visits, most_per_account=n_stores).joined_to(known, how="right")
+    segment = F.when(F.col("is_customer"), F.col(OVERALL.segment))
+    return gold.score_totals(buyers, rules).groupBy("num_loja").agg(
+        F.count("*").alias("n_buyers"),
         F.count_if(segment == VIP.name).alias("n_vip"),
         F.count_if(segment == AT_RISK.name).alias("n_at_risk"),
     )
-    buyers = visits.groupBy("num_loja").agg(F.count("*").alias("n_buyers"))
-    return join_null_safe(buyers, by_segment, ["num_loja"], "left")
 
 
 def scorecard(purchases: DataFrame, customers: DataFrame, rules: RfvRules = STANDARD_RULES) -> DataFrame:
     """Per store: sales, the digital share, the exact median amount and its buyers' segments."""
-    sales, audience = concurrently(
-        purchases.sparkSession, partial(_sales, purchases), partial(_audience, purchases, customers, rules)
-    )
+    sales, counted = checkpoint_measured(_sales(purchases), n_stores=F.count("*"))
+    audience = _audience(purchases, customers, counted["n_stores"], rules)
     return join_null_safe(sales, audience, ["num_loja"], "left").fillna(0, audience.columns[1:])
 
 

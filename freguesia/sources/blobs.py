@@ -5,6 +5,7 @@ import io
 import posixpath
 import uuid
 from collections.abc import Iterable, Iterator
+from typing import BinaryIO
 
 from pyarrow import fs
 
@@ -47,12 +48,14 @@ def read_blocks(uri: str, block_bytes: int = BLOCK_BYTES) -> Iterator[bytes]:
             yield block
 
 
-def read_line_blocks(uri: str, block_bytes: int = BLOCK_BYTES) -> Iterator[bytes]:
-    """Like :func:`read_blocks`, but each block goes on to the end of its last line."""
+def open_file(uri: str) -> BinaryIO:
     system, path = _resolve(uri)
-    with io.BufferedReader(system.open_input_file(path)) as stream:
-        while block := stream.read(block_bytes):
-            yield block + stream.readline()
+    return io.BufferedReader(system.open_input_file(path))
+
+
+def file_exists(uri: str) -> bool:
+    system, path = _resolve(uri)
+    return system.get_file_info(path).is_file
 
 
 def read_ranges(uri: str, *ranges: tuple[int, int]) -> bytes:

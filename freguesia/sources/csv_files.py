@@ -8,10 +8,12 @@ Records end at LF or CRLF and blank lines between them are skipped. A field that
 quote may hold commas, line breaks and doubled quotes; any other quote or backslash is literal.
 """
 
+import io
 import math
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import BinaryIO
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +23,7 @@ from freguesia.functions.text import missing_to_null
 from freguesia.operators.cleaning import compute_once
 from freguesia.operators.expand import expand_rows
 from freguesia.runtime import checkpoint_measured, parallelism
-from freguesia.sources.blobs import read_line_blocks, read_ranges
+from freguesia.sources.blobs import open_file, read_ranges
 
 PIECE_BYTES = 4 << 20
 UTF_8, LATIN_1 = "utf-8", "latin-1"
@@ -66,10 +68,10 @@ class FileSet:
         return work.repartition(max(by_size, parallelism(work.sparkSession)))
 
 
-def _piece_ranges(path: str, piece_bytes: int) -> Iterator[tuple[str, int, int, int]]:
+def _piece_ranges(file: BinaryIO, piece_bytes: int) -> Iterator[tuple[str, int, int, int]]:
     """Stream through a large file for its encoding and for offsets that lie between records."""
     encoding, header_end, cuts, offset, in_quotes = UTF_8, 0, [0], 0, False
-    for block in read_line_blocks(path, piece_bytes):
+    while block := file.read(piece_bytes) + file.readline():
         try:
             block.decode()
         except UnicodeDecodeError:
@@ -95,6 +97,11 @@ def read_pieces(file_set: FileSet, piece_bytes: int = PIECE_BYTES) -> DataFrame:
 
     A small file is one piece. The pieces of a large one are read and parsed by many tasks.
     """
+
+    def find_ranges(path: str) -> Iterator[tuple[str, int, int, int]]:
+        with open_file(path) as file:
+            yield from _piece_ranges(file, piece_bytes)
+
     keys = ["file_id", "path"]
     is_small = F.col("n_bytes") <= piece_bytes
     ranges = file_set.files.where(is_small).select(
@@ -107,7 +114,7 @@ def read_pieces(file_set: FileSet, piece_bytes: int = PIECE_BYTES) -> DataFrame:
     if file_set.largest > piece_bytes:
         cut = expand_rows(
             file_set.spread(file_set.files.where(~is_small)),
-            lambda path: _piece_ranges(path, piece_bytes),
+            find_ranges,
             ["path"],
             "encoding string, header_end bigint, start bigint, end bigint",
             carry=keys,
@@ -122,10 +129,21 @@ def read_pieces(file_set: FileSet, piece_bytes: int = PIECE_BYTES) -> DataFrame:
     return pieces.withColumn("encoding", F.coalesce("encoding", _detected_encoding("content")))
 
 
-def archived_pieces(archive: DataFrame) -> DataFrame:
-    """The pieces of files that a table holds in ``file_bytes``: one per file."""
-    encoding = _detected_encoding("file_bytes").alias("encoding")
-    return archive.select("file_id", encoding, F.col("file_bytes").alias("content"))
+def archived_pieces(archive: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
+    """The pieces of files that a table holds in ``file_bytes``. Only those of large files are shuffled."""
+
+    def cut(content: bytes) -> Iterator[tuple[str, bytes]]:
+        for encoding, header_end, start, end in _piece_ranges(io.BytesIO(content), piece_bytes):
+            yield encoding, content[:header_end] + content[start:end]
+
+    is_small = F.octet_length("file_bytes") <= piece_bytes
+    whole = archive.where(is_small).select(
+        "file_id", _detected_encoding("file_bytes").alias("encoding"), F.col("file_bytes").alias("content")
+    )
+    pieces = expand_rows(
+        archive.where(~is_small), cut, ["file_bytes"], "encoding string, content binary", carry=["file_id"]
+    )
+    return whole.unionByName(pieces.repartition(parallelism(archive.sparkSession)))
 
 
 def _unquoted(field: Column) -> Column:

@@ -83,6 +83,7 @@ _CUSTOMER_FILES = {
     "_hidden (1).csv": b"\xef\xbb\xbf\n \t\r\nId Pessoa,Cidade,obs\r\n12,x\r\n,,only extra\r\n14,5\" pipe\\",
     "50% + more:*.csv": b"ID_PESSOA,CIDADE,DATA_ALTERACAO_NIVEL\n15,Orvunoria,2018-11-04 00:30:00\n",
     "notes.meta.json": b"CIDADE,,ingest date\nOrvunoria,a,b\n",
+    "São João 📱 #1 .csv ": b"ID_PESSOA,CIDADE\n22,Orvunoria\n",
     "empty.csv": b"",
     "empty too.csv": b"",
     "blank.csv": b" \n\t\n",

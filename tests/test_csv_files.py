@@ -58,10 +58,14 @@ def stored(spark, tmp_path_factory) -> FileSet:
     return FileSet.of(list_deliveries(spark, str(root), date(2024, 1, 1)))
 
 
-def test_archived_files_are_read_as_a_character_by_character_reader_does(spark):
+@pytest.mark.parametrize("piece_bytes", [20, csv_files.PIECE_BYTES])
+def test_archived_files_are_read_as_a_character_by_character_reader_does(spark, piece_bytes):
     assert 200 < sum(map(bool, PARSED)) < 550
     archive = small_table(spark, enumerate(FILES), "file_id bigint, file_bytes binary")
-    assert_profiles(csv_files.archived_pieces(archive))
+    pieces = csv_files.archived_pieces(archive, piece_bytes)
+    assert_profiles(pieces)
+    headers = [(n, parsed[1][0]) for n, parsed in enumerate(PARSED) if parsed]
+    assert_same_rows(csv_files.readable_headers(pieces), headers)
 
 
 @pytest.mark.parametrize("piece_bytes", [1, 20, csv_files.PIECE_BYTES])

@@ -179,6 +179,12 @@ def test_landing_again_replaces_the_copy_and_the_audit_sees_drift_and_damage(spa
         flow.validate_dataset(validation.TRANSACTIONS)
 
 
+def test_a_record_does_not_outlive_the_copy_it_describes(spark, tmp_path):
+    new_flow(spark, tmp_path, {"clientes/a.csv": b"CIDADE\nx\n"}).ingest(NOW)
+    landed = new_flow(spark, tmp_path, {"clientes/a.csv": b""}).ingest(NOW).first().bronze_path
+    assert json.loads(local(f"{landed}.meta.json").read_text()) == {"problem": "no_header"}
+
+
 def test_a_backfill_builds_only_missing_or_named_days(spark, tmp_path):
     flow, days = new_flow(spark, tmp_path), (date(2024, 1, 1), NOW.date())
     flow.ingest(NOW)

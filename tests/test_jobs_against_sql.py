@@ -4,6 +4,8 @@ import pytest
 
 from freguesia.cli import jobs
 from freguesia.jobs import sql
+from freguesia.operators import lookup
+from freguesia.plans import gold
 from tests.support import TABLES, assert_same_rows, connect, copy_tables, query
 
 EXACT_JOBS = [name for name in jobs() if name in sql.names()]
@@ -38,3 +40,11 @@ def test_job_equals_its_sql(spark, awkward, awkward_db, name):
 )
 def test_job_equals_its_sql_on_empty_tables(spark, empty, name):
     assert_same_rows(jobs()[name](spark, empty), query(connect(empty), name).fetchall())
+
+
+@pytest.mark.parametrize("name", ["rfv_cube", "store_scorecard", "silver_customers", "revenue_concentration"])
+def test_job_equals_its_sql_on_the_routes_for_large_data(wide, awkward, awkward_db, monkeypatch, name):
+    """With tiny limits, no mapping is broadcast whole and many accounts count as wide."""
+    monkeypatch.setattr(lookup, "BROADCAST_BYTES", 300)
+    monkeypatch.setattr(gold, "MAX_ACCOUNT_ROWS", 1)
+    assert_same_rows(jobs()[name](wide, awkward), query(awkward_db, name).fetchall())

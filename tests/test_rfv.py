@@ -42,7 +42,7 @@ def ledger(spark):
 
 @pytest.fixture(scope="module")
 def measures(ledger):
-    return gold.measure_products(transactions.purchases(ledger))
+    return gold.Breakdown.of(gold.measure_products(transactions.purchases(ledger)))
 
 
 @pytest.mark.parametrize(
@@ -95,9 +95,9 @@ def test_an_account_with_very_many_products_is_not_gathered_in_one_task(wide, mo
         (row % 90 + 1).cast("decimal(18,2)").alias("valor_transacao"),
     )
     ids, per_product = wide.range(1200).toDF("id_pessoa"), gold.measure_products(bought)
-    by_window = gold.score_products(ids, per_product)
+    by_window = gold.score_products(ids, gold.Breakdown.of(per_product))
     monkeypatch.setattr(gold, "MAX_ACCOUNT_ROWS", 100)
-    split = gold.score_products(ids, per_product)
+    split = gold.score_products(ids, gold.Breakdown.of(per_product))
     assert_same_rows(split, rows_of(by_window))
     assert largest_task(split) < 1500 < 4000 <= largest_task(by_window)
 
