@@ -15,7 +15,7 @@ from freguesia.runtime import parallelism
 # letters, which is about what the match threshold allows, leave four trigrams of ten.
 MIN_SHARED_TRIGRAMS = 0.33
 # Against this few entries, scoring every pair costs less than finding candidates.
-COMPARE_ALL_UP_TO = 200
+COMPARE_ALL_UP_TO = 1_000
 
 
 def _words(key: Column | str) -> Column:
@@ -123,8 +123,9 @@ def one_edit_links(keys: DataFrame, key: str) -> DataFrame:
     at = F.col("at")
     pattern = F.concat(F.substr(key, F.lit(1), at), F.lit("*"), F.substr(key, at + F.col("n_replaced") + 1))
     return (
-        keys.select(key, F.explode(F.sequence(F.lit(0), F.length(key))).alias("at"))
+        keys.select(key, compact(F.col(key)).alias("node"))
+        .withColumn("at", F.explode(F.sequence(F.lit(0), F.length(key))))
         .withColumn("n_replaced", F.explode(F.lit([0, 1])))
-        .select(compact(F.col(key)).alias("node"), compact(pattern).alias("pattern"))
+        .select("node", compact(pattern).alias("pattern"))
         .select("node", F.min("node").over(Window.partitionBy("pattern")).alias("linked_to"))
     )

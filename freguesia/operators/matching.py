@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from freguesia.functions.similarity import Outline, closest, similarity
 from freguesia.functions.spelling import key_of, match_key, title_case
 from freguesia.functions.text import WHITE_SPACE, strip
-from freguesia.operators.cleaning import compute_once
+from freguesia.operators.cleaning import compute_once, require_columns
 from freguesia.operators.expand import expand_rows
-from freguesia.operators.lookup import count_by
+from freguesia.operators.lookup import Lookup, count_by
 from freguesia.runtime import checkpoint, parallelism
 
 MATCH_THRESHOLD = 80
@@ -136,12 +136,36 @@ def rank_entries(
     return _rank_by_tiles(values, column, dictionary.keys, keep)
 
 
+def best_entries(
+    values: DataFrame, column: str, dictionary: Dictionary, threshold: float = MATCH_THRESHOLD
+) -> DataFrame:
+    """Add each value's best entry, whether it ``matched``, and the ``standard_name`` that follows."""
+    matched = F.col("place").isNotNull() & (F.col("score") >= threshold)
+    name = F.when(matched, F.col("canonical_name")).otherwise(F.col(column))
+    best = rank_entries(values, column, dictionary, keep=1)
+    return best.withColumns({"matched": matched, "standard_name": name})
+
+
 def match_spellings(
     rows: DataFrame, column: str, dictionary: Dictionary, threshold: float = MATCH_THRESHOLD
 ) -> DataFrame:
-    """One row per distinct value of ``column``: ``n_rows``, its best entry and ``matched``."""
-    best = rank_entries(count_by(rows, column), column, dictionary, keep=1)
-    return best.withColumn("matched", F.col("place").isNotNull() & (F.col("score") >= threshold))
+    """One row per distinct value of ``column``: ``n_rows`` and the columns of :func:`best_entries`."""
+    return best_entries(count_by(require_columns(rows, column), column), column, dictionary, threshold)
+
+
+def standard_names(
+    rows: DataFrame, column: str, dictionary: Dictionary, into: str, threshold: float = MATCH_THRESHOLD
+) -> Lookup:
+    """A lookup from each value of ``column`` to its standard name, which it calls ``into``."""
+    matches = match_spellings(rows, column, dictionary, threshold)
+    return Lookup(matches.select(column, "n_rows", F.col("standard_name").alias(into)), column)
+
+
+def standardize(
+    rows: DataFrame, column: str, dictionary: Dictionary, into: str, threshold: float = MATCH_THRESHOLD
+) -> DataFrame:
+    """Add the column ``into``: the name that ``column`` matches, or else its value as it is."""
+    return standard_names(rows, column, dictionary, into, threshold).attach(rows, into)
 
 
 def count_keys(rows: DataFrame, column: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from freguesia.functions.coercion import MONEY
 from freguesia.functions.measures import MONEY_TOTAL, ratio, sum_money
 from freguesia.functions.rfv import AT_RISK, DORMANT, INACTIVE, STANDARD_RULES, RfvRules
+from freguesia.operators.cleaning import compute_once
 from freguesia.operators.lookup import count_by
 from freguesia.operators.ranking import exact_quantile, running_totals, value_positions
 from freguesia.plans.gold import OVERALL, PER_PRODUCT
@@ -72,7 +73,8 @@ def reactivation_list(
     """The ``size`` lapsing customers most worth winning back, by value and then recency."""
     order = (F.desc(OVERALL.value), F.asc_nulls_last(OVERALL.recency), F.asc("id_pessoa"))
     return (
-        scored.where(F.col(OVERALL.segment).isin(*segments))
+        compute_once(scored, {"is_lapsing": F.col(OVERALL.segment).isin(*segments)})
+        .where("is_lapsing")
         .orderBy(*order)
         .limit(size)
         .select(

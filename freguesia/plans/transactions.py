@@ -8,15 +8,9 @@ from pyspark.sql import functions as F
 
 from freguesia.functions.coercion import to_date, to_money
 from freguesia.functions.measures import sum_money
-from freguesia.operators.cleaning import (
-    clean_columns,
-    coerce_columns,
-    drop_empty_rows,
-    is_empty_row,
-    require_columns,
-)
+from freguesia.operators.cleaning import clean_columns, coerce_columns, drop_empty_rows, is_empty_row
 from freguesia.operators.lookup import Lookup
-from freguesia.operators.matching import MATCH_THRESHOLD, Dictionary, match_spellings, rank_entries
+from freguesia.operators.matching import MATCH_THRESHOLD, Dictionary, best_entries, standard_names
 
 # The two product names, in order of preference: the older voucher and the digital top-up.
 VOUCHER = "Vale Pre Pago"
@@ -67,18 +61,11 @@ def typed_keeping_empty(raw: DataFrame) -> DataFrame:
     return coerce_columns(marked, COERCIONS)
 
 
-def _standard_name(matched: Column) -> Column:
-    return F.when(matched, F.col("canonical_name")).otherwise(F.col("produto"))
-
-
 def product_mapping(
     rows: DataFrame, products: Sequence[str] = PRODUCTS, threshold: float = MATCH_THRESHOLD
 ) -> Lookup:
     """Each spelling of ``produto`` with its product name; a miss stays as it was typed."""
-    require_columns(rows, "produto")
-    matches = match_spellings(rows, "produto", Dictionary.of(products), threshold)
-    name = _standard_name(F.col("matched")).alias("produto_padronizado")
-    return Lookup(matches.select("produto", "n_rows", name), "produto")
+    return standard_names(rows, "produto", Dictionary.of(products), "produto_padronizado", threshold)
 
 
 def with_product(rows: DataFrame, mapping: Lookup) -> DataFrame:
@@ -143,12 +130,11 @@ def product_audit(
         F.count("*").alias("n_rows"),
         sum_money("valor_transacao", is_purchase()).alias("purchase_value"),
     )
-    matched = F.col("place").isNotNull() & (F.col("score") >= threshold)
-    return rank_entries(spellings, "produto", Dictionary.of(products), keep=1).select(
+    return best_entries(spellings, "produto", Dictionary.of(products), threshold).select(
         "produto",
-        _standard_name(matched).alias("produto_padronizado"),
+        F.col("standard_name").alias("produto_padronizado"),
         F.col("score").alias("match_score"),
-        matched.alias("matched"),
+        "matched",
         "n_rows",
         "purchase_value",
     )

@@ -10,13 +10,13 @@ from datetime import date
 from functools import cached_property
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freguesia.functions.coercion import to_id, to_money, to_tier, to_timestamp
 from freguesia.functions.text import clean_map_values, upper_snake
 from freguesia.operators.cleaning import Coercion, clean_columns, coerce_columns, drop_empty_rows
-from freguesia.sources.csv_files import FileSet, explode_records, read_pieces, with_header
+from freguesia.sources.csv_files import FileSet, explode_records, read_pieces, unquoted, with_header
 from freguesia.sources.deliveries import list_day
 from freguesia.sources.tables import Table
 
@@ -50,6 +50,10 @@ class Dataset:
     def columns(self) -> list[str]:
         return [field.name for field in self.fields]
 
+    @property
+    def headers(self) -> list[str]:
+        return [field.header for field in self.fields]
+
 
 CUSTOMERS = Dataset(
     "clientes",
@@ -74,13 +78,9 @@ TRANSACTIONS = Dataset(
 )
 
 
-def parse(pieces: DataFrame, dataset: Dataset) -> DataFrame:
-    """The typed rows of all pieces, with unknown columns in the map ``extras``. Nothing shuffles.
-
-    A fault is a row too, with its ``problem`` and the file's ``path``. Whether a file is rejected is
-    known only when all its pieces are done, so the caller leaves such files out afterwards.
-    """
-    headers = [field.header for field in dataset.fields]
+def _texts(pieces: DataFrame, dataset: Dataset) -> DataFrame:
+    """The known columns of each record as text; if the file has others, all fields are in ``extras``."""
+    headers = dataset.headers
     names = F.col("names")
     located = (
         with_header(pieces)
@@ -89,26 +89,33 @@ def parse(pieces: DataFrame, dataset: Dataset) -> DataFrame:
             "header_problem": F.when(F.array_distinct(names) != names, HEADER_COLLISION).when(
                 ~F.array_contains(names, dataset.required), MISSING_COLUMN
             ),
-            "extra_names": F.array_except(names, F.lit(headers)),
+            "has_extras": F.array_size(F.array_except(names, F.lit(headers))) > 0,
             "places": F.array(*(F.array_position(names, h).cast("int") - 1 for h in headers)),
         })
     )
     problem = F.coalesce("problem", F.when(F.col("is_header"), F.col("header_problem")))
     is_data = ~F.col("is_header") & F.col("header_problem").isNull()
+    known = (unquoted(F.get("fields", F.col("places")[i])).alias(c) for i, c in enumerate(dataset.columns))
+    by_name = F.map_from_arrays(F.slice(names, 1, F.array_size("fields")), "fields")
+    return explode_records(located).where(problem.isNotNull() | is_data).select(
+        "file_id",
+        *known,
+        F.when(F.col("has_extras") & problem.isNull(), by_name).otherwise(F.create_map()).alias("extras"),
+        problem.alias("problem"),
+        F.when(problem.isNotNull(), F.col("path")).alias("path"),
+    )
+
 
-    def extra_value(name: Column) -> Column:
-        return F.try_element_at("fields", F.array_position(names, name).cast("int"))
+def parse(pieces: DataFrame, dataset: Dataset) -> DataFrame:
+    """The typed rows of all pieces, with unknown columns in the map ``extras``. Nothing shuffles.
 
+    A fault is a row too, with its ``problem`` and the file's ``path``. Whether a file is rejected is
+    known only when all its pieces are done, so the caller leaves such files out afterwards.
+    """
+    unknown = F.map_filter("extras", lambda name, _: ~name.isin(dataset.headers))
     texts = (
-        explode_records(located)
-        .where(problem.isNotNull() | is_data)
-        .select(
-            "file_id",
-            *(F.get("fields", F.col("places")[i]).alias(c) for i, c in enumerate(dataset.columns)),
-            F.map_from_arrays("extra_names", F.transform("extra_names", extra_value)).alias("extras"),
-            problem.alias("problem"),
-            F.when(problem.isNotNull(), F.col("path")).alias("path"),
-        )
+        _texts(pieces, dataset)
+        .withColumn("extras", F.transform_values(unknown, lambda _, field: unquoted(field)))
         .withColumn("extras", clean_map_values("extras"))
     )
     rows = clean_columns(texts).withColumn("any_extra", F.array_max(F.map_values("extras")))

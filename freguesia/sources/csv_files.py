@@ -37,8 +37,10 @@ _BARE = r"(?:[^,\r\n]++|\r(?!\n))*+"
 _BLANK_LINES = r"(?:[ \t]*+\r?\n)*+"
 _FIELD = rf'(?:"{_IN_QUOTES}"|(?!")){_BARE}'
 _RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
+# Most records are a line without quotes, which is faster to match as a whole than field by field.
+_PLAIN_LINE = r'[^"\r\n]*+(?=\r?\n)'
 # Where no record can be completed, a quote never closes; the rest of the text is then one record.
-_NEXT_RECORD = rf"(?s)\G{_BLANK_LINES}(?![ \t]*+\z)({_RECORD}|.++)(?:\r?\n|\z)"
+_NEXT_RECORD = rf"(?s)\G{_BLANK_LINES}(?![ \t]*+\z)({_PLAIN_LINE}|{_RECORD}|.++)(?:\r?\n|\z)"
 _QUOTED_FIELD = rf'(?s)^"({_IN_QUOTES})"(.*)'
 
 _HEADER_BYTES = re.compile(rf"(?:\xef\xbb\xbf)?+{_BLANK_LINES}{_RECORD}\r?\n".encode())
@@ -146,18 +148,17 @@ def archived_pieces(archive: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataF
     return whole.unionByName(pieces.repartition(parallelism(archive.sparkSession)))
 
 
-def _unquoted(field: Column) -> Column:
+def unquoted(field: Column) -> Column:
+    """The value of a field as it is written in a record."""
     inside = F.replace(F.regexp_extract(field, _QUOTED_FIELD, 1), F.lit('""'), F.lit('"'))
     after = F.regexp_extract(field, _QUOTED_FIELD, 2)
     return F.when(field.startswith('"'), F.concat(inside, after)).otherwise(field)
 
 
 def _fields(record: Column) -> Column:
-    """The fields of a record; null if one of its quotes never closes."""
+    """The fields of a record, still in their quotes; null if one of its quotes never closes."""
     quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
-    return F.when(~record.contains('"'), F.split(record, ",")).when(
-        record.rlike(rf"^{_RECORD}\z"), F.transform(quoted, _unquoted)
-    )
+    return F.when(~record.contains('"'), F.split(record, ",")).when(record.rlike(rf"^{_RECORD}\z"), quoted)
 
 
 def with_header(pieces: DataFrame) -> DataFrame:
@@ -168,7 +169,7 @@ def with_header(pieces: DataFrame) -> DataFrame:
     text = F.when(F.col("encoding") == UTF_8, body.cast("string")).otherwise(F.decode(body, "ISO-8859-1"))
     return (
         pieces.withColumn("records", F.regexp_extract_all(text, F.lit(_NEXT_RECORD), 1))
-        .withColumn("header", _fields(F.get("records", 0)))
+        .withColumn("header", F.transform(_fields(F.get("records", 0)), unquoted))
         .drop("content")
     )
 
@@ -176,7 +177,8 @@ def with_header(pieces: DataFrame) -> DataFrame:
 def explode_records(decoded: DataFrame) -> DataFrame:
     """One row per record of :func:`with_header`: ``is_header``, ``fields`` and its ``problem``.
 
-    A single problem makes the whole file unreadable. A file without records keeps one row.
+    A single problem makes the whole file unreadable. A file without records keeps one row. Callers apply
+    :func:`unquoted` to each field, as a lambda over the array would end Spark's code generation here.
     """
     records = decoded.select("*", F.posexplode_outer("records").alias("record_no", "record"))
     problem = (
@@ -214,6 +216,7 @@ def profile_files(pieces: DataFrame) -> DataFrame:
     tallies = (
         explode_records(with_header(pieces))
         .select("*", F.posexplode_outer(fields).alias("position", "field"))
+        .withColumn("field", unquoted(F.col("field")))
         .groupBy(
             "file_id",
             "position",

@@ -4,6 +4,7 @@ import random
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from freguesia.functions.text import MISSING_MARKERS
 from freguesia.runtime import small_table
@@ -34,6 +35,10 @@ FILES = [random_file(random.Random(seed)) for seed in range(600)]
 PARSED = [brute_force.csv_records(content) for content in FILES]
 
 
+def values():
+    return F.transform("fields", csv_files.unquoted)
+
+
 def assert_profiles(pieces) -> None:
     def profile(encoding, records):
         header, *data = records
@@ -75,7 +80,7 @@ def test_cutting_files_into_pieces_changes_nothing(stored, piece_bytes):
     assert_profiles(pieces)
     records = csv_files.explode_records(csv_files.with_header(pieces)).where("NOT is_header")
     assert_same_rows(
-        [row for row in rows_of(records.select("file_id", "fields")) if PARSED[row[0]]],
+        [row for row in rows_of(records.select("file_id", values())) if PARSED[row[0]]],
         [(n, record) for n, parsed in enumerate(PARSED) if parsed for record in parsed[1][1:]],
     )
 
@@ -85,4 +90,4 @@ def test_a_very_long_field_is_read_whole(spark):
         spark, [(1, b'note\n"' + b'x""\n' * 200_000 + b'"')], "file_id int, file_bytes binary"
     )
     records = csv_files.explode_records(csv_files.with_header(csv_files.archived_pieces(archive)))
-    assert rows_of(records.select("fields")) == [(["note"],), (['x"\n' * 200_000],)]
+    assert rows_of(records.select(values())) == [(["note"],), (['x"\n' * 200_000],)]

@@ -4,9 +4,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from freguesia.functions.coercion import to_money
 from freguesia.functions.similarity import Outline, closest, similarity_of
 from freguesia.functions.spelling import display_case, key_of, title_case
-from freguesia.operators import matching
+from freguesia.operators import cleaning, matching
 from freguesia.operators.matching import Dictionary
 from freguesia.plans import cities, transactions
 from freguesia.runtime import small_table
@@ -135,3 +136,17 @@ def test_an_absent_column_is_named(spark):
         cities.city_mapping(rows, Dictionary.of(NAMES))
     with pytest.raises(ValueError, match="produto is absent"):
         transactions.product_mapping(rows)
+
+
+def test_any_table_can_be_cleaned_and_standardised(spark):
+    rows = [(" porto belo sul", "1.5"), ("N/A", " "), ("Quixote", "x"), (None, "2")]
+    result = (
+        small_table(spark, rows, "`Home town` string, `Fee (R$)` string")
+        .transform(cleaning.normalize_columns)
+        .transform(cleaning.clean_columns)
+        .transform(cleaning.drop_empty_rows)
+        .transform(cleaning.coerce_columns, {"FEE_R": to_money})
+        .transform(matching.standardize, "HOME_TOWN", Dictionary.of(NAMES), into="TOWN")
+    )
+    expected = [("Porto Belo do Sul", 1.5), ("Quixote", None), (None, 2)]
+    assert_same_rows(result.select("TOWN", "FEE_R"), expected)

@@ -9,8 +9,9 @@ from pyspark import cloudpickle
 
 from freguesia.cli import jobs
 from freguesia.functions.similarity import similarity_of
-from freguesia.jobs.inputs import Inputs
-from freguesia.plans import customers, gold, transactions
+from freguesia.jobs.inputs import ARCHIVE, Inputs
+from freguesia.plans import customers, gold, transactions, validation
+from freguesia.sources.csv_files import archived_pieces
 from tests.support import plan_of
 
 
@@ -50,6 +51,8 @@ def test_cleaning_generates_methods_short_enough_for_the_jvm_to_compile(spark, s
     inputs = Inputs(session, small)
     transactions.silver(inputs.ledger).explain("codegen")
     customers.typed(inputs.register).explain("codegen")
+    pieces = archived_pieces(inputs.read(ARCHIVE)).selectExpr("*", "'' AS path")
+    validation.parse(pieces, validation.TRANSACTIONS).explain("codegen")
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
 
 
