@@ -1,4 +1,4 @@
-"""The command line: run the flow, backfill daily cubes, watch a drop folder, or run any job."""
+"""The command line: run, backfill, audit or query the flow, watch a drop folder, or run any job."""
 
 import argparse
 import inspect
@@ -56,6 +56,17 @@ def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     ingest_files(spark, config.raw_dir, config.bronze_landing, out_dir, every=args.every).wait().show()
 
 
+def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
+    Flow(spark, FlowConfig.from_file(args.config)).create_views()
+    _deliver(spark.sql(args.query), args)
+
+
+def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
+    if args.save:
+        result = Table(result.sparkSession, args.save, args.format).replace(result)
+    result.show(args.show, truncate=40)
+
+
 def _job(spark: SparkSession, args: argparse.Namespace) -> None:
     job = jobs()[args.name]
     rules = FlowConfig.from_file(args.config).rules if args.config else STANDARD_RULES
@@ -69,9 +80,7 @@ def _job(spark: SparkSession, args: argparse.Namespace) -> None:
     }
     accepted = inspect.signature(job).parameters
     result = job(spark, args.data, **{name: value for name, value in offered.items() if name in accepted})
-    if args.save:
-        result = Table(spark, args.save, args.format).replace(result)
-    result.show(args.show, truncate=40)
+    _deliver(result, args)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -95,6 +104,8 @@ def _parser() -> argparse.ArgumentParser:
     configured("audit", _audit, "check the ingest log for drift and gaps, and the landed files for damage")
     watch = configured("watch", _watch, "land and log the files that appear in the raw folder")
     watch.add_argument("--every", help="keep running at this interval, such as '1 minute'")
+    sql = configured("sql", _sql, "query the stored silver and gold tables")
+    sql.add_argument("query", help="Spark SQL")
 
     job = commands.add_parser("job", help="run one job")
     job.set_defaults(action=_job)
@@ -104,9 +115,10 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("--config", help="configuration to take the scoring rules from")
     job.add_argument("--as-of", type=date.fromisoformat, help="the day that recency counts back from")
     job.add_argument("--cutoff", type=date.fromisoformat, help="the last day that a model may learn from")
-    job.add_argument("--save", help="publish the result as a table in this folder")
-    job.add_argument("--format", choices=("parquet", "csv"), default="parquet")
-    job.add_argument("--show", type=int, default=20, help="rows to print")
+    for command in (sql, job):
+        command.add_argument("--save", help="publish the result as a table in this folder")
+        command.add_argument("--format", choices=("parquet", "csv"), default="parquet")
+        command.add_argument("--show", type=int, default=20, help="rows to print")
     return parser
 
 

@@ -117,6 +117,12 @@ class Flow:
             for name, rows in findings.items()
         ]
 
+    def create_views(self) -> None:
+        """Make the silver and gold tables, as they are now, available to SQL under their names."""
+        for table in (self.customers, self.transactions, self.cube, self.pivot):
+            if table.exists():
+                table.read().createOrReplaceTempView(table.path.rpartition("/")[2])
+
     def backfill(self, days: Sequence[date] | None = None) -> DataFrame:
         """Build one cube per landed day, from that day's files alone and as of that day.
 

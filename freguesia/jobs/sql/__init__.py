@@ -1,21 +1,27 @@
 """Each job's result restated in plain DuckDB SQL, written for clarity and not for scale.
 
-The tests compare the jobs with these statements. ``<name>.sql`` is one SELECT over the raw tables, in
-which ``$other`` stands for the SELECT of ``other.sql``. Files without a job's name are shared steps.
+The tests compare the jobs with these statements. ``<module>/<job>.sql`` is one SELECT over the raw tables,
+in which ``$other`` stands for the SELECT of ``other.sql``. Steps that several need are in ``shared``.
 """
 
 from importlib import resources
 from string import Template
 
-_FILES = resources.files(__name__)
+_FILES = {
+    file.name.removesuffix(".sql"): file
+    for folder in resources.files(__name__).iterdir()
+    if folder.is_dir()
+    for file in folder.iterdir()
+    if file.name.endswith(".sql")
+}
 
 
 def names() -> list[str]:
     """The names of all statements."""
-    return sorted(file.name.removesuffix(".sql") for file in _FILES.iterdir() if file.name.endswith(".sql"))
+    return sorted(_FILES)
 
 
 def statement(name: str) -> str:
     """One self-contained statement that needs only the raw tables."""
-    template = Template((_FILES / f"{name}.sql").read_text(encoding="utf-8"))
+    template = Template(_FILES[name].read_text(encoding="utf-8"))
     return template.substitute({step: f"(\n{statement(step)})" for step in template.get_identifiers()})

@@ -22,7 +22,7 @@ def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.toDF("node", "other").unionByName(edges.toDF("other", "node"))
 
 
-def _contract(edges: DataFrame) -> DataFrame:
+def _star_steps(edges: DataFrame) -> DataFrame:
     """One large-star and one small-star step on edges that point from ``high`` to ``low``."""
     _, around = _relink(_both_ways(edges))
     large = around.where(F.col("other") > F.col("node")).select("other", "low")
@@ -46,5 +46,5 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = links.where(F.col(a) != F.col(b)).select(F.greatest(a, b), F.least(a, b)).toDF("high", "low")
     edges = checkpoint(edges.distinct())
     while not _is_forest_of_stars(edges):
-        edges = checkpoint(_contract(edges))
+        edges = checkpoint(_star_steps(edges))
     return edges.toDF("node", "component")

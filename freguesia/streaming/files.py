@@ -54,14 +54,13 @@ def ingest_files(
     drop = Folder(spark, drop_dir)
     drop.create()
     manifests = manifest_table(spark, out_dir)
+    empty_files = PartedTable(spark, f"{out_dir}/empty_files", "batch_id", LongType())
 
     def new_empty_files(now: datetime, batch_id: int) -> DataFrame:
         """An empty file starts a batch, but Spark's file source then leaves it out of the rows."""
-        empty = list_deliveries(spark, drop_dir, now.date()).where(F.col("n_bytes") == 0)
-        if batch_id == 0:
-            return empty
-        logged = manifests.read().where((F.col("n_bytes") == 0) & (F.col("batch_id") < batch_id))
-        return empty.join(logged.select(F.col("source_file").alias("path")), "path", "left_anti")
+        listed = list_deliveries(spark, drop_dir, now.date()).where(F.col("n_bytes") == 0)
+        empty = empty_files.part(batch_id).replace(listed)
+        return empty.join(empty_files.part(batch_id - 1).read(), "path", "left_anti") if batch_id else empty
 
     def prepare(batch: DataFrame, batch_id: int) -> DataFrame:
         manifest = manifests.part(batch_id)

@@ -114,19 +114,21 @@ def activity_spells(
     """
     table = KeyedRows(raw.sparkSession, f"{out_dir}/table", "id_pessoa")
 
-    def spells_of(buyers: DataFrame | None = None) -> DataFrame:
-        return table.read(buyers).select("id_pessoa", F.inline("spells"))
+    def spells_of(buyers: DataFrame) -> DataFrame:
+        return buyers.select("id_pessoa", F.inline("spells"))
 
-    def prepare(batch: DataFrame, _: int) -> DataFrame:
+    def prepare(batch: DataFrame, batch_id: int) -> DataFrame:
         purchases = transactions.traceable(transactions.raw_purchases(batch))
         fragments = activity.spell_fragments(purchases, gap_days)
-        if not table.is_empty():
+        if batch_id > 0:
             fragments = checkpoint(fragments)
-            fragments = fragments.unionByName(spells_of(fragments.select("id_pessoa").distinct()))
+            stored = table.before(batch_id, fragments.select("id_pessoa").distinct())
+            fragments = fragments.unionByName(spells_of(stored))
         spells = activity.join_spells(fragments, gap_days)
         return spells.groupBy("id_pessoa").agg(F.collect_list(F.struct(*spells.columns[1:])).alias("spells"))
 
-    return LiveTable([start(raw, table, f"{out_dir}/progress", prepare=prepare, every=every)], spells_of)
+    query = start(raw, table, f"{out_dir}/progress", prepare=prepare, every=every)
+    return LiveTable([query], lambda: spells_of(table.read()))
 
 
 def quality_monitor(

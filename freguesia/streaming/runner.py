@@ -104,13 +104,17 @@ def replay(
 ) -> DataFrame:
     """All rows of a stored Parquet table, unchanged, as a stream of about ``n_batches`` batches.
 
-    A batch is made of whole files. A folder is therefore streamed as it is, and a table in a single
-    file is cut into several under ``copy_dir``, once, so that a restarted query meets the same files.
+    A batch is made of whole files. A folder is therefore streamed as it is, and a later run takes up the
+    files added to it. A table in a single file is cut into several under ``copy_dir``, once, so that a
+    restarted query meets the same files.
     """
     table = spark.read.schema(schema).parquet(table_path)
     if Folder(spark, table_path).is_file():
-        copy = Table(spark, copy_dir)
+        copy, n_rows = Table(spark, copy_dir), table.count()
         if not copy.exists():
-            copy.replace(table, rows_per_file=table.count() // (n_batches * parallelism(spark)) + 1)
+            rows_per_file = n_rows // (n_batches * parallelism(spark)) + 1
+            copy.replace(table, rows_per_file=rows_per_file, notes={"n_rows": n_rows})
+        elif copy.notes()["n_rows"] != n_rows:
+            raise ValueError(f"{table_path} has changed since its replay began. Only a folder may grow.")
         table_path, table = copy.current().path, copy.read()
     return watch_parquet(spark, table_path, schema, math.ceil(len(table.inputFiles()) / n_batches))

@@ -1,7 +1,8 @@
 """Stored tables that take micro-batches exactly once.
 
-After a stop, Spark hands the unfinished batch over again under the same id. Each sink commits that id
-with the batch's effect, and so can tell whether it has already taken a batch.
+After a stop, Spark hands the unfinished batch over again under the same id. Each sink commits a batch's
+effect under that id, and so can tell whether it has already taken it. The ids count up from 0, so taking
+a batch never has to list the earlier ones, however long the stream has run.
 """
 
 from collections.abc import Sequence
@@ -10,13 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from freguesia.sources.tables import PartedTable, Table
+from freguesia.sources.tables import PartedTable
 
 _BATCH = "batch_id"
 
 
-class AppendedRows:
-    """A table that grows by each batch's rows."""
+class Sink:
+    """A table with one committed part per batch."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._batches = PartedTable(spark, path, _BATCH, LongType())
@@ -27,11 +28,19 @@ class AppendedRows:
     def take(self, batch_id: int, rows: DataFrame) -> None:
         self._batches.part(batch_id).replace(rows)
 
+    def _last_batch(self) -> int:
+        started = max(map(int, self._batches.started_parts()), default=0)
+        return started if self.has(started) else started - 1
+
+
+class AppendedRows(Sink):
+    """A table that grows by each batch's rows."""
+
     def read(self) -> DataFrame:
         return self._batches.read().drop(_BATCH)
 
 
-class KeyedRows:
+class KeyedRows(Sink):
     """A table with one row per key, in which a batch's rows replace those with the same key.
 
     A batch writes only its own rows, and readers take each key's newest. Every ``compact_every``
@@ -39,60 +48,51 @@ class KeyedRows:
     """
 
     def __init__(self, spark: SparkSession, path: str, key: str, compact_every: int = 16):
-        self._batches = PartedTable(spark, path, _BATCH, LongType())
+        super().__init__(spark, path)
         self._key, self._compact_every = key, compact_every
 
-    def _live_batches(self) -> list[int]:
-        """The committed batches from the newest back to the last one that holds the whole table."""
+    def _live_batches(self, last_batch: int) -> list[int]:
+        """The batches from ``last_batch`` back to the last one that holds the whole table."""
         live = []
-        for batch_id in sorted(map(int, self._batches.started_parts()), reverse=True):
-            if version := self._batches.part(batch_id).current():
-                live.append(batch_id)
-                if version.notes["whole_table"]:
-                    break
+        for batch_id in range(last_batch, -1, -1):
+            live.append(batch_id)
+            if self._batches.part(batch_id).notes()["whole_table"]:
+                break
         return live
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         values = F.struct(*(name for name in rows.columns if name not in (self._key, _BATCH)))
         return rows.groupBy(self._key).agg(F.max_by(values, _BATCH).alias("row")).select(self._key, "row.*")
 
-    def has(self, batch_id: int) -> bool:
-        return self._batches.part(batch_id).exists()
-
-    def is_empty(self) -> bool:
-        return not self._live_batches()
-
     def take(self, batch_id: int, rows: DataFrame) -> None:
-        live = self._live_batches()
+        live = self._live_batches(batch_id - 1)
         compacting = len(live) >= self._compact_every
         if compacting:
             stored = self._batches.read(live)
             rows = self._newest(rows.withColumn(_BATCH, F.lit(batch_id)).unionByName(stored))
         self._batches.part(batch_id).replace(rows, notes={"whole_table": compacting or not live})
 
-    def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows: all of them, or those whose key is in ``keys``."""
-        rows = self._batches.read(self._live_batches())
-        return self._newest(rows if keys is None else rows.join(keys, self._key, "left_semi"))
+    def before(self, batch_id: int, keys: DataFrame) -> DataFrame:
+        """The rows that the given keys had before a batch other than the first."""
+        rows = self._batches.read(self._live_batches(batch_id - 1))
+        return self._newest(rows.join(keys, self._key, "left_semi"))
+
+    def read(self) -> DataFrame:
+        return self._newest(self._batches.read(self._live_batches(self._last_batch())))
 
 
-class RunningTotals:
+class RunningTotals(Sink):
     """A small table of sums per key, such as one row per day, to which each batch adds its own."""
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
-        self._table, self._keys = Table(spark, path), keys
-
-    def has(self, batch_id: int) -> bool:
-        return self._table.notes().get(_BATCH, -1) >= batch_id
+        super().__init__(spark, path)
+        self._keys = keys
 
     def take(self, batch_id: int, rows: DataFrame) -> None:
-        if self._table.exists():
+        if batch_id > 0:
             sums = [F.sum(c).cast(kind).alias(c) for c, kind in rows.dtypes if c not in self._keys]
-            rows = rows.unionByName(self._table.read()).groupBy(*self._keys).agg(*sums)
-        self._table.replace(rows, notes={_BATCH: batch_id})
+            rows = rows.unionByName(self._batches.part(batch_id - 1).read()).groupBy(*self._keys).agg(*sums)
+        super().take(batch_id, rows)
 
     def read(self) -> DataFrame:
-        return self._table.read()
-
-
-Sink = AppendedRows | KeyedRows | RunningTotals
+        return self._batches.part(self._last_batch()).read()

@@ -141,6 +141,15 @@ def test_jobs_run_on_the_stored_silver_tables(flow):
     assert_same_rows(scored, rows_of(flow.cube.read().select(scored.columns).distinct()))
 
 
+def test_the_stored_tables_can_be_queried_by_name(flow, tmp_path, monkeypatch, capsys):
+    config = tmp_path / "flow.json"
+    config.write_text(json.dumps({"paths": {"data_root": str(Path(flow.config.raw_dir).parent)}}))
+    monkeypatch.setattr(cli, "build_session", lambda master: flow.spark.newSession())
+    joined = "rfv_cube JOIN customer_volume_pivot USING (id_pessoa) JOIN silver_customers USING (id_pessoa)"
+    cli.main(["sql", str(config), f"SELECT sum(volume_recarga) FROM {joined}"])
+    assert "800.00" in capsys.readouterr().out
+
+
 def test_a_run_that_failed_resumes_under_its_id(spark, tmp_path, monkeypatch):
     flow = new_flow(spark, tmp_path)
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):

@@ -11,8 +11,8 @@ from pyspark.errors import StreamingQueryException
 from freguesia.jobs import sql, streams
 from freguesia.runtime import small_table
 from freguesia.streaming import files, ledger
-from freguesia.streaming.runner import watch_parquet
-from freguesia.streaming.sinks import AppendedRows, KeyedRows
+from freguesia.streaming.runner import replay, watch_parquet
+from freguesia.streaming.sinks import AppendedRows, KeyedRows, RunningTotals
 from tests.support import assert_same_rows, query, rows_of, stopping_at_commit
 
 
@@ -27,6 +27,7 @@ from tests.support import assert_same_rows, query, rows_of, stopping_at_commit
         (streams.stream_quality_monitor, 3, False),
         (streams.stream_customer_upsert, 6, True),
         (streams.stream_file_ingest, 3, True),
+        (streams.stream_file_ingest, 5, True),
     ],
 )
 def test_a_stream_stopped_just_before_or_after_a_commit_resumes(
@@ -61,6 +62,23 @@ def test_resends_are_dropped_across_batches_and_restarts(spark, awkward, awkward
     assert set(result) <= set(delivered)
 
 
+def test_a_later_run_takes_up_the_files_added_to_a_folder(spark, awkward, awkward_db, tmp_path):
+    table, folder = pq.read_table(f"{awkward}/raw_transacoes.parquet"), tmp_path / "raw_transacoes.parquet"
+    folder.mkdir()
+    pq.write_table(table[:1000], folder / "0.parquet")
+    streams.stream_rfv_segments(spark, str(tmp_path), str(tmp_path / "out"))
+    for start in range(1000, len(table), 1000):
+        pq.write_table(table[start : start + 1000], folder / f"{start}.parquet")
+    result = streams.stream_rfv_segments(spark, str(tmp_path), str(tmp_path / "out"))
+    assert_same_rows(result, query(awkward_db, "stream_rfv_segments").fetchall())
+
+
+def test_a_single_file_must_not_change_during_its_replay(spark, small, awkward, tmp_path):
+    replay(spark, f"{small}/raw_transacoes.parquet", ledger.SCHEMA, str(tmp_path))
+    with pytest.raises(ValueError, match="has changed"):
+        replay(spark, f"{awkward}/raw_transacoes.parquet", ledger.SCHEMA, str(tmp_path))
+
+
 def test_rows_without_an_id_are_written_aside(spark, awkward, awkward_db, tmp_path):
     streams.stream_customer_upsert(spark, awkward, str(tmp_path))
     aside = AppendedRows(spark, tmp_path / "live_customers" / "without_id").read()
@@ -94,3 +112,13 @@ def test_keyed_rows_are_compacted(spark, tmp_path):
         expected |= changes
     assert_same_rows(table.read(), expected.items())
     assert {Path(file).parts[-3] for file in table.read().inputFiles()} == {"batch_id=4", "batch_id=5"}
+
+
+def test_readers_do_not_see_an_unfinished_batch(spark, tmp_path):
+    for table in (KeyedRows(spark, tmp_path / "rows", "id"), RunningTotals(spark, tmp_path / "sums", ["id"])):
+        with pytest.raises(FileNotFoundError):
+            table.read()
+        table.take(0, small_table(spark, [(1, 5)], "id int, value int"))
+        with stopping_at_commit(1), pytest.raises(InterruptedError):
+            table.take(1, small_table(spark, [(1, 7)], "id int, value int"))
+        assert_same_rows(table.read(), [(1, 5)])
