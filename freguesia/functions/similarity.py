@@ -42,25 +42,36 @@ def _whole(a: str, b: str) -> float:
     return 200 * _lcs_length(_hits(a, b), len(a)) / (len(a) + len(b))
 
 
-def _fragment(a: str, b: str, floor: float) -> float:
+def _slide(short: str, long: str, floor: float) -> float:
     """Best ratio above ``floor`` as the shorter text slides over the longer, off both ends too."""
-    best = 0.0
-    for short, long in ((a, b), (b, a)):
-        width = len(short)
-        if width > len(long) or floor >= 100:
-            continue
-        hits, at_most = _hits(short, long), 0
-        for end in range(1, len(long) + width):
-            window = hits[end - width if end > width else 0 : end]
-            # The LCS grows only when a matching character enters the window, and then by one.
-            at_most += end <= len(long) and window[-1] != 0
-            if 200 * at_most > floor * (width + len(window)):
-                at_most = _lcs_length(window, width)
-                best = max(best, 200 * at_most / (width + len(window)))
-                floor = max(floor, best)
+    if short in long:
+        return 100.0
+    width, hits = len(short), _hits(short, long)
+    best, at_most = 0.0, 0
+    for end, hit in enumerate(hits, start=1):
+        # The LCS grows only when a matching character enters the window, and then by one.
+        if hit:
+            size, at_most = width if end > width else end, at_most + 1
+            if 200 * at_most > floor * (width + size):
+                at_most = _lcs_length(hits[end - size : end], width)
+                if 200 * at_most > floor * (width + size):
+                    best = floor = 200 * at_most / (width + size)
+    for size in range(width - 1, 0, -1):
+        if hits[-size] and 200 * min(at_most, size) > floor * (width + size):
+            at_most = _lcs_length(hits[-size:], width)
+            if 200 * at_most > floor * (width + size):
+                best = floor = 200 * at_most / (width + size)
     return best
 
 
+def _fragment(a: str, b: str, floor: float) -> float:
+    if floor >= 100:
+        return 0.0
+    if len(a) == len(b):
+        return max(_slide(a, b, floor), _slide(b, a, floor))
+    return _slide(a, b, floor) if len(a) < len(b) else _slide(b, a, floor)
+
+
 def _fragment_weight(stretch: float) -> float:
     return TINY_FRAGMENT_WEIGHT if stretch > TINY_FRAGMENT_ABOVE else FRAGMENT_WEIGHT
 
@@ -92,21 +103,23 @@ def similarity_of(a: str, b: str, at_least: float = 0.0) -> float:
     words_a, words_b = a.split(), b.split()
     several_words = len(words_a) + len(words_b) > 2
     stretch = max(len(a), len(b)) / min(len(a), len(b))
-    best = _whole(a, b) if 200 / (1 + stretch) > floor else 0.0
     if stretch < FRAGMENT_FROM:
+        best = _whole(a, b)
         if several_words and max(best, floor) < WORD_ORDER_WEIGHT * 100:
             best = max(best, WORD_ORDER_WEIGHT * _any_word_order(words_a, words_b))
         return round(best, 6)
 
     weight = _fragment_weight(stretch)
-    views = {(a, b): weight}
+    best, views = 0.0, {(a, b): weight}
     if not set(words_a).isdisjoint(words_b):
-        best = max(best, WORD_ORDER_WEIGHT * weight * 100)
+        best = WORD_ORDER_WEIGHT * weight * 100
     elif several_words:
         for left, right in ((words_a, words_b), (set(words_a), set(words_b))):
             views.setdefault((_phrase(left), _phrase(right)), WORD_ORDER_WEIGHT * weight)
     for (left, right), share in views.items():
         best = max(best, share * _fragment(left, right, max(best, floor) / share))
+    if 200 / (1 + stretch) > max(best, floor):
+        best = max(best, _whole(a, b))
     return round(best, 6)
 
 

@@ -9,7 +9,7 @@ from freguesia.functions.measures import sum_counts
 from freguesia.functions.similarity import similarity_of
 from freguesia.operators.expand import expand_rows
 from freguesia.operators.matching import MATCH_THRESHOLD
-from freguesia.runtime import checkpoint, checkpoint_measured, small_table
+from freguesia.runtime import checkpoint, checkpoint_measured, parallelism, small_table
 
 _LEADERS_PER_PASS = 500
 _PROPOSALS = """
@@ -26,7 +26,8 @@ def _claim(pool: DataFrame, proposals: Sequence[str], threshold: float) -> DataF
     def claimant(key: str) -> Iterator[tuple[str | None]]:
         yield (_first_match(key, proposals, threshold),)
 
-    return checkpoint(expand_rows(pool, claimant, ["value_key"], "claimed_by string"))
+    spread = pool.repartition(parallelism(pool.sparkSession))
+    return checkpoint(expand_rows(spread, claimant, ["value_key"], "claimed_by string"))
 
 
 def propose_entries(matches: DataFrame, n_entries: int = 20, threshold: float = MATCH_THRESHOLD) -> DataFrame:
