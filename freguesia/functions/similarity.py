@@ -135,9 +135,9 @@ class Outline(NamedTuple):
     def of(cls, key: str) -> "Outline":
         words = key.split()
         phrase = " ".join(words)
-        # One bit for each letter's first occurrence, one for its second, and so on.
-        bits = (32 * n + ord(char) % 32 for char in set(phrase) for n in range(phrase.count(char)))
-        return cls(key, frozenset(words), len(set(words)) < len(words), sum(1 << bit for bit in bits))
+        # 32 bits for the letters' first occurrences, 32 for their second, and so on.
+        bits = (int.from_bytes(b"\0\0\0\1" * phrase.count(char)) << ord(char) % 32 for char in set(phrase))
+        return cls(key, frozenset(words), len(set(words)) < len(words), sum(bits))
 
 
 def _ceiling(a: Outline, b: Outline) -> float:

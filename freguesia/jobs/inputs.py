@@ -87,7 +87,7 @@ class Inputs:
 
     def loadable_snapshots(self) -> DataFrame:
         """One row per snapshot and customer."""
-        return customers.loadable(customers.typed(self.register))
+        return customers.loadable_by_snapshot(customers.typed(self.register))
 
     def scored_customers(self, rules: RfvRules = STANDARD_RULES, with_cities: bool = False) -> DataFrame:
         return gold.score_customers(self.customers(with_cities), self.purchases(), rules)

@@ -16,6 +16,7 @@ from freguesia.operators.matching import (
     most_frequent_names,
     rank_entries_by_key,
 )
+from freguesia.runtime import checkpoint
 
 MATCH_COLUMNS = ("cidade_padronizada", "city_match_key", "city_match_score")
 INFERRED_NAMES = 5
@@ -41,14 +42,12 @@ def city_mapping(
     if dictionary is None:
         names = inferred_names(customers).select("rank_no", "city_name")
         dictionary = Dictionary.from_lines(names.toDF("line_no", "line_text"))
-    matched = F.col("matched")
-    name = F.when(matched, F.col("canonical_name")).otherwise(F.col("cidade"))
     mapping = match_spellings(customers, "cidade", dictionary, threshold).select(
         "cidade",
         "n_rows",
         F.col("value_key").alias("cidade_normalizada"),
-        display_case(name).alias("cidade_padronizada"),
-        F.when(matched, F.col("match_key")).otherwise("").alias("city_match_key"),
+        display_case("standard_name").alias("cidade_padronizada"),
+        F.when(F.col("matched"), F.col("match_key")).otherwise("").alias("city_match_key"),
         F.col("score").alias("city_match_score"),
     )
     return Lookup(mapping, "cidade")
@@ -86,8 +85,8 @@ def coverage_by_snapshot(
     customers: DataFrame, dictionary: Dictionary, thresholds: Sequence[int] = COVERAGE_THRESHOLDS
 ) -> DataFrame:
     """:func:`coverage` per snapshot. A spelling is scored once, however many snapshots have it."""
-    spellings = count_by(customers, "ingest_date", "cidade")
-    scored = city_mapping(customers, dictionary).attach(spellings, "city_match_score")
+    spellings = checkpoint(count_by(customers, "ingest_date", "cidade"))
+    scored = city_mapping(spellings, dictionary).attach(spellings, "city_match_score")
     return coverage(scored, thresholds, "ingest_date")
 
 

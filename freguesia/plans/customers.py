@@ -49,8 +49,13 @@ def typed(raw: DataFrame) -> DataFrame:
     return coerce_columns(cleaned(raw), COERCIONS)
 
 
-def loadable(snapshots: DataFrame) -> DataFrame:
-    """One row per snapshot and id, for the ids whose typed rows agree within the snapshot."""
+def loadable(typed_snapshot: DataFrame) -> DataFrame:
+    """One row per id whose rows agree. A join by id that follows needs no further shuffle."""
+    return unambiguous_rows(typed_snapshot.select(*SOURCE_COLUMNS, "ingest_date"), "id_pessoa")
+
+
+def loadable_by_snapshot(snapshots: DataFrame) -> DataFrame:
+    """The :func:`loadable` rows of each of several snapshots."""
     rows = snapshots.select(*SOURCE_COLUMNS, "ingest_date")
     return unambiguous_rows(rows, "id_pessoa", within=["ingest_date"])
 

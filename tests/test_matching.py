@@ -90,6 +90,8 @@ def test_skipping_entries_by_their_ceiling_loses_nothing(key, entries, keep, at_
 
 def test_the_end_of_a_long_text_counts():
     assert similarity_of("x" * 5000 + "taruma", "taruma") == 60
+    score = brute_force.similarity("xy " * 30 + "tarumx", "taruma")
+    assert closest("xy " * 300_000 + "tarumx", [Outline.of("taruma")]) == [("taruma", score)]
 
 
 def test_the_last_name_of_a_key_wins_at_the_first_place(spark):

@@ -29,6 +29,11 @@ def test_overall_scores_read_three_ledger_columns_and_one_snapshot(spark, small,
     assert "EqualTo(ingest_date,2024-02-05)" in plan
 
 
+@pytest.mark.parametrize("name", ["rfv_by_customer", "snapshot_diff"])
+def test_each_side_of_the_join_by_id_is_shuffled_once(wide, small, name):
+    assert plan_of(jobs()[name](wide, small)).count("Exchange hashpartitioning") == 2
+
+
 @pytest.mark.parametrize(
     "name",
     [
