@@ -22,7 +22,9 @@ RECORD_SUFFIX = ".meta.json"
 # The label of a dated folder is free, so that existing trees such as data=2024-02-01 can be read.
 _DATED = r"\w+=(\d{4}-\d\d-\d\d)"
 _LAYOUT = rf"(?s)^(?:{_DATED}/)?+([^/]+)/((?:file_id=(-?\d+)\.)?(.*))"
-_UNSAFE_IN_NAME = re.compile(r"^[._]|[\x00-\x1f%+/\\:=*?\[\]{}]|\.(?=meta\.json$)")
+_UNSAFE_IN_NAME = re.compile(r"^[._]|[\x00-\x1f%+/\\:=*?\[\]{}]|\.(?=(meta\.json|_COPYING_)$)")
+# File systems allow 255 bytes in a name, which must also hold the id and the record's suffix.
+_MAX_NAME_BYTES = 200
 
 
 def dated_folders(spark: SparkSession, root: str, dataset: str | None = None) -> dict[date, str]:
@@ -57,7 +59,8 @@ def describe_paths(files: DataFrame, root_uri: str, today: date | None) -> DataF
         return F.nullif(F.regexp_extract(below_root, _LAYOUT, group), F.lit(""))
 
     def original(name: Column) -> Column:
-        return F.coalesce(F.when(part(4).isNotNull(), F.try_url_decode(name)), name)
+        restored = F.try_url_decode(F.regexp_replace(name, r"/\+|^\+\z", ""))
+        return F.coalesce(F.when(part(4).isNotNull(), restored), name)
 
     day = F.coalesce(part(1).try_cast("date"), F.lit(today))
     return files.where(below_root.rlike(_LAYOUT) & ~below_root.endswith(RECORD_SUFFIX)).select(
@@ -105,19 +108,25 @@ def list_day(spark: SparkSession, root: str, day: date, dataset: str) -> DataFra
     return describe_paths(files, Folder(spark, root).uri, day)
 
 
+def _safe_name(name: str) -> str:
+    """A name that cannot lead out of its folder or hide the file. A long one goes on in '+' subfolders."""
+    encoded = _UNSAFE_IN_NAME.sub(lambda match: f"%{ord(match[0]):02X}", name)
+    if len(encoded.encode()) <= _MAX_NAME_BYTES:
+        return encoded or "+"
+    step = _MAX_NAME_BYTES // 4
+    return "/+".join(encoded[start : start + step] for start in range(0, len(encoded), step))
+
+
 def unpack_archive(archive: DataFrame, root: str) -> int:
     """Write archived deliveries back out as files under their day and dataset; return how many.
 
     The table has ``file_id``, ``ingest_date``, ``dataset``, ``file_name`` and ``file_bytes``. Names
-    come from outside, so whatever could lead out of ``root`` or hide the file is percent-encoded.
+    come from outside, so they are made safe in a way that :func:`describe_paths` undoes.
     """
     root_uri = Folder(archive.sparkSession, root).uri
 
-    def safe(name: str) -> str:
-        return _UNSAFE_IN_NAME.sub(lambda match: f"%{ord(match[0]):02X}", name)
-
     def unpack(file_id: int, day: date, dataset: str, name: str, content: bytes) -> Iterator[tuple]:
-        path = f"{root_uri}/ingest_date={day}/{safe(dataset)}/file_id={file_id}.{safe(name)}"
+        path = f"{root_uri}/ingest_date={day}/{_safe_name(dataset)}/file_id={file_id}.{_safe_name(name)}"
         write_file(path, [content])
         yield (path,)
 

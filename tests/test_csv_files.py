@@ -10,7 +10,7 @@ from freguesia.functions.text import MISSING_MARKERS
 from freguesia.runtime import small_table
 from freguesia.sources import csv_files
 from freguesia.sources.csv_files import FileSet
-from freguesia.sources.deliveries import list_deliveries
+from freguesia.sources.deliveries import list_deliveries, unpack_archive
 from tests import brute_force
 from tests.support import assert_same_rows, rows_of
 
@@ -91,3 +91,11 @@ def test_a_very_long_field_is_read_whole(spark):
     )
     records = csv_files.explode_records(csv_files.with_header(csv_files.archived_pieces(archive)))
     assert rows_of(records.select(values())) == [(["note"],), (['x"\n' * 200_000],)]
+
+
+def test_any_archived_name_survives_being_written_out_and_listed(spark, tmp_path):
+    names = ["n" * 255, "📱._/+" * 60, "a+b c%2F", "x._COPYING_", "x.meta.json", "..", "+", ""]
+    rows = [(n, date(2024, 1, 1), name[:8], name) for n, name in enumerate(names)]
+    archive = small_table(spark, rows, "file_id bigint, ingest_date date, dataset string, file_name string")
+    assert unpack_archive(archive.withColumn("file_bytes", F.lit(b"")), str(tmp_path)) == len(rows)
+    assert_same_rows(list_deliveries(spark, str(tmp_path), date.max).select(archive.columns), rows)
