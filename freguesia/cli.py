@@ -10,15 +10,18 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from freguesia.config import FlowConfig
+from freguesia.export import export_tables
 from freguesia.flow import STEPS, Flow
 from freguesia.functions.rfv import STANDARD_RULES
 from freguesia.jobs import bronze, gold, matching, models, quality, retention, silver, streams
 from freguesia.plans.predictions import STANDARD_HORIZON
+from freguesia.plans.segments import daily_summary
 from freguesia.session import build_session
 from freguesia.sources.tables import Table
 from freguesia.streaming.files import ingest_files
 
 _JOB_MODULES = (bronze, matching, silver, gold, quality, retention, models, streams)
+_PARSERS = {int: int, float: float, str: str, date: date.fromisoformat}
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -31,11 +34,17 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
+def _settable(job: Callable) -> dict[str, inspect.Parameter]:
+    parameters = inspect.signature(job).parameters.values()
+    return {p.name: p for p in parameters if p.default is not p.empty and p.annotation in _PARSERS}
+
+
 def _description(job_name: str | None) -> str:
-    texts = {name: inspect.getdoc(job) for name, job in jobs().items()}
-    if job_name:
-        return texts[job_name]
-    return "\n".join(f"{name:32}{text.splitlines()[0]}" for name, text in texts.items())
+    if job_name is None:
+        return "\n".join(f"{name:32}{inspect.getdoc(job).splitlines()[0]}" for name, job in jobs().items())
+    job = jobs()[job_name]
+    settings = " ".join(f"{name}={p.default}" for name, p in _settable(job).items())
+    return f"{inspect.getdoc(job)}\n\nSettings: {settings or 'none'}"
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -43,7 +52,12 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
-    Flow(spark, FlowConfig.from_file(args.config)).backfill(args.days)
+    cubes = Flow(spark, FlowConfig.from_file(args.config)).backfill(args.days)
+    daily_summary(cubes).orderBy("ingest_date", "n_customers", ascending=False).show()
+
+
+def _export(spark: SparkSession, args: argparse.Namespace) -> None:
+    export_tables(spark, FlowConfig.from_file(args.config), args.folder)
 
 
 def _audit(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -79,8 +93,13 @@ def _job(spark: SparkSession, args: argparse.Namespace) -> None:
         "month": args.cutoff + timedelta(1) if args.cutoff else as_of - timedelta(1),
     }
     accepted = inspect.signature(job).parameters
-    result = job(spark, args.data, **{name: value for name, value in offered.items() if name in accepted})
-    _deliver(result, args)
+    arguments = {name: value for name, value in offered.items() if name in accepted}
+    settable = {name: _PARSERS[p.annotation] for name, p in _settable(job).items()}
+    for name, _, text in (setting.partition("=") for setting in args.set):
+        if name not in settable:
+            raise SystemExit(f"{args.name} has no setting '{name}'; it has {sorted(settable)}.")
+        arguments[name] = settable[name](text)
+    _deliver(job(spark, args.data, **arguments), args)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -104,6 +123,8 @@ def _parser() -> argparse.ArgumentParser:
     configured("audit", _audit, "check the ingest log for drift and gaps, and the landed files for damage")
     watch = configured("watch", _watch, "land and log the files that appear in the raw folder")
     watch.add_argument("--every", help="keep running at this interval, such as '1 minute'")
+    export = configured("export", _export, "write the landed deliveries as a data folder for the jobs")
+    export.add_argument("folder", help="a folder that does not exist yet")
     sql = configured("sql", _sql, "query the stored silver and gold tables")
     sql.add_argument("query", help="Spark SQL")
 
@@ -115,6 +136,7 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("--config", help="configuration to take the scoring rules from")
     job.add_argument("--as-of", type=date.fromisoformat, help="the day that recency counts back from")
     job.add_argument("--cutoff", type=date.fromisoformat, help="the last day that a model may learn from")
+    job.add_argument("--set", nargs="+", default=[], metavar="NAME=VALUE", help="settings; see 'list NAME'")
     for command in (sql, job):
         command.add_argument("--save", help="publish the result as a table in this folder")
         command.add_argument("--format", choices=("parquet", "csv"), default="parquet")
@@ -129,4 +151,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("freguesia").setLevel(logging.INFO)
-    args.action(build_session(args.master), args)
+    try:
+        args.action(build_session(args.master), args)
+    except (FileNotFoundError, FileExistsError) as error:
+        raise SystemExit(str(error)) from error

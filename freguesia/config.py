@@ -45,6 +45,10 @@ class FlowConfig:
     threshold: float = MATCH_THRESHOLD
     rules: RfvRules = STANDARD_RULES
 
+    @property
+    def log_dir(self) -> str:
+        return f"{self.catalog_dir}/ingest_log"
+
     @classmethod
     def under(cls, data_root: str, **settings: Any) -> "FlowConfig":
         """The standard layout below one folder, with any field overridden by ``settings``."""

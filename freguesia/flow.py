@@ -41,7 +41,6 @@ class Flow:
     def __init__(self, spark: SparkSession, config: FlowConfig):
         self.spark, self.config = spark, config
         self.manifest = Table(spark, f"{config.catalog_dir}/manifest")
-        self.log_dir = f"{config.catalog_dir}/ingest_log"
         self.customers = Table(spark, f"{config.silver_dir}/{publishing.SILVER_CUSTOMERS}")
         self.transactions = Table(spark, f"{config.silver_dir}/{publishing.SILVER_TRANSACTIONS}")
         self.cube = Table(spark, f"{config.gold_dir}/{publishing.RFV_CUBE}")
@@ -68,7 +67,7 @@ class Flow:
         files = deliveries.list_deliveries(self.spark, self.config.raw_dir, now.date(), patterns)
         expected = patterns or (CUSTOMERS.name, TRANSACTIONS.name)
         manifest = landing.land(files, self.config.bronze_landing, now, expected)
-        landing.append_to_log(manifest, self.log_dir)
+        landing.append_to_log(manifest, self.config.log_dir)
         return self.manifest.replace(manifest.drop("record"))
 
     def validate(self) -> None:
@@ -106,7 +105,7 @@ class Flow:
 
     def audit(self) -> list[DataFrame]:
         """Report drift and gaps between the logged runs, and landed copies that were altered or lost."""
-        records = checkpoint(ingest_log.parse_lines(ingest_log.read_lines(self.spark, self.log_dir)))
+        records = checkpoint(ingest_log.parse_lines(ingest_log.read_lines(self.spark, self.config.log_dir)))
         findings = {
             "drift_alerts": ingest_log.drift_alerts(records),
             "missed_runs": ingest_log.missed_runs(records, self.config.delivery_every_days),

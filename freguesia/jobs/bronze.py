@@ -132,9 +132,9 @@ def ingest_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_log.drift_alerts(_parsed_log(spark, data_dir))
 
 
-def ingest_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_gaps(spark: SparkSession, data_dir: str, every_days: int = ingest_log.RUN_EVERY_DAYS) -> DataFrame:
     """Find the weeks in which a file was not delivered, and the files that have stopped coming.
 
     One row per file and gap, with the runs on either side and the number of runs missed.
     """
-    return ingest_log.missed_runs(_parsed_log(spark, data_dir))
+    return ingest_log.missed_runs(_parsed_log(spark, data_dir), every_days)

@@ -92,12 +92,17 @@ def segment_playbook(spark: SparkSession, data_dir: str, rules: RfvRules = STAND
     return segments.playbook(Inputs(spark, data_dir).scored_customers(rules), rules)
 
 
-def reactivation_priority(spark: SparkSession, data_dir: str, rules: RfvRules = STANDARD_RULES) -> DataFrame:
+def reactivation_priority(
+    spark: SparkSession,
+    data_dir: str,
+    rules: RfvRules = STANDARD_RULES,
+    size: int = segments.REACTIVATION_SIZE,
+) -> DataFrame:
     """Pick the thousand lapsing customers most worth winning back.
 
     They come from the three lowest segments, by value and then recency, each with the suggested action.
     """
-    return segments.reactivation_list(Inputs(spark, data_dir).scored_customers(rules), rules=rules)
+    return segments.reactivation_list(Inputs(spark, data_dir).scored_customers(rules), size, rules=rules)
 
 
 def segment_outlook(spark: SparkSession, data_dir: str, rules: RfvRules = STANDARD_RULES) -> DataFrame:
@@ -196,11 +201,17 @@ def store_scorecard(spark: SparkSession, data_dir: str, rules: RfvRules = STANDA
 
 
 def campaign_holdout(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: RfvRules = STANDARD_RULES
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    rules: RfvRules = STANDARD_RULES,
+    campaign: str = segments.CAMPAIGN,
+    one_in: int = segments.CONTROL_ONE_IN,
 ) -> DataFrame:
     """Split each segment into a campaign list and a repeatable random tenth kept as control.
 
-    One row per customer. A CSV list is also written for each segment and arm.
+    One row per customer. A CSV list is also written for each segment and arm. Each ``campaign`` name
+    draws another control group.
     """
-    arms = segments.assign_arms(Inputs(spark, data_dir).scored_customers(rules))
+    arms = segments.assign_arms(Inputs(spark, data_dir).scored_customers(rules), campaign, one_in)
     return Outputs(spark, out_dir).csv("campaign_lists").replace(arms, partition_by=[OVERALL.segment, "arm"])

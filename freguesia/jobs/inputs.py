@@ -11,6 +11,7 @@ from freguesia.operators.matching import Dictionary
 from freguesia.plans import cities, customers, gold, transactions
 from freguesia.plans.publishing import SILVER_CUSTOMERS, SILVER_TRANSACTIONS
 from freguesia.runtime import concurrently, scratch_folder
+from freguesia.sources.hadoop import Folder
 from freguesia.sources.tables import Table
 
 LEDGER, REGISTER, ARCHIVE = "raw_transacoes", "raw_clientes", "raw_files"
@@ -31,6 +32,8 @@ class Inputs:
         return f"{self.folder}/{table}.parquet"
 
     def read(self, table: str) -> DataFrame:
+        if not Folder(self.spark, self.path(table)).exists():
+            raise FileNotFoundError(f"This job needs the table '{table}', which is not in {self.folder}.")
         return self.spark.read.parquet(self.path(table))
 
     def _published(self, table: str) -> DataFrame | None:

@@ -5,13 +5,16 @@ from pyspark.sql import DataFrame, SparkSession
 from freguesia.jobs.inputs import CITY_DICTIONARY, Inputs, Outputs
 from freguesia.operators import matching
 from freguesia.operators.cleaning import clean_columns, coerce_columns
+from freguesia.operators.matching import MATCH_THRESHOLD
 from freguesia.operators.proposals import propose_entries
 from freguesia.plans import cities, city_discovery, customers, publishing, stores, transactions
 from freguesia.plans.cities import MATCH_COLUMNS
 from freguesia.runtime import small_table
 
 
-def standardize_city(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def standardize_city(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, threshold: float = MATCH_THRESHOLD
+) -> DataFrame:
     """Correct the newest snapshot's cities against the dictionary, keeping misses as typed.
 
     One row per customer row, repeated ids included. The final rows, the mapping audit and the share of
@@ -20,9 +23,10 @@ def standardize_city(spark: SparkSession, data_dir: str, out_dir: str | None = N
     inputs = Inputs(spark, data_dir)
     day = customers.newest_date(inputs.register)
     rows = customers.cleaned(customers.snapshot(inputs.register, day))
-    mapping = cities.city_mapping(rows, inputs.city_dictionary)
+    mapping = cities.city_mapping(rows, inputs.city_dictionary, threshold)
     dated = Outputs(spark, Outputs(spark, out_dir).path(f"ingest_date={day}/clientes"))
-    publishing.export_final_customers(dated.csv, coerce_columns(rows, customers.COERCIONS), mapping)
+    typed = coerce_columns(rows, customers.COERCIONS)
+    publishing.export_final_customers(dated.csv, typed, mapping, threshold)
     return cities.with_city(rows, mapping).select(
         "id_pessoa", "ingest_date", "cidade", "cidade_normalizada", *MATCH_COLUMNS
     )
@@ -38,14 +42,17 @@ def standardize_city_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
     return cities.with_city(rows, mapping).select("id_pessoa", "cidade", *MATCH_COLUMNS)
 
 
-def standardize_product(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def standardize_product(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, threshold: float = MATCH_THRESHOLD
+) -> DataFrame:
     """Map each transaction's typed product to a product name, keeping misses as typed.
 
     One row per transaction. The final rows and the sorted list of products are also written as CSV.
     """
     rows = transactions.cleaned(Inputs(spark, data_dir).ledger)
     outputs = Outputs(spark, Outputs(spark, out_dir).path("transacoes"))
-    final = publishing.export_final_transactions(outputs.csv, rows, transactions.product_mapping(rows))
+    mapping = transactions.product_mapping(rows, threshold=threshold)
+    final = publishing.export_final_transactions(outputs.csv, rows, mapping)
     return final.select("id_pessoa", "ingest_date", "produto", "produto_padronizado")
 
 
@@ -103,21 +110,25 @@ def match_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return cities.coverage_by_snapshot(customers.cleaned(inputs.register), inputs.city_dictionary)
 
 
-def city_review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+def city_review_queue(spark: SparkSession, data_dir: str, threshold: float = MATCH_THRESHOLD) -> DataFrame:
     """Queue the city keys that need a decision: near misses, and those that fit two cities.
 
     One row per key with its two best entries and the number of customer rows that depend on it.
     """
     inputs = Inputs(spark, data_dir)
-    return cities.doubtful_matches(customers.city_column(inputs.newest_snapshot), inputs.city_dictionary)
+    rows = customers.city_column(inputs.newest_snapshot)
+    return cities.doubtful_matches(rows, inputs.city_dictionary, threshold)
 
 
-def product_mapping_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_mapping_audit(
+    spark: SparkSession, data_dir: str, threshold: float = MATCH_THRESHOLD
+) -> DataFrame:
     """List every product spelling with its match and the money that depends on it.
 
     A miss with much value calls for a new entry; a match with a low score may be an over-match.
     """
-    return transactions.product_audit(Inputs(spark, data_dir).transactions("produto", "valor_transacao"))
+    rows = Inputs(spark, data_dir).transactions("produto", "valor_transacao")
+    return transactions.product_audit(rows, threshold=threshold)
 
 
 def store_code_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,10 @@
 """Jobs that measure data quality in every layer."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from freguesia.functions.rfv import AS_OF
 from freguesia.jobs.inputs import LEDGER, REGISTER, Inputs, Outputs
 from freguesia.operators.cleaning import clean_columns
 from freguesia.plans import checks, corrections, customers, estimates, gold, publishing, transactions
@@ -49,13 +52,14 @@ def recoverable_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return corrections.recoverable_amounts(clean_columns(Inputs(spark, data_dir).ledger))
 
 
-def check_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_ranges(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Count the dates, amounts and tiers that are missing or implausible.
 
     One row per checked column; its four counts add up to the table's rows.
     """
     inputs = Inputs(spark, data_dir)
-    return checks.out_of_range(inputs.transactions(*checks.TRANSACTION_BOUNDS), inputs.customers())
+    rows = inputs.transactions("data_transacao", "valor_transacao")
+    return checks.out_of_range(rows, inputs.customers(), as_of)
 
 
 def check_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:

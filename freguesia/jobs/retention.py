@@ -35,12 +35,14 @@ def migration_by_city(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -
     return migration.progress_by_city(migration.migration_status(purchases), customers, as_of)
 
 
-def migration_revenue_impact(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def migration_revenue_impact(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, window_days: int = migration.IMPACT_DAYS
+) -> DataFrame:
     """Compare each adopter's spending in the 90 days before and after adopting.
 
     One row per buyer who began with the voucher. ``is_complete`` tells whether the later 90 days are over.
     """
-    return migration.revenue_impact(_product_purchases(spark, data_dir), as_of=as_of)
+    return migration.revenue_impact(_product_purchases(spark, data_dir), window_days, as_of)
 
 
 def migration_survival(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
@@ -91,12 +93,14 @@ def purchase_cadence(spark: SparkSession, data_dir: str, as_of: date = AS_OF) ->
     return activity.purchase_cadence(Inputs(spark, data_dir).traceable_purchases(), as_of)
 
 
-def rolling_active_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_active_buyers(
+    spark: SparkSession, data_dir: str, window_days: int = activity.ACTIVE_DAYS
+) -> DataFrame:
     """Count, for every day, the buyers of each product and of both in the last 30 days.
 
     The counts are exact, and go on for 29 days after the last purchase.
     """
-    return activity.rolling_active_buyers(_product_purchases(spark, data_dir))
+    return activity.rolling_active_buyers(_product_purchases(spark, data_dir), window_days)
 
 
 def approx_active_buyers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -117,11 +121,13 @@ def spend_by_tier_at_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
     return tiers.spend_by_tier(inputs.traceable_purchases(), tiers.tier_events(inputs.loadable_snapshots()))
 
 
-def tier_change_effect(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def tier_change_effect(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, window_days: int = tiers.EFFECT_DAYS
+) -> DataFrame:
     """Compare purchases in the 60 days before and after each change of tier.
 
     One row per upgrade or downgrade. ``is_complete`` tells whether the later 60 days are over.
     """
     inputs = Inputs(spark, data_dir)
     events = tiers.tier_events(inputs.loadable_snapshots())
-    return tiers.tier_change_effect(inputs.traceable_purchases(), events, as_of=as_of)
+    return tiers.tier_change_effect(inputs.traceable_purchases(), events, window_days, as_of)

@@ -14,6 +14,7 @@ from freguesia.functions.measures import month_number, month_start, ratio, sum_m
 from freguesia.functions.rfv import AS_OF
 from freguesia.plans.transactions import DIGITAL, PRODUCTS, VOUCHER, is_product, product_group
 
+ACTIVE_DAYS = 30
 SPELL_GAP_DAYS = 60
 
 
@@ -147,7 +148,7 @@ def purchase_cadence(purchases: DataFrame, as_of: date = AS_OF) -> DataFrame:
     )
 
 
-def rolling_active_buyers(purchases: DataFrame, window_days: int = 30) -> DataFrame:
+def rolling_active_buyers(purchases: DataFrame, window_days: int = ACTIVE_DAYS) -> DataFrame:
     """For every day, the exact number of buyers active in the last ``window_days``, per product.
 
     No purchase is copied to the days it covers. From each of a buyer's purchase days, each count

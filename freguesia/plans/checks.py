@@ -17,12 +17,9 @@ from freguesia.operators.lookup import count_by
 from freguesia.plans import customers as register
 from freguesia.plans import transactions as ledger
 
-# Inclusive bounds of plausible values.
-TRANSACTION_BOUNDS = {
-    "data_transacao": (date(2022, 1, 1), AS_OF),
-    "valor_transacao": (Decimal("0.01"), Decimal("10000.00")),
-}
-CUSTOMER_BOUNDS = {"data_alteracao_nivel": (date(2018, 1, 1), AS_OF), "nivel_cliente": (1, 5)}
+# Inclusive bounds of plausible values. No date is plausible after the day that a check is run for.
+FIRST_SALE, FIRST_TIER_CHANGE = date(2022, 1, 1), date(2018, 1, 1)
+AMOUNT_BOUNDS, TIER_BOUNDS = (Decimal("0.01"), Decimal("10000.00")), (1, 5)
 
 CUBE_KEY, PIVOT_KEY = ("id_pessoa", "produto"), ("id_pessoa",)
 
@@ -55,10 +52,12 @@ def coercion_losses(raw_ledger: DataFrame, raw_register: DataFrame) -> DataFrame
     )
 
 
-def out_of_range(transactions: DataFrame, customers: DataFrame) -> DataFrame:
+def out_of_range(transactions: DataFrame, customers: DataFrame, as_of: date = AS_OF) -> DataFrame:
     """How many dates, amounts and tiers are missing, too low, too high or plausible."""
-    return quality.check_ranges(transactions, TRANSACTION_BOUNDS).unionByName(
-        quality.check_ranges(customers, CUSTOMER_BOUNDS)
+    in_ledger = {"data_transacao": (FIRST_SALE, as_of), "valor_transacao": AMOUNT_BOUNDS}
+    in_register = {"data_alteracao_nivel": (FIRST_TIER_CHANGE, as_of), "nivel_cliente": TIER_BOUNDS}
+    return quality.check_ranges(transactions, in_ledger).unionByName(
+        quality.check_ranges(customers, in_register)
     )
 
 

@@ -13,6 +13,7 @@ from freguesia.functions.rfv import AS_OF
 from freguesia.plans.activity import buyer_days, of_known_products
 from freguesia.plans.transactions import DIGITAL, VOUCHER, is_product
 
+IMPACT_DAYS = 90
 BEGAN_WITH_VOUCHER = ("vale_only", "migrated", "uses_both")
 # A voucher buyer who has been away for longer has to be won back before being won over.
 PROSPECT_DAYS = 120
@@ -61,7 +62,7 @@ def progress_by_city(status: DataFrame, customers: DataFrame, as_of: date = AS_O
     )
 
 
-def revenue_impact(purchases: DataFrame, window_days: int = 90, as_of: date = AS_OF) -> DataFrame:
+def revenue_impact(purchases: DataFrame, window_days: int = IMPACT_DAYS, as_of: date = AS_OF) -> DataFrame:
     """Each adopter's spending in the days before and from their first digital purchase."""
     buyer = Window.partitionBy("id_pessoa")
     offset = F.datediff("day", "adoption_date")

@@ -21,6 +21,8 @@ from freguesia.plans.gold import OVERALL, PER_PRODUCT
 
 MEASURE_COLUMNS = {"recency": OVERALL.recency, "frequency": OVERALL.frequency, "value": OVERALL.value}
 LAPSING_SEGMENTS = (AT_RISK.name, DORMANT.name, INACTIVE.name)
+REACTIVATION_SIZE = 1000
+CAMPAIGN, CONTROL_ONE_IN = "campaign", 10
 
 # Customers are class A until this share of the revenue is reached, then B, then C.
 CLASS_A_SHARE, CLASS_B_SHARE = Decimal("0.80"), Decimal("0.95")
@@ -66,7 +68,7 @@ def playbook(scored: DataFrame, rules: RfvRules = STANDARD_RULES) -> DataFrame:
 
 def reactivation_list(
     scored: DataFrame,
-    size: int = 1000,
+    size: int = REACTIVATION_SIZE,
     segments: Sequence[str] = LAPSING_SEGMENTS,
     rules: RfvRules = STANDARD_RULES,
 ) -> DataFrame:
@@ -224,7 +226,7 @@ def revenue_concentration(scored: DataFrame) -> DataFrame:
     )
 
 
-def assign_arms(scored: DataFrame, campaign: str = "campaign", one_in: int = 10) -> DataFrame:
+def assign_arms(scored: DataFrame, campaign: str = CAMPAIGN, one_in: int = CONTROL_ONE_IN) -> DataFrame:
     """Hold out exactly one in ``one_in`` customers of each segment, rounded up, as the control.
 
     Customers are drawn in the order of a hash of the campaign's name and their id, so the split is

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from freguesia.functions.measures import month_start, sum_counts, sum_money
 from freguesia.functions.rfv import AS_OF
 
+EFFECT_DAYS = 60
+
 
 def tier_events(loadable: DataFrame) -> DataFrame:
     """One tier per id and change ``day`` over all snapshots; the newest snapshot has the last word."""
@@ -52,7 +54,7 @@ def spend_by_tier(purchases: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def tier_change_effect(
-    purchases: DataFrame, events: DataFrame, window_days: int = 60, as_of: date = AS_OF
+    purchases: DataFrame, events: DataFrame, window_days: int = EFFECT_DAYS, as_of: date = AS_OF
 ) -> DataFrame:
     """Each upgrade or downgrade with the customer's purchases in the days before and from it."""
     changes = events.select(

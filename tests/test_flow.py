@@ -14,8 +14,9 @@ from pyspark.sql.types import StructType
 
 from freguesia import cli
 from freguesia.config import FlowConfig
+from freguesia.export import export_tables
 from freguesia.flow import Flow
-from freguesia.jobs import bronze, gold
+from freguesia.jobs import bronze, gold, silver
 from freguesia.plans import validation
 from freguesia.plans.gold import CUBE_SCHEMA
 from freguesia.sources.tables import Table
@@ -141,6 +142,19 @@ def test_jobs_run_on_the_stored_silver_tables(flow):
     assert_same_rows(scored, rows_of(flow.cube.read().select(scored.columns).distinct()))
 
 
+def test_jobs_run_on_the_exported_deliveries(flow, tmp_path):
+    folder = str(tmp_path / "tables")
+    with pytest.raises(FileNotFoundError, match="needs the table 'raw_clientes'"):
+        silver.customer_history(flow.spark, folder)
+    export_tables(flow.spark, flow.config, folder)
+    assert_same_rows(gold.rfv_cube(flow.spark, folder), rows_of(flow.cube.read()))
+    history = silver.customer_history(flow.spark, folder).where("id_pessoa = 9")
+    assert rows_of(history.select("valid_from", "valid_to")) == [(date(2024, 1, 1), NOW.date())]
+    assert bronze.ingest_log_read(flow.spark, folder).where("is_valid").count() == 4
+    with pytest.raises(FileExistsError):
+        export_tables(flow.spark, flow.config, folder)
+
+
 def test_the_stored_tables_can_be_queried_by_name(flow, tmp_path, monkeypatch, capsys):
     config = tmp_path / "flow.json"
     config.write_text(json.dumps({"paths": {"data_root": str(Path(flow.config.raw_dir).parent)}}))
@@ -162,11 +176,11 @@ def test_a_run_that_failed_resumes_under_its_id(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda master: spark)
     cli.main(["run", str(config), "--run-id", "nightly"])
     assert_cube(flow)
-    assert spark.read.text(flow.log_dir).count() == 4
+    assert spark.read.text(flow.config.log_dir).count() == 4
 
     flow.run()
     assert_cube(flow)
-    assert (spark.read.text(flow.log_dir).count(), flow.transactions.read().count()) == (8, 3)
+    assert (spark.read.text(flow.config.log_dir).count(), flow.transactions.read().count()) == (8, 3)
 
 
 def test_landing_again_replaces_the_copy_and_the_audit_sees_drift_and_damage(spark, tmp_path, caplog):
@@ -183,7 +197,7 @@ def test_landing_again_replaces_the_copy_and_the_audit_sees_drift_and_damage(spa
     assert rows_of(alerts.select("alert")) == [("stale",)]
     assert rows_of(gaps.select("n_missed")) == [(1,)]
     assert rows_of(damaged.select("status")) == [("altered",)]
-    assert spark.read.text(flow.log_dir).count() == 3
+    assert spark.read.text(flow.config.log_dir).count() == 3
     with pytest.raises(FileNotFoundError, match="No dated folder with the dataset 'transacoes'"):
         flow.validate_dataset(validation.TRANSACTIONS)
 
@@ -240,6 +254,15 @@ def test_the_command_line_runs_a_job_and_saves_its_result(spark, small, tmp_path
     assert len(capsys.readouterr().out.splitlines()) == len(cli.jobs())
 
 
+def test_the_command_line_passes_settings_to_a_job(spark, small, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda master: spark)
+    command = ["job", "reactivation_priority", "--data", small, "--save", str(tmp_path), "--set"]
+    cli.main([*command, "size=3"])
+    assert Table(spark, tmp_path).read().count() == 3
+    with pytest.raises(SystemExit, match="no setting 'length'"):
+        cli.main([*command, "length=3"])
+
+
 def test_the_catalogue_lists_every_job():
     catalogue = (Path(__file__).parents[1] / "JOBS.md").read_text(encoding="utf-8")
     assert re.findall(r"^\| `(\w+)` \|", catalogue, re.MULTILINE) == list(cli.jobs())
