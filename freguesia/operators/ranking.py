@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from freguesia.operators.lookup import Lookup
-from freguesia.runtime import checkpoint
+from freguesia.runtime import checkpoint_measured
 
 
 def running_totals(
@@ -22,8 +22,9 @@ def running_totals(
     slices before it, which takes one row per slice to work out.
     """
     # Slice boundaries are sampled, so they are pinned down before two branches rely on them.
-    sliced = checkpoint(
-        df.repartitionByRange(*group_by, *order_by).withColumn("_slice", F.spark_partition_id())
+    sliced, cut = checkpoint_measured(
+        df.repartitionByRange(*group_by, *order_by).withColumn("_slice", F.spark_partition_id()),
+        n_slices=F.coalesce(F.max("_slice"), F.lit(0)) + 1,
     )
     keys = ["_slice", *group_by]
     whole_group = Window.partitionBy(*group_by)
@@ -44,7 +45,8 @@ def running_totals(
         for name, amount in amounts.items()
     }
     placed = Lookup(offsets, *keys).attach(sliced, *running, *(f"total_{name}" for name in amounts))
-    return placed.withColumns(running).drop("_slice")
+    # Hashing the slice numbers would give some tasks several slices and others none.
+    return placed.repartitionById(cut["n_slices"], F.col("_slice")).withColumns(running).drop("_slice")
 
 
 def value_positions(histogram: DataFrame, group_by: Sequence[str], value: str) -> DataFrame:

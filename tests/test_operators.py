@@ -37,7 +37,7 @@ def test_running_totals_split_a_large_group(wide):
         sums = list(itertools.accumulate(row[1] for row in members))
         expected += [(*row, so_far, sums[-1]) for row, so_far in zip(members, sums)]
     assert_same_rows(result, expected)
-    assert largest_task(result) < 2000
+    assert largest_task(result) < 800
 
 
 def test_exact_medians_and_quantiles(wide):
