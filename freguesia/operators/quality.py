@@ -25,7 +25,8 @@ def count_negatives(value: Column) -> Column:
 def flag_orphans(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
     """Add ``is_orphan``: the key is null or not in ``parents``, where it must be unique.
 
-    Aggregate ``children`` first, so that a hot key reaches the join as a few rows.
+    Aggregate ``children`` first, so that a hot key reaches the join as a few rows. That is also why this
+    is an outer join: Spark may move an anti-join below the aggregation.
     """
     known = parents.select(key, F.lit(False).alias("is_orphan"))
     return children.join(known, key, "left").fillna({"is_orphan": True})
@@ -33,7 +34,7 @@ def flag_orphans(children: DataFrame, parents: DataFrame, key: str) -> DataFrame
 
 def count_orphans(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
     """One row with ``n_orphans``: the rows whose key is null or not in ``parents``."""
-    orphans = count_by(children, key).join(parents, key, "left_anti")
+    orphans = flag_orphans(count_by(children, key), parents, key).where("is_orphan")
     return orphans.agg(sum_counts("n_rows").alias("n_orphans"))
 
 

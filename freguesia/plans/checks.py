@@ -104,7 +104,8 @@ def orphan_accounts(transactions: DataFrame, raw_register: DataFrame) -> DataFra
             sum_money("valor_transacao", ledger.is_purchase()).alias("purchase_value"),
             F.max("data_transacao").alias("last_date"),
         )
-        .join(current, "id_pessoa", "left_anti")
+        .transform(quality.flag_orphans, current, "id_pessoa")
+        .where("is_orphan")
         .join(last_seen, "id_pessoa", "left")
         .select("id_pessoa", reason.alias("reason"), "n_rows", "purchase_value", "last_date")
     )

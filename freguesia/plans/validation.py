@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from freguesia.functions.coercion import to_id, to_money, to_tier, to_timestamp
 from freguesia.functions.text import clean_map_values, upper_snake
 from freguesia.operators.cleaning import Coercion, clean_columns, coerce_columns, drop_empty_rows
+from freguesia.operators.lookup import Lookup
 from freguesia.sources.csv_files import FileSet, explode_records, read_pieces, unquoted, with_header
 from freguesia.sources.deliveries import list_day
 from freguesia.sources.tables import Table
@@ -26,7 +27,7 @@ HEADER_COLLISION, MISSING_COLUMN = "header_collision", "missing_required_column"
 
 # A CSV export gives this many extra columns a column of their own; any others share a JSON column.
 MAX_EXTRA_COLUMNS = 100
-# Up to this many rejected files are filtered out by id in the scan; more than that by a join.
+# Up to this many rejected files are filtered out by id in the scan; more than that by a lookup.
 _MAX_LISTED_REJECTS = 1_000
 
 
@@ -171,7 +172,9 @@ class ValidatedDay:
         if len(listed) <= _MAX_LISTED_REJECTS:
             accepted = parsed.where(~F.col("file_id").isin(listed))
         else:
-            accepted = parsed.join(rejected, "file_id", "left_anti")
+            counts = F.count("*").alias("n_rows"), F.count("problem").alias("n_problems")
+            faulty = Lookup(parsed.groupBy("file_id").agg(*counts).where("n_problems > 0"), "file_id")
+            accepted = faulty.attach(parsed, "n_problems").where(F.col("n_problems").isNull())
         day = F.lit(self.day).alias("ingest_date")
         return accepted.select("file_id", *self.dataset.columns, day, "extras")
 

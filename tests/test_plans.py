@@ -1,8 +1,10 @@
 """Properties of the physical plans that decide how the jobs scale."""
 
+import itertools
 import re
 import subprocess
 import sys
+from collections.abc import Iterator
 
 import pytest
 from pyspark import cloudpickle
@@ -50,6 +52,40 @@ def test_no_nested_loop_and_no_single_task(spark, small, name):
     assert not re.search("Cartesian|NestedLoop|SinglePartition", plan_of(jobs()[name](spark, small)))
 
 
+def steps_above_the_ledger(node, above: tuple = ()) -> Iterator[tuple]:
+    """For each scan of the ledger in a logical plan, the steps that follow it, nearest first."""
+    if node.nodeName() == "LogicalRelation" and "valor_transacao" in node.toString():
+        yield above
+    for n in range(node.children().size()):
+        yield from steps_above_the_ledger(node.children().apply(n), (node, *above))
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "orphan_accounts",
+        "layer_reconciliation",
+        "product_engagement",
+        "segment_rollup",
+        "segment_forecast",
+        "store_scorecard",
+        "rfv_restated",
+        "refund_matching",
+        "purchase_cadence",
+        "tier_change_effect",
+        "spend_by_tier_at_purchase",
+        "migration_by_city",
+    ],
+)
+def test_the_ledger_is_aggregated_before_any_window_or_shuffled_join(spark, small, name):
+    scans = list(steps_above_the_ledger(jobs()[name](spark, small)._jdf.queryExecution().optimizedPlan()))
+    assert scans
+    for steps in scans:
+        for step in itertools.takewhile(lambda node: node.nodeName() != "Aggregate", steps):
+            assert step.nodeName() != "Window"
+            assert step.nodeName() != "Join" or "broadcast" in step.hint().toString()
+
+
 def test_cleaning_generates_methods_short_enough_for_the_jvm_to_compile(spark, small, capsys):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.enabled", "false")
