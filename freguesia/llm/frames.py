@@ -7,20 +7,36 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from freguesia.runtime import parallelism, scratch_table
+from freguesia.runtime import parallelism, scratch_folder
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+class Stage:
+    """An intermediate result in a new subfolder of the shared folder, where it survives lost executors.
+
+    Once the ``rows`` are written, Spark may free the shuffle files that led to them.
+    """
+
+    def __init__(self, df: DataFrame):
+        self._spark = spark = df.sparkSession
+        self._path = scratch_folder(spark, "stage")
+        cleanup_before = spark.conf.get(_SHUFFLE_CLEANUP)
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
+        try:
+            df.write.parquet(self._path, compression="zstd")
+        finally:
+            spark.conf.set(_SHUFFLE_CLEANUP, cleanup_before)
+        self.rows = spark.read.schema(df.schema).parquet(self._path)
+
+    def discard(self) -> None:
+        """Remove the subfolder that this object made, once nothing will read the rows again."""
+        path = getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")(self._path)
+        path.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def staged(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared folder and let Spark free the shuffle files that led to it."""
-    conf = df.sparkSession.conf
-    before = conf.get(_SHUFFLE_CLEANUP)
-    conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        return scratch_table(df)
-    finally:
-        conf.set(_SHUFFLE_CLEANUP, before)
+    return Stage(df).rows
 
 
 def with_group_totals(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
@@ -34,6 +50,12 @@ def with_derived(df: DataFrame, value: Column, derive: Callable[[Column], Mappin
     return df.withColumn(name, value).withColumns(dict(derive(F.col(name)))).drop(name)
 
 
+def where_derived(df: DataFrame, value: Column, condition: Callable[[Column], Column]) -> DataFrame:
+    """Compute a costly ``value`` once and keep the rows for which ``condition`` holds of it."""
+    name = f"_{uuid.uuid4().hex}"
+    return df.withColumn(name, value).where(condition(F.col(name))).drop(name)
+
+
 def parts_for(total: int | None, per_part: int) -> int:
     """How many parts of at most ``per_part`` hold ``total``; at least one."""
     return max(1, math.ceil((total or 0) / per_part))
