@@ -5,19 +5,87 @@ embedding), each a Parquet file or folder named ``<table>.parquet``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from freguesia.llm import jaccard_join, language_model
+from freguesia.llm import jaccard_join, language_model, packing, piece_sampling, pii, quality_rules, secret_scan
+from freguesia.llm.html_extraction import MainTextExtractor
+from freguesia.llm.neighbours import nearest_neighbours
+from freguesia.llm.piece_lattice import Pieces
+from freguesia.llm.quality_classifier import QualityClassifier
+from freguesia.llm.spans import listing, of_kinds
+from freguesia.llm.tokenizing import token_pieces
+from freguesia.llm.vocabularies import BYTE_BPE, SENTENCE_PIECES, vocabulary_file
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{str(data_dir).rstrip('/')}/{table}.parquet")
 
 
+def _findings_report(found: DataFrame, base_kinds: tuple[str, ...]) -> DataFrame:
+    spans = F.col("spans")
+    return found.select(
+        "doc_id",
+        *(F.size(of_kinds(spans, kind)).cast("long").alias(f"n_{kind}") for kind in base_kinds),
+        F.sha2(listing(of_kinds(spans, *base_kinds)), 256).alias("base_sha256"),
+        listing(spans).alias("spans"),
+    )
+
+
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the trigrams of all other documents predict each document."""
     return language_model.score_against_the_rest(read_table(spark, data_dir, "documents"))
 
 
+def sampled_segmentations(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """One sampled SentencePiece encoding of each document, and whether it decodes to the text again."""
+    pieces = Pieces.load(vocabulary_file(SENTENCE_PIECES, tokenizer_dir))
+    encoded = piece_sampling.encode(read_table(spark, data_dir, "documents"), pieces)
+    n_pieces = F.array_size("piece_ids").cast("long").alias("n_pieces")
+    return encoded.select("doc_id", n_pieces, "lossless", "piece_ids")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's score from a classifier trained on the corpus's weak labels, and whether it is kept."""
+    docs = read_table(spark, data_dir, "documents")
+    return QualityClassifier.train(docs).classify(docs).select("doc_id", "quality_score", "kept")
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: the number of secrets of each base kind, a digest of their spans, and all spans."""
+    docs = read_table(spark, data_dir, "documents")
+    scanner = secret_scan.SecretScanner(secret_scan.common_identifiers(docs))
+    return _findings_report(scanner.find(docs), secret_scan.BASE_KINDS)
+
+
+def packing_plan(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of each document lies in the training sequences, with a checksum of its token ids."""
+    pieces = token_pieces(read_table(spark, data_dir, "documents"), vocabulary_file(BYTE_BPE, tokenizer_dir))
+    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page as plain text."""
+    extracted = MainTextExtractor.standard(spark).extract(read_table(spark, data_dir, "pages"))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the quality rules measure in each document, and what their weighted vote decides."""
+    return quality_rules.verdicts(read_table(spark, data_dir, "documents"))
+
+
+def personal_data_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: the amount of personal data of each base kind, a digest of its spans, and all spans."""
+    found = pii.PersonalDataFinder.standard(spark).find(read_table(spark, data_dir, "documents"))
+    return _findings_report(found, pii.BASE_KINDS)
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str, one_in: int = 50, k: int = 5) -> DataFrame:
+    """Among all embeddings, the ``k`` nearest to each one whose id is divisible by ``one_in``."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(embeddings.where(F.col("vec_id") % one_in == 0), embeddings, k)
+
+
 def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of five-word shingles, and the first document of its group of near copies."""
     return jaccard_join.near_copy_groups(read_table(spark, data_dir, "documents"))
