@@ -24,7 +24,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from freguesia.llm.arrays import Tally, offsets_of, pack, unpack
 from freguesia.llm.batches import chunks, text_of
-from freguesia.llm.frames import heavy_groups, parts_for, staged
+from freguesia.llm.frames import Stage, heavy_groups, parts_for, staged
 from freguesia.llm.words import hash_strings, split_words
 
 # Among a trillion distinct keys, one in 70,000 shares its count with another.
@@ -142,10 +142,15 @@ class WordBlocks:
 
         rows = docs.select(F.col(id_column).cast("long").alias("id"), text_of(text_column).alias("text"))
         blocks = rows.mapInArrow(to_blocks, _BLOCK)
-        self._table = staged(blocks.withColumn("block", F.monotonically_increasing_id()))
+        self._stage = Stage(blocks.withColumn("block", F.monotonically_increasing_id()))
+        self._table = self._stage.rows
         self._n_blocks, n_words = self._table.agg(F.count("*"), F.sum("n_words")).first()
         self.n_words = n_words or 0
 
+    def discard(self) -> None:
+        """Free the stored blocks once every result that needs them has been computed."""
+        self._stage.discard()
+
     def buckets_for(self, keys_per_word: int, keys_per_bucket: int = KEYS_PER_BUCKET) -> int:
         return parts_for(self.n_words * keys_per_word, keys_per_bucket)
 
@@ -174,5 +179,7 @@ class WordBlocks:
             (row,) = blocks.to_pylist()
             return summarise(Block.from_row(row), _counts_of(counts.sort_by("bucket")))
 
-        blocks, counts = (heavy_groups(df, max(self._n_blocks, 1), "block") for df in (self._table, joined))
+        # Storing the counts frees the shuffled keys, the largest files, before the blocks are shuffled.
+        sides = self._table, staged(joined)
+        blocks, counts = (heavy_groups(side, max(self._n_blocks, 1), "block") for side in sides)
         return blocks.cogroup(counts).applyInArrow(finish_block, from_arrow_schema(schema))
