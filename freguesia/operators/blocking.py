@@ -1,21 +1,19 @@
 """Finding the pairs of match keys that are worth scoring, by equi-joins on what they share."""
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from freguesia.functions.similarity import FRAGMENT_FROM, TINY_FRAGMENT_ABOVE, Outline, closest, similarity
+from freguesia.functions.similarity import FRAGMENT_FROM, TINY_FRAGMENT_ABOVE, similarity
 from freguesia.operators.cleaning import compute_once
-from freguesia.operators.expand import expand_rows
 from freguesia.operators.lookup import count_by
-from freguesia.runtime import parallelism
+from freguesia.operators.tiles import closest_entries, join_in_tiles
+from freguesia.runtime import checkpoint, spread_rows
 
 # Two keys are candidates if they share this part of the smaller one's trigrams. Two typos in ten
 # letters, which is about what the match threshold allows, leave four trigrams of ten.
 MIN_SHARED_TRIGRAMS = 0.33
-# Against this few entries, scoring every pair costs less than finding candidates.
-COMPARE_ALL_UP_TO = 1_000
+
+_SCORES_PER_TASK = 200_000
 
 
 def _words(key: Column | str) -> Column:
@@ -52,15 +50,17 @@ def _postings(keys: DataFrame, key: str, weights: DataFrame) -> DataFrame:
 
 def _sharing_trigrams(values: DataFrame, entries: DataFrame) -> DataFrame:
     weights = _trigram_weights(entries)
-    of_values, of_entries = _postings(values, "value_key", weights), _postings(entries, "match_key", weights)
+    of_values = checkpoint(_postings(values, "value_key", weights))
+    of_entries = checkpoint(_postings(entries, "match_key", weights))
     # Weighted prefix filtering (Chaudhuri et al., 2006): the smaller key joins on its rare trigrams
     # only, so a word that thousands of names begin with does not pair them all up.
     value_is_smaller = F.col("value_key_size") <= F.col("match_key_size")
-    smaller_values = of_values.where("value_key_rare").join(of_entries, "trigram").where(value_is_smaller)
-    larger_values = of_values.join(of_entries.where("match_key_rare"), "trigram").where(~value_is_smaller)
+    smaller_values = join_in_tiles(of_values.where("value_key_rare"), of_entries, "trigram")
+    larger_values = join_in_tiles(of_values, of_entries.where("match_key_rare"), "trigram")
     n_shared = F.array_size(F.array_intersect(_trigrams("value_key"), _trigrams("match_key")))
     return (
-        smaller_values.unionByName(larger_values)
+        smaller_values.where(value_is_smaller)
+        .unionByName(larger_values.where(~value_is_smaller))
         .groupBy("value_key", "match_key")
         .agg(F.min(F.least("value_key_size", "match_key_size")).alias("smaller"))
         .where(n_shared >= MIN_SHARED_TRIGRAMS * F.col("smaller"))
@@ -74,11 +74,12 @@ def _sharing_a_word(values: DataFrame, entries: DataFrame) -> DataFrame:
         entries.select("match_key", F.explode(_words("match_key")).alias("word"))
         .groupBy("word", F.length("match_key"))
         .agg(F.min("match_key").alias("match_key"))
+        .select("word", "match_key")
     )
     lengths = F.length("value_key"), F.length("match_key")
+    words = values.select("value_key", F.explode(_words("value_key")).alias("word"))
     return (
-        values.select("value_key", F.explode(_words("value_key")).alias("word"))
-        .join(stand_ins, "word")
+        join_in_tiles(words, stand_ins, "word")
         .where((F.greatest(*lengths) / F.least(*lengths)).between(FRAGMENT_FROM, TINY_FRAGMENT_ABOVE))
         .groupBy("value_key")
         .agg(F.min("match_key").alias("match_key"))
@@ -92,20 +93,13 @@ def candidate_pairs(values: DataFrame, entries: DataFrame) -> DataFrame:
 
 def score_pairs(pairs: DataFrame) -> DataFrame:
     """Add the ``score`` of each ``value_key`` and ``match_key``."""
-    spread = pairs.repartition(parallelism(pairs.sparkSession))
+    spread = spread_rows(pairs, _SCORES_PER_TASK)
     return compute_once(spread, {"score": similarity("value_key", "match_key")})
 
 
-def similar_pairs(
-    values: DataFrame, entries: DataFrame, at_least: float, compare_all_up_to: int = COMPARE_ALL_UP_TO
-) -> DataFrame:
-    """The pairs that score ``at_least``: all of them for a few entries, else the candidates among them."""
-    few = [Outline.of(row.match_key) for row in entries.select("match_key").take(compare_all_up_to + 1)]
-    if len(few) > compare_all_up_to:
-        return score_pairs(candidate_pairs(values, entries)).where(F.col("score") >= at_least)
-    close_entries = partial(closest, entries=few, at_least=at_least)
-    spread = values.select("value_key").repartition(parallelism(values.sparkSession))
-    return expand_rows(spread, close_entries, ["value_key"], "match_key string, score double")
+def similar_pairs(values: DataFrame, entries: DataFrame, at_least: float) -> DataFrame:
+    """All pairs of ``values.value_key`` and ``entries.match_key`` with a ``score`` of ``at_least``."""
+    return closest_entries(values, entries.select("match_key"), at_least=at_least)
 
 
 def compact(text: Column) -> Column:

@@ -4,20 +4,20 @@ Only distinct spellings are scored. The rows of a table never leave the JVM: the
 from a :class:`~freguesia.operators.lookup.Lookup`.
 """
 
-import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from freguesia.functions.similarity import Outline, closest, similarity
+from freguesia.functions.similarity import Outline, closest
 from freguesia.functions.spelling import key_of, match_key, title_case
 from freguesia.functions.text import WHITE_SPACE, strip
 from freguesia.operators.cleaning import compute_once, require_columns
 from freguesia.operators.expand import expand_rows
 from freguesia.operators.lookup import Lookup, count_by
-from freguesia.runtime import checkpoint, parallelism
+from freguesia.operators.tiles import PAIRS_PER_TILE, closest_entries
+from freguesia.runtime import checkpoint, spread_rows
 
 MATCH_THRESHOLD = 80
 
@@ -87,30 +87,22 @@ def _rank_in_task(values: DataFrame, column: str, names: dict[str, str], keep: i
                 yield value_key, place, key, names[key], score
 
     if len(names) > _CHEAP_ENTRIES:
-        values = values.repartition(parallelism(values.sparkSession))
+        values = spread_rows(values, PAIRS_PER_TILE / len(names))
     return expand_rows(values, rank, [column], _MATCH_COLUMNS)
 
 
 def _rank_by_tiles(values: DataFrame, column: str, keys: DataFrame, keep: int | None) -> DataFrame:
-    """Cut the grid of values and entries into even tiles by hash and score each tile in a task."""
-    n_tasks = parallelism(values.sparkSession)
-    side = 2 * math.isqrt(n_tasks) + 1
-    every_band = F.explode(F.sequence(F.lit(0), F.lit(side - 1)))
     keyed = checkpoint(values.withColumn("value_key", match_key(column)))
-
-    def tiled(df: DataFrame, key: str, own: str, other: str) -> DataFrame:
-        banded = df.select("*", F.pmod(F.hash(key), F.lit(side)).alias(own), every_band.alias(other))
-        return banded.repartition(n_tasks, "tile_row", "tile_column")
-
     value_keys = keyed.select("value_key").where(F.col("value_key") != "").distinct()
-    entries = tiled(keys, "match_key", "tile_column", "tile_row").hint("merge")
+    keys = keys.select("first_line_no", "match_key", "canonical_name")
+    if keep == 1:
+        same = F.col("value_key") == F.col("match_key")
+        exact = value_keys.join(keys, same).withColumn("score", F.lit(100.0))
+        scored = closest_entries(value_keys.join(keys, same, "left_anti"), keys, keep).unionByName(exact)
+    else:
+        scored = closest_entries(value_keys, keys, keep)
     best_first = Window.partitionBy("value_key").orderBy(F.desc("score"), "first_line_no")
-    ranked = (
-        tiled(value_keys, "value_key", "tile_row", "tile_column")
-        .join(entries, ["tile_row", "tile_column"])
-        .withColumn("score", similarity("value_key", "match_key"))
-        .withColumn("place", F.row_number().over(best_first))
-    )
+    ranked = scored.withColumn("place", F.row_number().over(best_first))
     if keep:
         ranked = ranked.where(F.col("place") <= keep)
     return keyed.join(ranked, "value_key", "left").select(

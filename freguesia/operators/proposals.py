@@ -9,9 +9,10 @@ from freguesia.functions.measures import sum_counts
 from freguesia.functions.similarity import similarity_of
 from freguesia.operators.expand import expand_rows
 from freguesia.operators.matching import MATCH_THRESHOLD
-from freguesia.runtime import checkpoint, checkpoint_measured, parallelism, small_table
+from freguesia.runtime import checkpoint, checkpoint_measured, small_table, spread_rows
 
 _LEADERS_PER_PASS = 500
+_KEYS_PER_TASK = 20_000
 _PROPOSALS = """
     round_no int, proposed_key string, own_rows bigint, keys_gained bigint, rows_gained bigint,
     rows_left bigint
@@ -26,7 +27,7 @@ def _claim(pool: DataFrame, proposals: Sequence[str], threshold: float) -> DataF
     def claimant(key: str) -> Iterator[tuple[str | None]]:
         yield (_first_match(key, proposals, threshold),)
 
-    spread = pool.repartition(parallelism(pool.sparkSession))
+    spread = spread_rows(pool, _KEYS_PER_TASK)
     return checkpoint(expand_rows(spread, claimant, ["value_key"], "claimed_by string"))
 
 

@@ -1,5 +1,6 @@
 """Intermediate results that survive the loss of an executor, and side-by-side Spark actions."""
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable
@@ -9,6 +10,7 @@ from typing import Any
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -55,10 +57,21 @@ def scratch_table(df: DataFrame) -> DataFrame:
 
 
 def parallelism(spark: SparkSession) -> int:
-    """How many tasks to give work that is heavy for its size in bytes."""
+    """The least number of tasks that keeps the present cores busy."""
     return max(spark.sparkContext.defaultParallelism, 2)
 
 
+def tasks_for(spark: SparkSession, work: float, per_task: float) -> int:
+    """How many tasks to give work that is heavy for its size in bytes."""
+    return max(math.ceil(work / per_task), parallelism(spark))
+
+
+def spread_rows(df: DataFrame, rows_per_task: float) -> DataFrame:
+    """Count rows that are each costly to process, and deal them out to as many tasks as they call for."""
+    kept, size = checkpoint_measured(df, n_rows=F.count("*"))
+    return kept.repartition(tasks_for(df.sparkSession, size["n_rows"], rows_per_task))
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:

@@ -8,12 +8,14 @@ import pytest
 from freguesia.functions.similarity import similarity_of
 from freguesia.functions.spelling import key_of
 from freguesia.jobs import matching
-from freguesia.operators import blocking, proposals
-from freguesia.plans import city_discovery
+from freguesia.jobs.inputs import Inputs
+from freguesia.operators import blocking, proposals, tiles
+from freguesia.operators.matching import count_keys
+from freguesia.plans import city_discovery, customers
 from freguesia.runtime import small_table
 from freguesia.sources.dictionaries import read_dictionary_lines
 from freguesia.sources.tables import Table
-from tests.support import assert_same_rows, query, rows_of
+from tests.support import assert_same_rows, largest_task, query, rows_of
 
 
 def proposed_one_at_a_time(unmatched_keys) -> list[tuple]:
@@ -103,3 +105,19 @@ def test_learned_names_agree_with_the_dictionary_they_never_saw(spark, medium, m
     lines = sorted(rows_of(read_dictionary_lines(spark, str(tmp_path / "learned_cities"))))
     assert [line_no for line_no, _ in lines] == list(range(1, len(set(learned.values())) + 1))
     assert lines[0][1] == matched.cidade_padronizada.mode()[0]
+
+
+def test_unrelated_names_change_nothing_that_is_learned(spark, medium):
+    keys = count_keys(customers.city_column(Inputs(spark, medium).newest_snapshot), "cidade")
+    rng = random.Random(0)
+    unrelated = {("".join(rng.choices("kwyq", k=14)), 5000, 9) for _ in range(2500)}
+    crowded = keys.unionByName(small_table(spark, unrelated, "value_key string, n_rows long, n_spellings long"))
+    assert set(rows_of(city_discovery.learn_names(keys))) <= set(rows_of(city_discovery.learn_names(crowded)))
+
+
+def test_the_pairs_of_a_dominant_trigram_are_spread_over_tasks(wide, monkeypatch):
+    monkeypatch.setattr(tiles, "PAIRS_PER_TILE", 2_500)
+    left, right = (wide.range(600).selectExpr(f"id AS {side}", "if(id < 500, 0, id) AS trigram") for side in "ab")
+    pairs = tiles.join_in_tiles(left, right, "trigram")
+    assert pairs.distinct().count() == pairs.count() == 500 * 500 + 100
+    assert largest_task(pairs) < 20_000
