@@ -50,16 +50,20 @@ def migration_propensity(
 
 
 def customer_value_forecast(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, horizon: Horizon = STANDARD_HORIZON
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    horizon: Horizon = STANDARD_HORIZON,
+    max_weight: float = predictions.MAX_WEIGHT,
 ) -> DataFrame:
     """Predict each buyer's spending over the next 120 days.
 
     One row per buyer known on the cut-off, with the spending before, after and as predicted. The model and
-    its quality are stored.
+    its quality are stored. In the fit no buyer counts for more than one who usually spends ``max_weight``.
     """
     outputs = Outputs(spark, out_dir)
     purchases = Inputs(spark, data_dir).traceable_purchases()
-    scored = predictions.spending(purchases, outputs.table("spending_model"), horizon)
+    scored = predictions.spending(purchases, outputs.table("spending_model"), horizon, max_weight)
     report(outputs.table("spending_quality"), predictions.spending_quality(scored), "Spending model")
     return scored
 
@@ -83,13 +87,15 @@ def product_revenue_forecast(
     data_dir: str,
     out_dir: str | None = None,
     month: date = revenue_forecast.FORECAST_MONTH,
+    half_life_days: float = revenue_forecast.HALF_LIFE_DAYS,
 ) -> DataFrame:
     """Forecast a month of daily revenue for both products in every store.
 
     One row per store, product and day, beside the actual value and the mean of the 28 days before.
+    The model learns from all history, in which a day's weight halves every ``half_life_days``.
     """
     purchases = Inputs(spark, data_dir).purchases(with_products=True)
-    forecasts = checkpoint(revenue_forecast.forecast(purchases, month))
+    forecasts = checkpoint(revenue_forecast.forecast(purchases, month, half_life_days))
     table = Outputs(spark, out_dir).table("revenue_forecast_quality")
     report(table, revenue_forecast.quality(forecasts), "Revenue forecast")
     return forecasts
@@ -98,8 +104,8 @@ def product_revenue_forecast(
 def migration_causal_effect(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Estimate what adopting does to spending and retention, against like customers who did not.
 
-    One row per outcome over the next 90 days, with a 95% interval. Read the placebo row first; see
-    :mod:`freguesia.plans.adoption_effect`.
+    One row per outcome over the next 90 days, with a 95% interval. Take the effects for causal only if
+    ``is_validated``; see :mod:`freguesia.plans.adoption_effect`.
     """
     inputs = Inputs(spark, data_dir)
     purchases = inputs.traceable_purchases(with_products=True)

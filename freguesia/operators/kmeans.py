@@ -19,7 +19,7 @@ from freguesia.operators.lookup import count_by
 _GRID_STEP, _GRID_REACH = 0.25, 20
 _MAX_DIMENSIONS = 3
 _STARTS, _SEED_PASSES = 12, 40
-_MAX_PASSES, _SETTLED = 10, 0.005
+_SETTLED = 0.005
 
 
 def nearest_centre(coordinates: Sequence[str], centres: Sequence[Sequence[float]]) -> Column:
@@ -56,7 +56,8 @@ def _seeds(cells: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray:
 def fit_centres(points: DataFrame, coordinates: Sequence[str], k: int) -> list[list[float]]:
     """Up to ``k`` centres for points with standardised coordinates. ``points`` is read several times.
 
-    The centres are ordered by their members' mean on the last coordinate.
+    The passes go on until no centre moves any more by a two-hundredth of a deviation. The centres are
+    ordered by their members' mean on the last coordinate.
     """
     if len(coordinates) > _MAX_DIMENSIONS:
         raise ValueError(f"The seeding grid is bounded for at most {_MAX_DIMENSIONS} coordinates.")
@@ -71,10 +72,9 @@ def fit_centres(points: DataFrame, coordinates: Sequence[str], k: int) -> list[l
 
     # Sums of whole millionths are exact, so the means do not depend on the order of addition.
     averages = [F.sum(F.floor(F.col(name) * 1e6)) / F.count("*") / 1e6 for name in coordinates]
-    for _ in range(_MAX_PASSES):
+    while True:
         centres = means.copy()
         for position, *mean in points.groupBy(nearest_centre(coordinates, centres)).agg(*averages).collect():
             means[position - 1] = mean
         if np.abs(means - centres).max() < _SETTLED:
-            break
-    return centres[means[:, -1].argsort(kind="stable")].tolist()
+            return centres[means[:, -1].argsort(kind="stable")].tolist()

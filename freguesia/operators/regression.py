@@ -18,7 +18,6 @@ from freguesia.sources.tables import Table
 BINOMIAL, POISSON = "binomial", "poisson"
 
 _INTERCEPT = "(intercept)"
-_RIDGE_ROWS = 2.0
 # Sums over partitions differ in their last bits from run to run; this many places do not.
 _COEFFICIENT_PLACES = 5
 
@@ -52,8 +51,9 @@ def fit(
     label: Column,
     family: str,
     weight: Column | None = None,
+    ridge_rows: float = 2.0,
 ) -> LinearModel:
-    """Fit ``label`` on non-null ``features``, with a ridge penalty that fades as examples grow.
+    """Fit ``label`` on non-null ``features``, with a ridge penalty that is worth ``ridge_rows`` examples.
 
     Without examples, or if all have the same label, the model is a constant.
     """
@@ -71,7 +71,7 @@ def fit(
         mean = ((seen["low"] or 0.0) * seen["n"] + 0.5) / (seen["n"] + 1)
         return LinearModel(family, {_INTERCEPT: math.log(mean if family == POISSON else mean / (1 - mean))})
     fitted = GeneralizedLinearRegression(
-        family=family, weightCol="weight", regParam=_RIDGE_ROWS / seen["n"], tol=1e-4
+        family=family, weightCol="weight", regParam=ridge_rows / seen["n"], tol=1e-4
     ).fit(training)
     values = zip((_INTERCEPT, *features), (fitted.intercept, *fitted.coefficients))
     return LinearModel(family, {name: round(float(value), _COEFFICIENT_PLACES) for name, value in values})

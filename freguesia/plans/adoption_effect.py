@@ -3,17 +3,18 @@
 Adopters are the more active customers to begin with, and adoption is itself a purchase, so comparing
 them with everybody else flatters the product. Here every day on which a voucher customer who has not
 adopted yet makes a purchase is an *occasion*. Occasions on which the customer adopts are compared with
-occasions on which a like customer does not: same quarter, tier, recent purchase days, spending band
-and time away. This is risk-set matching (Li, Propert and Rosenbaum, 2001) on coarsened covariates
-(Iacus, King and Porro, 2012), and it needs only aggregates; no customer is paired with another.
+occasions on which a like customer does not: same quarter, tier and time away, and the same bands of
+purchase days and spending in each of the two periods before. This is risk-set matching (Li, Propert
+and Rosenbaum, 2001) on coarsened covariates (Iacus, King and Porro, 2012), and it needs only aggregates;
+no customer is paired with another.
 
 Some controls adopt during the follow-up. Leaving them out would keep only the less active controls,
 so they stay, and the difference is scaled up by the share of the follow-up that controls spend as
 adopters (a Wald ratio). That takes the effect to be proportional to the time since adopting.
 
-The estimate is causal only if like customers would have fared alike. The placebo outcome, spending well
-before the occasion, is not matched on and cannot be affected, so an effect on it warns that they would
-not.
+The estimate is causal only if like customers would have fared alike. The placebo outcome is the
+spending in the period before those two. It is not matched on and cannot be affected, so every row is marked
+``is_validated`` only if the placebo's interval covers 0.
 """
 
 from datetime import date
@@ -29,7 +30,8 @@ from freguesia.plans.tiers import with_tier_held
 from freguesia.runtime import checkpoint
 
 WINDOW_DAYS = 90
-OUTCOMES = ("spending", "purchase_days", "retained", "placebo_earlier_spending")
+PLACEBO = "placebo_earlier_spending"
+OUTCOMES = ("spending", "purchase_days", "retained", PLACEBO)
 _Z_95 = 1.959964
 
 
@@ -56,6 +58,8 @@ def occasions(
         F.when(F.col("nivel_cliente") >= 3, "high tier").otherwise("low tier"),
         band(n_days(-window_days, -1)),
         band(spent(-window_days, -1) / 50),
+        band(n_days(-2 * window_days, -window_days - 1)),
+        band(spent(-2 * window_days, -window_days - 1) / 50),
         band(F.datediff("day", F.max("day").over(earlier)) / 30),
     )
     adoption_day = F.min(F.when(F.col("has_recarga"), F.col("day_no"))).over(Window.partitionBy("id_pessoa"))
@@ -64,7 +68,7 @@ def occasions(
         spent(1, window_days),
         n_days(1, window_days),
         n_days(1, window_days) > 0,
-        spent(-2 * window_days, -window_days - 1),
+        spent(-3 * window_days, -2 * window_days - 1),
     )
     return (
         with_tier_held(buyer_days(of_known_products(purchases)), tier_events)
@@ -140,9 +144,12 @@ def estimate(occasions: DataFrame) -> DataFrame:
         "ci_high": effect + _Z_95 * std_error,
         "unmatched_difference": unmatched,
     }
-    return customers.groupBy("outcome").agg(
+    effects = customers.groupBy("outcome").agg(
         F.sum("n_adopting").alias("n_adopters"),
         n_treated.alias("n_matched_adopters"),
         F.count_if("is_control").alias("n_control_customers"),
         *(F.round(number, 6).alias(name) for name, number in estimates.items()),
     )
+    finds_nothing = (F.col("outcome") == PLACEBO) & (F.col("ci_low") <= 0) & (F.col("ci_high") >= 0)
+    all_outcomes = Window.partitionBy(F.lit(0))
+    return effects.withColumn("is_validated", F.count_if(finds_nothing).over(all_outcomes) > 0)

@@ -21,8 +21,13 @@ from freguesia.plans.transactions import DIGITAL, VOUCHER, is_product
 from freguesia.runtime import checkpoint
 from freguesia.sources.tables import Table
 
-# Counts look back over a fixed span, so that they mean the same in training as in scoring.
+MAX_WEIGHT = 2000.0
+
+# These limits shape features and leave no buyer out. Counts and ages look back over a fixed span, so that
+# they mean the same in training as in scoring. From about two purchases a week, more tell nothing new about
+# a habit, and a till with thousands would lie far outside what the models have seen.
 _LOOKBACK_DAYS = 365
+_SATURATED_LOOKBACK, _SATURATED_RECENT = 100, 33
 # An account above this share of all recent spending is a till or a reseller, not a customer.
 _OUTSIZED_SHARE = 0.01
 
@@ -92,14 +97,14 @@ def _capped(name: str, cap: float) -> Column:
 
 def _habit_features() -> dict[str, Column]:
     idle, known = _capped("days_idle", _LOOKBACK_DAYS), _capped("days_known", _LOOKBACK_DAYS)
-    n_lookback = _capped("n_lookback", 100)
+    n_lookback = _capped("n_lookback", _SATURATED_LOOKBACK)
     missed_purchases = idle * n_lookback / (known - idle + 60)
     return {
         "years_idle": idle / 365,
         "log_days_idle": F.log1p(idle),
         "log_days_known": F.log1p(known),
         "log_purchases": F.log1p(n_lookback),
-        "log_recent_purchases": F.log1p(_capped("n_recent", 33)),
+        "log_recent_purchases": F.log1p(_capped("n_recent", _SATURATED_RECENT)),
         "log_missed_purchases": F.log1p(missed_purchases),
         "log_mean_amount": F.log((F.col("lookback_value") + 50) / (F.col("n_lookback") + 1)),
     }
@@ -155,11 +160,14 @@ def adoption(
     )
 
 
-def spending(purchases: DataFrame, store: Table, horizon: Horizon = STANDARD_HORIZON) -> DataFrame:
+def spending(
+    purchases: DataFrame, store: Table, horizon: Horizon = STANDARD_HORIZON, max_weight: float = MAX_WEIGHT
+) -> DataFrame:
     """Each buyer's expected spending within the horizon.
 
     The model learns a multiplier on the buyer's own run rate, so it carries over to accounts of any
-    size and a huge account cannot steer the fit.
+    size. A buyer weighs as much as that run rate, up to ``max_weight``, so that a huge account cannot
+    steer the fit.
     """
     buyers, features = checkpoint(_standings(purchases, horizon)), _habit_features()
     observed_days = _capped("days_known", _LOOKBACK_DAYS) + 60
@@ -167,9 +175,9 @@ def spending(purchases: DataFrame, store: Table, horizon: Horizon = STANDARD_HOR
     model = regression.fit(
         horizon.training(buyers),
         features,
-        label=F.least(F.col("actual_value") / run_rate, F.lit(50.0)),
+        label=F.col("actual_value") / run_rate,
         family=POISSON,
-        weight=F.least(run_rate, F.lit(2000.0)),
+        weight=F.least(run_rate, F.lit(max_weight)),
     )
     predicted = run_rate * _stored_prediction(model, store, features)
     return horizon.scoring(buyers).select(

@@ -18,16 +18,23 @@ from freguesia.runtime import checkpoint
 
 FORECAST_MONTH = date(2024, 1, 1)
 BASELINE_DAYS = 28
+HALF_LIFE_DAYS = 120
 
-_TRAINING_DAYS = 182
+# The trend may bend at these ages in days, and is level before the last.
+_TREND_KNOTS = (182, 365, 547, 730)
 _SHARE_HALF_LIFE_DAYS = 240
 _PAY_WEEK_DAYS = 7
+_RIDGE_DAYS = 0.05
 _SERIES = ["num_loja", "produto"]
 
 
 def _features(day: Column, start: date) -> dict[str, Column]:
-    years = F.datediff(day, F.lit(start)) / 365
-    trends = {f"trend of {name}": F.when(F.col("produto") == name, years).otherwise(0.0) for name in PRODUCTS}
+    age = F.datediff(F.lit(start), day)
+    trends = {
+        f"trend of {name} over {days} days": F.least(age, F.lit(days)) / 365 * (F.col("produto") == name).cast("int")
+        for name in PRODUCTS
+        for days in _TREND_KNOTS
+    }
     flags = {f"weekday {n}": F.weekday(day) == n for n in range(1, 7)}
     flags |= {"pay week": F.dayofmonth(day) <= _PAY_WEEK_DAYS, "december": F.month(day) == 12}
     flags |= {f"level of {name}": F.col("produto") == name for name in PRODUCTS[1:]}
@@ -38,8 +45,13 @@ def _each_day(first: Column, last: date) -> Column:
     return F.explode(F.sequence(first, F.lit(last)))
 
 
-def forecast(purchases: DataFrame, month: date = FORECAST_MONTH) -> DataFrame:
-    """Actual, baseline and predicted revenue for each day of ``month``, from earlier purchases only."""
+def forecast(
+    purchases: DataFrame, month: date = FORECAST_MONTH, half_life_days: float = HALF_LIFE_DAYS
+) -> DataFrame:
+    """Actual, baseline and predicted revenue for each day of ``month``, from earlier purchases only.
+
+    The fit uses every earlier day since a product's first sale. A day's weight halves every ``half_life_days``.
+    """
     start = month.replace(day=1)
     end = start.replace(day=calendar.monthrange(start.year, start.month)[1])
     day, value = F.col("forecast_date"), F.col("actual_value")
@@ -56,17 +68,21 @@ def forecast(purchases: DataFrame, month: date = FORECAST_MONTH) -> DataFrame:
     age = F.datediff(F.lit(start), day)
     past = daily.where(age > 0)
 
-    totals = past.where(age <= _TRAINING_DAYS).groupBy("produto", day).agg(F.sum(value).alias("total"))
+    totals = past.groupBy("produto", day).agg(F.sum(value).alias("total"))
     levels = totals.groupBy("produto").agg(
-        F.min(day).alias("first_day"), ratio(F.sum("total"), F.max(age)).alias("level")
+        F.min(day).alias("first_day"), ratio(F.sum("total"), F.count("*")).alias("level")
     )
+    weight = F.pow(0.5, age / half_life_days)
     training = levels.withColumn("forecast_date", _each_day(F.col("first_day"), start - timedelta(1)))
     features = _features(day, start)
     model = regression.fit(
-        training.join(totals, ["produto", "forecast_date"], "left"),
+        # A mistyped year can put the first sale centuries back, where the weights are 0 in single precision.
+        training.where(weight.cast("float") > 0).join(totals, ["produto", "forecast_date"], "left"),
         features,
         label=F.coalesce("total", F.lit(0)) / F.col("level"),
         family=regression.POISSON,
+        weight=weight,
+        ridge_rows=_RIDGE_DAYS,
     )
 
     faded = (value * F.pow(0.5, age / _SHARE_HALF_LIFE_DAYS)).cast(MONEY_TOTAL)

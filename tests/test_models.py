@@ -162,3 +162,16 @@ def test_matching_recovers_a_planted_effect_that_a_plain_comparison_overstates(s
     assert result["purchase_days"].effect == result["retained"].effect == 0
     placebo = result["placebo_earlier_spending"]
     assert abs(placebo.effect) < 3 * placebo.std_error
+    assert spending.is_validated == (placebo.ci_low <= 0 <= placebo.ci_high)
+
+
+def test_every_effect_says_whether_the_placebo_held(spark, large):
+    result = {row.outcome: row for row in models.migration_causal_effect(spark, large).collect()}
+    placebo = result[adoption_effect.PLACEBO]
+    assert {row.is_validated for row in result.values()} == {placebo.ci_low <= 0 <= placebo.ci_high}
+
+
+def test_a_december_forecast_learns_from_the_december_before(spark, large):
+    result = models.product_revenue_forecast(spark, large, month=date(2023, 12, 1))
+    predicted, actual = result.agg(F.sum("predicted_value"), F.sum("actual_value")).first()
+    assert predicted == pytest.approx(float(actual), rel=0.05)
