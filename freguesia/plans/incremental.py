@@ -1,8 +1,11 @@
 """Adding new deliveries to stored tables without reading the history again."""
 
-from collections.abc import Sequence
+import json
+from bisect import bisect_right
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import asdict
 from datetime import date
-from itertools import pairwise
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,41 +15,75 @@ from freguesia.functions.measures import month_start, sum_money
 from freguesia.functions.rfv import STANDARD_RULES, RfvRules
 from freguesia.operators.lookup import count_by
 from freguesia.plans import gold, transactions
-from freguesia.plans.customers import newest_date
 from freguesia.plans.gold import PER_PRODUCT
 from freguesia.plans.transactions import LATE_AFTER_DAYS, delivery_delay_days
 from freguesia.sources.tables import PartedTable, Table
 
 
+class DeliveryChangedError(ValueError):
+    """A delivery day that was taken up before has changed, and the stored table cannot follow."""
+
+
+def _delivery_sizes(ledger: DataFrame) -> dict[str, int]:
+    """The rows of each delivery day, of which the calendar allows few. Only that column is read."""
+    return dict(sorted(count_by(ledger, F.col("ingest_date").cast("string")).collect()))
+
+
+def _of_days(ledger: DataFrame, days: Iterable[str]) -> DataFrame:
+    return ledger.where(F.col("ingest_date").isin([F.lit(day).cast("date") for day in days]))
+
+
+def _changed(taken: Mapping[str, int], delivered: Mapping[str, int]) -> list[str]:
+    """The days that were taken up with another number of rows than the ledger has for them now."""
+    return [day for day, n_rows in taken.items() if delivered.get(day, n_rows) != n_rows]
+
+
 class MonthlyLedger:
-    """Silver transactions stored by transaction month, one numbered load at a time.
+    """Silver transactions stored by transaction month, in parts that each hold some delivery days.
 
-    A load only adds files: late rows join their old months and nothing there is rewritten. Reading
-    one month opens that month's folder in each load.
+    New days only add a part: their late rows join the old months and nothing there is rewritten. Reading
+    one month opens that month's folder in each part.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._loads = PartedTable(spark, path, "load_no", IntegerType())
+        self._parts = PartedTable(spark, path, "part_no", IntegerType())
+
+    def _store(self, part_no: int, ledger: DataFrame, load_no: int, sizes: Mapping[str, int]) -> None:
+        rows = transactions.silver(_of_days(ledger, sizes)).withColumns({
+            "load_no": F.lit(load_no),
+            "transaction_month": month_start("data_transacao"),
+        })
+        # Rebalancing gives each month files of a good size and splits the large months.
+        balanced = rows.hint("rebalance", "transaction_month")
+        notes = {"load_no": load_no, "deliveries": sizes}
+        self._parts.part(part_no).replace(balanced, partition_by=["transaction_month"], notes=notes)
 
     def catch_up(self, ledger: DataFrame, load_starts: Sequence[date]) -> None:
-        """Store the loads that are missing, or that have had deliveries since they were stored.
+        """Store the delivery days that are missing, as one new part for each load that they belong to.
 
-        ``load_starts`` are the delivery days on which the second and each later load begin. Storing a
-        load again replaces its rows, so none are added twice.
+        ``load_starts`` are the delivery days on which the second and each later load begin. If a stored day
+        has gained or lost rows, its part is written anew, so no row is missed or added twice.
         """
-        begun = (F.col("ingest_date") >= F.lit(start) for start in load_starts)
-        sizes = dict(count_by(ledger, sum((b.cast("int") for b in begun), F.lit(1))).collect())
-        for load_no, period in enumerate(pairwise((None, *load_starts, None)), start=1):
-            load, notes = self._loads.part(load_no), {"n_delivered": sizes.get(load_no, 0)}
-            if load.notes() != notes:
-                rows = transactions.silver(transactions.delivered(ledger, *period))
-                rows = rows.withColumn("transaction_month", month_start("data_transacao"))
-                # Rebalancing gives each month files of a good size and splits the large months.
-                balanced = rows.hint("rebalance", "transaction_month")
-                load.replace(balanced, partition_by=["transaction_month"], notes=notes)
+        delivered, part_no = _delivery_sizes(ledger), 0
+        missing = dict(delivered)
+        while notes := self._parts.part(part_no).notes():
+            if changed := _changed(notes["deliveries"], delivered):
+                if gone := notes["deliveries"].keys() - delivered.keys():
+                    raise DeliveryChangedError(f"{changed} changed, and are stored with the absent {sorted(gone)}.")
+                self._store(part_no, ledger, notes["load_no"], {day: delivered[day] for day in notes["deliveries"]})
+            for day in notes["deliveries"]:
+                missing.pop(day, None)
+            part_no += 1
+
+        starts = sorted(map(str, load_starts))
+        for n_begun, days in groupby(missing, lambda day: bisect_right(starts, day)):
+            self._store(part_no, ledger, n_begun + 1, {day: missing[day] for day in days})
+            part_no += 1
+        if not part_no:
+            self._store(part_no, ledger, 1, {})
 
     def read(self) -> DataFrame:
-        return self._loads.read()
+        return self._parts.read().drop("part_no")
 
     def lateness(self) -> DataFrame:
         """Per load and month: rows, net amount, late rows and the longest delay."""
@@ -62,10 +99,13 @@ class MonthlyLedger:
         )
 
 
+def _measures_of(stored_scores: DataFrame) -> DataFrame:
+    names = {PER_PRODUCT.frequency: "n_purchases", PER_PRODUCT.value: "purchase_value"}
+    return stored_scores.withColumnsRenamed(names)
+
+
 def _merged(stored_scores: DataFrame, new_measures: DataFrame) -> DataFrame:
-    old_measures = stored_scores.withColumnsRenamed(
-        {PER_PRODUCT.frequency: "n_purchases", PER_PRODUCT.value: "purchase_value"}
-    ).select(*new_measures.columns, F.lit(False).alias("is_new"))
+    old_measures = _measures_of(stored_scores).select(*new_measures.columns, F.lit(False).alias("is_new"))
     action = F.when(F.bool_and("is_new"), "inserted").when(F.bool_or("is_new"), "updated")
     return (
         old_measures.unionByName(new_measures.withColumn("is_new", F.lit(True)))
@@ -77,24 +117,8 @@ def _merged(stored_scores: DataFrame, new_measures: DataFrame) -> DataFrame:
     )
 
 
-def merge_deliveries(table: Table, ledger: DataFrame, rules: RfvRules = STANDARD_RULES) -> DataFrame:
-    """Merge the ledger's new deliveries into stored customer-by-product scores; return the stored rows.
-
-    The last delivery day is committed with the rows, so nothing counts twice; a day must therefore be
-    complete when it is merged. ``merge_action`` tells what the last merge did to each row.
-    """
-    if last_merged := table.notes().get("last_delivery"):
-        ledger = ledger.where(F.col("ingest_date") > F.lit(date.fromisoformat(last_merged)))
-    last_delivery = newest_date(ledger)
-    if last_delivery is None and table.exists():
-        return table.read()
-
-    measures = gold.measure_products(transactions.raw_purchases(ledger, with_products=True))
-    if table.exists():
-        measures = _merged(table.read(), measures)
-    else:
-        measures = measures.withColumn("merge_action", F.lit("unchanged"))
-    rows = gold.score(measures, PER_PRODUCT, rules).select(
+def _scored(measures: DataFrame, rules: RfvRules) -> DataFrame:
+    return gold.score(measures, PER_PRODUCT, rules).select(
         "id_pessoa",
         "produto",
         "last_date",
@@ -104,4 +128,31 @@ def merge_deliveries(table: Table, ledger: DataFrame, rules: RfvRules = STANDARD
         PER_PRODUCT.segment,
         "merge_action",
     )
-    return table.replace(rows, notes={"last_delivery": last_delivery and str(last_delivery)})
+
+
+def merge_deliveries(table: Table, ledger: DataFrame, rules: RfvRules = STANDARD_RULES) -> DataFrame:
+    """Merge the ledger's new delivery days into stored customer-by-product scores; return the stored rows.
+
+    Each merged day and its number of rows are committed with the scores, so nothing counts twice and days
+    may come in any order. Rows have no key, so the new rows of a day that has grown since cannot be told from
+    the old; that raises :class:`DeliveryChangedError`. Other ``rules`` rescore the stored measures.
+    ``merge_action`` tells what the last merge of new days did to each row.
+    """
+    delivered, notes = _delivery_sizes(ledger), table.notes()
+    merged = notes["deliveries"] if notes else {}
+    if changed := _changed(merged, delivered):
+        raise DeliveryChangedError(
+            f"The deliveries of {changed} changed after they were merged into {table.path}. "
+            "Deliver the added rows under a new day, or build the scores in a new folder."
+        )
+    wanted = {"deliveries": merged | delivered, "rules": json.dumps(asdict(rules), default=str)}
+    if notes == wanted:
+        return table.read()
+
+    new_days = delivered.keys() - merged.keys()
+    if notes and not new_days:
+        measures = _measures_of(table.read())
+    else:
+        measures = gold.measure_products(transactions.raw_purchases(_of_days(ledger, new_days), with_products=True))
+        measures = _merged(table.read(), measures) if notes else measures.withColumn("merge_action", F.lit("unchanged"))
+    return table.replace(_scored(measures, rules), notes=wanted)

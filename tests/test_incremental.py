@@ -1,15 +1,18 @@
 """Loads and merges that are repeated, reordered or stopped halfway."""
 
+from dataclasses import replace
 from datetime import date
 
 import pyarrow.compute as pc
 import pytest
 
+from freguesia.functions.rfv import STANDARD_RULES
 from freguesia.jobs import gold, silver
 from freguesia.jobs.inputs import Inputs
-from freguesia.plans import customers, snapshots
+from freguesia.plans import customers, incremental, snapshots
 from freguesia.runtime import small_table
 from freguesia.sources.tables import Table
+from freguesia.streaming.ledger import SCHEMA
 from tests.support import assert_same_rows, copy_tables, query, stopping_at_commit
 
 
@@ -61,7 +64,9 @@ def test_a_later_run_takes_up_new_deliveries(spark, awkward, awkward_db, until_f
         quarantined = Table(spark, tmp_path / "quarantine_history").read()
         assert_same_rows(quarantined, query(awkward_db, "quarantined_customers").fetchall())
     else:
-        assert [path.parent.name for path in tmp_path.glob("*/load_no=*/version=2")] == ["load_no=3"]
+        assert not list(tmp_path.glob("*/part_no=*/version=2"))
+        added = Table(spark, tmp_path / "transactions_by_month" / "part_no=3").read()
+        assert added.agg({"ingest_date": "min"}).first()[0] == date(2024, 2, 3)
 
 
 def test_a_later_merge_equals_a_full_rebuild(spark, awkward, awkward_db, until_february_2, tmp_path):
@@ -80,3 +85,33 @@ def test_the_key_gate_never_goes_back_to_an_older_snapshot(spark, tmp_path):
         assert_same_rows(offers.select("live_ingest_date"), [(None,), (days[1],), (days[2],)])
     assert len(table.superseded()) == 1
     assert_same_rows(table.read(), rows[2:])
+
+
+def purchases_delivered_on(spark, *days: int):
+    return small_table(spark, [(1, "2024-01-20", "vale", "30", "007", date(2024, 1, n)) for n in days], SCHEMA)
+
+
+def test_a_day_that_grew_after_its_merge_is_refused_and_an_overdue_day_is_merged(spark, tmp_path):
+    def merge(*days: int) -> int:
+        merged = incremental.merge_deliveries(Table(spark, tmp_path), purchases_delivered_on(spark, *days))
+        return merged.first().frequencia_prod
+
+    assert merge(21, 23) == merge(21, 23) == 2
+    with pytest.raises(incremental.DeliveryChangedError, match="2024-01-23"):
+        merge(21, 23, 23)
+    assert merge(21, 22, 23) == merge(22) == 3
+
+
+def test_other_rules_rescore_the_stored_measures(spark, tmp_path):
+    table, ledger = Table(spark, tmp_path), purchases_delivered_on(spark, 21, 22)
+    assert incremental.merge_deliveries(table, ledger).first().rfv_score_prod == 5 + 2 + 2
+    a_year_later = replace(STANDARD_RULES, as_of=date(2025, 2, 1))
+    assert incremental.merge_deliveries(table, ledger, a_year_later).first().rfv_score_prod == 1 + 2 + 2
+
+
+def test_a_day_that_grew_after_its_load_rewrites_only_its_own_part(spark, tmp_path):
+    table = incremental.MonthlyLedger(spark, tmp_path)
+    for days in ((21,), (21, 22), (21, 22, 22)):
+        table.catch_up(purchases_delivered_on(spark, *days), [])
+    assert table.read().count() == 3
+    assert [path.parent.name for path in tmp_path.glob("*/version=2")] == ["part_no=1"]
