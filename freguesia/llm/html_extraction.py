@@ -28,6 +28,7 @@ STATES = FRAME, CONTENT, CLUTTER = range(3)
 MIN_PROBABILITY = 0.5
 MAX_TRAINING_PAGES = 2_000
 
+_MAX_VOICES = 12
 _LABELS = {"content": CONTENT, "clutter": CLUTTER}
 
 
@@ -80,7 +81,7 @@ class MainTextExtractor:
         """The main text of each page of a batch."""
         forest = Forest(pages.to_pylist())
         trees = Trees(forest.parents, forest.depths)
-        marginals, _ = self.model.marginals(trees, *describe(forest, trees))
+        marginals, _ = self.model.marginals(trees, *describe(forest, trees), _MAX_VOICES)
         return pa.array(texts_of(forest, trees, marginals[:, CONTENT] >= self.min_probability), pa.string())
 
     def extract(self, pages: DataFrame, html_column: str = "html", into: str = "text") -> DataFrame:

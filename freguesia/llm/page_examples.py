@@ -23,6 +23,7 @@ class _Site:
     def __init__(self, seed: int):
         self.rng = random.Random(seed)
         self.style = self.rng.choice(["semantic", "semantic", "named", "named", "nameless"])
+        self.paragraph = self.rng.choice(["p", "p", "p", "p", "div"])
 
     def _words(self, least: int, most: int) -> str:
         return words(self.rng, least, most)
@@ -118,14 +119,15 @@ class _Site:
             f"<p>{self._link(9)}</p>",
             f"{self._prose()}<br>",
         ]
-        return self.rng.choice(rarer) if self.rng.random() < 0.35 else f"<p>{self._prose()}</p>"
+        usual = f"<{self.paragraph}>{self._prose()}</{self.paragraph}>"
+        return self.rng.choice(rarer) if self.rng.random() < 0.35 else usual
 
     def _article(self) -> str:
         title = self._maybe(0.85, lambda: f"<h1>{self._words(1, 12)}</h1>")
         if title and self.style != "nameless" and self.rng.random() < 0.25:
             tag, name = ("header", "") if self.style == "semantic" else ("div", ' class="post-header"')
             title = f"<{tag}{name}>{title}</{tag}>"
-        n_blocks = self.rng.choice([1, 3, 6, 12])
+        n_blocks = self.rng.choices([1, 3, 6, 12, 60], [6, 6, 6, 6, 1])[0]
         body = self._several(1, n_blocks, lambda: self._block() + self._maybe(0.15, self._inner_clutter))
         if self.rng.random() < 0.25:
             body = f"<div{self._named(CONTENT_WORDS)}>{body}</div>"
@@ -134,7 +136,8 @@ class _Site:
             tag, name = self.rng.choice(["article", "article", "main"]), self._maybe(0.3, str, name)
         if self.rng.random() < 0.12:
             tag, name = self.rng.choice(["div", "section"]), ""
-        return f"<{tag}{name}{_CONTENT}>{title}{body}</{tag}>"
+        sequel = f"{self._clutter('advert')}<{tag}{name}{_CONTENT}>{self._several(2, 6, self._block)}</{tag}>"
+        return f"<{tag}{name}{_CONTENT}>{title}{body}</{tag}>{self._maybe(0.1, str, sequel)}"
 
     def _loose_article(self) -> str:
         title = self._maybe(0.7, lambda: f"<h1{_CONTENT}>{self._words(1, 12)}</h1>")
@@ -149,7 +152,15 @@ class _Site:
         before, after = (self._maybe(0.3 * (tag == "body"), self._clutter, kind) for kind in ("menu", "footer"))
         return f"<{tag}{_CONTENT}>{before}{self._prose()}{self._maybe(0.3, self._block)}{after}</{tag}>"
 
+    def _table_page(self) -> str:
+        menu, side, foot = (f"<td>{self._filling(kind)}</td>" for kind in ("menu", "sidebar", "footer"))
+        title = self.rng.choice(["<h1>{}</h1>", "<b>{}</b>", ""]).format(self._words(1, 9))
+        article = f"<td{_CONTENT}>{title}{self._several(2, 8, self._block)}</td>"
+        return f"<table><tr>{menu}{article}{self._maybe(0.3, str, side)}</tr><tr>{foot}</tr></table>"
+
     def page(self) -> str:
+        if self.style == "nameless" and self.rng.random() < 0.2:
+            return self._table_page()
         if self.style != "nameless" and self.rng.random() < 0.1:
             return self._bare_page()
         density = self.rng.choice([0, 0.3, 0.6, 0.6, 0.9, 0.9])
@@ -175,7 +186,7 @@ def labelled_page(seed: int) -> str:
     return _Site(seed).page()
 
 
-def labelled_pages(spark: SparkSession, n_pages: int = 800, first_seed: int = 0) -> DataFrame:
+def labelled_pages(spark: SparkSession, n_pages: int = 1_000, first_seed: int = 0) -> DataFrame:
     """A table with the labelled pages as ``html``."""
 
     def generate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -111,7 +111,7 @@ def describe(forest: Forest, trees: Trees) -> tuple[np.ndarray, np.ndarray]:
         2 * hints + named_content,
         np.digitize(chars, (1, 16, 64, 256, 1024)),
         2 * link_density + is_container,
-        8 * page_share + to_landmark,
+        8 * np.where(is_container, page_share, 7) + to_landmark,
         2 * to_landmark + is_container,
         _flags(has_article, trees.inherit(is_article), has_article[trees.parents], is_marked),
         _flags(has_title, has_title[trees.parents], has_title[root_of], follows_title, is_container),

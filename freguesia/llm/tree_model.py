@@ -48,16 +48,23 @@ class TreeModel:
     node_weights: np.ndarray
     edge_weights: np.ndarray
 
-    def marginals(self, trees: Trees, features: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each node the probabilities of its states, and of its parent's and its own states together."""
+    def marginals(
+        self, trees: Trees, features: np.ndarray, edges: np.ndarray, max_voices: float = np.inf
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """For each node the probabilities of its states, and of its parent's and its own states together.
+
+        Siblings are not independent witnesses, and the faint leanings of thousands would add up to certainty.
+        So the messages of a node's children together count for at most ``max_voices`` of them.
+        """
         potentials = np.exp(self.edge_weights)
+        voices = np.minimum(max_voices / np.bincount(trees.parents)[trees.parents], 1)
         scores = sum(self.node_weights[column] for column in features.T)
         given_parent = np.zeros((len(scores), *potentials.shape[1:]))
         for nodes in reversed(trees.levels):
             joint = potentials[edges[nodes]] * _softmax(scores[nodes])[:, None, :]
             upward = joint.sum(axis=2)
             given_parent[nodes] = joint / upward[:, :, None]
-            for state, messages in enumerate(np.log(upward).T):
+            for state, messages in enumerate(np.log(upward).T * voices[nodes]):
                 np.add.at(scores[:, state], trees.parents[nodes], messages)
 
         singles, pairs = np.empty_like(scores), given_parent
