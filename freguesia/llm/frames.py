@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from freguesia.runtime import parallelism, scratch_folder
+from freguesia.sources.hadoop import Folder
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -19,7 +20,7 @@ class Stage:
     """
 
     def __init__(self, df: DataFrame):
-        self._spark = spark = df.sparkSession
+        spark = df.sparkSession
         self._path = scratch_folder(spark, "stage")
         cleanup_before = spark.conf.get(_SHUFFLE_CLEANUP)
         spark.conf.set(_SHUFFLE_CLEANUP, "true")
@@ -31,8 +32,7 @@ class Stage:
 
     def discard(self) -> None:
         """Remove the subfolder that this object made, once nothing will read the rows again."""
-        path = getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")(self._path)
-        path.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(path, True)
+        Folder(self.rows.sparkSession, self._path).remove()
 
 
 def staged(df: DataFrame) -> DataFrame:
