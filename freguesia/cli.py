@@ -18,10 +18,20 @@ from freguesia.plans.predictions import STANDARD_HORIZON
 from freguesia.plans.segments import daily_summary
 from freguesia.session import build_session
 from freguesia.sources.tables import Table
-from freguesia.streaming.files import ingest_files
 
 _JOB_MODULES = (bronze, matching, silver, gold, quality, retention, models, streams)
 _PARSERS = {int: int, float: float, str: str, date: date.fromisoformat}
+# Their next run builds on what this one stores, so they must not write to a scratch folder. Nor must streams.
+_JOBS_WITH_STATE = (
+    bronze.snapshot_backfill,
+    bronze.ingest_catalog,
+    bronze.transaction_change_feed,
+    silver.customer_key_gate,
+    silver.customer_upsert,
+    silver.transactions_incremental_load,
+    silver.customer_erasure,
+    gold.rfv_incremental_merge,
+)
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -48,7 +58,7 @@ def _description(job_name: str | None) -> str:
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
-    Flow(spark, FlowConfig.from_file(args.config)).run(args.steps, args.run_id)
+    Flow(spark, FlowConfig.from_file(args.config)).run(args.steps, args.run_id, args.since)
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -65,9 +75,7 @@ def _audit(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
-    config = FlowConfig.from_file(args.config)
-    out_dir = f"{config.catalog_dir}/watch"
-    ingest_files(spark, config.raw_dir, config.bronze_landing, out_dir, every=args.every).wait().show()
+    Flow(spark, FlowConfig.from_file(args.config)).watch(args.every).wait().show()
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -83,6 +91,8 @@ def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
 
 def _job(spark: SparkSession, args: argparse.Namespace) -> None:
     job = jobs()[args.name]
+    if not args.out and (job in _JOBS_WITH_STATE or job.__module__ == streams.__name__):
+        raise SystemExit(f"{args.name} keeps its state between runs; give it a folder with --out.")
     rules = FlowConfig.from_file(args.config).rules if args.config else STANDARD_RULES
     as_of = args.as_of or rules.as_of
     offered = {
@@ -118,6 +128,7 @@ def _parser() -> argparse.ArgumentParser:
     run = configured("run", _run, "run the flow from raw files to the checked cube")
     run.add_argument("--steps", nargs="+", choices=STEPS, default=STEPS)
     run.add_argument("--run-id", help="give the same id after a stop to skip the finished steps")
+    run.add_argument("--since", type=date.fromisoformat, default=date.min, help="skip raw folders dated earlier")
     backfill = configured("backfill", _backfill, "build the cubes of the landed days that have none")
     backfill.add_argument("--days", nargs="+", type=date.fromisoformat, help="rebuild these days instead")
     configured("audit", _audit, "check the ingest log for drift and gaps, and the landed files for damage")

@@ -15,15 +15,28 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
 from freguesia.config import FlowConfig
-from freguesia.operators.lookup import Lookup
+from freguesia.operators.lookup import Lookup, count_by
 from freguesia.operators.matching import Dictionary
-from freguesia.plans import cities, customers, gold, ingest_log, landing, publishing, transactions, validation
+from freguesia.plans import (
+    checks,
+    cities,
+    customers,
+    gold,
+    ingest_log,
+    integrity,
+    landing,
+    publishing,
+    transactions,
+    validation,
+)
 from freguesia.plans.validation import CUSTOMERS, TRANSACTIONS, Dataset, ValidatedDay
 from freguesia.runtime import checkpoint, concurrently, small_table
 from freguesia.sources import deliveries
 from freguesia.sources.dictionaries import read_dictionary_lines
 from freguesia.sources.hadoop import Folder
 from freguesia.sources.tables import PartedTable, Table
+from freguesia.streaming.files import FILES_PER_BATCH, ingest_files
+from freguesia.streaming.runner import LiveTable
 
 logger = logging.getLogger(__name__)
 
@@ -43,11 +56,11 @@ class Flow:
         self.manifest = Table(spark, f"{config.catalog_dir}/manifest")
         self.customers = Table(spark, f"{config.silver_dir}/{publishing.SILVER_CUSTOMERS}")
         self.transactions = Table(spark, f"{config.silver_dir}/{publishing.SILVER_TRANSACTIONS}")
-        self.cube = Table(spark, f"{config.gold_dir}/{publishing.RFV_CUBE}")
-        self.pivot = Table(spark, f"{config.gold_dir}/{publishing.VOLUME_PIVOT}")
+        self.cube = Table(spark, f"{config.gold_dir}/{checks.RFV_CUBE}")
+        self.pivot = Table(spark, f"{config.gold_dir}/{checks.VOLUME_PIVOT}")
         self.daily_cubes = PartedTable(spark, f"{config.gold_dir}/daily_cubes", "ingest_date", DateType())
 
-    def run(self, steps: Sequence[str] = STEPS, run_id: str | None = None) -> None:
+    def run(self, steps: Sequence[str] = STEPS, run_id: str | None = None, since: date = date.min) -> None:
         """Run the steps in order. A run that is started again under its ``run_id`` skips finished steps."""
         if unknown := set(steps) - set(STEPS):
             raise ValueError(f"Unknown steps {sorted(unknown)}; the steps are {STEPS}.")
@@ -56,20 +69,37 @@ class Flow:
             if progress and progress.exists(step):
                 logger.info("Step '%s' of run %s has finished before.", step, run_id)
                 continue
-            getattr(self, step)()
+            if step == "ingest":
+                self.ingest(since=since)
+            else:
+                getattr(self, step)()
             if progress:
                 progress.create_text(step, datetime.now(UTC).isoformat())
 
-    def ingest(self, now: datetime | None = None) -> DataFrame:
-        """Land and log the files of the raw folder; return the manifest, unreadable files included."""
+    def ingest(self, now: datetime | None = None, since: date = date.min) -> DataFrame:
+        """Land and log the files of the raw folder; return the manifest, unreadable files included.
+
+        Raw folders dated before ``since`` are left alone, so that a nightly run need not land the history again.
+        """
         now = now or datetime.now(UTC)
         patterns = self.config.files
-        files = deliveries.list_deliveries(self.spark, self.config.raw_dir, now.date(), patterns)
+        files = deliveries.list_deliveries(self.spark, self.config.raw_dir, now.date(), patterns, since)
         expected = patterns or (CUSTOMERS.name, TRANSACTIONS.name)
         manifest = landing.land(files, self.config.bronze_landing, now, expected)
         landing.append_to_log(manifest, self.config.log_dir)
         return self.manifest.replace(manifest.drop("record"))
 
+    def watch(
+        self, every: str | None = None, files_per_batch: int = FILES_PER_BATCH, drop_dir: str | None = None
+    ) -> LiveTable:
+        """Land files as they appear in ``drop_dir``, by default the raw folder, and log them as batch runs do."""
+        folders = drop_dir or self.config.raw_dir, self.config.bronze_landing, f"{self.config.catalog_dir}/watch"
+        return ingest_files(self.spark, *folders, files_per_batch, every, self.config.log_dir)
+
+    def logged_records(self) -> DataFrame:
+        """The parsed lines of the ingest log."""
+        return checkpoint(ingest_log.parse_lines(ingest_log.read_lines(self.spark, self.config.log_dir)))
+
     def validate(self) -> None:
         """Clean and type the newest landed files of both datasets."""
         concurrently(self.spark, *(partial(self.validate_dataset, d) for d in (CUSTOMERS, TRANSACTIONS)))
@@ -96,20 +126,25 @@ class Flow:
     def score(self) -> None:
         """Rebuild the cube and the volume table from the silver tables."""
         products = gold.Breakdown.of(gold.measure_products(transactions.purchases(self.transactions.read())))
-        publishing.build_gold(self.config.gold_dir, self.customers.read(), products, self.config.rules)
+        config = self.config
+        publishing.build_gold(config.gold_dir, self.customers.read(), products, config.rules, config.products)
 
     def check(self) -> DataFrame:
         """Run the sanity checks on the stored tables and keep their results."""
-        tables = (self.cube, self.pivot, self.customers, self.transactions)
-        return publishing.check_gold(self.config.gold_dir, *(table.read() for table in tables))
+        tables = {checks.RFV_CUBE: self.cube.read(), checks.VOLUME_PIVOT: self.pivot.read()}
+        accounts = count_by(self.transactions.read(), "id_pessoa")
+        silver = checks.GoldInputs(self.customers.read(), accounts, self.config.products)
+        return publishing.check_gold(self.config.gold_dir, tables, silver)
 
     def audit(self) -> list[DataFrame]:
         """Report drift and gaps between the logged runs, and landed copies that were altered or lost."""
-        records = checkpoint(ingest_log.parse_lines(ingest_log.read_lines(self.spark, self.config.log_dir)))
+        records = self.logged_records()
+        landed = deliveries.list_deliveries(self.spark, self.config.bronze_landing, today=None)
+        copies = integrity.verify_copies(landed.withColumn("bronze_path", F.col("path")), records)
         findings = {
             "drift_alerts": ingest_log.drift_alerts(records),
             "missed_runs": ingest_log.missed_runs(records, self.config.delivery_every_days),
-            "damaged_copies": landing.verify_copies(records).where(F.col("status") != "intact"),
+            "damaged_copies": copies.where(F.col("status").isin(*integrity.DAMAGED)),
         }
         return [
             publishing.report(Table(self.spark, f"{self.config.catalog_dir}/{name}"), rows, name)

@@ -5,12 +5,16 @@ from pyspark.sql import functions as F
 
 from freguesia.config import FlowConfig
 from freguesia.flow import Flow
-from freguesia.jobs.inputs import ARCHIVE, CITY_DICTIONARY, INGEST_LOG, Inputs, Outputs
-from freguesia.plans import file_audits, ingest_log, segments
-from freguesia.plans.customers import newest_snapshot
+from freguesia.jobs.inputs import ARCHIVE, CITY_DICTIONARY, INGEST_LOG, LANDED_FILES, LANDING_LOG, Inputs, Outputs
+from freguesia.operators.lookup import rows_for
+from freguesia.plans import file_audits, ingest_log, integrity, segments
+from freguesia.plans.change_feed import ChangeFeed
+from freguesia.plans.customers import newest_date, newest_snapshot
+from freguesia.plans.publishing import report_set_aside
 from freguesia.plans.validation import CUSTOMERS, TRANSACTIONS, Dataset
-from freguesia.runtime import scratch_table
+from freguesia.runtime import concurrently, scratch_folder, scratch_table
 from freguesia.sources.deliveries import unpack_archive
+from freguesia.streaming.files import replay_batch_size
 
 
 def _flow(inputs: Inputs, out_dir: str | None) -> Flow:
@@ -26,7 +30,7 @@ def _validate_newest(inputs: Inputs, dataset: Dataset, out_dir: str | None) -> D
 
 
 def _parsed_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scratch_table(ingest_log.parse_lines(Inputs(spark, data_dir).read(INGEST_LOG)))
+    return scratch_table(ingest_log.parse_lines(Inputs(spark, data_dir).read(INGEST_LOG)).drop("names_a_copy"))
 
 
 def bronze_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -138,3 +142,52 @@ def ingest_gaps(spark: SparkSession, data_dir: str, every_days: int = ingest_log
     One row per file and gap, with the runs on either side and the number of runs missed.
     """
     return ingest_log.missed_runs(_parsed_log(spark, data_dir), every_days)
+
+
+def ingest_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Land earlier days in a batch run and the newest as a stream, and follow each source in their one log.
+
+    One row per readable file, with its route and what changed since the source's previous delivery. Of files
+    that share a day, dataset and name, only the last is delivered.
+    """
+    inputs = Inputs(spark, data_dir)
+    flow, archive = _flow(inputs, out_dir), inputs.read(ARCHIVE)
+    last_ids = archive.groupBy("ingest_date", "dataset", "file_name").agg(F.max("file_id").alias("file_id"))
+    delivered = rows_for(archive, last_ids, "file_id")
+    is_newest, drop_dir = F.col("ingest_date") == F.lit(newest_date(archive)), f"{flow.config.catalog_dir}/drop"
+
+    unpack_archive(delivered.where(~is_newest), flow.config.raw_dir)
+    flow.ingest()
+    n_dropped = unpack_archive(delivered.where(is_newest), drop_dir)
+    flow.watch(files_per_batch=replay_batch_size(n_dropped), drop_dir=drop_dir).wait()
+    return ingest_log.catalog(flow.logged_records(), flow.config.bronze_landing)
+
+
+def landing_integrity(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Hash every landed copy again, and report those that were altered or lost since they were logged.
+
+    One row per path with a log entry or a copy, and where a sound copy could be restored from. The archived
+    copies are written out as a landing folder and read from there. Findings and broken lines are stored.
+    """
+    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir)
+    copies, records = concurrently(
+        spark,
+        lambda: integrity.restore_copies(inputs.read(LANDED_FILES), scratch_folder(spark, "landing")),
+        lambda: scratch_table(ingest_log.parse_lines(inputs.read(LANDING_LOG))),
+    )
+    report_set_aside(outputs.table("broken_log_lines"), ingest_log.broken_lines(records), "Broken log lines")
+    return outputs.table("landing_findings").replace(integrity.verify_copies(copies, records))
+
+
+def transaction_change_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Turn each branch's successive full transaction exports into a feed of added and withdrawn rows.
+
+    One row per accepted file and transaction that it holds more or less often than the branch's previous
+    file, by ``n_change``. Days that are stored already are not compared again.
+    """
+    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir)
+    config = FlowConfig.under(outputs.folder)
+    unpack_archive(inputs.read(ARCHIVE).where(F.col("dataset") == TRANSACTIONS.name), config.bronze_landing)
+    feed = ChangeFeed(spark, outputs.path("transaction_changes"), TRANSACTIONS)
+    feed.catch_up(config.bronze_landing)
+    return feed.read()

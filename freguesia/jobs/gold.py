@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from freguesia.functions.rfv import STANDARD_RULES, RfvRules
 from freguesia.jobs.inputs import Inputs, Outputs
 from freguesia.plans import (
+    checks,
     corrections,
     estimates,
     gold,
@@ -35,7 +36,7 @@ def rfv_cube(
     Columns that end in ``_prod`` cover that product, the others all of the customer's purchases.
     """
     cube = gold.rfv_cube(*Inputs(spark, data_dir).gold_inputs(), rules)
-    return Outputs(spark, out_dir).table(publishing.RFV_CUBE).replace(cube)
+    return Outputs(spark, out_dir).table(checks.RFV_CUBE).replace(cube)
 
 
 def rfv_by_customer(spark: SparkSession, data_dir: str, rules: RfvRules = STANDARD_RULES) -> DataFrame:
@@ -52,7 +53,7 @@ def customer_volume_pivot(spark: SparkSession, data_dir: str, out_dir: str | Non
     The total includes other and missing products, so it can exceed the sum of the two columns.
     """
     pivot = gold.volume_pivot(*Inputs(spark, data_dir).gold_inputs())
-    return Outputs(spark, out_dir).table(publishing.VOLUME_PIVOT).replace(pivot)
+    return Outputs(spark, out_dir).table(checks.VOLUME_PIVOT).replace(pivot)
 
 
 def rfv_incremental_merge(

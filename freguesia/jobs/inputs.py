@@ -16,6 +16,8 @@ from freguesia.sources.tables import Table
 
 LEDGER, REGISTER, ARCHIVE = "raw_transacoes", "raw_clientes", "raw_files"
 INGEST_LOG, CITY_DICTIONARY = "ingest_log", "canon_cidades"
+LANDED_FILES, LANDING_LOG = "landed_files", "landing_log"
+CONTACTS, ERASURE_REQUESTS = "campaign_contacts", "erasure_requests"
 
 
 class Inputs:
@@ -101,6 +103,15 @@ class Inputs:
             return gold.by_product(self.purchases(), transactions.product_mapping(clean_columns(self.ledger)))
         return gold.Breakdown.of(gold.measure_products(self.purchases()))
 
+    def ledger_summary(self) -> tuple[DataFrame, gold.Breakdown]:
+        """The transactions' ``n_rows`` per id, and the measures per buyer and product, from one scan."""
+        stored = self._published(SILVER_TRANSACTIONS)
+        if stored is not None:
+            return gold.split_summary(gold.summarize(stored, "produto_padronizado"))
+        summary = gold.summarize(transactions.typed(self.ledger), "produto")
+        mapping = transactions.product_mapping(summary)
+        return gold.split_summary(transactions.with_product(summary, mapping), mapping.n_keys)
+
     def gold_inputs(self) -> tuple[DataFrame, gold.Breakdown]:
         """Customers with cities and the measures per product; the two matchings run side by side."""
         with_cities = partial(self.customers, with_cities=True)

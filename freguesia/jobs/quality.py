@@ -4,26 +4,60 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from freguesia.functions.rfv import AS_OF
+from freguesia.functions.rfv import AS_OF, STANDARD_RULES, RfvRules
 from freguesia.jobs.inputs import LEDGER, REGISTER, Inputs, Outputs
 from freguesia.operators.cleaning import clean_columns
+from freguesia.operators.lookup import count_by
 from freguesia.plans import checks, corrections, customers, estimates, gold, publishing, transactions
 from freguesia.runtime import concurrently, scratch_table
+from freguesia.sources.tables import Table
 
 
-def gold_sanity_checks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Build both gold tables and check their rows, keys, nulls, volumes and orphans.
+def gold_sanity_checks(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: RfvRules = STANDARD_RULES
+) -> DataFrame:
+    """Check the rows, keys, nulls, volumes and orphans of both gold tables as they are stored.
 
-    One row per table. Repeated keys and negative volumes must be 0; orphans ideally are.
+    One row per table. Repeated keys and negative volumes must be 0; orphans ideally are. A table that the
+    output folder holds is only read. One that it lacks is built first.
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir)
-    customer_rows, products = concurrently(
+    if absent := [name for name in checks.GOLD_KEYS if not outputs.table(name).exists()]:
+        customer_rows, (accounts, products) = concurrently(
+            spark, lambda: scratch_table(inputs.customers(with_cities=True)), inputs.ledger_summary
+        )
+        publishing.build_gold(outputs.folder, customer_rows, products, rules, only=absent)
+    else:
+        customer_rows, accounts = inputs.customers(), count_by(inputs.transactions("id_pessoa"), "id_pessoa")
+    stored = {name: outputs.table(name).read() for name in checks.GOLD_KEYS}
+    return publishing.check_gold(outputs.folder, stored, checks.GoldInputs(customer_rows, accounts))
+
+
+def gold_cube_audit(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    rules: RfvRules = STANDARD_RULES,
+    cube_dir: str = "",
+) -> DataFrame:
+    """Find the rows of a stored cube that are missing, unexpected, repeated or out of step with the data.
+
+    One row per customer, product and finding; a sound cube gives none. The cube in ``cube_dir``, by default the
+    one in the output folder, is only read. The findings and its sanity checks are stored apart from it.
+    """
+    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir)
+    stored = Table(spark, cube_dir or outputs.path(checks.RFV_CUBE)).read()
+    customer_rows, (accounts, products) = concurrently(
+        spark, lambda: scratch_table(inputs.customers(with_cities=True)), inputs.ledger_summary
+    )
+    differences = checks.cube_differences(stored, scratch_table(gold.rfv_cube(customer_rows, products, rules)))
+    silver = checks.GoldInputs(customer_rows, accounts)
+    findings, _ = concurrently(
         spark,
-        lambda: scratch_table(inputs.customers(with_cities=True)),
-        lambda: gold.Breakdown.of(gold.measure_products(inputs.purchases(with_products=True))),
+        lambda: publishing.report(outputs.table("cube_audit/findings"), differences, "Cube findings"),
+        lambda: publishing.check_gold(outputs.path("cube_audit"), {checks.RFV_CUBE: stored}, silver),
     )
-    cube, pivot = publishing.build_gold(outputs.folder, customer_rows, products)
-    return publishing.check_gold(outputs.folder, cube, pivot, customer_rows, inputs.transactions("id_pessoa"))
+    return findings
 
 
 def profile_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,10 +123,11 @@ def duplicate_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 def refund_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace each refund to the buyer's purchases of the same amount, exposing refunds without one.
 
-    One row per buyer, amount and day with refunds. A purchase covers at most one refund.
+    One row per buyer, amount, day of refund and day of purchase. A purchase covers at most one refund.
+    Refunds that cannot be traced stay, with the reason, so the counts add up to the ledger's negative rows.
     """
     rows = Inputs(spark, data_dir).transactions("id_pessoa", "data_transacao", "valor_transacao")
-    return corrections.match_refunds(transactions.traceable(rows))
+    return corrections.match_refunds(rows)
 
 
 def orphan_accounts(spark: SparkSession, data_dir: str) -> DataFrame:

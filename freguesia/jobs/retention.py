@@ -5,8 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from freguesia.functions.rfv import AS_OF
-from freguesia.jobs.inputs import Inputs, Outputs
-from freguesia.plans import activity, estimates, migration, tiers
+from freguesia.jobs.inputs import CONTACTS, Inputs, Outputs
+from freguesia.plans import activity, campaigns, estimates, migration, tiers
 from freguesia.runtime import concurrently
 
 
@@ -32,7 +32,7 @@ def migration_by_city(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -
         lambda: _product_purchases(spark, data_dir),
         lambda: Inputs(spark, data_dir).customers(with_cities=True),
     )
-    return migration.progress_by_city(migration.migration_status(purchases), customers, as_of)
+    return migration.progress_by_city(purchases, customers, as_of)
 
 
 def migration_revenue_impact(
@@ -131,3 +131,20 @@ def tier_change_effect(
     inputs = Inputs(spark, data_dir)
     events = tiers.tier_events(inputs.loadable_snapshots())
     return tiers.tier_change_effect(inputs.traceable_purchases(), events, window_days, as_of)
+
+
+def campaign_effect(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = AS_OF,
+    window_days: int = campaigns.WINDOW_DAYS,
+    contacts: DataFrame | None = None,
+) -> DataFrame:
+    """Measure how many more customers return after each campaign, and spend, than in its control group.
+
+    ``contacts``, by default the table ``campaign_contacts``, has ``id_pessoa``, ``campaign``, ``arm`` and
+    ``contact_date``. One row per campaign, with both lifts, their standard errors and the extra revenue.
+    """
+    inputs = Inputs(spark, data_dir)
+    contacts = inputs.read(CONTACTS) if contacts is None else contacts
+    return campaigns.effects(contacts, inputs.traceable_purchases(), window_days, as_of)

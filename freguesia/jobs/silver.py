@@ -2,17 +2,32 @@
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freguesia.jobs.inputs import Inputs, Outputs
-from freguesia.plans import cities, customers, incremental, publishing, snapshots, transactions
+from freguesia.jobs.inputs import ERASURE_REQUESTS, Inputs, Outputs
+from freguesia.plans import (
+    cities,
+    customers,
+    erasure,
+    incremental,
+    publishing,
+    segment_history,
+    snapshots,
+    transactions,
+)
+from freguesia.runtime import concurrently, scratch_table, small_table
 
 # The delivery days on which the second and the third load begin.
 LOAD_STARTS = (date(2024, 1, 1), date(2024, 2, 1))
 
 
+def _history(inputs: Inputs) -> DataFrame:
+    return snapshots.version_history(inputs.loadable_snapshots(), customers.snapshot_dates(inputs.register))
+
+
 def silver_customers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the newest snapshot as one typed row per customer, quarantining null and conflicting ids.
 
@@ -59,10 +74,7 @@ def customer_history(spark: SparkSession, data_dir: str, out_dir: str | None = N
     A version ends when a value changes or the id is absent or quarantined. ``valid_to`` is exclusive, and
     null for the current version.
     """
-    inputs = Inputs(spark, data_dir)
-    days = customers.snapshot_dates(inputs.register)
-    history = snapshots.version_history(inputs.loadable_snapshots(), days)
-    return Outputs(spark, out_dir).table("customer_history").replace(history)
+    return Outputs(spark, out_dir).table(erasure.HISTORY.table).replace(_history(Inputs(spark, data_dir)))
 
 
 def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,8 +99,40 @@ def transactions_incremental_load(
 ) -> DataFrame:
     """Store deliveries load by load under their transaction month, and report how late rows came.
 
-    One row per load and month. A later run stores only the loads that have had new deliveries.
+    One row per load and month. A later run adds the new delivery days and rewrites nothing else.
     """
     table = incremental.MonthlyLedger(spark, Outputs(spark, out_dir).path("transactions_by_month"))
     table.catch_up(Inputs(spark, data_dir).ledger, load_starts)
     return table.lateness()
+
+
+def customer_erasure(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, requests: DataFrame | None = None
+) -> DataFrame:
+    """Erase customers from the stored snapshots, history, ledger and scores, keeping the revenue.
+
+    ``requests``, by default the table ``erasure_requests``, lists each ``id_pessoa``. Tables that the output
+    folder lacks are stored in full first. One row per table and month: what was erased and what is left.
+    Versions that earlier runs stored still hold the ids; they are listed in ``versions_to_remove``.
+    """
+    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir)
+    requests = inputs.read(ERASURE_REQUESTS) if requests is None else requests
+    requested = scratch_table(requests.select("id_pessoa").dropna().distinct())
+    sources = {
+        erasure.SNAPSHOTS: lambda: inputs.register,
+        erasure.HISTORY: lambda: _history(inputs),
+        erasure.LEDGER: lambda: transactions.silver(inputs.ledger),
+        erasure.SCORES: lambda: segment_history.monthly_history(inputs.traceable_purchases()),
+    }
+    tables = {holding: outputs.table(holding.table) for holding in sources}
+
+    def erase_from(holding: erasure.Holding) -> DataFrame:
+        if not tables[holding].exists():
+            tables[holding].replace(sources[holding]())
+        erasure.erase(tables[holding], holding, requested)
+        return erasure.remains(tables[holding], holding)
+
+    records = concurrently(spark, *(partial(erase_from, holding) for holding in tables))
+    older = small_table(spark, [(path,) for table in tables.values() for path in table.superseded()], "path string")
+    publishing.report_set_aside(outputs.table("versions_to_remove"), older, "Older versions with erased ids")
+    return outputs.table("erasure_record").replace(reduce(DataFrame.unionByName, records))

@@ -21,7 +21,12 @@ def names() -> list[str]:
     return sorted(_FILES)
 
 
-def statement(name: str) -> str:
-    """One self-contained statement that needs only the raw tables."""
-    template = Template(_FILES[name].read_text(encoding="utf-8"))
+def expanded(select: str) -> str:
+    """A SELECT with each ``$other`` written out, so that it needs only the raw tables."""
+    template = Template(select)
     return template.substitute({step: f"(\n{statement(step)})" for step in template.get_identifiers()})
+
+
+def statement(name: str) -> str:
+    """One self-contained statement."""
+    return expanded(_FILES[name].read_text(encoding="utf-8"))

@@ -8,6 +8,7 @@ WITH codes AS (
 )
 SELECT num_loja,
        (SELECT other.num_loja FROM codes other WHERE other.store = codes.store
-        ORDER BY other.n_rows DESC, other.num_loja LIMIT 1) AS standard_code,
+        ORDER BY if(regexp_full_match(other.num_loja, '\d+'), len(other.num_loja), 0) DESC,
+                 other.n_rows DESC, other.num_loja LIMIT 1) AS standard_code,
        n_rows, purchase_value
 FROM codes

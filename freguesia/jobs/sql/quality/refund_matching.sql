@@ -1,23 +1,29 @@
--- Walks through each buyer's days with a stock of purchases that are not refunded yet.
-WITH RECURSIVE counted AS (
-    SELECT id_pessoa, abs(valor_transacao) AS amount, data_transacao AS day,
-           count(*) FILTER (valor_transacao < 0) AS n_refunds, count(*) FILTER (valor_transacao > 0) AS n_bought
+-- Walks through each buyer's refunds of an amount, and gives each the oldest purchase that is still unused.
+WITH RECURSIVE entries AS MATERIALIZED (
+    SELECT id_pessoa, abs(valor_transacao) AS amount, data_transacao AS day, valor_transacao < 0 AS is_refund
     FROM $ledger_rows
-    WHERE id_pessoa IS NOT NULL AND data_transacao IS NOT NULL AND valor_transacao <> 0
-    GROUP BY ALL
-), days AS MATERIALIZED (
-    SELECT *, row_number() OVER (PARTITION BY id_pessoa, amount ORDER BY day) AS step
-    FROM counted
-    QUALIFY sum(n_refunds) OVER (PARTITION BY id_pessoa, amount) > 0
+    WHERE valor_transacao <> 0
+), numbered AS MATERIALIZED (
+    SELECT *, row_number() OVER (PARTITION BY id_pessoa, amount, is_refund ORDER BY day) AS n
+    FROM entries
+    WHERE id_pessoa IS NOT NULL AND day IS NOT NULL
 ), walk AS (
-    SELECT id_pessoa, amount, 0::BIGINT AS step, 0::BIGINT AS balance, NULL::DATE AS last_purchase_date
-    FROM days
-    WHERE step = 1
+    SELECT id_pessoa, amount, 0::BIGINT AS n, 0::BIGINT AS n_used, NULL::DATE AS day, NULL::DATE AS purchase_date
+    FROM numbered
+    WHERE is_refund AND n = 1
     UNION ALL
-    SELECT d.id_pessoa, d.amount, d.step, greatest(balance, 0) + n_bought - n_refunds,
-           if(n_bought > 0, day, last_purchase_date)
-    FROM walk w JOIN days d ON (d.id_pessoa, d.amount, d.step) = (w.id_pessoa, w.amount, w.step + 1)
+    SELECT r.id_pessoa, r.amount, r.n, coalesce(p.n, w.n_used), r.day, p.day
+    FROM walk w
+    JOIN numbered r ON r.is_refund AND r.id_pessoa = w.id_pessoa AND r.amount = w.amount AND r.n = w.n + 1
+    LEFT JOIN (FROM numbered WHERE NOT is_refund) p
+        ON p.id_pessoa = w.id_pessoa AND p.amount = w.amount AND p.n = w.n_used + 1 AND p.day <= r.day
+), refunds AS (
+    SELECT id_pessoa, day, amount, if(purchase_date IS NULL, 'no_purchase', 'matched') AS status, purchase_date
+    FROM walk
+    WHERE n > 0
+    UNION ALL
+    SELECT id_pessoa, day, amount, if(id_pessoa IS NULL, 'no_id', 'no_date'), NULL
+    FROM entries
+    WHERE is_refund AND (id_pessoa IS NULL OR day IS NULL)
 )
-SELECT id_pessoa, day AS refund_date, amount, n_refunds, greatest(-balance, 0) AS n_unmatched, last_purchase_date
-FROM days JOIN walk USING (id_pessoa, amount, step)
-WHERE n_refunds > 0
+SELECT id_pessoa, day AS refund_date, amount, status, purchase_date, count(*) AS n_refunds FROM refunds GROUP BY ALL

@@ -3,100 +3,116 @@
 For a live feed, call the functions of :mod:`freguesia.streaming` with a stream of your own.
 """
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 
 from freguesia.functions.rfv import STANDARD_RULES, RfvRules
 from freguesia.jobs.inputs import ARCHIVE, LEDGER, REGISTER, Inputs, Outputs
-from freguesia.runtime import checkpoint
+from freguesia.runtime import scratch_table
 from freguesia.sources.deliveries import unpack_archive
 from freguesia.streaming import files, ledger, register
-from freguesia.streaming.runner import REPLAY_BATCHES, replay
+from freguesia.streaming.runner import BATCH_ROWS, replay
 
 
-def _replay_ledger(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
-    return replay(spark, Inputs(spark, data_dir).path(LEDGER), ledger.SCHEMA, f"{folder}/replay")
+def _replay_ledger(spark: SparkSession, data_dir: str, folder: str, batch_rows: int) -> DataFrame:
+    return replay(spark, Inputs(spark, data_dir).path(LEDGER), ledger.SCHEMA, f"{folder}/replay", batch_rows)
 
 
 def _customer_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    return checkpoint(Inputs(spark, data_dir).customers().select("id_pessoa"))
+    return scratch_table(Inputs(spark, data_dir).customers().select("id_pessoa"))
 
 
-def stream_file_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_file_ingest(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_files: int = files.FILES_PER_BATCH
+) -> DataFrame:
     """Land and log files as they reach a drop folder, with running totals per delivery.
 
     One row per delivery day and dataset. An unreadable file is counted and does not stop the stream.
     """
     folder = Outputs(spark, out_dir).path("file_ingest")
     archive = Inputs(spark, data_dir).read(ARCHIVE)
-    files_per_batch = max(math.ceil(unpack_archive(archive, f"{folder}/drop") / REPLAY_BATCHES), 1)
+    files_per_batch = files.replay_batch_size(unpack_archive(archive, f"{folder}/drop"), batch_files)
     return files.ingest_files(spark, f"{folder}/drop", f"{folder}/landing", folder, files_per_batch).wait()
 
 
-def stream_silver_transactions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_silver_transactions(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_rows: int = BATCH_ROWS
+) -> DataFrame:
     """Append transactions to a silver table as they arrive, flagging those without a customer.
 
     The stored rows equal those of the batch load, with ``is_orphan`` added.
     """
     folder = Outputs(spark, out_dir).path("live_transactions")
-    raw = _replay_ledger(spark, data_dir, folder)
+    raw = _replay_ledger(spark, data_dir, folder, batch_rows)
     return ledger.silver_transactions(raw, _customer_ids(spark, data_dir), folder).wait()
 
 
-def stream_customer_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_customer_upsert(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_rows: int = BATCH_ROWS
+) -> DataFrame:
     """Keep one current row per customer while snapshot rows arrive in any order.
 
     An id whose newest rows disagree is ``in_conflict`` and has no values. Rows without an id are set aside.
     """
     inputs, folder = Inputs(spark, data_dir), Outputs(spark, out_dir).path("live_customers")
-    raw = replay(spark, inputs.path(REGISTER), register.SCHEMA, f"{folder}/replay")
+    raw = replay(spark, inputs.path(REGISTER), register.SCHEMA, f"{folder}/replay", batch_rows)
     return register.current_customers(raw, inputs.city_dictionary, folder).wait()
 
 
 def stream_rfv_segments(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: RfvRules = STANDARD_RULES
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    rules: RfvRules = STANDARD_RULES,
+    batch_rows: int = BATCH_ROWS,
 ) -> DataFrame:
     """Keep every buyer's scores and segment current as transactions arrive.
 
     One row per id with a purchase, registered or not. No row is too late to count.
     """
     folder = Outputs(spark, out_dir).path("live_segments")
-    return ledger.rfv_segments(_replay_ledger(spark, data_dir, folder), folder, rules).wait()
+    return ledger.rfv_segments(_replay_ledger(spark, data_dir, folder, batch_rows), folder, rules).wait()
 
 
-def stream_daily_product_sales(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_daily_product_sales(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_rows: int = BATCH_ROWS
+) -> DataFrame:
     """Keep daily sales per product, with rows over a week late booked as corrections.
 
     One row per transaction day and product group, with separate totals for on-time and late rows.
     """
     folder = Outputs(spark, out_dir).path("live_daily_sales")
-    return ledger.daily_product_sales(_replay_ledger(spark, data_dir, folder), folder).wait()
+    return ledger.daily_product_sales(_replay_ledger(spark, data_dir, folder, batch_rows), folder).wait()
 
 
-def stream_drop_resends(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_drop_resends(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_rows: int = BATCH_ROWS
+) -> DataFrame:
     """Pass each transaction on once, dropping copies from the same or a later delivery.
 
     Rows are compared as cleaned text, so two truly identical sales also count as one.
     """
     folder = Outputs(spark, out_dir).path("live_unique_transactions")
-    return ledger.drop_resends(_replay_ledger(spark, data_dir, folder), folder).wait()
+    return ledger.drop_resends(_replay_ledger(spark, data_dir, folder, batch_rows), folder).wait()
 
 
-def stream_activity_spells(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_activity_spells(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_rows: int = BATCH_ROWS
+) -> DataFrame:
     """Keep each buyer's spells of activity, so that lapses and comebacks show as they happen.
 
     One row per buyer and spell. A gap of more than 60 days ends a spell; a late purchase may join two.
     """
     folder = Outputs(spark, out_dir).path("live_spells")
-    return ledger.activity_spells(_replay_ledger(spark, data_dir, folder), folder).wait()
+    return ledger.activity_spells(_replay_ledger(spark, data_dir, folder, batch_rows), folder).wait()
 
 
-def stream_quality_monitor(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_quality_monitor(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_rows: int = BATCH_ROWS
+) -> DataFrame:
     """Keep one record of nulls, refunds, future dates and orphans per delivery day.
 
     The counts may overlap. Empty rows are counted on their own and in no other count.
     """
     folder = Outputs(spark, out_dir).path("live_quality")
-    raw = _replay_ledger(spark, data_dir, folder)
+    raw = _replay_ledger(spark, data_dir, folder, batch_rows)
     return ledger.quality_monitor(raw, _customer_ids(spark, data_dir), folder).wait()

@@ -35,6 +35,17 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
 
 
+def rows_for(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The rows of a large ``stored`` table whose key is in ``batch``.
+
+    The batch's keys are measured. Within the broadcast budget they filter the table where it is read, so
+    only the rows that are asked for get shuffled.
+    """
+    keys = Lookup(count_by(batch, key), key)
+    wanted = keys.table.select(key)
+    return stored.join(F.broadcast(wanted) if keys.n_bytes <= keys.broadcast_bytes else wanted, key, "left_semi")
+
+
 def _row_bytes(df: DataFrame) -> Column:
     texts = [name for name, kind in df.dtypes if kind in ("string", "binary")]
     lengths = (F.coalesce(F.octet_length(name), F.lit(0)) for name in texts)

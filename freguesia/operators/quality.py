@@ -32,12 +32,6 @@ def flag_orphans(children: DataFrame, parents: DataFrame, key: str) -> DataFrame
     return children.join(known, key, "left").fillna({"is_orphan": True})
 
 
-def count_orphans(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
-    """One row with ``n_orphans``: the rows whose key is null or not in ``parents``."""
-    orphans = flag_orphans(count_by(children, key), parents, key).where("is_orphan")
-    return orphans.agg(sum_counts("n_rows").alias("n_orphans"))
-
-
 def check_ranges(df: DataFrame, bounds: Mapping[str, tuple[Any, Any]]) -> DataFrame:
     """Per column, in one pass: how many values are null, below, above and inside inclusive bounds."""
     checks = [

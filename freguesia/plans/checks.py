@@ -3,17 +3,19 @@
 from collections.abc import Mapping, Sequence
 from datetime import date
 from decimal import Decimal
+from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from freguesia.functions.coercion import to_money
-from freguesia.functions.measures import MONEY_TOTAL, sum_money
+from freguesia.functions.measures import MONEY_TOTAL, sum_counts, sum_money
 from freguesia.functions.rfv import AS_OF
 from freguesia.operators import quality
 from freguesia.operators.cleaning import clean_columns
 from freguesia.operators.keys import repeated_keys
-from freguesia.operators.lookup import count_by
+from freguesia.operators.lookup import count_by, join_null_safe
 from freguesia.plans import customers as register
 from freguesia.plans import transactions as ledger
 
@@ -21,7 +23,8 @@ from freguesia.plans import transactions as ledger
 FIRST_SALE, FIRST_TIER_CHANGE = date(2022, 1, 1), date(2018, 1, 1)
 AMOUNT_BOUNDS, TIER_BOUNDS = (Decimal("0.01"), Decimal("10000.00")), (1, 5)
 
-CUBE_KEY, PIVOT_KEY = ("id_pessoa", "produto"), ("id_pessoa",)
+RFV_CUBE, VOLUME_PIVOT = "rfv_cube", "customer_volume_pivot"
+GOLD_KEYS = {RFV_CUBE: ("id_pessoa", "produto"), VOLUME_PIVOT: ("id_pessoa",)}
 
 
 def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -135,55 +138,82 @@ def reconcile_layers(raw_ledger: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
-def _gold_table_checks(
-    name: str, table: DataFrame, key: Sequence[str], total: Column, digital: Column, voucher: Column
-) -> DataFrame:
-    counts = {
-        "cubo_rows": F.count("*"),
-        "n_id_pessoa_null": quality.count_nulls("id_pessoa"),
-        "n_cidade_null": quality.count_nulls("cidade"),
-        "n_nivel_null": quality.count_nulls("nivel_cliente"),
-        "neg_total": quality.count_negatives(total),
-        "neg_recarga": quality.count_negatives(digital),
-        "neg_pre_pago": quality.count_negatives(voucher),
-    }
-    n_repeated = repeated_keys(table, *key).agg(F.count("*")).scalar()
-    return table.agg(*(count.alias(label) for label, count in counts.items())).select(
-        F.lit(name).alias("gold_table"), n_repeated.alias("n_repeated_keys"), "*"
+class GoldInputs(NamedTuple):
+    """What the gold tables are checked against: the silver customers, and the ledger's ``n_rows`` per id."""
+
+    customers: DataFrame
+    accounts: DataFrame
+    products: Sequence[str] = ledger.PRODUCTS
+
+
+def _volumes(table: str, products: Sequence[str]) -> list[Column]:
+    """A gold table's overall, voucher and digital value."""
+    if table == VOLUME_PIVOT:
+        return [F.col(name) for name in ("volume_total", "volume_pre_pago", "volume_recarga")]
+    names = ledger.voucher_and_digital(products)
+    return [F.col("valor_total_geral"), *(F.when(F.col("produto") == n, F.col("valor_total_prod")) for n in names)]
+
+
+def gold_sanity(tables: Mapping[str, DataFrame], repeated: DataFrame, silver: GoldInputs) -> DataFrame:
+    """Row counts, repeated keys, nulls, negative volumes and orphans, one row per gold table.
+
+    ``repeated`` are the tables' :func:`repeated_gold_keys`.
+    """
+
+    def measured(name: str) -> DataFrame:
+        total, voucher, digital = _volumes(name, silver.products)
+        counts = {
+            "cubo_rows": F.count("*"),
+            "n_id_pessoa_null": quality.count_nulls("id_pessoa"),
+            "n_cidade_null": quality.count_nulls("cidade"),
+            "n_nivel_null": quality.count_nulls("nivel_cliente"),
+            "neg_total": quality.count_negatives(total),
+            "neg_recarga": quality.count_negatives(digital),
+            "neg_pre_pago": quality.count_negatives(voucher),
+        }
+        n_repeated = repeated.agg(F.count_if(F.col("gold_table") == name)).scalar()
+        counted = tables[name].agg(*(count.alias(label) for label, count in counts.items()))
+        return counted.withColumns({"gold_table": F.lit(name), "n_repeated_keys": n_repeated})
+
+    accounts = quality.flag_orphans(silver.accounts, silver.customers, "id_pessoa")
+    return reduce(DataFrame.unionByName, map(measured, tables)).select(
+        "gold_table",
+        "cubo_rows",
+        silver.customers.agg(F.count("*")).scalar().alias("clientes_rows"),
+        "n_repeated_keys",
+        "n_id_pessoa_null",
+        "n_cidade_null",
+        "n_nivel_null",
+        "neg_total",
+        "neg_recarga",
+        "neg_pre_pago",
+        accounts.agg(sum_counts("n_rows", F.col("is_orphan"))).scalar().alias("transacoes_orfas"),
     )
 
 
-def gold_sanity(
-    cube: DataFrame, pivot: DataFrame, customers: DataFrame, transactions: DataFrame
-) -> DataFrame:
-    """Row counts, repeated keys, nulls, negative volumes and orphans, one row per gold table."""
+def repeated_gold_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The keys that are on more than one row of a gold table, with their counts."""
+    found = (repeated_keys(rows, *GOLD_KEYS[n]).select(F.lit(n).alias("gold_table"), "*") for n, rows in tables.items())
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), found)
 
-    def cube_value(product: str) -> Column:
-        return F.when(F.col("produto") == product, F.col("valor_total_prod"))
 
-    cube_volumes = F.col("valor_total_geral"), cube_value(ledger.DIGITAL), cube_value(ledger.VOUCHER)
-    pivot_volumes = map(F.col, ("volume_total", "volume_recarga", "volume_pre_pago"))
-    return (
-        _gold_table_checks("rfv_cube", cube, CUBE_KEY, *cube_volumes)
-        .unionByName(_gold_table_checks("customer_volume_pivot", pivot, PIVOT_KEY, *pivot_volumes))
-        .select(
-            "gold_table",
-            "cubo_rows",
-            customers.agg(F.count("*")).scalar().alias("clientes_rows"),
-            "n_repeated_keys",
-            "n_id_pessoa_null",
-            "n_cidade_null",
-            "n_nivel_null",
-            "neg_total",
-            "neg_recarga",
-            "neg_pre_pago",
-            quality.count_orphans(transactions, customers, "id_pessoa").scalar().alias("transacoes_orfas"),
-        )
+def cube_differences(stored: DataFrame, true: DataFrame) -> DataFrame:
+    """One row per key and finding: 'missing', 'unexpected', 'repeated', or 'stale' with its wrong columns."""
+    key = GOLD_KEYS[RFV_CUBE]
+    values = [name for name in true.columns if name not in key]
+    expected = true.select(*key, F.struct(*values).alias("expected"))
+    compared = join_null_safe(count_by(stored, *true.columns), expected, key, "left")
+    is_expected = F.col("expected").isNotNull()
+    keys = compared.groupBy(*key).agg(
+        F.sum("n_rows").alias("n_stored"),
+        F.bool_or(is_expected).alias("is_expected"),
+        *(F.bool_or(is_expected & ~F.col(n).eqNullSafe(F.col("expected")[n])).alias(n) for n in values),
     )
-
-
-def repeated_gold_keys(cube: DataFrame, pivot: DataFrame) -> DataFrame:
-    """The keys behind ``n_repeated_keys`` of :func:`gold_sanity`, with their counts."""
-    in_cube = repeated_keys(cube, *CUBE_KEY).select(F.lit("rfv_cube").alias("gold_table"), "*")
-    in_pivot = repeated_keys(pivot, *PIVOT_KEY).withColumn("gold_table", F.lit("customer_volume_pivot"))
-    return in_cube.unionByName(in_pivot, allowMissingColumns=True)
+    wrong_columns = F.concat_ws(",", *(F.when(F.col(name), name) for name in values))
+    findings = {"unexpected": ~F.col("is_expected"), "repeated": F.col("n_stored") > 1, "stale": wrong_columns != ""}
+    found = F.explode(F.array_compact(F.array(*(F.when(holds, name) for name, holds in findings.items()))))
+    faulty = keys.withColumn("finding", found).select(
+        *key, "finding", "n_stored", F.when(F.col("finding") == "stale", wrong_columns).alias("wrong_columns")
+    )
+    absent = join_null_safe(true.select(*key), stored.select(*key).distinct(), key, "left_anti")
+    return faulty.union(absent.select(*key, F.lit("missing"), F.lit(0), F.lit(None)))

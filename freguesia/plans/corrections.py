@@ -34,27 +34,65 @@ def recoverable_amounts(cleaned_ledger: DataFrame) -> DataFrame:
     )
 
 
-def match_refunds(transactions: DataFrame) -> DataFrame:
-    """Per buyer, amount and day: the refunds, and how many have no purchase of that amount to undo.
-
-    ``transactions`` all have an id and a date. A purchase can be undone once, on its day or later. No
-    refund is paired with a purchase: those left over so far are the highest excess of refunds over
-    purchases so far. The window has one row per day.
-    """
-    amount = F.col("valor_transacao")
-    in_time = Window.partitionBy("id_pessoa", "amount").orderBy("refund_date")
+def _refund_balances(transactions: DataFrame) -> DataFrame:
+    """Per buyer, amount and day: the purchases and the matched refunds so far, and the day's other refunds."""
+    amount, in_time = F.col("valor_transacao"), Window.partitionBy("id_pessoa", "amount").orderBy("day")
+    is_traceable = F.col("id_pessoa").isNotNull() & F.col("day").isNotNull()
+    # The refunds that are left over so far are the highest excess of refunds over purchases so far.
+    left_over = F.greatest(F.max(F.col("refunded") - F.col("bought")).over(in_time), F.lit(0))
+    newly_left_over = F.col("left_over") - F.lag("left_over", default=0).over(in_time)
     return (
         transactions.where(amount != 0)
-        .groupBy("id_pessoa", F.abs(amount).alias("amount"), F.col("data_transacao").alias("refund_date"))
+        .groupBy("id_pessoa", F.abs(amount).alias("amount"), F.col("data_transacao").alias("day"))
         .agg(F.count_if(amount < 0).alias("n_refunds"), F.count_if(amount > 0).alias("n_purchases"))
         .withColumns({
-            "excess": F.sum(F.col("n_refunds") - F.col("n_purchases")).over(in_time),
-            "last_purchase_date": F.max(F.when(F.col("n_purchases") > 0, F.col("refund_date"))).over(in_time),
+            total: F.sum(F.when(is_traceable, F.col(count)).otherwise(0)).over(in_time)
+            for total, count in (("bought", "n_purchases"), ("refunded", "n_refunds"))
+        })
+        .withColumn("left_over", left_over)
+        .withColumns({
+            "matched": F.col("refunded") - F.col("left_over"),
+            "n_unmatched": F.when(is_traceable, newly_left_over).otherwise(F.col("n_refunds")),
         })
-        .withColumn("left_over", F.greatest(F.max("excess").over(in_time), F.lit(0)))
-        .withColumn("n_unmatched", F.col("left_over") - F.lag("left_over", default=0).over(in_time))
-        .where(F.col("n_refunds") > 0)
-        .select("id_pessoa", "refund_date", "amount", "n_refunds", "n_unmatched", "last_purchase_date")
+    )
+
+
+def match_refunds(transactions: DataFrame) -> DataFrame:
+    """All refunds by buyer, day and amount, with the ``purchase_date`` that they undo or why there is none.
+
+    A refund uses up the buyer's oldest unused purchase of that amount, from its own day or earlier. The
+    ``status`` is 'matched', 'no_purchase', 'no_id' or 'no_date'.
+
+    The n-th matched refund belongs to the n-th purchase. So both running counts are laid on one line, and
+    each stretch between two marks pairs the next refund day with the next purchase day. No rows are joined,
+    and a window has three rows per day at most.
+    """
+    day, nothing = F.col("day"), F.lit(None)
+    marks = F.stack(
+        F.lit(3),
+        *("bought", nothing, day, nothing),
+        *("matched", day, nothing, nothing),
+        *(nothing, day, nothing, "n_unmatched"),
+    ).alias("mark", "refund_date", "purchase_date", "n_refunds")
+    line = Window.partitionBy("id_pessoa", "amount")
+    from_here_on, on_line = line.orderBy(F.desc_nulls_last("mark")), F.col("mark").isNotNull()
+    stretch = F.col("mark") - F.coalesce(F.lead("mark").over(from_here_on), F.lit(0))
+    next_days = {
+        name: F.when(on_line, F.min(name).over(from_here_on)).otherwise(F.col(name))
+        for name in ("refund_date", "purchase_date")
+    }
+    status = (
+        F.when(F.col("id_pessoa").isNull(), "no_id")
+        .when(F.col("refund_date").isNull(), "no_date")
+        .when(on_line, "matched")
+        .otherwise("no_purchase")
+    )
+    return (
+        _refund_balances(transactions)
+        .select("id_pessoa", "amount", marks)
+        .withColumns(next_days | {"n_refunds": F.coalesce("n_refunds", stretch)})
+        .where((F.col("n_refunds") > 0) & (F.col("refund_date").isNotNull() | ~on_line))
+        .select("id_pessoa", "refund_date", "amount", status.alias("status"), "purchase_date", "n_refunds")
     )
 
 

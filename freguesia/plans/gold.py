@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from freguesia.functions.coercion import MONEY, TIER
 from freguesia.functions.rfv import STANDARD_RULES, RfvRules
 from freguesia.operators.lookup import Lookup, hot_keys
-from freguesia.plans.transactions import DIGITAL, VOUCHER, with_product
+from freguesia.plans.transactions import PRODUCTS, is_purchase, voucher_and_digital, with_product
 from freguesia.runtime import scratch_table
 
 
@@ -43,7 +43,6 @@ _SCORE_TYPES = ScoreColumns("int", "bigint", MONEY, "int", "int", "int", "int",
 CUBE_SCHEMA = f"id_pessoa bigint, cidade string, nivel_cliente {TIER}, produto string, " + ", ".join(
     f"{name} {kind}" for names in (PER_PRODUCT, OVERALL) for name, kind in zip(names, _SCORE_TYPES)
 )
-PRODUCT_VOLUMES = {"volume_recarga": DIGITAL, "volume_pre_pago": VOUCHER}
 
 # The three measures behind the scores, and how partial results of each are combined.
 MEASURES = {"last_date": F.max, "n_purchases": F.sum, "purchase_value": F.sum}
@@ -117,6 +116,29 @@ def by_product(purchases: DataFrame, product_mapping: Lookup) -> Breakdown:
     return Breakdown.of(measures, most_per_account=product_mapping.n_keys)
 
 
+def summarize(transactions: DataFrame, product: str) -> DataFrame:
+    """A stored table with the ``n_rows`` of any amount, and the measures of the purchases, per id and product."""
+    return scratch_table(
+        transactions.groupBy("id_pessoa", product).agg(
+            F.count("*").alias("n_rows"),
+            F.max(F.when(is_purchase(), F.col("data_transacao"))).alias("last_date"),
+            F.count_if(is_purchase()).alias("n_purchases"),
+            F.sum(F.when(is_purchase(), F.col("valor_transacao"))).alias("purchase_value"),
+        )
+    )
+
+
+def split_summary(summary: DataFrame, n_products: int | None = None) -> tuple[DataFrame, Breakdown]:
+    """From a :func:`summarize` with standard products: the rows per id, and the measures per buyer and product."""
+    measures = (
+        summary.where(F.col("id_pessoa").isNotNull() & (F.col("n_purchases") > 0))
+        .groupBy("id_pessoa", F.col("produto_padronizado").alias("produto"))
+        .agg(*(fold(name).alias(name) for name, fold in MEASURES.items()))
+    )
+    accounts = summary.groupBy("id_pessoa").agg(F.sum("n_rows").alias("n_rows"))
+    return accounts, Breakdown.of(measures, most_per_account=n_products)
+
+
 def score(measures: DataFrame, names: ScoreColumns, rules: RfvRules = STANDARD_RULES) -> DataFrame:
     """Add one level of scores. Missing counts and values are 0; a missing recency stays null."""
     return (
@@ -167,12 +189,11 @@ def score_customers(
     return score(rows, OVERALL, rules).drop(*MEASURES)
 
 
-def volume_pivot(customers: DataFrame, products: Breakdown) -> DataFrame:
+def volume_pivot(customers: DataFrame, products: Breakdown, names: Sequence[str] = PRODUCTS) -> DataFrame:
     """One row per customer with the total volume and one volume column per product."""
     value = F.col("purchase_value")
-    volumes = {"volume_total": value} | {
-        name: F.when(F.col("produto") == product, value) for name, product in PRODUCT_VOLUMES.items()
-    }
+    voucher, digital = (F.when(F.col("produto") == name, value) for name in voucher_and_digital(names))
+    volumes = {"volume_total": value, "volume_recarga": digital, "volume_pre_pago": voucher}
     per_buyer = products.measures.groupBy("id_pessoa").agg(
         *(F.sum(volume).alias(name) for name, volume in volumes.items())
     )

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from freguesia.functions.text import strip
 from freguesia.runtime import checkpoint
+from freguesia.sources.deliveries import describe_paths
+from freguesia.sources.hadoop import Folder
 
 RECORD_SCHEMA = """
     dataset string, source_file string, bronze_path string, ingest_ts string, encoding string,
-    sha256 string,
+    sha256 string, route string,
     profile struct<
         n_rows: bigint, n_cols: int, columns: array<string>,
         nulls_pct_by_col: map<string, decimal(36,30)>
@@ -30,6 +32,8 @@ _UTC_INSTANT = r"^(?!0000)\d{4}-\d\d-\d\dT(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.
 
 def read_lines(spark: SparkSession, log_dir: str) -> DataFrame:
     """The lines of a log file or folder as ``line_id`` and ``line_text``."""
+    if not Folder(spark, log_dir).exists():
+        raise FileNotFoundError(f"Nothing has been logged in {log_dir} yet.")
     lines = spark.read.text(log_dir)
     numbered = lines.select(F.monotonically_increasing_id(), "value").toDF("line_id", "line_text")
     return checkpoint(numbered)
@@ -70,9 +74,11 @@ def parse_lines(lines: DataFrame) -> DataFrame:
             "record.bronze_path",
             instant.alias("ingest_ts"),
             F.substring(stamp, 1, 10).alias("utc_day"),
+            "record.route",
             "record.encoding",
             "record.sha256",
             "record.profile.*",
+            (_has_text(json, "bronze_path") & _has_text(json, "sha256")).alias("names_a_copy"),
             F.when(~F.col("is_valid"), F.col("line_text")).alias("broken_text"),
         )
     )
@@ -129,15 +135,45 @@ def drift_alerts(parsed: DataFrame) -> DataFrame:
 def missed_runs(parsed: DataFrame, every_days: int = RUN_EVERY_DAYS) -> DataFrame:
     """One row per stretch in which a file was due but not logged; a run skips what is not delivered.
 
-    ``next_run`` is null for a file that has not come back by the last day of the log.
+    ``next_run`` is null for a file that has not come back by the last day of the log, although it was
+    due by then.
     """
     days = parsed.where("is_valid").select("source_file", F.col("utc_day").cast("date").alias("last_run"))
-    next_due = F.date_add(days.agg(F.max("last_run")).scalar(), every_days)
+    last_logged = days.agg(F.max("last_run")).scalar()
     in_time = Window.partitionBy("source_file").orderBy("last_run")
-    periods = F.round(F.datediff(F.coalesce("next_run", next_due), "last_run") / every_days)
+    between_runs = F.round(F.datediff("next_run", "last_run") / every_days) - 1
+    overdue = F.floor(F.datediff(last_logged, "last_run") / every_days)
     return (
         days.distinct()
         .withColumn("next_run", F.lead("last_run").over(in_time))
-        .withColumn("n_missed", periods.cast("int") - 1)
+        .withColumn("n_missed", F.coalesce(between_runs, overdue).cast("int"))
         .where(F.col("n_missed") > 0)
     )
+
+
+def catalog(parsed: DataFrame, landing_dir: str) -> DataFrame:
+    """One row per logged file of a landing folder, beside what changed since its source's previous delivery.
+
+    A source is a dataset and a file name. Of its records of one day the last counts, which bounds its window.
+    """
+    logged = F.struct("route", "sha256", "encoding", "n_rows", F.array_join("columns", "|").alias("header_names"))
+    copies = parsed.where("is_valid").select(
+        F.col("bronze_path").alias("path"), "ingest_ts", "line_id", logged.alias("logged")
+    )
+    deliveries = Window.partitionBy("dataset", "file_name").orderBy("ingest_date")
+
+    def previous(column: str) -> Column:
+        return F.lag(column).over(deliveries)
+
+    return (
+        describe_paths(copies, Folder(parsed.sparkSession, landing_dir).uri, today=None)
+        .groupBy("ingest_date", "dataset", "file_name")
+        .agg(F.max_by("logged", F.struct("ingest_ts", "file_id", "line_id")).alias("logged"))
+        .select("ingest_date", "dataset", "file_name", "logged.*")
+        .withColumns({
+            "previous_date": previous("ingest_date"),
+            "row_change": F.col("n_rows") - previous("n_rows"),
+            "same_bytes": F.col("sha256") == previous("sha256"),
+            "same_header": F.col("header_names") == previous("header_names"),
+        })
+    )

@@ -6,31 +6,43 @@ import logging
 from collections.abc import Collection, Iterator
 from dataclasses import replace
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from freguesia.operators.expand import expand_rows
-from freguesia.runtime import checkpoint, checkpoint_measured, parallelism
+from freguesia.runtime import checkpoint, checkpoint_measured
 from freguesia.sources.blobs import file_exists, read_blocks, write_file
 from freguesia.sources.csv_files import FileSet, profile_files, read_pieces
+from freguesia.sources.csv_layout import PIECE_BYTES, CutFinder, block_size, store_ranges
 from freguesia.sources.deliveries import RECORD_SUFFIX
 from freguesia.sources.hadoop import Folder
 
 logger = logging.getLogger(__name__)
 
+BATCH, STREAM = "batch", "stream"
 
-def _copy(source: str, target: str) -> Iterator[tuple[str, int]]:
-    """Copy a file of any size in bounded memory; yields the checksum and size of what was written."""
+
+def _copy(source: str, target: str, listed_bytes: int, piece_bytes: int) -> Iterator[tuple[str, int]]:
+    """Copy a file of any size in bounded memory; yields the checksum and size of what was written.
+
+    The same pass finds where a large file can be cut, so no task has to read all of it again.
+    """
     digest, sizes = hashlib.sha256(), []
+    cuts = CutFinder() if listed_bytes > piece_bytes else None
 
-    def hashed_blocks() -> Iterator[bytes]:
-        for block in read_blocks(source):
+    def observed_blocks() -> Iterator[bytes]:
+        for block in read_blocks(source, block_size(piece_bytes)):
             digest.update(block)
             sizes.append(len(block))
+            if cuts:
+                cuts.feed(block)
             yield block
 
-    write_file(target, hashed_blocks())
+    write_file(target, observed_blocks())
+    if cuts:
+        store_ranges(target, piece_bytes, cuts.ranges())
     yield digest.hexdigest(), sum(sizes)
 
 
@@ -42,7 +54,7 @@ def _write_record(bronze_path: str, record: str | None, problem: str | None) ->
     yield (record is not None,)
 
 
-def _record(now: datetime) -> Column:
+def _record(now: datetime, route: str) -> Column:
     """The JSON record of a profiled file. Of columns with the same name, the first gives the share."""
     names = F.col("columns.raw_name")
     firsts = F.filter("columns", lambda c: F.array_position(names, c["raw_name"]) == c["column_no"])
@@ -59,6 +71,7 @@ def _record(now: datetime) -> Column:
             "source_file",
             "bronze_path",
             instant.alias("ingest_ts"),
+            F.lit(route).alias("route"),
             "encoding",
             "sha256",
             profile.alias("profile"),
@@ -67,7 +80,12 @@ def _record(now: datetime) -> Column:
 
 
 def land(
-    deliveries: DataFrame, landing_dir: str, now: datetime, expected: Collection[str] = ()
+    deliveries: DataFrame,
+    landing_dir: str,
+    now: datetime,
+    expected: Collection[str] = (),
+    route: str = BATCH,
+    piece_bytes: int = PIECE_BYTES,
 ) -> DataFrame:
     """Copy the listed files under their day and dataset, and return one manifest row per file.
 
@@ -79,20 +97,19 @@ def land(
     delivered = FileSet.of(deliveries)
     target = F.concat(F.lit(f"{landing_uri}/ingest_date="), "ingest_date", F.lit("/"), "relative_path")
     moves = delivered.files.withColumnRenamed("path", "source_file").withColumn("path", target)
-    moves = delivered.spread(moves.drop("n_bytes"))
-    copies = checkpoint(
-        expand_rows(moves, _copy, ["source_file", "path"], "sha256 string, n_bytes bigint")
-    )
+    moves = delivered.spread(moves.withColumnRenamed("n_bytes", "listed_bytes"))
+    copy, arguments = partial(_copy, piece_bytes=piece_bytes), ["source_file", "path", "listed_bytes"]
+    copies = checkpoint(expand_rows(moves, copy, arguments, "sha256 string, n_bytes bigint"))
 
     described = (
-        copies.join(profile_files(read_pieces(replace(delivered, files=copies))), "file_id")
+        copies.join(profile_files(read_pieces(replace(delivered, files=copies), piece_bytes)), "file_id")
         .withColumnRenamed("path", "bronze_path")
         .withColumns({
-            "record": F.when(F.col("problem").isNull(), _record(now)),
+            "record": F.when(F.col("problem").isNull(), _record(now, route)),
             "n_cols": F.array_size("columns"),
             "header_names": F.array_join("columns.raw_name", "|"),
         })
-        .drop("columns", "relative_path")
+        .drop("columns", "relative_path", "listed_bytes")
     )
     recorded = expand_rows(
         delivered.spread(described), _write_record, ["bronze_path", "record", "problem"], "readable boolean"
@@ -114,31 +131,3 @@ def land(
 def append_to_log(manifest: DataFrame, log_dir: str) -> None:
     """Add the records of a manifest to the JSON-lines ingest log. A rerun is logged again."""
     manifest.where("readable").select("record").write.mode("append").text(log_dir)
-
-
-def _current_checksum(path: str) -> Iterator[tuple[str | None]]:
-    digest = hashlib.sha256()
-    try:
-        for block in read_blocks(path):
-            digest.update(block)
-    except FileNotFoundError:
-        yield (None,)
-    else:
-        yield (digest.hexdigest(),)
-
-
-def verify_copies(log_records: DataFrame) -> DataFrame:
-    """Hash each logged copy again: its ``status`` is 'intact', 'altered' or 'missing'.
-
-    A copy that was landed more than once is held against its latest record.
-    """
-    logged = (
-        log_records.where(F.col("bronze_path").isNotNull())
-        .groupBy("bronze_path")
-        .agg(F.max_by("sha256", "ingest_ts").alias("logged_sha256"))
-        .repartition(parallelism(log_records.sparkSession))
-    )
-    found = F.col("found_sha256")
-    status = F.when(found.isNull(), "missing").when(found == F.col("logged_sha256"), "intact")
-    hashed = expand_rows(logged, _current_checksum, ["bronze_path"], "found_sha256 string")
-    return hashed.withColumn("status", status.otherwise("altered"))

@@ -40,11 +40,12 @@ def migration_status(purchases: DataFrame) -> DataFrame:
     return per_buyer.withColumn("status", status)
 
 
-def progress_by_city(status: DataFrame, customers: DataFrame, as_of: date = AS_OF) -> DataFrame:
+def progress_by_city(purchases: DataFrame, customers: DataFrame, as_of: date = AS_OF) -> DataFrame:
     """Per city and tier: how many voucher buyers have adopted, and how many can still be won over.
 
-    ``status`` is a :func:`migration_status`. Prospects have bought only the voucher, and did so lately.
+    Purchases after ``as_of`` play no part. Prospects have bought only the voucher, and did so lately.
     """
+    status = migration_status(purchases.where(F.col("data_transacao") <= F.lit(as_of)))
     adopted = F.col("status") != "vale_only"
     is_prospect = ~adopted & (F.datediff(F.lit(as_of), "last_vale") <= PROSPECT_DAYS)
     return (

@@ -1,7 +1,7 @@
 """Writing each layer's tables and reports. Every table is replaced all at once or not at all."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Collection, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, Observation
@@ -12,6 +12,7 @@ from freguesia.operators.keys import require_primary_key
 from freguesia.operators.lookup import Lookup
 from freguesia.operators.matching import MATCH_THRESHOLD
 from freguesia.plans import checks, cities, customers, gold, transactions
+from freguesia.plans.checks import RFV_CUBE, VOLUME_PIVOT
 from freguesia.runtime import concurrently
 from freguesia.sources.tables import Table
 
@@ -19,7 +20,6 @@ logger = logging.getLogger(__name__)
 
 SILVER_CUSTOMERS, SILVER_TRANSACTIONS = "silver_customers", "silver_transactions"
 QUARANTINE = "quarantined_customers"
-RFV_CUBE, VOLUME_PIVOT = "rfv_cube", "customer_volume_pivot"
 SANITY_CHECKS, REPEATED_KEYS = "sanity_checks", "repeated_keys"
 
 _LOGGED_ROWS = 20
@@ -87,34 +87,27 @@ def load_silver_customers(silver_dir: str, typed_snapshot: DataFrame, city_mappi
 
 
 def build_gold(
-    gold_dir: str, customer_rows: DataFrame, products: gold.Breakdown, rules: RfvRules = STANDARD_RULES
-) -> list[DataFrame]:
-    """Replace the cube and the volume table and return them. Both inputs are read twice."""
+    gold_dir: str,
+    customer_rows: DataFrame,
+    products: gold.Breakdown,
+    rules: RfvRules = STANDARD_RULES,
+    product_names: Sequence[str] = transactions.PRODUCTS,
+    only: Collection[str] = tuple(checks.GOLD_KEYS),
+) -> None:
+    """Replace the cube and the volume table, or ``only`` one of them. Both inputs are read for each."""
     spark = customer_rows.sparkSession
     tables = {
         RFV_CUBE: gold.rfv_cube(customer_rows, products, rules),
-        VOLUME_PIVOT: gold.volume_pivot(customer_rows, products),
+        VOLUME_PIVOT: gold.volume_pivot(customer_rows, products, product_names),
     }
-    writes = (partial(Table(spark, f"{gold_dir}/{name}").replace, rows) for name, rows in tables.items())
-    return concurrently(spark, *writes)
+    concurrently(spark, *(partial(Table(spark, f"{gold_dir}/{name}").replace, tables[name]) for name in only))
 
 
-def check_gold(
-    gold_dir: str, cube: DataFrame, pivot: DataFrame, customer_rows: DataFrame, ledger: DataFrame
-) -> DataFrame:
-    """Run the sanity checks, keep their results and any repeated keys, and return the results."""
-    spark = cube.sparkSession
-    results, _ = concurrently(
-        spark,
-        lambda: report(
-            Table(spark, f"{gold_dir}/{SANITY_CHECKS}"),
-            checks.gold_sanity(cube, pivot, customer_rows, ledger),
-            "Sanity checks",
-        ),
-        lambda: report(
-            Table(spark, f"{gold_dir}/{REPEATED_KEYS}"),
-            checks.repeated_gold_keys(cube, pivot),
-            "Repeated keys",
-        ),
-    )
-    return results
+def check_gold(report_dir: str, tables: Mapping[str, DataFrame], silver: checks.GoldInputs) -> DataFrame:
+    """Run the sanity checks on gold tables by name, keep the results and any repeated keys, and return the former."""
+
+    def keep(name: str, rows: DataFrame, title: str) -> DataFrame:
+        return report(Table(rows.sparkSession, f"{report_dir}/{name}"), rows, title)
+
+    repeated = keep(REPEATED_KEYS, checks.repeated_gold_keys(tables), "Repeated keys")
+    return keep(SANITY_CHECKS, checks.gold_sanity(tables, repeated, silver), "Sanity checks")

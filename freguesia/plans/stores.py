@@ -54,10 +54,12 @@ def code_audit(transactions: DataFrame) -> DataFrame:
     """Every store code with the code that it most likely stands for, and the rows and money behind it.
 
     A spreadsheet turns '007' into '7' or '7.0'. Codes that are equal as whole numbers, or apart from
-    case, are taken for one store, whose ``standard_code`` is the commonest of them.
+    case, are taken for one store, whose ``standard_code`` is the one of digits alone that kept the most
+    leading zeros, however rare it is. Otherwise it is the commonest.
     """
     store = F.upper(F.regexp_replace("num_loja", r"^0*(\d+)(?:\.0*)?\z", "$1"))
-    commonest_first = Window.partitionBy(store).orderBy(F.desc("n_rows"), "num_loja")
+    n_digits = F.length(F.regexp_extract("num_loja", r"^\d+\z", 0))
+    soundest_first = Window.partitionBy(store).orderBy(F.desc(n_digits), F.desc("n_rows"), "num_loja")
     return (
         transactions.groupBy("num_loja")
         .agg(
@@ -66,7 +68,7 @@ def code_audit(transactions: DataFrame) -> DataFrame:
         )
         .select(
             "num_loja",
-            F.first("num_loja").over(commonest_first).alias("standard_code"),
+            F.first("num_loja").over(soundest_first).alias("standard_code"),
             "n_rows",
             "purchase_value",
         )

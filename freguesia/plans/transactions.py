@@ -33,6 +33,12 @@ SILVER_COLUMNS = (
 )
 
 
+def voucher_and_digital(products: Sequence[str]) -> tuple[str | None, str | None]:
+    """The two products among configured names: under their usual names, or else the first others in order."""
+    others = (name for name in products if name not in PRODUCTS)
+    return tuple(usual if usual in products else next(others, None) for usual in PRODUCTS)
+
+
 def delivered(ledger: DataFrame, start: date | None, end: date | None) -> DataFrame:
     """The rows delivered from ``start`` up to the day before ``end``; None leaves that side open."""
     day = F.col("ingest_date")

@@ -25,8 +25,6 @@ logger = logging.getLogger(__name__)
 
 HEADER_COLLISION, MISSING_COLUMN = "header_collision", "missing_required_column"
 
-# A CSV export gives this many extra columns a column of their own; any others share a JSON column.
-MAX_EXTRA_COLUMNS = 100
 # Up to this many rejected files are filtered out by id in the scan; more than that by a lookup.
 _MAX_LISTED_REJECTS = 1_000
 
@@ -82,7 +80,7 @@ TRANSACTIONS = Dataset(
 def _texts(pieces: DataFrame, dataset: Dataset) -> DataFrame:
     """The known columns of each record as text; if the file has others, all fields are in ``extras``."""
     headers = dataset.headers
-    names = F.col("names")
+    names, is_header = F.col("names"), F.col("is_header")
     located = (
         with_header(pieces)
         .withColumn("names", F.transform("header", upper_snake))
@@ -90,18 +88,20 @@ def _texts(pieces: DataFrame, dataset: Dataset) -> DataFrame:
             "header_problem": F.when(F.array_distinct(names) != names, HEADER_COLLISION).when(
                 ~F.array_contains(names, dataset.required), MISSING_COLUMN
             ),
-            "has_extras": F.array_size(F.array_except(names, F.lit(headers))) > 0,
+            "extra_names": F.array_except(names, F.lit(headers)),
             "places": F.array(*(F.array_position(names, h).cast("int") - 1 for h in headers)),
         })
     )
-    problem = F.coalesce("problem", F.when(F.col("is_header"), F.col("header_problem")))
-    is_data = ~F.col("is_header") & F.col("header_problem").isNull()
+    problem = F.coalesce("problem", F.when(is_header, F.col("header_problem")))
+    is_data = ~is_header & F.col("header_problem").isNull()
     known = (unquoted(F.get("fields", F.col("places")[i])).alias(c) for i, c in enumerate(dataset.columns))
     by_name = F.map_from_arrays(F.slice(names, 1, F.array_size("fields")), "fields")
-    return explode_records(located).where(problem.isNotNull() | is_data).select(
+    has_extras = F.array_size("extra_names") > 0
+    return explode_records(located).where(problem.isNotNull() | is_data | (is_header & has_extras)).select(
         "file_id",
         *known,
-        F.when(F.col("has_extras") & problem.isNull(), by_name).otherwise(F.create_map()).alias("extras"),
+        F.when(has_extras & problem.isNull(), by_name).otherwise(F.create_map()).alias("extras"),
+        F.when(is_header, F.col("extra_names")).alias("extra_names"),
         problem.alias("problem"),
         F.when(problem.isNotNull(), F.col("path")).alias("path"),
     )
@@ -111,7 +111,8 @@ def parse(pieces: DataFrame, dataset: Dataset) -> DataFrame:
     """The typed rows of all pieces, with unknown columns in the map ``extras``. Nothing shuffles.
 
     A fault is a row too, with its ``problem`` and the file's ``path``. Whether a file is rejected is
-    known only when all its pieces are done, so the caller leaves such files out afterwards.
+    known only when all its pieces are done, so the caller leaves such files out afterwards. A header with
+    unknown columns is a row as well, and the only kind that has ``extra_names``.
     """
     unknown = F.map_filter("extras", lambda name, _: ~name.isin(dataset.headers))
     texts = (
@@ -134,16 +135,13 @@ def rejected_files(parsed: DataFrame) -> DataFrame:
     )
 
 
-def spread_extras(rows: DataFrame) -> DataFrame:
-    """Turn the ``extras`` map into columns. What cannot have its own goes to ``other_columns``."""
-    distinct = rows.select(F.explode(F.map_keys("extras")).alias("name")).distinct()
-    names = [row.name for row in distinct.orderBy("name").take(MAX_EXTRA_COLUMNS + 1)]
-    taken = {name.upper() for name in (*rows.columns, "other_columns", "")}
-    own = [name for name in names[:MAX_EXTRA_COLUMNS] if name not in taken]
-    columns = [F.try_element_at("extras", F.lit(name)).alias(name) for name in own]
-    if len(own) < len(names):
-        others = F.map_filter("extras", lambda name, value: ~name.isin(own) & value.isNotNull())
-        columns.append(F.to_json(others).alias("other_columns"))
+def spread_extras(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Turn the ``extras`` map into one column per name. A name that is empty or taken gets a leading '_'.
+
+    Normalised headers never start with one, so the result has no two columns alike.
+    """
+    taken = {name.upper() for name in (*rows.columns, "")}
+    columns = (F.try_element_at("extras", F.lit(n)).alias(f"_{n}" if n in taken else n) for n in names)
     return rows.select("*", *columns).drop("extras")
 
 
@@ -175,13 +173,21 @@ class ValidatedDay:
             counts = F.count("*").alias("n_rows"), F.count("problem").alias("n_problems")
             faulty = Lookup(parsed.groupBy("file_id").agg(*counts).where("n_problems > 0"), "file_id")
             accepted = faulty.attach(parsed, "n_problems").where(F.col("n_problems").isNull())
-        day = F.lit(self.day).alias("ingest_date")
-        return accepted.select("file_id", *self.dataset.columns, day, "extras")
+        return accepted.withColumn("ingest_date", F.lit(self.day))
+
+    @cached_property
+    def _extra_names(self) -> list[str]:
+        headers = self._accepted.where(F.col("extra_names").isNotNull())
+        return sorted(name for (name,) in headers.select(F.explode("extra_names")).distinct().collect())
+
+    def _records(self) -> DataFrame:
+        records = self._accepted.where(F.col("extra_names").isNull())
+        return records.select("file_id", *self.dataset.columns, "ingest_date", "extras")
 
     def rows(self) -> DataFrame:
         """The known columns of the accepted files' rows, stamped with the delivery day."""
-        return self._accepted.drop("extras")
+        return self._records().drop("extras")
 
     def rows_with_extras(self) -> DataFrame:
-        """:meth:`rows` and the columns that the files have besides."""
-        return spread_extras(self._accepted)
+        """:meth:`rows` and every column that the headers of these files name besides."""
+        return spread_extras(self._records(), self._extra_names)

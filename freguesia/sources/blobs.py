@@ -1,11 +1,9 @@
 """Byte-level file access from inside tasks, for what Spark's readers and writers cannot do:
 see an empty file, read a byte range, and write a file of a given name unchanged."""
 
-import io
 import posixpath
 import uuid
 from collections.abc import Iterable, Iterator
-from typing import BinaryIO
 
 from pyarrow import fs
 
@@ -28,16 +26,22 @@ def _resolve(uri: str) -> tuple[fs.FileSystem, str]:
     return system, f"{root.rstrip('/')}/{path}"
 
 
-def list_files(folder_uri: str) -> Iterator[tuple[str, int]]:
-    """The relative path and size of each file below a folder; nothing if the folder is absent.
+def list_folder(folder_uri: str) -> Iterator[tuple[str, int | None]]:
+    """The names directly inside a folder, with a file's size or None for a folder; nothing if it is absent.
 
     As everywhere in Spark, names that start with a dot or an underscore are not data.
     """
     system, folder = _resolve(folder_uri)
-    for entry in system.get_file_info(fs.FileSelector(folder, allow_not_found=True, recursive=True)):
-        relative = entry.path[len(folder) :].lstrip("/")
-        if entry.is_file and not any(name[0] in "._" for name in relative.split("/")):
-            yield relative, entry.size
+    for entry in system.get_file_info(fs.FileSelector(folder, allow_not_found=True)):
+        if entry.base_name[0] not in "._":
+            yield entry.base_name, entry.size if entry.is_file else None
+
+
+def file_stamp(uri: str) -> tuple[int | None, int | None]:
+    """The size of a file or folder and the time of its last change in nanoseconds, as far as known."""
+    system, path = _resolve(uri)
+    entry = system.get_file_info(path)
+    return entry.size, entry.mtime_ns
 
 
 def read_blocks(uri: str, block_bytes: int = BLOCK_BYTES) -> Iterator[bytes]:
@@ -48,11 +52,6 @@ def read_blocks(uri: str, block_bytes: int = BLOCK_BYTES) -> Iterator[bytes]:
             yield block
 
 
-def open_file(uri: str) -> BinaryIO:
-    system, path = _resolve(uri)
-    return io.BufferedReader(system.open_input_file(path))
-
-
 def file_exists(uri: str) -> bool:
     system, path = _resolve(uri)
     return system.get_file_info(path).is_file

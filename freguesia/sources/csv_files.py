@@ -8,12 +8,9 @@ Records end at LF or CRLF and blank lines between them are skipped. A field that
 quote may hold commas, line breaks and doubled quotes; any other quote or backslash is literal.
 """
 
-import io
-import math
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from typing import BinaryIO
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,15 +19,23 @@ from freguesia.functions.measures import rounded_share
 from freguesia.functions.text import missing_to_null
 from freguesia.operators.cleaning import compute_once
 from freguesia.operators.expand import expand_rows
-from freguesia.runtime import checkpoint_measured, parallelism
-from freguesia.sources.blobs import open_file, read_ranges
-
-PIECE_BYTES = 4 << 20
-UTF_8, LATIN_1 = "utf-8", "latin-1"
-NO_HEADER, UNCLOSED_QUOTE, TOO_MANY_FIELDS = "no_header", "unclosed_quote", "too_many_fields"
+from freguesia.runtime import checkpoint_measured, tasks_for
+from freguesia.sources.blobs import read_ranges
+from freguesia.sources.csv_layout import (
+    LATIN_1,
+    PIECE_BYTES,
+    UNCLOSED_QUOTE,
+    UTF_8,
+    PieceRange,
+    block_size,
+    find_ranges,
+    ranges_of_file,
+)
+
+NO_HEADER, TOO_MANY_FIELDS = "no_header", "too_many_fields"
 
 _TASK_BYTES = 128 << 20
-_TASK_FILES = 2_000
+_OPENING_COST_BYTES = 64 << 10
 
 _IN_QUOTES = r'(?:[^"]++|"")*+'
 _BARE = r"(?:[^,\r\n]++|\r(?!\n))*+"
@@ -43,10 +48,6 @@ _PLAIN_LINE = r'[^"\r\n]*+(?=\r?\n)'
 _NEXT_RECORD = rf"(?s)\G{_BLANK_LINES}(?![ \t]*+\z)({_PLAIN_LINE}|{_RECORD}|.++)(?:\r?\n|\z)"
 _QUOTED_FIELD = rf'(?s)^"({_IN_QUOTES})"(.*)'
 
-_HEADER_BYTES = re.compile(rf"(?:\xef\xbb\xbf)?+{_BLANK_LINES}{_RECORD}\r?\n".encode())
-# Skips from one quoted field to the next and stops only at an opening quote that does not close.
-_BALANCED_BYTES = re.compile(rf'(?:[^"]++|(?<=[^,\n])"|"{_IN_QUOTES}")*+'.encode())
-
 
 @dataclass(frozen=True)
 class FileSet:
@@ -66,28 +67,8 @@ class FileSet:
 
     def spread(self, work: DataFrame) -> DataFrame:
         """Deal rows that stand for these files out to as many tasks as the files call for."""
-        by_size = math.ceil(self.n_bytes / _TASK_BYTES + self.n_files / _TASK_FILES)
-        return work.repartition(max(by_size, parallelism(work.sparkSession)))
-
-
-def _piece_ranges(file: BinaryIO, piece_bytes: int) -> Iterator[tuple[str, int, int, int]]:
-    """Stream through a large file for its encoding and for offsets that lie between records."""
-    encoding, header_end, cuts, offset, in_quotes = UTF_8, 0, [0], 0, False
-    while block := file.read(piece_bytes) + file.readline():
-        try:
-            block.decode()
-        except UnicodeDecodeError:
-            encoding = LATIN_1
-        body = b'"' + block if in_quotes else block
-        if offset == 0 and (header := _HEADER_BYTES.match(block)):
-            header_end, body = header.end(), block[header.end() :]
-        offset += len(block)
-        in_quotes = _BALANCED_BYTES.fullmatch(body) is None
-        if header_end and not in_quotes:
-            cuts.append(offset)
-    for start, end in zip(cuts, [*cuts[1:], offset]):
-        if end > start:
-            yield encoding, header_end if start else 0, start, end
+        weight = self.n_bytes + self.n_files * _OPENING_COST_BYTES
+        return work.repartition(tasks_for(work.sparkSession, weight, _TASK_BYTES))
 
 
 def _detected_encoding(content: str) -> Column:
@@ -95,30 +76,21 @@ def _detected_encoding(content: str) -> Column:
 
 
 def read_pieces(file_set: FileSet, piece_bytes: int = PIECE_BYTES) -> DataFrame:
-    """``file_id``, ``path``, ``encoding`` and ``content`` of the pieces of stored files.
+    """``file_id``, ``path``, ``encoding``, ``fault`` and ``content`` of the pieces of stored files.
 
-    A small file is one piece. The pieces of a large one are read and parsed by many tasks.
+    A small file is one piece. The pieces of a large one are read and parsed by many tasks. What follows a
+    quote that never closes is not read; an empty piece with that ``fault`` stands for it.
     """
-
-    def find_ranges(path: str) -> Iterator[tuple[str, int, int, int]]:
-        with open_file(path) as file:
-            yield from _piece_ranges(file, piece_bytes)
-
-    keys = ["file_id", "path"]
+    keys, unknown = ["file_id", "path"], F.lit(None).cast("string")
     is_small = F.col("n_bytes") <= piece_bytes
-    ranges = file_set.files.where(is_small).select(
-        *keys,
-        F.lit(None).cast("string").alias("encoding"),
-        F.lit(0).alias("header_end"),
-        F.lit(0).alias("start"),
-        F.col("n_bytes").alias("end"),
-    )
+    whole = (unknown, F.lit(0), F.lit(0), "n_bytes", unknown)
+    ranges = file_set.files.where(is_small).select(*keys, *whole).toDF(*keys, *PieceRange._fields)
     if file_set.largest > piece_bytes:
         cut = expand_rows(
             file_set.spread(file_set.files.where(~is_small)),
-            find_ranges,
+            partial(ranges_of_file, piece_bytes=piece_bytes),
             ["path"],
-            "encoding string, header_end bigint, start bigint, end bigint",
+            "encoding string, header_end bigint, start bigint, end bigint, fault string",
             carry=keys,
         )
         ranges = ranges.unionByName(cut)
@@ -126,26 +98,25 @@ def read_pieces(file_set: FileSet, piece_bytes: int = PIECE_BYTES) -> DataFrame:
     def read(path: str, header_end: int, start: int, end: int) -> Iterator[tuple[bytes]]:
         yield (read_ranges(path, (0, header_end), (start, end)),)
 
-    arguments = ["path", "header_end", "start", "end"]
-    pieces = expand_rows(file_set.spread(ranges), read, arguments, "content binary", [*keys, "encoding"])
+    arguments, carried = ["path", "header_end", "start", "end"], [*keys, "encoding", "fault"]
+    pieces = expand_rows(file_set.spread(ranges), read, arguments, "content binary", carried)
     return pieces.withColumn("encoding", F.coalesce("encoding", _detected_encoding("content")))
 
 
 def archived_pieces(archive: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
     """The pieces of files that a table holds in ``file_bytes``. Only those of large files are shuffled."""
 
-    def cut(content: bytes) -> Iterator[tuple[str, bytes]]:
-        for encoding, header_end, start, end in _piece_ranges(io.BytesIO(content), piece_bytes):
-            yield encoding, content[:header_end] + content[start:end]
+    def cut(content: bytes) -> Iterator[tuple]:
+        step = block_size(piece_bytes)
+        blocks = (content[start : start + step] for start in range(0, len(content), step))
+        for encoding, header_end, start, end, fault in find_ranges(blocks):
+            yield encoding, fault, content[:header_end] + content[start:end]
 
     is_small = F.octet_length("file_bytes") <= piece_bytes
-    whole = archive.where(is_small).select(
-        "file_id", _detected_encoding("file_bytes").alias("encoding"), F.col("file_bytes").alias("content")
-    )
-    pieces = expand_rows(
-        archive.where(~is_small), cut, ["file_bytes"], "encoding string, content binary", carry=["file_id"]
-    )
-    return whole.unionByName(pieces.repartition(parallelism(archive.sparkSession)))
+    columns = "encoding string, fault string, content binary"
+    pieces = expand_rows(archive.where(~is_small), cut, ["file_bytes"], columns, carry=["file_id"])
+    whole = ("file_id", _detected_encoding("file_bytes"), F.lit(None).cast("string"), "file_bytes")
+    return pieces.hint("rebalance").union(archive.where(is_small).select(*whole))
 
 
 def unquoted(field: Column) -> Column:
@@ -182,14 +153,14 @@ def explode_records(decoded: DataFrame) -> DataFrame:
     """
     records = decoded.select("*", F.posexplode_outer("records").alias("record_no", "record"))
     problem = (
-        F.when(F.col("record_no").isNull(), NO_HEADER)
+        F.when(F.col("record_no").isNull(), F.coalesce("fault", F.lit(NO_HEADER)))
         .when(F.col("fields").isNull(), UNCLOSED_QUOTE)
         .when(F.array_size("fields") > F.array_size("header"), TOO_MANY_FIELDS)
     )
     return (
         compute_once(records.drop("records"), {"fields": _fields(F.col("record"))})
         .withColumns({"is_header": F.coalesce("record_no", F.lit(0)) == 0, "problem": problem})
-        .drop("record", "record_no")
+        .drop("record", "record_no", "fault")
     )
 
 

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from freguesia.operators.expand import expand_rows
 from freguesia.runtime import small_table
-from freguesia.sources.blobs import list_files, write_file
+from freguesia.sources import listing
+from freguesia.sources.blobs import write_file
 from freguesia.sources.hadoop import Folder
 
 RECORD_SUFFIX = ".meta.json"
@@ -69,42 +70,49 @@ def describe_paths(files: DataFrame, root_uri: str, today: date | None) -> DataF
         original(part(2)).alias("dataset"),
         F.coalesce(original(part(5)), F.lit("")).alias("file_name"),
         F.concat_ws("/", part(2), part(3)).alias("relative_path"),
-        "path",
-        "n_bytes",
+        *files.columns,
     )
 
 
-def _list(spark: SparkSession, folders: Sequence[tuple[str, str]]) -> DataFrame:
-    def matching_files(folder: str, pattern: str) -> Iterator[tuple[str, int]]:
-        for name, n_bytes in list_files(folder):
-            if fnmatch.fnmatchcase(name.rpartition("/")[2], pattern):
-                yield f"{folder}/{name}", n_bytes
-
-    table = small_table(spark, folders, "folder string, pattern string")
-    return expand_rows(table, matching_files, table.columns, "path string, n_bytes bigint", carry=[])
+def _list(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
+    unlisted = small_table(spark, [(folder, None) for folder in folders], "path string, changed_at bigint")
+    return listing.walk(unlisted, len(folders)).where(F.col("kind") == listing.FILE).select("path", "n_bytes")
 
 
 def list_deliveries(
-    spark: SparkSession, root: str, today: date, patterns: Mapping[str, str] | None = None
+    spark: SparkSession,
+    root: str,
+    today: date | None,
+    patterns: Mapping[str, str] | None = None,
+    since: date = date.min,
 ) -> DataFrame:
     """One row per file in ``root``; the executors list the folders.
 
-    ``patterns`` limits the listing to some datasets, each with a pattern for its file names.
+    ``patterns`` limits the listing to some datasets, each with a pattern for its file names. Folders that are
+    dated before ``since`` are not opened.
     """
     root_uri = Folder(spark, root).uri
+    dated = [folder for day, folder in dated_folders(spark, root).items() if day >= since]
     folders = [
-        (f"{parent}/{name}", "*" if patterns is None else patterns[name])
-        for parent in (root_uri, *dated_folders(spark, root).values())
+        f"{parent}/{name}"
+        for parent in (root_uri, *dated)
         for name in Folder(spark, parent).subfolders()
         if not re.fullmatch(rf"{_DATED}|[._].*", name) and (patterns is None or name in patterns)
     ]
-    return describe_paths(_list(spark, folders), root_uri, today)
+
+    def wanted(relative_path: str) -> Iterator[tuple]:
+        dataset, *_, name = relative_path.split("/")
+        if fnmatch.fnmatchcase(name, patterns[dataset]):
+            yield ()
+
+    files = describe_paths(_list(spark, folders), root_uri, today)
+    return files if patterns is None else expand_rows(files, wanted, ["relative_path"], "struct<>")
 
 
 def list_day(spark: SparkSession, root: str, day: date, dataset: str) -> DataFrame:
     """The files of one dataset and day, in the columns of :func:`list_deliveries`."""
     folder = dated_folders(spark, root).get(day)
-    files = _list(spark, [(f"{folder}/{dataset}", "*")] if folder else [])
+    files = _list(spark, [f"{folder}/{dataset}"] if folder else [])
     return describe_paths(files, Folder(spark, root).uri, day)
 
 

@@ -27,6 +27,10 @@ class Folder:
     def create(self) -> None:
         self._fs.mkdirs(self._path)
 
+    def remove(self) -> None:
+        """Delete the folder with all in it. This is only for folders that the running job has made itself."""
+        self._fs.delete(self._path, True)
+
     def is_file(self) -> bool:
         return self._fs.getFileStatus(self._path).isFile()
 

@@ -1,8 +1,8 @@
 """Stored tables that are replaced all at once or not at all.
 
 Every write goes to a new ``version=N`` folder and counts only once its commit marker is there, so a
-failed or stopped job leaves the previous version in force. Nothing is ever deleted here;
-:meth:`Table.superseded` tells a retention job what it may remove. Each table has one writer at a time.
+failed or stopped job leaves the previous version in force. Versions from earlier runs are never deleted
+here; :meth:`Table.superseded` tells a retention job what it may remove. Each table has one writer at a time.
 """
 
 import json
@@ -46,6 +46,7 @@ class Table:
         self.path = self._folder.uri
         self._format = file_format
         self._options = _FORMAT_OPTIONS[file_format]
+        self._written: list[str] = []
 
     def _version_numbers(self) -> list[int]:
         return sorted(map(int, self._folder.partition_values("version")))
@@ -76,6 +77,11 @@ class Table:
         current = self._current_number() or 0
         return [f"{self.path}/version={n}" for n in self._version_numbers() if n < current]
 
+    def discard_own_superseded(self) -> None:
+        """Remove the superseded versions that were written through this very object."""
+        for path in set(self._written).intersection(self.superseded()):
+            Folder(self.spark, path).remove()
+
     def _scan(self, path: str, schema: StructType) -> DataFrame:
         reader = self.spark.read.format(self._format).options(**self._options).schema(schema)
         stored = reader.load(path)
@@ -104,6 +110,7 @@ class Table:
         path = f"{self.path}/{name}"
         options = self._options | ({"maxRecordsPerFile": rows_per_file} if rows_per_file else {})
         rows.write.format(self._format).options(**options).partitionBy(*partition_by).save(path)
+        self._written.append(path)
         stored = self._scan(path, rows.schema)
         if verify:
             verify(stored)

@@ -1,5 +1,6 @@
 """The streaming job that lands and logs CSV files as they are dropped into a folder."""
 
+import math
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,15 +8,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from freguesia.functions.measures import sum_counts
-from freguesia.plans.landing import land
+from freguesia.plans.landing import STREAM, append_to_log, land
 from freguesia.runtime import parallelism, small_table
-from freguesia.sources.csv_files import LATIN_1
-from freguesia.sources.deliveries import describe_paths, list_deliveries
+from freguesia.sources import listing
+from freguesia.sources.csv_layout import LATIN_1
+from freguesia.sources.deliveries import describe_paths
 from freguesia.sources.hadoop import Folder
 from freguesia.sources.tables import PartedTable
-from freguesia.streaming.runner import LiveTable, start
+from freguesia.streaming.runner import MIN_REPLAY_BATCHES, LiveTable, start
 from freguesia.streaming.sinks import RunningTotals
 
+FILES_PER_BATCH = 10_000
+
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _TOTALS = """
     ingest_date date, dataset string, n_files bigint, n_bytes bigint, n_unreadable bigint, n_latin1 bigint,
@@ -24,10 +28,15 @@ _TOTALS = """
 
 
 def manifest_table(spark: SparkSession, out_dir: str) -> PartedTable:
-    """The stream's log: one row per file, with its JSON ``record`` or its ``problem``."""
+    """One row per file, with its JSON ``record`` or its ``problem``."""
     return PartedTable(spark, f"{out_dir}/manifest", "batch_id", LongType())
 
 
+def replay_batch_size(n_files: int, at_most: int = FILES_PER_BATCH) -> int:
+    """How many files to take at a time, so that ``n_files`` waiting ones come in several batches."""
+    return min(max(math.ceil(n_files / MIN_REPLAY_BATCHES), 1), at_most)
+
+
 def _listing_session(spark: SparkSession) -> SparkSession:
     """A copy of the session that looks a batch's files up in a few tasks instead of one task each."""
     session = spark.newSession()
@@ -43,31 +52,43 @@ def ingest_files(
     drop_dir: str,
     landing_dir: str,
     out_dir: str,
-    files_per_batch: int = 10_000,
+    files_per_batch: int = FILES_PER_BATCH,
     every: str | None = None,
+    log_dir: str | None = None,
 ) -> LiveTable:
     """Land and log each file of ``drop_dir`` once, and keep totals per delivery day and dataset.
 
-    Files must appear in the folder whole, for example by being renamed into it.
+    Files must appear in the folder whole, for example by being renamed into it. Their records are appended
+    to the JSON-lines log in ``log_dir``, which batch runs may share. A batch that is taken up again after a stop
+    may repeat its lines there word for word; the manifest has each file exactly once.
     """
     spark = _listing_session(spark)
     drop = Folder(spark, drop_dir)
     drop.create()
     manifests = manifest_table(spark, out_dir)
-    empty_files = PartedTable(spark, f"{out_dir}/empty_files", "batch_id", LongType())
+    surveys = PartedTable(spark, f"{out_dir}/surveys", "batch_id", LongType())
+
+    def new_empty_files(batch_id: int) -> DataFrame:
+        """An empty file starts a batch, but Spark's file source then leaves it out of the rows.
 
-    def new_empty_files(now: datetime, batch_id: int) -> DataFrame:
-        """An empty file starts a batch, but Spark's file source then leaves it out of the rows."""
-        listed = list_deliveries(spark, drop_dir, now.date()).where(F.col("n_bytes") == 0)
-        empty = empty_files.part(batch_id).replace(listed)
-        return empty.join(empty_files.part(batch_id - 1).read(), "path", "left_anti") if batch_id else empty
+        Each batch's survey notes all folders and empty files, so the next lists only folders that changed.
+        """
+        unlisted_root = small_table(spark, [(listing.FOLDER, drop.uri, None, None)], listing.ENTRY)
+        before = surveys.part(batch_id - 1).read() if batch_id else unlisted_root
+        is_folder = F.col("kind") == listing.FOLDER
+        folders, known = before.where(is_folder), before.where(~is_folder)
+        found = listing.walk(folders, folders.count())
+        new = found.where(F.col("n_bytes") == 0).join(known, "path", "left_anti")
+        surveys.part(batch_id).replace(found.where(is_folder).unionByName(known).unionByName(new))
+        return new.select("path", "n_bytes")
 
     def prepare(batch: DataFrame, batch_id: int) -> DataFrame:
         manifest = manifests.part(batch_id)
         if not manifest.exists():
             now = datetime.now(UTC)
-            arrived = describe_paths(batch, drop.uri, now.date()).unionByName(new_empty_files(now, batch_id))
-            manifest.replace(land(arrived, landing_dir, now))
+            arrived = describe_paths(batch.unionByName(new_empty_files(batch_id)), drop.uri, now.date())
+            manifest.replace(land(arrived, landing_dir, now, route=STREAM))
+        append_to_log(manifest.read(), log_dir or f"{out_dir}/ingest_log")
         return (
             manifest.read()
             .groupBy("ingest_date", "dataset")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from freguesia.functions.measures import sum_counts, sum_money
 from freguesia.functions.rfv import STANDARD_RULES, RfvRules
-from freguesia.operators.lookup import Lookup, count_by
+from freguesia.operators.lookup import Lookup, count_by, rows_for
 from freguesia.operators.quality import flag_orphans
 from freguesia.plans import activity, gold, transactions
 from freguesia.plans.gold import OVERALL
@@ -24,15 +24,22 @@ SCHEMA = """
 """
 
 
+def _with_orphan_flag(accounts: DataFrame, customers: DataFrame) -> DataFrame:
+    """Join a batch's accounts to just those customers that occur in it."""
+    accounts = checkpoint(accounts)
+    return flag_orphans(accounts, rows_for(customers, accounts, "id_pessoa"), "id_pessoa")
+
+
 def silver_transactions(
     raw: DataFrame, customers: DataFrame, out_dir: str, every: str | None = None
 ) -> LiveTable:
     """Append cleaned, typed and standardised rows, with ``is_orphan`` for ids not in ``customers``."""
 
     def prepare(batch: DataFrame, _: int) -> DataFrame:
-        accounts = flag_orphans(count_by(batch, "id_pessoa"), customers, "id_pessoa")
         rows, orphans = concurrently(
-            batch.sparkSession, lambda: transactions.silver(batch), lambda: Lookup(accounts, "id_pessoa")
+            batch.sparkSession,
+            lambda: transactions.silver(batch),
+            lambda: Lookup(_with_orphan_flag(count_by(batch, "id_pessoa"), customers), "id_pessoa"),
         )
         return orphans.attach(rows, "is_orphan")
 
@@ -122,7 +129,7 @@ def activity_spells(
         fragments = activity.spell_fragments(purchases, gap_days)
         if batch_id > 0:
             fragments = checkpoint(fragments)
-            stored = table.before(batch_id, fragments.select("id_pessoa").distinct())
+            stored = table.before(batch_id, fragments)
             fragments = fragments.unionByName(spells_of(stored))
         spells = activity.join_spells(fragments, gap_days)
         return spells.groupBy("id_pessoa").agg(F.collect_list(F.struct(*spells.columns[1:])).alias("spells"))
@@ -154,7 +161,7 @@ def quality_monitor(
         )
         n_orphans = sum_counts(F.col("n_rows") - F.col("n_empty"), F.col("is_orphan"))
         return (
-            flag_orphans(accounts, customers, "id_pessoa")
+            _with_orphan_flag(accounts, customers)
             .groupBy("ingest_date")
             .agg(*(F.sum(name).alias(name) for name in faults), n_orphans.alias("n_orphans"))
         )

@@ -13,7 +13,8 @@ from freguesia.sources.hadoop import Folder
 from freguesia.sources.tables import Table
 from freguesia.streaming.sinks import Sink
 
-REPLAY_BATCHES = 3
+BATCH_ROWS = 1_000_000
+MIN_REPLAY_BATCHES = 3
 
 # State per buyer or per transaction outgrows the heap, so it goes to RocksDB unless the session
 # has made its own choice.
@@ -100,17 +101,19 @@ def watch_parquet(
 
 
 def replay(
-    spark: SparkSession, table_path: str, schema: str, copy_dir: str, n_batches: int = REPLAY_BATCHES
+    spark: SparkSession, table_path: str, schema: str, copy_dir: str, batch_rows: int = BATCH_ROWS
 ) -> DataFrame:
-    """All rows of a stored Parquet table, unchanged, as a stream of about ``n_batches`` batches.
+    """All rows of a stored Parquet table, unchanged, in several batches of up to about ``batch_rows``.
 
     A batch is made of whole files. A folder is therefore streamed as it is, and a later run takes up the
     files added to it. A table in a single file is cut into several under ``copy_dir``, once, so that a
     restarted query meets the same files.
     """
     table = spark.read.schema(schema).parquet(table_path)
+    n_rows = table.count()
+    n_batches = max(math.ceil(n_rows / batch_rows), MIN_REPLAY_BATCHES)
     if Folder(spark, table_path).is_file():
-        copy, n_rows = Table(spark, copy_dir), table.count()
+        copy = Table(spark, copy_dir)
         if not copy.exists():
             rows_per_file = n_rows // (n_batches * parallelism(spark)) + 1
             copy.replace(table, rows_per_file=rows_per_file, notes={"n_rows": n_rows})

@@ -2,7 +2,8 @@
 
 import itertools
 import math
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 from unittest import mock
@@ -12,16 +13,19 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 
 from freguesia.jobs import sql
 from freguesia.sources.hadoop import Folder
 
-TABLES = ("raw_transacoes", "raw_clientes", "raw_files", "ingest_log", "canon_cidades")
+TABLES = (
+    "raw_transacoes", "raw_clientes", "raw_files", "ingest_log", "canon_cidades", "landed_files", "landing_log",
+)
 
 
-def connect(folder: str) -> duckdb.DuckDBPyConnection:
+def connect(folder: str, tables: Iterable[str] = TABLES) -> duckdb.DuckDBPyConnection:
     db = duckdb.connect()
-    for table in TABLES:
+    for table in tables:
         db.read_parquet(f"{folder}/{table}.parquet").create_view(table)
     return db
 
@@ -78,6 +82,23 @@ def plan_of(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def recorded_plans() -> Iterator[list[str]]:
+    """Gather the physical plans of all DataFrames that are checkpointed, collected or written meanwhile."""
+    plans = []
+
+    def recording(action: Callable) -> Callable:
+        def record_and_act(df: DataFrame, *arguments):
+            plans.append(plan_of(df))
+            return action(df, *arguments)
+
+        return record_and_act
+
+    actions = {name: recording(getattr(ClassicDataFrame, name)) for name in ("checkpoint", "collect")}
+    with mock.patch.multiple(ClassicDataFrame, write=property(recording(ClassicDataFrame.write.fget)), **actions):
+        yield plans
+
+
 def stopping_at_commit(commit_no: int, committed: bool = False):
     """Break off the given table write once its rows are written: before its commit, or just after."""
     commit, counter = Folder.create_text, itertools.count(1)

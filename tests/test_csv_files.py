@@ -1,14 +1,19 @@
 """Reading CSV deliveries. The files, broken ones included, are random text made up for the tests."""
 
+import itertools
+import os
 import random
-from datetime import date
+import tracemalloc
+from datetime import UTC, date, datetime
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from freguesia.functions.text import MISSING_MARKERS
+from freguesia.plans.landing import land
 from freguesia.runtime import small_table
-from freguesia.sources import csv_files
+from freguesia.sources import csv_files, csv_layout, listing
 from freguesia.sources.csv_files import FileSet
 from freguesia.sources.deliveries import list_deliveries, unpack_archive
 from tests import brute_force
@@ -99,3 +104,49 @@ def test_any_archived_name_survives_being_written_out_and_listed(spark, tmp_path
     archive = small_table(spark, rows, "file_id bigint, ingest_date date, dataset string, file_name string")
     assert unpack_archive(archive.withColumn("file_bytes", F.lit(b"")), str(tmp_path)) == len(rows)
     assert_same_rows(list_deliveries(spark, str(tmp_path), date.max).select(archive.columns), rows)
+
+
+@pytest.mark.parametrize("start", [b'a,"b\n', b'a,b\n1,2\n3,"4\n'])
+def test_the_tail_after_an_unclosed_quote_is_never_held(start):
+    tracemalloc.start()
+    ranges = list(csv_layout.find_ranges([start, *itertools.repeat(b"5,6\n" * 1000, 2000)]))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert ranges[-1].fault == csv_layout.UNCLOSED_QUOTE
+    assert peak < 100_000 and all(piece.end - piece.start < 10 for piece in ranges)
+
+
+def test_a_record_too_long_for_a_task_is_reported(monkeypatch):
+    monkeypatch.setattr(csv_layout, "MAX_PIECE_BYTES", 100)
+    faults = [piece.fault for piece in csv_layout.find_ranges([b"a\n1\n", b"x" * 80, b"x" * 80, b"\n", b"2"])]
+    assert faults == [None, csv_layout.RECORD_TOO_LONG, None]
+
+
+def test_landing_notes_the_cuts_for_later_readers(spark, tmp_path, monkeypatch):
+    (tmp_path / "raw/things").mkdir(parents=True)
+    (tmp_path / "raw/things/good.csv").write_bytes(b"a,b\n" + b"1,2\n" * 500)
+    (tmp_path / "raw/things/open.csv").write_bytes(b'a,b\n"' + b"1,2\n" * 500)
+    files = list_deliveries(spark, str(tmp_path / "raw"), date(2024, 1, 1))
+    manifest = land(files, str(tmp_path / "landing"), datetime.now(UTC), piece_bytes=100)
+    assert_same_rows(manifest.select("n_rows", "problem"), [(500, None), (None, "unclosed_quote")])
+
+    landed = manifest.where("readable").first().bronze_path
+    monkeypatch.setattr(csv_layout, "find_ranges", lambda blocks: ["searched again"])
+    assert len(list(csv_layout.ranges_of_file(landed, 100))) == 21
+    Path(landed.removeprefix("file:")).write_bytes(b"a\n" * 1002)
+    assert csv_layout.ranges_of_file(landed, 100) == ["searched again"]
+
+
+def test_subfolders_are_listed_side_by_side_and_only_if_they_changed(spark, tmp_path):
+    for n in range(12):
+        (tmp_path / str(n)).mkdir()
+        (tmp_path / str(n) / "old.csv").touch()
+    for folder in (tmp_path, *tmp_path.iterdir()):
+        os.utime(folder, (1, 1))
+    root = small_table(spark, [(f"file:{tmp_path}", None)], "path string, changed_at bigint")
+    first = listing.walk(root, 1)
+    assert first.where("kind = 'file'").select(F.spark_partition_id()).distinct().count() > 1
+
+    (tmp_path / "3" / "new.csv").touch()
+    second = listing.walk(first.where("kind = 'folder'"), 13)
+    assert_same_rows(second.groupBy("kind").count(), [("folder", 13), ("file", 2)])

@@ -94,6 +94,7 @@ def test_a_record_lies_beside_each_readable_copy(flow):
         "source_file": f"file:{flow.config.raw_dir}/clientes/north.csv",
         "bronze_path": f"file:{landed}/clientes/north.csv",
         "ingest_ts": "2024-02-05T23:30:00.000000Z",
+        "route": "batch",
         "encoding": "latin-1",
         "sha256": hashlib.sha256(FILES["clientes/north.csv"]).hexdigest(),
         "profile": {
@@ -127,14 +128,51 @@ def test_reports_are_kept_in_order_and_with_reasons(flow):
     assert rows_of(quarantined.select("id_pessoa", "reason")) == [(3, "conflicting_id")] * 2
 
 
-def test_many_rejected_files_and_extra_columns_take_the_unbounded_routes(flow, monkeypatch):
+def test_many_rejected_files_are_left_out_by_a_lookup(flow, monkeypatch):
     monkeypatch.setattr(validation, "_MAX_LISTED_REJECTS", 0)
-    monkeypatch.setattr(validation, "MAX_EXTRA_COLUMNS", 0)
     layer = validation.ValidatedDay(
         flow.spark, flow.config.bronze_validated, validation.CUSTOMERS, NOW.date()
     )
-    expected = [(1, '{"OBS":"vip"}'), (2, "{}"), (3, "{}"), (3, "{}"), (4, "{}")]
-    assert_same_rows(layer.rows_with_extras().select("id_pessoa", "other_columns"), expected)
+    expected = [(1, "vip"), (2, None), (3, None), (3, None), (4, None)]
+    assert_same_rows(layer.rows_with_extras().select("id_pessoa", "OBS"), expected)
+
+
+def test_every_extra_column_stays_a_column(spark, tmp_path):
+    extras = {f"X{n}": str(n) for n in range(150)}
+    content = f"CIDADE,file id,,{','.join(extras)}\nVila,mine,nameless,{','.join(extras.values())}\n"
+    flow = new_flow(spark, tmp_path, {"clientes/wide.csv": content.encode(), "clientes/bad.csv": b"OTHER\n1\n"})
+    flow.ingest(NOW)
+    flow.validate_dataset(validation.CUSTOMERS)
+    (row,) = csv_rows(flow, "clientes/validated")
+    assert row.items() >= (extras | {"_FILE_ID": "mine", "_": "nameless"}).items() and "OTHER" not in row
+
+
+def test_a_run_may_leave_older_raw_folders_alone(spark, tmp_path):
+    manifest = new_flow(spark, tmp_path).ingest(NOW, since=NOW.date())
+    assert set(rows_of(manifest.select("ingest_date"))) == {(NOW.date(),)}
+
+
+def test_watched_files_reach_the_log_and_the_audit(spark, tmp_path):
+    flow = new_flow(spark, tmp_path)
+    flow.watch().wait()
+    next(Path(flow.config.bronze_landing).glob("*/transacoes/all.csv")).write_bytes(b"damaged")
+    *_, damaged = flow.audit()
+    assert rows_of(damaged.select("status")) == [("altered",)]
+    assert rows_of(flow.logged_records().select("route")) == [("stream",)] * 4
+
+
+def test_the_volumes_follow_the_configured_product_names(spark, tmp_path):
+    config = replace(new_flow(spark, tmp_path).config, products=["Vale Presente", "Recarga Digit"])
+    flow = Flow(spark, config)
+    flow.run()
+    assert rows_of(flow.pivot.read().where("id_pessoa = 1").select("volume_pre_pago", "volume_recarga")) == [(600, 400)]
+
+
+def test_a_job_with_state_needs_an_output_folder(spark, small, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda master: spark)
+    for name in ("rfv_incremental_merge", "stream_rfv_segments"):
+        with pytest.raises(SystemExit, match="--out"):
+            cli.main(["job", name, "--data", small])
 
 
 def test_jobs_run_on_the_stored_silver_tables(flow):

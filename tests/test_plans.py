@@ -14,11 +14,17 @@ from freguesia.functions.similarity import similarity_of
 from freguesia.jobs.inputs import ARCHIVE, Inputs
 from freguesia.plans import customers, gold, transactions, validation
 from freguesia.sources.csv_files import archived_pieces
-from tests.support import plan_of
+from tests.support import plan_of, recorded_plans
 
 
-def test_the_cube_scans_each_table_once_and_keeps_rows_out_of_python(spark, small):
-    plan = plan_of(gold.rfv_cube(*Inputs(spark, small).gold_inputs()))
+def ledger_scans(plans: list[str]) -> list[str]:
+    return re.findall(r"ReadSchema: struct<([^>]*(?:produto|valor_transacao):string[^>]*)>", "".join(plans))
+
+
+def test_the_cube_reads_the_spellings_once_more_and_keeps_rows_out_of_python(spark, small):
+    with recorded_plans() as eager:
+        plan = plan_of(gold.rfv_cube(*Inputs(spark, small).gold_inputs()))
+    assert ledger_scans(eager) == ["produto:string"]
     assert plan.count("FileScan") == 2
     assert not re.search("Python|InArrow|InPandas", plan)
     assert "num_loja" not in plan

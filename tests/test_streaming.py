@@ -13,7 +13,7 @@ from freguesia.runtime import small_table
 from freguesia.streaming import files, ledger
 from freguesia.streaming.runner import replay, watch_parquet
 from freguesia.streaming.sinks import AppendedRows, KeyedRows, RunningTotals
-from tests.support import assert_same_rows, query, rows_of, stopping_at_commit
+from tests.support import assert_same_rows, plan_of, query, recorded_plans, rows_of, stopping_at_commit
 
 
 @pytest.mark.parametrize(
@@ -122,3 +122,32 @@ def test_readers_do_not_see_an_unfinished_batch(spark, tmp_path):
         with stopping_at_commit(1), pytest.raises(InterruptedError):
             table.take(1, small_table(spark, [(1, 7)], "id int, value int"))
         assert_same_rows(table.read(), [(1, 5)])
+
+
+def is_narrowed_before_any_shuffle(plan: str, source: str) -> bool:
+    above_source = plan.partition(source)[0]
+    return above_source.rfind("LeftSemi, BuildRight") > above_source.rfind("Exchange")
+
+
+def test_a_batch_does_not_shuffle_the_stored_table(wide, tmp_path):
+    table = KeyedRows(wide, tmp_path, "id")
+    table.take(0, wide.range(1000).selectExpr("id", "-id AS value"))
+    asked_for = table.before(1, wide.range(5, 7))
+    assert is_narrowed_before_any_shuffle(plan_of(asked_for), "FileScan")
+    assert_same_rows(asked_for, [(5, -5), (6, -6)])
+
+
+@pytest.mark.parametrize("start", [ledger.silver_transactions, ledger.quality_monitor])
+def test_a_batch_does_not_shuffle_the_customers(wide, small, tmp_path, start):
+    customers = wide.range(0, 123_456).toDF("id_pessoa")
+    (tmp_path / "inbox").mkdir()
+    pq.write_table(pq.read_table(f"{small}/raw_transacoes.parquet")[:50], tmp_path / "inbox" / "0.parquet")
+    with recorded_plans() as plans:
+        start(watch_parquet(wide, str(tmp_path / "inbox"), ledger.SCHEMA), customers, str(tmp_path / "out")).wait()
+    (plan,) = (plan for plan in plans if "Range (0, 123456" in plan)
+    assert is_narrowed_before_any_shuffle(plan, "Range (0, 123456")
+
+
+def test_the_batch_size_is_a_setting(spark, small, tmp_path):
+    streams.stream_daily_product_sales(spark, small, str(tmp_path), batch_rows=900)
+    assert len(list(tmp_path.glob("*/table/batch_id=*"))) >= 5
