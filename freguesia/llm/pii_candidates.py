@@ -17,11 +17,12 @@ _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 
 _AT = r"(?: ?[\[({](?:at|AT)[\])}] ?| at | AT | ?@ ?)"
 _DOT = r"(?: ?[\[({](?:dot|DOT)[\])}] ?| dot | DOT |\.)"
+_USER, _HOST = r"[\w%+-]{1,64}+", r"[\w-]{1,63}+"
 _MONTH = r"(?:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)[a-z]{0,6}"
 _STREET = r"(?:Street|St|Avenue|Ave|Road|Rd|Lane|Ln|Drive|Dr|Boulevard|Blvd|Way|Court|Square)"
 # Loose patterns by kind. Their matches may overlap.
 _PROPOSALS = {
-    "mailbox": [rf"[\w%+-]{{1,64}}+(?:{_DOT}[\w%+-]{{1,64}}+){{0,4}}{_AT}[\w-]{{1,63}}+(?:{_DOT}[\w-]{{1,63}}+){{1,5}}"],
+    "mailbox": [rf"{_USER}(?:{_DOT}{_USER}){{0,4}}{_AT}{_HOST}(?:{_DOT}{_HOST}){{1,5}}"],
     "host_address": [r"\d{1,3}(?:(?:\.|\[\.\])\d{1,3}){3}", r"[0-9A-Fa-f]{1,4}(?:::?[0-9A-Fa-f]{1,4}){2,7}"],
     "card_number": [r"\d{13,19}", r"\d{4}([ .-])\d{4,6}\1\d{4,5}(?:\1\d{4})?"],
     "phone_number": [
