@@ -1,7 +1,9 @@
 """Turn documents into token ids, cut into pieces that fit a training sequence."""
 
+import codecs
 import json
-import sys
+import re
+import struct
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -12,62 +14,77 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from freguesia.llm.arrays import list_sums, offsets_of, owners_of, ranges
-from freguesia.llm.batches import CHUNK_BYTES, chunks, text_of
-from freguesia.llm.words import split_before
+from freguesia.llm.batches import chunks, text_of
+from freguesia.llm.words import Words, split_before
 
 SEQUENCE_LENGTH = 2048
 TOKEN = np.dtype("<u4")
 
-_CACHE_BYTES = 48 << 20
+_CHUNK_BYTES = 4 << 20
+_CACHE_BYTES = 128 << 20
+_ENTRY_BYTES = 140
+# A run of Latin letters, which a byte-level tokenizer never joins with a line break before it or with the
+# punctuation after it.
+_PLAIN_WORD = re.compile(r"(\n?)( ?[A-Za-zÀ-ÖØ-öø-ſ]+)((?:[!-/:-@].*)?)", re.S)
+# Byte-level vocabularies write the bytes that are not printable as the characters from U+0100 on.
+_UNPRINTABLE = [byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable()]
+_BYTE_LETTERS = "".join(chr(256 + _UNPRINTABLE.index(n) if n in _UNPRINTABLE else n) for n in range(256))
 
 
-def _never_merges_across_words(definition: dict) -> bool:
-    """True for plain byte-level tokenizers, whose tokens do not reach from a word into the space after it."""
+def _is_plain_byte_level(definition: dict) -> bool:
+    """Whether a text's tokens are sure to be those of its words, one after another."""
     splitter = definition.get("pre_tokenizer") or {}
-    has_spaced_tokens = any(
-        token["lstrip"] or token["rstrip"] or token["content"].split() != [token["content"]]
+    added_tokens_stand_apart = all(
+        re.fullmatch(r"[<\[]\S+", token["content"]) and not (token["lstrip"] or token["rstrip"] or token["single_word"])
         for token in definition.get("added_tokens", [])
     )
     return (
         splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
-        and not (splitter.get("add_prefix_space") or definition.get("normalizer") or has_spaced_tokens)
+        and added_tokens_stand_apart
+        and not (splitter.get("add_prefix_space") or definition.get("normalizer"))
     )
 
 
-class _Encoder:
-    """Gives the tokenizer's ids for whole texts. Where that is exact, it asks only once about each word."""
+class _Encoder(dict):
+    """Gives a tokenizer's ids for whole texts. Where that is exact, it works word by word and remembers words."""
 
     def __init__(self, definition: str, by_word: bool):
-        self._tokenizer, self._by_word = Tokenizer.from_str(definition), by_word
+        self._tokenizer, self._by_word, self._n_bytes = Tokenizer.from_str(definition), by_word, 0
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[str, bytes] = {}
-        self._known_bytes = 0
-
-    def _learn(self, words: list[str]) -> None:
-        if self._known_bytes > _CACHE_BYTES:
-            self._known, self._known_bytes = {}, 0
-        new = [word for word in words if word not in self._known]
-        encoded = self._tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
-        n_tokens = np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(new))
-        packed = _as_binary(np.array(encoded.ids, TOKEN), n_tokens).to_numpy(zero_copy_only=False)
-        self._known.update(zip(new, packed))
-        self._known_bytes += sum(map(sys.getsizeof, new)) + sum(map(sys.getsizeof, packed))
+        self._merge_letters = self._tokenizer.model.tokenize
+
+    def _whole(self, text: str) -> bytes:
+        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, TOKEN).tobytes()
+
+    def __missing__(self, word: str) -> bytes:
+        plain = _PLAIN_WORD.fullmatch(word)
+        if not plain:
+            packed = self._whole(word)
+        elif plain[1] or plain[3]:
+            packed = self[plain[1]] + self[plain[2]] + self[plain[3]]
+        else:
+            tokens = self._merge_letters(codecs.charmap_decode(word.encode(), "strict", _BYTE_LETTERS)[0])
+            packed = struct.pack(f"<{len(tokens)}I", *[token.id for token in tokens])
+        self[word] = packed
+        self._n_bytes += _ENTRY_BYTES + len(word) + len(packed)
+        return packed
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and how many each text has."""
-        if not self._by_word:
-            ids = [self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist()]
-            return np.concatenate([np.array(own, TOKEN) for own in ids]), np.array(list(map(len, ids)))
-        words = split_before(texts, b" \n")
-        vocabulary = words.vocabulary.to_numpy(zero_copy_only=False).tolist()
-        self._learn(vocabulary)
-        packed = list(map(self._known.__getitem__, vocabulary))
+        if self._n_bytes > _CACHE_BYTES:
+            self.clear()
+            self._n_bytes = 0
+        if self._by_word:
+            parts, ids_of = split_before(texts, b" \n"), self.__getitem__
+        else:
+            parts, ids_of = Words.numbering(texts, np.arange(len(texts) + 1)), self._whole
+        packed = list(map(ids_of, parts.vocabulary.to_numpy(zero_copy_only=False)))
         n_tokens = np.fromiter(map(len, packed), np.int64, len(packed)) // TOKEN.itemsize
-        starts, lengths = offsets_of(n_tokens)[words.codes], n_tokens[words.codes]
+        starts, lengths = offsets_of(n_tokens)[parts.codes], n_tokens[parts.codes]
         ids = np.frombuffer(b"".join(packed), TOKEN)
-        return ids[ranges(starts, lengths)], list_sums(lengths, words.offsets)
+        return ids[ranges(starts, lengths)], list_sums(lengths, parts.offsets)
 
 
 def _as_binary(ids: np.ndarray, lengths: np.ndarray) -> pa.Array:
@@ -108,14 +125,14 @@ def token_pieces(
     if max_length < 1:
         raise ValueError("A piece must have room for one token.")
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    by_word = _never_merges_across_words(json.loads(definition))
+    by_word = _is_plain_byte_level(json.loads(definition))
     shared = docs.sparkSession.sparkContext.broadcast(definition)
 
     def to_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
         for doc_ids, texts in (batch.columns for batch in batches):
             encoder = encoder or _Encoder(shared.value, by_word)
-            for rows in chunks(texts, CHUNK_BYTES):
+            for rows in chunks(texts, _CHUNK_BYTES):
                 ids, n_tokens = encoder.encode(texts[rows])
                 ended = np.insert(ids, np.cumsum(n_tokens), end_id)
                 yield _cut(doc_ids[rows], ended, n_tokens + 1, max_length)
