@@ -16,7 +16,7 @@ from freguesia.sources.tables import Table
 
 LEDGER, REGISTER, ARCHIVE = "raw_transacoes", "raw_clientes", "raw_files"
 INGEST_LOG, CITY_DICTIONARY = "ingest_log", "canon_cidades"
-LANDED_FILES, LANDING_LOG = "landed_files", "landing_log"
+RECEIPTS, LANDED_FILES, LANDING_LOG = "raw_recibos", "landed_files", "landing_log"
 CONTACTS, ERASURE_REQUESTS = "campaign_contacts", "erasure_requests"
 
 

@@ -5,10 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from freguesia.functions.rfv import AS_OF, STANDARD_RULES, RfvRules
-from freguesia.jobs.inputs import LEDGER, REGISTER, Inputs, Outputs
+from freguesia.jobs.inputs import LEDGER, RECEIPTS, REGISTER, Inputs, Outputs
 from freguesia.operators.cleaning import clean_columns
 from freguesia.operators.lookup import count_by
-from freguesia.plans import checks, corrections, customers, estimates, gold, publishing, transactions
+from freguesia.plans import checks, corrections, customers, estimates, gold, publishing, receipts, transactions
 from freguesia.runtime import concurrently, scratch_table
 from freguesia.sources.tables import Table
 
@@ -130,6 +130,14 @@ def refund_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     return corrections.match_refunds(rows)
 
 
+def receipt_refund_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold each numbered refund against the sale that it names, exposing false and excessive refunds.
+
+    One row per refund receipt, as it was last delivered, with the sale, all that was refunded of it, and a status.
+    """
+    return receipts.audit_refunds(scratch_table(receipts.current_receipts(Inputs(spark, data_dir).read(RECEIPTS))))
+
+
 def orphan_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the ids whose transactions have no customer, and why.
 

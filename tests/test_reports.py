@@ -6,6 +6,7 @@ from decimal import Decimal
 
 import pytest
 
+from freguesia.jobs import quality
 from freguesia.plans import campaigns, corrections, ingest_log, migration, stores
 from freguesia.plans.transactions import DIGITAL, VOUCHER
 from freguesia.runtime import small_table
@@ -45,6 +46,27 @@ def test_each_refund_names_the_purchase_that_it_used_up_or_why_there_is_none(spa
     )
 
 
+def test_numbered_refunds_are_held_against_their_sales(spark, tmp_path):
+    sales = [(1, None, 7, 5, "99"), (1, None, 7, 5, "12,50"), (2, None, 7, 5, "20"), (3, None, 7, 5, "20")]
+    refunds = {
+        (10, 1, 7, 6, "(12,50)"): "full",
+        (11, 2, 7, 6, "-5"): "partial",
+        (12, 2, 7, 4, "-5"): "before_sale",
+        (13, 2, 8, 6, "-20"): "other_buyer",
+        (14, 3, 7, 6, "-15"): "exceeds_sale",
+        (15, 3, 7, 6, "-15"): "exceeds_sale",
+        (16, 10, 7, 6, "-1"): "not_a_sale",
+        (17, 99, 7, 6, "-1"): "unknown_receipt",
+        (18, None, None, None, "-1"): "names_nothing",
+    }
+    lines = [(n, *row[:3], str(january(row[3])), row[4]) for n, row in enumerate([*sales, *refunds, *refunds])]
+    columns = "line_id long, id_recibo long, id_recibo_origem long, id_pessoa long, data_transacao string"
+    raw = small_table(spark, lines, f"{columns}, valor_transacao string")
+    raw.selectExpr("*", "DATE '2024-01-09' AS ingest_date").write.parquet(f"{tmp_path}/raw_recibos.parquet")
+    audit = quality.receipt_refund_audit(spark, str(tmp_path)).select("id_recibo", "status")
+    assert_same_rows(audit, [(refund[0], status) for refund, status in refunds.items()])
+
+
 def test_a_weekly_file_is_not_overdue_before_its_weekday(spark):
     days = {"monday": [1, 8, 15], "friday": [5, 12, 19], "skipped": [1, 16], "stopped": [4]}
     runs = [{"source_file": name, "ingest_ts": f"{january(n)}T08:00:00Z"} for name in days for n in days[name]]
