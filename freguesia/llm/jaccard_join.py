@@ -33,7 +33,9 @@ _DOCUMENT_WEIGHT = 200
 def _sketches(docs: DataFrame, similarity: Similarity, id_column: str, text_column: str) -> DataFrame:
     blocks = WordBlocks(docs, id_column, text_column)
     signatures = blocks.count(similarity.signatures, blocks.buckets_for(keys_per_word=2))
-    return staged(blocks.finish(signatures.joined_to_itself(), similarity.sketch, SKETCH))
+    sketches = staged(blocks.finish(signatures.joined_to_itself(), similarity.sketch, SKETCH))
+    blocks.discard()
+    return sketches
 
 
 def _bucket_members(originals: DataFrame) -> DataFrame:
