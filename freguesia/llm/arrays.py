@@ -49,8 +49,44 @@ def to_lists(values: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values))
 
 
+def to_binaries(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """Each list as one binary value that holds the bytes of its values."""
+    buffers = [None, pa.py_buffer(offsets * values.itemsize), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
+
+
+def bytes_of(binaries: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all binary values or texts, and the offsets of each among them."""
+    binaries = binaries.cast(pa.large_binary())
+    _, offsets, data = binaries.buffers()
+    offsets = np.frombuffer(offsets, np.int64, len(binaries) + 1, 8 * binaries.offset)
+    return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
+def to_varints(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """Each list of mostly small non-negative integers as one binary value, seven bits to a byte (LEB128)."""
+    wide = np.flatnonzero(values > 0x7F)
+    n_leading = np.searchsorted(1 << np.arange(7, 63, 7), values[wide], "right")
+    last_bytes = values.astype(np.uint8)
+    last_bytes[wide] = values[wide] >> 7 * n_leading
+    leading = (np.repeat(values[wide], n_leading) >> 7 * ranges(0, n_leading) | 0x80).astype(np.uint8)
+    data = np.insert(last_bytes, np.repeat(wide, n_leading), leading)
+    return to_binaries(data, offsets + offsets_of(n_leading)[np.searchsorted(wide, offsets)])
+
+
+def from_varints(binaries: pa.Array) -> np.ndarray:
+    """The integers of all lists, one after another."""
+    data, _ = bytes_of(binaries)
+    leading = np.flatnonzero(data > 0x7F)
+    values, owners = np.delete(data, leading).astype(np.int64), leading - np.arange(len(leading))
+    wide, n_leading = np.unique(owners, return_counts=True)
+    values[wide] <<= 7 * n_leading
+    np.add.at(values, owners, (data[leading] & 0x7F).astype(np.int64) << 7 * ranges(0, n_leading))
+    return values
+
+
 def pack(values: np.ndarray) -> bytes:
-    """Compress non-negative integers byte plane by byte plane, so that unused high bits cost nothing."""
+    """Compress a long list of non-negative integers byte plane by byte plane, so that unused high bits cost nothing."""
     planes = np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8).T)
     stream = zstandard.ZstdCompressor(level=1).compressobj(size=planes.size)
     blocks = [stream.compress(plane) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in planes]

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from freguesia.runtime import parallelism, scratch_folder
 from freguesia.sources.hadoop import Folder
 
+# Beyond this, tasks take more groups each, one after another.
+_MAX_TASKS = 100_000
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -67,7 +69,7 @@ def hash_part(n_parts: int | Column, *keys: str | Column) -> Column:
 
 def heavy_groups(df: DataFrame, n_groups: int, *keys: str) -> GroupedData:
     """Group by ``keys``, with as many tasks as ``n_groups`` costly groups need, however few their bytes."""
-    n_tasks = max(min(n_groups, 2 * parallelism(df.sparkSession)), n_groups // 2)
+    n_tasks = max(min(n_groups, 2 * parallelism(df.sparkSession)), min(n_groups // 2, _MAX_TASKS))
     return df.repartition(n_tasks, *keys).groupBy(*keys)
 
 

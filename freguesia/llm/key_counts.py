@@ -9,7 +9,8 @@ text. One Spark row per key would shuffle many times the size of the corpus, so
 4. The counts return to their blocks.
 
 However frequent a key is, a block sends it once, so there are no hot keys. Blocks and buckets have a fixed
-size, and their number grows with the corpus.
+size, and their number grows with the corpus. Slices shrink as it does, in the end to one key a row as in the
+plain join, so they are packed and unpacked all at once and never one by one.
 """
 
 from collections.abc import Callable, Iterator
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from freguesia.llm.arrays import Tally, offsets_of, pack, unpack
+from freguesia.llm.arrays import Tally, bytes_of, from_varints, offsets_of, pack, to_binaries, to_varints, unpack
 from freguesia.llm.batches import chunks, text_of
 from freguesia.llm.frames import Stage, heavy_groups, parts_for, staged
 from freguesia.llm.words import hash_strings, split_words
@@ -33,8 +34,10 @@ BLOCK_BYTES = 5 << 20
 KEYS_PER_BUCKET = 2_500_000
 
 _BLOCK = "ids array<long>, n_words long, lengths binary, codes binary, vocabulary binary"
-_SLICE = pa.schema({"bucket": pa.int64(), "block": pa.int64(), "keys": pa.binary(), "counts": pa.binary()})
-_JOINED = pa.schema({"bucket": pa.int64(), "block": pa.int64(), "counts": pa.binary()})
+_LOW_BITS = np.dtype("<u4")
+_ADDRESS = {"bucket": pa.int64(), "block": pa.int64()}
+_SLICE = pa.schema(_ADDRESS | dict.fromkeys(("low_bits", "high_steps", "counts"), pa.binary()))
+_JOINED = pa.schema(_ADDRESS | {"counts": pa.binary()})
 
 
 def as_keys(hashes: np.ndarray) -> np.ndarray:
@@ -68,28 +71,30 @@ def _block_row(ids: pa.Array, texts: pa.Array) -> pa.RecordBatch:
     )
 
 
-def _slice_row(bucket: int, block: int | None, keys: np.ndarray, counts: np.ndarray) -> dict:
-    return {"bucket": bucket, "block": block, "keys": pack(np.diff(keys, prepend=0)), "counts": pack(counts)}
+def _to_slices(block: int | None, keys: np.ndarray, counts: np.ndarray, n_buckets: int) -> pa.RecordBatch:
+    """Cut sorted keys by bucket. Their low 32 bits are noise, and the rest rises in small steps."""
+    buckets, high = keys // ((1 << KEY_BITS) // n_buckets + 1), keys >> 32
+    starts = np.flatnonzero(np.diff(buckets, prepend=-1))
+    offsets, steps = np.append(starts, len(keys)), np.diff(high, prepend=0)
+    steps[starts] = high[starts]
+    packed = to_binaries(keys.astype(_LOW_BITS), offsets), to_varints(steps, offsets), to_varints(counts, offsets)
+    return pa.record_batch([buckets[starts], [block] * len(starts), *packed], schema=_SLICE)
 
 
 def _keys_of(slices: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    keys = [np.cumsum(unpack(steps)) for steps in slices["keys"].to_pylist()]
-    return np.concatenate(keys), offsets_of(np.array([len(part) for part in keys]))
+    low, byte_offsets = bytes_of(slices["low_bits"].combine_chunks())
+    offsets = byte_offsets // _LOW_BITS.itemsize
+    climbed = offsets_of(from_varints(slices["high_steps"].combine_chunks()))
+    high = climbed[1:] - np.repeat(climbed[offsets[:-1]], np.diff(offsets))
+    return high << 32 | low.view(_LOW_BITS), offsets
 
 
 def _counts_of(slices: pa.Table) -> np.ndarray:
-    return np.concatenate([np.empty(0, np.int64), *map(unpack, slices["counts"].to_pylist())])
-
-
-def _add_up(slices: pa.Table) -> pa.Table:
-    tally = Tally(_keys_of(slices)[0])
-    row = _slice_row(slices["bucket"][0].as_py(), None, tally.distinct, tally.sum(_counts_of(slices)))
-    return pa.Table.from_pylist([row], _SLICE)
+    return from_varints(slices["counts"].combine_chunks())
 
 
 def _with_counts(slices: pa.Table, counts: np.ndarray, offsets: np.ndarray) -> pa.Table:
-    packed = [pack(counts[offsets[n] : offsets[n + 1]]) for n in range(len(slices))]
-    return pa.table([slices["bucket"], slices["block"], packed], schema=_JOINED)
+    return pa.table([slices["bucket"], slices["block"], to_varints(counts, offsets)], schema=_JOINED)
 
 
 def _join_to_itself(slices: pa.Table) -> pa.Table:
@@ -100,9 +105,9 @@ def _join_to_itself(slices: pa.Table) -> pa.Table:
 
 def _join_to_table(slices: pa.Table, table: pa.Table) -> pa.Table:
     keys, offsets = _keys_of(pa.concat_tables([slices, table]))
-    counts = np.pad(_counts_of(table), (offsets[len(slices)], 0))
-    tally = Tally(keys)
-    return _with_counts(slices, tally.spread(tally.sum(counts)), offsets)
+    offsets, tally = offsets[: len(slices) + 1], Tally(keys)
+    counts = tally.spread(tally.sum(np.pad(_counts_of(table), (offsets[-1], 0))))
+    return _with_counts(slices, counts[: offsets[-1]], offsets)
 
 
 @dataclass(frozen=True)
@@ -117,7 +122,13 @@ class KeyCounts:
 
     def added_up(self) -> "KeyCounts":
         """The count table: one slice per bucket, which holds each key once."""
-        return KeyCounts(self._by_bucket().applyInArrow(_add_up, from_arrow_schema(_SLICE)), self.n_buckets)
+        n_buckets = self.n_buckets
+
+        def add_up(slices: pa.Table) -> pa.Table:
+            tally = Tally(_keys_of(slices)[0])
+            return pa.table(_to_slices(None, tally.distinct, tally.sum(_counts_of(slices)), n_buckets))
+
+        return KeyCounts(self._by_bucket().applyInArrow(add_up, from_arrow_schema(_SLICE)), n_buckets)
 
     def joined_to(self, table: "KeyCounts") -> DataFrame:
         """For each slice, the counts that its keys have in ``table``; 0 for keys that are not there."""
@@ -160,13 +171,7 @@ class WordBlocks:
         def to_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for (row,) in (batch.slice(n, 1).to_pylist() for batch in batches for n in range(len(batch))):
                 keys, counts = np.unique(explode(Block.from_row(row)), return_counts=True)
-                buckets = keys // ((1 << KEY_BITS) // n_buckets + 1)
-                starts = np.flatnonzero(np.diff(buckets, prepend=-1))
-                slices = [
-                    _slice_row(buckets[start], row["block"], keys[start:end], counts[start:end])
-                    for start, end in zip(starts, [*starts[1:], len(keys)])
-                ]
-                yield pa.RecordBatch.from_pylist(slices, _SLICE)
+                yield _to_slices(row["block"], keys, counts, n_buckets)
 
         return KeyCounts(self._table.mapInArrow(to_slices, from_arrow_schema(_SLICE)), n_buckets)
 

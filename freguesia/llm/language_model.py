@@ -8,7 +8,7 @@ The counts are tables partitioned by hash, which are joined to the exploded n-gr
 summed per document. Nothing is pruned or broadcast, so the model grows with the corpus. See ``key_counts``.
 
 Words are separated by ASCII white space, A-Z count as a-z, and start markers fill the context of a text's
-first words. Every input row gives one output row, also if its id is null or repeated:
+first words. Every input row gives one output row, also if its integer id is null or repeated:
 
 ==============  ==================================================================
 ``n_words``     0 for a null or blank text

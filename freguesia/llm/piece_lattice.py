@@ -8,8 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
 
-from freguesia.llm.arrays import offsets_of, ranges
-from freguesia.llm.words import utf8_bytes
+from freguesia.llm.arrays import bytes_of, offsets_of, ranges
 
 SPACE_MARK = "▁"
 REPLACEMENT = "�".encode()
@@ -102,7 +101,7 @@ class Lattice:
     """
 
     def __init__(self, words: pa.Array, vocabulary: Pieces, alpha: float):
-        data, offsets = utf8_bytes(words)
+        data, offsets = bytes_of(words)
         self.last_nodes, self.word_lengths = offsets[1:], np.diff(offsets)
         depths = ranges(0, self.word_lengths)
         starts, ends, pieces = vocabulary.occurrences(data, offsets)

@@ -8,9 +8,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 
-from freguesia.llm.arrays import list_sums, mix, occurrences_within, owners_of, ranges
+from freguesia.llm.arrays import bytes_of, list_sums, mix, occurrences_within, owners_of, ranges
 from freguesia.llm.batches import map_chunks, text_of
-from freguesia.llm.words import Words, split_words, utf8_bytes, window_hashes
+from freguesia.llm.words import Words, split_words, window_hashes
 
 SYMBOLS = b"#*$%&|<>"
 REPEAT_WINDOW = 5
@@ -77,7 +77,7 @@ def _word_use(words: Words) -> dict[str, np.ndarray]:
 def measure(texts: pa.Array) -> pa.StructArray:
     """The signals of each text of a batch."""
     words = split_words(texts)
-    data, offsets = utf8_bytes(words.vocabulary)
+    data, offsets = bytes_of(words.vocabulary)
     per_word = {
         "word_chars": pc.utf8_length(words.vocabulary),
         "n_symbols": list_sums(np.isin(np.arange(256), list(SYMBOLS))[data], offsets),

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from freguesia.llm.arrays import mix, offsets_of
+from freguesia.llm.arrays import bytes_of, mix, offsets_of
 
 # In UTF-8, the next-to-last byte of every white space character beyond ASCII is one of these.
 _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xC2)
@@ -31,14 +31,6 @@ class Words:
         return np.diff(self.offsets)
 
 
-def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of all texts, and the offsets of each text among them."""
-    texts = texts.cast(pa.large_string())
-    _, offsets, data = texts.buffers()
-    offsets = np.frombuffer(offsets, np.int64, len(texts) + 1, 8 * texts.offset)
-    return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
-
-
 def split_words(texts: pa.Array) -> Words:
     """The runs of characters between ASCII white space."""
     lists = pc.ascii_split_whitespace(texts)
@@ -49,7 +41,7 @@ def split_words(texts: pa.Array) -> Words:
 
 def split_before(texts: pa.Array, spaces: bytes) -> Words:
     """Cut where a run of white space begins with one of ``spaces``. The words add up to the text again."""
-    data, text_offsets = utf8_bytes(texts)
+    data, text_offsets = bytes_of(texts)
     cuts = np.flatnonzero(np.logical_or.reduce([data[2:] == space for space in spaces])) + 2
     last = data[cuts - 1]
     after_wide_space = (last >= 0x80) & np.isin(data[cuts - 2], _WIDE_SPACE_BYTES)

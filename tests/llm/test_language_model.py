@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from freguesia.llm.arrays import pack, unpack
+from freguesia.llm.arrays import from_varints, pack, to_varints, unpack
 from freguesia.llm.key_counts import WordBlocks, as_keys
 from freguesia.llm.language_model import NgramModel, score_against_the_rest
 from tests.llm.samples import ODD_TEXTS, documents, lower_words_of, prose, with_clashing_columns
@@ -64,11 +64,14 @@ def test_empty_tables(spark):
 
 def test_a_block_sends_a_hot_key_once(spark):
     blocks = WordBlocks(documents(spark, ["hot " * 50] * 200), "doc_id", "text", block_bytes=4000)
-    slices = blocks.count(lambda block: as_keys(block.words), n_buckets=4).slices.collect()
-    assert len(slices) >= 10 and all(len(unpack(row["keys"])) == 1 for row in slices)
-    assert sum(unpack(row["counts"])[0] for row in slices) == 10_000
+    slices = blocks.count(lambda block: as_keys(block.words), n_buckets=4).slices.toArrow()
+    counts = from_varints(slices["counts"].combine_chunks())
+    assert len(counts) == len(slices) >= 10 and counts.sum() == 10_000
 
 
 @given(st.lists(st.integers(0, 2**63 - 1)))
 def test_packed_integers_come_back(values):
     assert unpack(pack(np.array(values, np.int64))).tolist() == values
+    half = len(values) // 2
+    halves = to_varints(np.array(values, np.int64), np.array([0, half, len(values)]))
+    assert [from_varints(halves[n : n + 1]).tolist() for n in (0, 1)] == [values[:half], values[half:]]
