@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -13,6 +13,8 @@ from freguesia.llm.arrays import offsets_of
 
 CHUNK_BYTES = 2 << 20
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 10_000_000
+
 Kernel = Callable[..., pa.Array]
 
 
@@ -21,6 +23,15 @@ def text_of(column: str) -> Column:
     return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit(""))
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark send Python smaller batches than its default, unless the session has made its own choice.
+
+    Both sides hold several copies of a batch outside the heap. The setting stays, and affects no result.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def chunks(values: pa.Array, size: int) -> Iterator[slice]:
     """Consecutive rows that hold about ``size`` bytes or list items. No row is cut."""
     measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
@@ -44,6 +55,7 @@ def map_chunks(
             for rows in chunks(batch.field(0), size):
                 yield kernel(*batch[rows].flatten())
 
+    limit_batches(SparkSession.active())
     # The result is repeatable. The flag only keeps Catalyst from computing it once more for a filter.
     udf = F.arrow_udf(run, from_arrow_type(returns)).asNondeterministic()
     return udf(F.struct(*(column.alias(f"_{n}") for n, column in enumerate(columns))))

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from freguesia.llm.arrays import Tally, bytes_of, from_varints, offsets_of, pack, to_binaries, to_varints, unpack
-from freguesia.llm.batches import chunks, text_of
+from freguesia.llm.batches import chunks, limit_batches, text_of
 from freguesia.llm.frames import Stage, heavy_groups, parts_for, staged
 from freguesia.llm.words import hash_strings, split_words
 
@@ -151,6 +151,7 @@ class WordBlocks:
                 for rows in chunks(texts, block_bytes):
                     yield _block_row(ids[rows], texts[rows])
 
+        limit_batches(docs.sparkSession)
         rows = docs.select(F.col(id_column).cast("long").alias("id"), text_of(text_column).alias("text"))
         blocks = rows.mapInArrow(to_blocks, _BLOCK)
         self._stage = Stage(blocks.withColumn("block", F.monotonically_increasing_id()))

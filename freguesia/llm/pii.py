@@ -87,7 +87,8 @@ class PersonalDataFinder(SpanFinder):
         because a miss costs more than a needless redaction.
         """
         texts = labelled.select(F.xxhash64("text").alias("draw"), text_of("text").alias("text"), "spans")
-        examples = texts.mapInArrow(_label_candidates, from_arrow_schema(_EXAMPLE))
+        # Without the shuffle, texts that come from Python would need a second worker process per task.
+        examples = texts.repartition("draw").mapInArrow(_label_candidates, from_arrow_schema(_EXAMPLE))
         sample = examples.orderBy(*_EXAMPLE.names).limit(max_candidates).toArrow()
         rows = sample["features"].combine_chunks().flatten().to_numpy().reshape(-1, N_FEATURES)
         labels, kinds = sample["label"].to_numpy(), sample["kind"].to_numpy()

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from freguesia.llm.arrays import list_sums, offsets_of, owners_of, ranges
-from freguesia.llm.batches import chunks, text_of
+from freguesia.llm.arrays import list_sums, offsets_of, owners_of, ranges, to_binaries
+from freguesia.llm.batches import chunks, limit_batches, text_of
 from freguesia.llm.words import Words, split_before
 
 SEQUENCE_LENGTH = 2048
@@ -87,11 +87,6 @@ class _Encoder(dict):
         return ids[ranges(starts, lengths)], list_sums(lengths, parts.offsets)
 
 
-def _as_binary(ids: np.ndarray, lengths: np.ndarray) -> pa.Array:
-    buffers = [None, pa.py_buffer(offsets_of(lengths) * TOKEN.itemsize), pa.py_buffer(ids)]
-    return pa.Array.from_buffers(pa.large_binary(), len(lengths), buffers).cast(pa.binary())
-
-
 def _cut(doc_ids: pa.Array, ids: np.ndarray, n_tokens: np.ndarray, limit: int) -> pa.RecordBatch:
     n_pieces = -(-n_tokens // limit)
     documents, numbers = owners_of(n_pieces), ranges(0, n_pieces)
@@ -103,7 +98,7 @@ def _cut(doc_ids: pa.Array, ids: np.ndarray, n_tokens: np.ndarray, limit: int) -
             "piece": numbers.astype(np.int32),
             "start": ends - lengths,
             "length": lengths,
-            "ids": _as_binary(ids, lengths),
+            "ids": to_binaries(ids, offsets_of(lengths)),
         }
     )
 
@@ -137,6 +132,7 @@ def token_pieces(
                 ended = np.insert(ids, np.cumsum(n_tokens), end_id)
                 yield _cut(doc_ids[rows], ended, n_tokens + 1, max_length)
 
+    limit_batches(docs.sparkSession)
     rows = docs.select(F.col(id_column).alias("id"), text_of(text_column).alias("text"))
     schema = f"id {rows.dtypes[0][1]}, piece int, start long, length long, ids binary"
     return rows.mapInArrow(to_pieces, schema).withColumnRenamed("id", id_column)
