@@ -141,7 +141,7 @@ class _Site:
 
     def _loose_article(self) -> str:
         title = self._maybe(0.7, lambda: f"<h1{_CONTENT}>{self._words(1, 12)}</h1>")
-        tags = self.rng.choices(["p", "h2", "pre"], [8, 1, 1], k=self.rng.randint(1, 6))
+        tags = self.rng.choices([self.paragraph, "h2", "pre"], [8, 1, 1], k=self.rng.randint(1, 9))
         return title + "".join(f"<{tag}{_CONTENT}>{self._prose()}</{tag}>" for tag in tags)
 
     def _wrapped(self, inner: str, names: str) -> str:

@@ -1,6 +1,7 @@
 """What the extraction model sees of each node: its markup, its text, and its place on the page."""
 
 import re
+from collections.abc import Iterator
 
 import numpy as np
 
@@ -15,6 +16,7 @@ _TAG_GROUPS = {
     "title": "h1",
     "heading": "h2 h3 h4 h5 h6 hgroup",
     "paragraph": "p pre blockquote address figure figcaption caption details summary",
+    "text box": "",
     "list": "ul ol dl li dt dd",
     "table": "table thead tbody tfoot tr td th",
     "box": "div section center",
@@ -39,7 +41,7 @@ NAMING_WORDS = {
 CONTENT_WORDS = "article content post entry story main body text prose"
 
 N_VALUES = 64
-N_FEATURES = 11 * N_VALUES
+N_FEATURES = 12 * N_VALUES
 N_EDGE_KINDS = 2 * len(_TAG_GROUPS)
 
 _GROUP = {name: number for number, name in enumerate(_TAG_GROUPS)}
@@ -72,52 +74,86 @@ def _flags(*flags: np.ndarray) -> np.ndarray:
     return sum(flag.astype(np.int64) << bit for bit, flag in enumerate(flags))
 
 
+class _Nodes:
+    """The markup and the amount of text of every node, and the features that follow from them."""
+
+    def __init__(self, forest: Forest, trees: Trees):
+        elements = list(zip(forest.tags, forest.attributes))
+        numbers = {element: number for number, element in enumerate(set(elements))}
+        known = np.array([_markup(*element) for element in numbers])
+        self.groups, self.hints, self.named_content = known[list(map(numbers.get, elements))].T
+        self.trees, self.parents = trees, trees.parents
+        self.roots = np.maximum.accumulate(np.where(self.are("root"), np.arange(len(elements)), 0))
+
+        self.own_chars, self.own_links = np.zeros((2, len(elements)), np.int64)
+        leaves = [run.node for run in forest.runs]
+        self.own_chars[leaves] = [run.n_chars for run in forest.runs]
+        self.own_links[leaves] = [run.n_link_chars for run in forest.runs]
+
+        # A marked node claims to be clutter, and a landmark claims to hold the article. Either may mislead.
+        self.is_marked = (self.hints > 0) | self.are("header", "form", "furniture", "control")
+        self.is_landmark = ~self.is_marked & (self.are("article", "main") | self.are("box") & (self.named_content > 0))
+        self.chars = trees.sum_below(self.own_chars)
+        self.groups[self._text_boxes()] = _GROUP["text box"]
+        self.is_container = ~self.are("inline", "root", "text", "title", "heading", "paragraph", "text box", "list")
+        self.in_landmark, self.has_landmark = trees.inherit(self.is_landmark), self.holding(self.is_landmark)
+        self.has_title = self.holding(self.are("title"))
+
+    def are(self, *groups: str) -> np.ndarray:
+        return np.isin(self.groups, [_GROUP[name] for name in groups])
+
+    def holding(self, nodes: np.ndarray) -> np.ndarray:
+        return self.trees.sum_below(nodes) > 0
+
+    def _text_boxes(self) -> np.ndarray:
+        """Three or more plain boxes of text that make up most of their parent are paragraphs by another name."""
+        holds_blocks = np.bincount(self.parents, ~self.are("inline", "text"), len(self.parents)) > 0
+        is_plain = self.are("box") & ~(holds_blocks | self.is_marked | self.is_landmark)
+        n_alike, their_chars = (np.bincount(self.parents, is_plain * n)[self.parents] for n in (1, self.chars))
+        return is_plain & (n_alike >= 3) & (2 * their_chars > self.chars[self.parents])
+
+    def markup_features(self) -> Iterator[np.ndarray]:
+        yield 2 * self.groups + self.are("root")[self.parents]
+        yield 2 * self.hints + self.named_content
+        yield _flags(self.is_marked, self.has_landmark, self.has_title, self.in_landmark)
+
+    def place_features(self) -> Iterator[np.ndarray]:
+        yield _flags(self.has_landmark, self.in_landmark, self.has_landmark[self.roots], self.is_container)
+        is_article = self.is_landmark & self.are("article")
+        has_article = self.holding(is_article)
+        yield _flags(has_article, self.trees.inherit(is_article), has_article[self.parents], self.is_marked)
+        titles_so_far = np.cumsum(self.are("title"))
+        titles_around = self.has_title, self.has_title[self.parents], self.has_title[self.roots]
+        yield _flags(*titles_around, titles_so_far > titles_so_far[self.roots], self.is_container)
+
+    def text_features(self) -> Iterator[np.ndarray]:
+        chars, links = self.chars, self.trees.sum_below(self.own_links)
+        yield np.digitize(chars, (1, 16, 64, 256, 1024))
+        link_density = np.digitize(links / np.maximum(chars, 1), (0.01, 0.15, 0.4, 0.7, 0.95))
+        yield 4 * link_density + _flags(self.is_container, self.in_landmark)
+        n_paragraphs = np.digitize(self.trees.sum_below(self.are("paragraph", "text box")), (1, 2, 4, 8))
+        yield 4 * n_paragraphs + _flags(self.is_marked, chars == chars[self.roots])
+
+    def share_features(self) -> Iterator[np.ndarray]:
+        """How the page's prose is shared out, leaving aside what is marked as clutter and holds no title."""
+        set_aside = self.trees.inherit(self.is_marked & ~self.has_title)
+        prose = self.trees.sum_below(np.where(set_aside, 0, self.own_chars - self.own_links))
+        share = np.digitize(prose / np.maximum(prose[self.roots], 1), (0.05, 0.2, 0.5, 0.75, 0.999))
+        share = np.select([set_aside, self.is_container], [6, share], 7)
+        yield 8 * share + _flags(self.has_landmark, self.in_landmark, self.has_landmark[self.roots])
+
+        largest_child = np.zeros_like(prose)
+        np.maximum.at(largest_child, self.parents, np.where(self.are("root"), 0, prose))
+        is_largest = prose >= largest_child[self.parents]
+        beside_paragraphs = np.bincount(self.parents, self.are("paragraph", "text box"), len(prose))[self.parents] > 0
+        yield _flags(is_largest, beside_paragraphs, self.is_container, set_aside)
+        # Beside a cell or box that holds most of the page, the others are its margins.
+        beside_the_bulk = ~is_largest & (2 * largest_child[self.parents] > prose[self.roots])
+        yield _flags(beside_the_bulk, self.is_container, self.are("table")[self.parents], self.in_landmark)
+
+
 def describe(forest: Forest, trees: Trees) -> tuple[np.ndarray, np.ndarray]:
     """For each node a row of feature numbers, and the kind of the edge to its parent."""
-    elements = list(zip(forest.tags, forest.attributes))
-    numbers = {element: number for number, element in enumerate(set(elements))}
-    known = np.array([_markup(*element) for element in numbers])
-    groups, hints, named_content = known[list(map(numbers.get, elements))].T
-    root_of = np.maximum.accumulate(np.where(groups == _GROUP["root"], np.arange(len(groups)), 0))
-
-    own_chars, own_links = np.zeros((2, len(groups)), np.int64)
-    leaves = [run.node for run in forest.runs]
-    own_chars[leaves] = [run.n_chars for run in forest.runs]
-    own_links[leaves] = [run.n_link_chars for run in forest.runs]
-    chars, links = trees.sum_below(own_chars), trees.sum_below(own_links)
-    link_density = np.digitize(links / np.maximum(chars, 1), (0.01, 0.15, 0.4, 0.7, 0.95))
-
-    is_marked = (hints > 0) | (groups >= _GROUP["header"])
-    is_semantic = np.isin(groups, (_GROUP["article"], _GROUP["main"]))
-    is_landmark = ~is_marked & (is_semantic | (named_content > 0) & (groups == _GROUP["box"]))
-    has_landmark, has_title = trees.sum_below(is_landmark) > 0, trees.sum_below(groups == _GROUP["title"]) > 0
-    is_article = ~is_marked & (groups == _GROUP["article"])
-    has_article = trees.sum_below(is_article) > 0
-    to_landmark = _flags(has_landmark, trees.inherit(is_landmark), has_landmark[root_of])
-    titles_so_far = np.cumsum(groups == _GROUP["title"])
-    follows_title = titles_so_far > titles_so_far[root_of]
-
-    prose = chars - links
-    page_share = np.digitize(prose / np.maximum(prose[root_of], 1), (0.02, 0.1, 0.25, 0.5, 0.75, 0.999))
-    largest_child = np.zeros_like(prose)
-    np.maximum.at(largest_child, trees.parents, np.where(is_marked | (groups == _GROUP["root"]), 0, prose))
-    is_largest = prose >= largest_child[trees.parents]
-    is_paragraph = groups == _GROUP["paragraph"]
-    beside_paragraphs = np.bincount(trees.parents, is_paragraph, len(groups))[trees.parents] > 0
-    is_container = groups >= _GROUP["table"]
-
-    columns = (
-        groups,
-        2 * hints + named_content,
-        np.digitize(chars, (1, 16, 64, 256, 1024)),
-        2 * link_density + is_container,
-        8 * np.where(is_container, page_share, 7) + to_landmark,
-        2 * to_landmark + is_container,
-        _flags(has_article, trees.inherit(is_article), has_article[trees.parents], is_marked),
-        _flags(has_title, has_title[trees.parents], has_title[root_of], follows_title, is_container),
-        _flags(is_marked, has_landmark, has_title, trees.inherit(is_landmark), chars == chars[root_of]),
-        _flags(is_largest, beside_paragraphs, is_container, is_marked),
-        2 * np.digitize(trees.sum_below(is_paragraph), (1, 2, 4, 8)) + is_marked,
-    )
-    features = np.stack(columns).T + N_VALUES * np.arange(len(columns))
-    return features, 2 * groups + is_marked
+    nodes = _Nodes(forest, trees)
+    columns = [*nodes.markup_features(), *nodes.place_features(), *nodes.text_features(), *nodes.share_features()]
+    return np.stack(columns).T + N_VALUES * np.arange(len(columns)), 2 * nodes.groups + nodes.is_marked
