@@ -139,7 +139,8 @@ def near_copy_groups(
     firsts = staged(candidates.groupBy("fingerprint").agg(F.min("id").alias("id")))
     copy_links = candidates.join(firsts.withColumnRenamed("id", "other"), "fingerprint").select("id", "other")
 
-    members = _bucket_members(carriers.join(firsts, ["fingerprint", "id"], "left_semi"))
+    originals = carriers.join(firsts, firsts.columns, "left_semi").dropDuplicates(firsts.columns)
+    members = _bucket_members(originals)
     cells = _Cells(members, carriers.select("id", "probes", "shingles"), similarity, cell_shingles)
     components = connected_components(copy_links.union(_near_links(members, cells)))
     grouped = _with_components(sketches.select("id", "n_shingles"), components)

@@ -8,6 +8,7 @@ Spark reduces all rows to the number of times that each combination of votes occ
 those counts, of which there are at most ``3 ** len(rules)``.
 """
 
+import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -18,6 +19,8 @@ from pyspark.sql import functions as F
 
 from freguesia.llm.arrays import sigmoid
 
+logger = logging.getLogger(__name__)
+
 GOOD, ABSTAIN, JUNK = 1, 0, -1
 MAX_RULES = 12
 
@@ -71,11 +74,11 @@ class Accuracies:
         )
 
     @classmethod
-    def estimate(cls, votes: np.ndarray, n_texts: np.ndarray) -> "Accuracies":
-        """Iterate until settled over rows of ``votes``, each of which stands for ``n_texts`` texts."""
+    def estimate(cls, votes: np.ndarray, n_texts: np.ndarray, max_iterations: int = 10_000) -> "Accuracies":
+        """Iterate over rows of ``votes``, each of which stands for ``n_texts`` texts. Warns if that does not settle."""
         approves, objects = votes == GOOD, votes == JUNK
         is_good, before = np.where(objects.sum(axis=1) < 2, 0.99, 0.01), np.inf
-        while True:
+        for _ in range(max_iterations):
             good, junk = n_texts * is_good, n_texts * (1 - is_good)
             on_good = _smoothed(good @ approves, good @ (approves | objects), _PRIOR_ON_GOOD)
             on_junk = _smoothed(junk @ objects, junk @ (approves | objects), _PRIOR_ON_JUNK)
@@ -86,6 +89,8 @@ class Accuracies:
                 return estimate
             prior, approval, objection = estimate.log_odds()
             is_good, before = sigmoid(prior + approves @ approval + objects @ objection), is_good
+        logger.warning("The accuracies had not settled after %d iterations.", max_iterations)
+        return estimate
 
 
 @dataclass(frozen=True)

@@ -25,6 +25,9 @@ from freguesia.llm.piece_lattice import Lattice, Pieces
 from freguesia.llm.words import split_before
 
 ALPHA = 0.5
+# Filtering takes one step per byte of the longest word. A longer run without a space is therefore sampled in
+# parts of this size, between which there is always a boundary of pieces.
+LATTICE_BYTES = 4096
 
 _IDS = pa.list_(pa.int32())
 _CHECKED_IDS = pa.struct({"ids": _IDS, "lossless": pa.bool_()})
@@ -34,7 +37,7 @@ def sample_ids(pieces: Pieces, alpha: float, texts: pa.Array, row_seeds: pa.Arra
     """A sampled segmentation of each text of a batch."""
     texts = texts.cast(pa.string())
     prefixed = pc.if_else(pc.equal(texts, ""), texts, pc.binary_join_element_wise(pieces.prefix, texts, ""))
-    words = split_before(prefixed, b" ")
+    words = split_before(prefixed, b" ", LATTICE_BYTES)
     lattice = Lattice(words.vocabulary, pieces, alpha)
 
     word_offsets = offsets_of(lattice.word_lengths[words.codes])

@@ -44,9 +44,9 @@ _GENERATORS = [
     for kind, patterns in _PROPOSALS.items()
     for pattern in patterns
 ]
-_MAILBOX_SIGN = re.compile(rf"{_AT}[^\s.]+{_DOT}[^\s.]")
+_MAILBOX_SIGN = re.compile(rf"{_AT}[^\s.]{{1,63}}{_DOT}[^\s.]")
 # Found in every text that has a base span or a candidate.
-TRIGGER = rf"[0-9]|{_MAILBOX_SIGN.pattern}"
+TRIGGER = rf"[0-9]|{_AT}[^\s.]+{_DOT}[^\s.]"
 
 # Words that tell what a value after them is, in English, German, French, Spanish and Portuguese.
 CUES = {

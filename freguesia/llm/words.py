@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from freguesia.llm.arrays import bytes_of, mix, offsets_of
+from freguesia.llm.arrays import bytes_of, mix, offsets_of, ranges
 
 # In UTF-8, the next-to-last byte of every white space character beyond ASCII is one of these.
 _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xC2)
@@ -39,14 +39,28 @@ def split_words(texts: pa.Array) -> Words:
     return Words.numbering(words.filter(is_word), offsets_of(is_word)[lists.offsets.to_numpy()])
 
 
-def split_before(texts: pa.Array, spaces: bytes) -> Words:
-    """Cut where a run of white space begins with one of ``spaces``. The words add up to the text again."""
+def _cuts_within(data: np.ndarray, starts: np.ndarray, max_bytes: int) -> np.ndarray:
+    """Every ``max_bytes`` into each word, the start of the character there."""
+    n_cuts = (np.diff(starts) - 1) // max_bytes
+    cuts = np.repeat(starts[:-1], n_cuts) + max_bytes * ranges(1, n_cuts)
+    while (inside_a_character := data[cuts] & 0xC0 == 0x80).any():
+        cuts -= inside_a_character
+    return cuts
+
+
+def split_before(texts: pa.Array, spaces: bytes, max_bytes: int | None = None) -> Words:
+    """Cut where a run of white space begins with one of ``spaces``. The words add up to the text again.
+
+    With ``max_bytes``, longer words are cut into parts of about that size.
+    """
     data, text_offsets = bytes_of(texts)
     cuts = np.flatnonzero(np.logical_or.reduce([data[2:] == space for space in spaces])) + 2
     last = data[cuts - 1]
     after_wide_space = (last >= 0x80) & np.isin(data[cuts - 2], _WIDE_SPACE_BYTES)
     is_start = np.zeros(len(data) + 1, bool)
     is_start[cuts[(last > 0x20) & ~after_wide_space]] = is_start[text_offsets] = True
+    if max_bytes:
+        is_start[_cuts_within(data, np.flatnonzero(is_start), max_bytes)] = True
     starts = np.flatnonzero(is_start)
     words = pa.LargeStringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), pa.py_buffer(data))
     return Words.numbering(words, np.searchsorted(starts, text_offsets))

@@ -79,5 +79,12 @@ def test_one_document_of_each_group_stays(spark):
     assert_same_rows(kept.select("doc_id", "text"), [(3, eight), (9, five), (None, ten), (6, None), (7, None)])
 
 
+def test_rows_that_are_repeated_in_other_partitions_lose_no_link(spark):
+    words = prose(7, 400).split()
+    texts = [" ".join(part) for part in (words, *(words[:n] + words[n + 70 :] for n in range(0, 330, 30)))]
+    docs = documents(spark, texts).coalesce(1)
+    assert_same_rows(near_copy_groups(docs.union(docs.repartition(2))), brute_force(texts) * 2)
+
+
 def test_an_empty_table(spark):
     assert near_copy_groups(documents(spark, [])).count() == 0

@@ -53,6 +53,12 @@ def test_any_text_comes_back(pieces, texts):
     assert decode_ids(pieces, ids).to_pylist() == [text.encode() for text in texts]
 
 
+def test_endless_words_come_back(pieces):
+    texts = ["a" * 1_000_000, "é漢🙂" * 100_000]
+    ids = sample_ids(pieces, 0.2, strings(*texts), pa.array([1, 2]))
+    assert decode_ids(pieces, ids).to_pylist() == [text.encode() for text in texts]
+
+
 def test_odd_rows_come_back(spark, pieces):
     encoded = encode(with_clashing_columns(documents(spark, ODD_TEXTS)), pieces)
     decoded = decode(encoded, pieces, into="back").select("text", "back", "lossless")

@@ -94,7 +94,7 @@ def test_accuracy_on_held_out_texts(finder):
 
 
 def test_redaction_changes_nothing_else(spark, finder):
-    long_runs = ["9" * 300_000, "a" * 300_000 + " @", "1." * 3 + "0" * 5_000 + "999"]
+    long_runs = ["9" * 300_000, "a" * 300_000 + " @", "1" + "@" * 100_000, "1." * 3 + "0" * 5_000 + "999"]
     docs = with_clashing_columns(documents(spark, [*ODD_TEXTS, *long_runs, "at 10.0.0.1: x@example.com"]))
     redacted = finder.redact(docs)
     assert redacted.columns == docs.columns
