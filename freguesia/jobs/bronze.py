@@ -1,5 +1,7 @@
 """Jobs on delivered files and on the ingest log."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -179,15 +181,18 @@ def landing_integrity(spark: SparkSession, data_dir: str, out_dir: str | None =
     return outputs.table("landing_findings").replace(integrity.verify_copies(copies, records))
 
 
-def transaction_change_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def transaction_change_feed(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, redo_from: date = date.max
+) -> DataFrame:
     """Turn each branch's successive full transaction exports into a feed of added and withdrawn rows.
 
     One row per accepted file and transaction that it holds more or less often than the branch's previous
-    file, by ``n_change``. Days that are stored already are not compared again.
+    file, by ``n_change``. A stored day is compared again only if its files differ in name or size, or
+    from ``redo_from`` on.
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir)
     config = FlowConfig.under(outputs.folder)
     unpack_archive(inputs.read(ARCHIVE).where(F.col("dataset") == TRANSACTIONS.name), config.bronze_landing)
     feed = ChangeFeed(spark, outputs.path("transaction_changes"), TRANSACTIONS)
-    feed.catch_up(config.bronze_landing)
+    feed.catch_up(config.bronze_landing, redo_from)
     return feed.read()

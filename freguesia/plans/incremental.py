@@ -62,17 +62,18 @@ class MonthlyLedger:
         """Store the delivery days that are missing, as one new part for each load that they belong to.
 
         ``load_starts`` are the delivery days on which the second and each later load begin. If a stored day
-        has gained or lost rows, its part is written anew, so no row is missed or added twice.
+        has gained rows, its part is written anew, so no row is missed or added twice. A change that would
+        cost stored rows raises :class:`DeliveryChangedError`.
         """
         delivered, part_no = _delivery_sizes(ledger), 0
         missing = dict(delivered)
         while notes := self._parts.part(part_no).notes():
-            if changed := _changed(notes["deliveries"], delivered):
-                if gone := notes["deliveries"].keys() - delivered.keys():
-                    raise DeliveryChangedError(f"{changed} changed, and are stored with the absent {sorted(gone)}.")
-                self._store(part_no, ledger, notes["load_no"], {day: delivered[day] for day in notes["deliveries"]})
-            for day in notes["deliveries"]:
-                missing.pop(day, None)
+            stored = notes["deliveries"]
+            if changed := _changed(stored, delivered):
+                if any(delivered.get(day, 0) < n_rows for day, n_rows in stored.items()):
+                    raise DeliveryChangedError(f"{changed} changed, but the ledger lacks rows of their stored part.")
+                self._store(part_no, ledger, notes["load_no"], {day: delivered[day] for day in stored})
+            missing = {day: n_rows for day, n_rows in missing.items() if day not in stored}
             part_no += 1
 
         starts = sorted(map(str, load_starts))

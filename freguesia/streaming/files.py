@@ -66,20 +66,20 @@ def ingest_files(
     drop = Folder(spark, drop_dir)
     drop.create()
     manifests = manifest_table(spark, out_dir)
-    surveys = PartedTable(spark, f"{out_dir}/surveys", "batch_id", LongType())
+    inventories = PartedTable(spark, f"{out_dir}/inventories", "batch_id", LongType())
 
     def new_empty_files(batch_id: int) -> DataFrame:
         """An empty file starts a batch, but Spark's file source then leaves it out of the rows.
 
-        Each batch's survey notes all folders and empty files, so the next lists only folders that changed.
+        Each batch's inventory notes all folders and empty files, so the next lists only folders that changed.
         """
         unlisted_root = small_table(spark, [(listing.FOLDER, drop.uri, None, None)], listing.ENTRY)
-        before = surveys.part(batch_id - 1).read() if batch_id else unlisted_root
+        before = inventories.part(batch_id - 1).read() if batch_id else unlisted_root
         is_folder = F.col("kind") == listing.FOLDER
         folders, known = before.where(is_folder), before.where(~is_folder)
         found = listing.walk(folders, folders.count())
         new = found.where(F.col("n_bytes") == 0).join(known, "path", "left_anti")
-        surveys.part(batch_id).replace(found.where(is_folder).unionByName(known).unionByName(new))
+        inventories.part(batch_id).replace(found.where(is_folder).unionByName(known).unionByName(new))
         return new.select("path", "n_bytes")
 
     def prepare(batch: DataFrame, batch_id: int) -> DataFrame:

@@ -17,6 +17,8 @@ def spark(tmp_path_factory) -> SparkSession:
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
+            # One JVM compiles the generated code of thousands of queries.
+            "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # A zone with gaps at midnight shows up any dependence on local time.
             "spark.sql.session.timeZone": "America/Sao_Paulo",

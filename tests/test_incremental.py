@@ -115,3 +115,5 @@ def test_a_day_that_grew_after_its_load_rewrites_only_its_own_part(spark, tmp_pa
         table.catch_up(purchases_delivered_on(spark, *days), [])
     assert table.read().count() == 3
     assert [path.parent.name for path in tmp_path.glob("*/version=2")] == ["part_no=1"]
+    with pytest.raises(incremental.DeliveryChangedError):
+        table.catch_up(purchases_delivered_on(spark, 22), [])
