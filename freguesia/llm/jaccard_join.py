@@ -5,12 +5,12 @@
 2. Documents with equal sets are linked to the first of them, which alone goes on.
 3. Documents that share a probe form a *bucket* of candidates. They are housed in *cells* of bounded size,
    likely partners together, and compared exactly where they live or where they are sent to visit.
-4. In a first round all members of a bucket visit its first cell. That connects a large group of near
+4. In a first pass all members of a bucket visit its first cell. That connects a large group of near
    copies in linear time.
-5. In a second round, members that are still outside their bucket's largest component visit its other cells.
+5. In a second pass, members that are still outside their bucket's largest component visit its other cells.
    Every candidate pair has then been compared or is connected anyway, so no link is lost.
 
-Pairs are never listed. The second round is quadratic, divided by the cell size, only in documents that are
+Pairs are never listed. The second pass is quadratic, divided by the cell size, only in documents that are
 mostly alike and yet not similar enough.
 """
 

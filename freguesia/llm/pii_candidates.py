@@ -17,10 +17,10 @@ _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 
 _AT = r"(?: ?[\[({](?:at|AT)[\])}] ?| at | AT | ?@ ?)"
 _DOT = r"(?: ?[\[({](?:dot|DOT)[\])}] ?| dot | DOT |\.)"
-_USER, _HOST = r"[\w%+-]{1,64}+", r"[\w-]{1,63}+"
+_USER, _HOST = r"(?u:[\w%+-]{1,64}+)", r"(?u:[\w-]{1,63}+)"
 _MONTH = r"(?:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)[a-z]{0,6}"
 _STREET = r"(?:Street|St|Avenue|Ave|Road|Rd|Lane|Ln|Drive|Dr|Boulevard|Blvd|Way|Court|Square)"
-# Loose patterns by kind. Their matches may overlap.
+# Loose patterns by kind, with ASCII digits. Their matches may overlap.
 _PROPOSALS = {
     "mailbox": [rf"{_USER}(?:{_DOT}{_USER}){{0,4}}{_AT}{_HOST}(?:{_DOT}{_HOST}){{1,5}}"],
     "host_address": [r"\d{1,3}(?:(?:\.|\[\.\])\d{1,3}){3}", r"[0-9A-Fa-f]{1,4}(?:::?[0-9A-Fa-f]{1,4}){2,7}"],
@@ -40,7 +40,7 @@ _PROPOSALS = {
 }
 LEARNED_KINDS = tuple(_PROPOSALS)
 _GENERATORS = [
-    (kind, re.compile(rf"(?<![\w+])(?:{pattern})(?!\w)".replace(r"[+\d", "[+0-9").replace(r"\d", "[0-9]")))
+    (kind, re.compile(rf"(?<![\w+])(?a:{pattern})(?!\w)"))
     for kind, patterns in _PROPOSALS.items()
     for pattern in patterns
 ]
