@@ -15,10 +15,13 @@ from freguesia.llm.quality_classifier import QualityClassifier
 from freguesia.llm.spans import listing, of_kinds
 from freguesia.llm.tokenizing import token_pieces
 from freguesia.llm.vocabularies import BYTE_BPE, SENTENCE_PIECES, vocabulary_file
+from freguesia.runtime import parallelism
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return spark.read.parquet(f"{str(data_dir).rstrip('/')}/{table}.parquet")
+    """A table of the folder. One that is too small to give every core a split is dealt out to them."""
+    rows = spark.read.parquet(f"{str(data_dir).rstrip('/')}/{table}.parquet")
+    return rows.repartition(parallelism(spark)) if rows.rdd.getNumPartitions() < parallelism(spark) else rows
 
 
 def _findings_report(found: DataFrame, base_kinds: tuple[str, ...]) -> DataFrame:
