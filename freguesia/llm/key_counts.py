@@ -72,42 +72,49 @@ def _block_row(ids: pa.Array, texts: pa.Array) -> pa.RecordBatch:
 
 
 def _to_slices(block: int | None, keys: np.ndarray, counts: np.ndarray, n_buckets: int) -> pa.RecordBatch:
-    """Cut sorted keys by bucket. Their low 32 bits are noise, and the rest rises in small steps."""
-    buckets, high = keys // ((1 << KEY_BITS) // n_buckets + 1), keys >> 32
+    """Cut sorted keys by bucket. Their low 32 bits are noise, and the rest rises in small steps.
+
+    Most keys occur once. The last bit of a step marks the others, and only their counts are listed.
+    """
+    buckets, high, is_repeated = keys // ((1 << KEY_BITS) // n_buckets + 1), keys >> 32, counts > 1
     starts = np.flatnonzero(np.diff(buckets, prepend=-1))
     offsets, steps = np.append(starts, len(keys)), np.diff(high, prepend=0)
     steps[starts] = high[starts]
-    packed = to_binaries(keys.astype(_LOW_BITS), offsets), to_varints(steps, offsets), to_varints(counts, offsets)
+    packed = (
+        to_binaries(keys.astype(_LOW_BITS), offsets),
+        to_varints(steps << 1 | is_repeated, offsets),
+        to_varints(counts[is_repeated], offsets_of(is_repeated)[offsets]),
+    )
     return pa.record_batch([buckets[starts], [block] * len(starts), *packed], schema=_SLICE)
 
 
-def _keys_of(slices: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+def _from_slices(slices: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The keys and counts of all slices, and the offsets of each slice among them."""
     low, byte_offsets = bytes_of(slices["low_bits"].combine_chunks())
     offsets = byte_offsets // _LOW_BITS.itemsize
-    climbed = offsets_of(from_varints(slices["high_steps"].combine_chunks()))
+    marked_steps = from_varints(slices["high_steps"].combine_chunks())
+    climbed = offsets_of(marked_steps >> 1)
     high = climbed[1:] - np.repeat(climbed[offsets[:-1]], np.diff(offsets))
-    return high << 32 | low.view(_LOW_BITS), offsets
-
-
-def _counts_of(slices: pa.Table) -> np.ndarray:
-    return from_varints(slices["counts"].combine_chunks())
-
-
-def _with_counts(slices: pa.Table, counts: np.ndarray, offsets: np.ndarray) -> pa.Table:
-    return pa.table([slices["bucket"], slices["block"], to_varints(counts, offsets)], schema=_JOINED)
+    counts = np.ones(len(high), np.int64)
+    counts[marked_steps & 1 == 1] = from_varints(slices["counts"].combine_chunks())
+    return high << 32 | low.view(_LOW_BITS), counts, offsets
 
 
 def _join_to_itself(slices: pa.Table) -> pa.Table:
-    keys, offsets = _keys_of(slices)
+    keys, counts, offsets = _from_slices(slices)
     tally = Tally(keys)
-    return _with_counts(slices, tally.spread(tally.sum(_counts_of(slices))), offsets)
+    return _with_counts(slices, tally.spread(tally.sum(counts)), offsets)
 
 
 def _join_to_table(slices: pa.Table, table: pa.Table) -> pa.Table:
-    keys, offsets = _keys_of(pa.concat_tables([slices, table]))
+    keys, counts, offsets = _from_slices(pa.concat_tables([slices, table]))
     offsets, tally = offsets[: len(slices) + 1], Tally(keys)
-    counts = tally.spread(tally.sum(np.pad(_counts_of(table), (offsets[-1], 0))))
-    return _with_counts(slices, counts[: offsets[-1]], offsets)
+    counts[: offsets[-1]] = 0
+    return _with_counts(slices, tally.spread(tally.sum(counts))[: offsets[-1]], offsets)
+
+
+def _with_counts(slices: pa.Table, counts: np.ndarray, offsets: np.ndarray) -> pa.Table:
+    return pa.table([slices["bucket"], slices["block"], to_varints(counts, offsets)], schema=_JOINED)
 
 
 @dataclass(frozen=True)
@@ -125,8 +132,9 @@ class KeyCounts:
         n_buckets = self.n_buckets
 
         def add_up(slices: pa.Table) -> pa.Table:
-            tally = Tally(_keys_of(slices)[0])
-            return pa.table(_to_slices(None, tally.distinct, tally.sum(_counts_of(slices)), n_buckets))
+            keys, counts, _ = _from_slices(slices)
+            tally = Tally(keys)
+            return pa.table(_to_slices(None, tally.distinct, tally.sum(counts), n_buckets))
 
         return KeyCounts(self._by_bucket().applyInArrow(add_up, from_arrow_schema(_SLICE)), n_buckets)
 
@@ -183,7 +191,7 @@ class WordBlocks:
 
         def finish_block(blocks: pa.Table, counts: pa.Table) -> pa.Table:
             (row,) = blocks.to_pylist()
-            return summarise(Block.from_row(row), _counts_of(counts.sort_by("bucket")))
+            return summarise(Block.from_row(row), from_varints(counts.sort_by("bucket")["counts"].combine_chunks()))
 
         # Storing the counts frees the shuffled keys, the largest files, before the blocks are shuffled.
         sides = self._table, staged(joined)
