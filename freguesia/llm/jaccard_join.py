@@ -110,7 +110,8 @@ def _near_links(members: DataFrame, cells: _Cells) -> DataFrame:
         return links
 
     components = connected_components(links)
-    unsettled = _unsettled(_with_components(away, components))
+    # A document has a row here for each of its probes, and the rows are read twice.
+    unsettled = _unsettled(staged(_with_components(away, components)))
     if unsettled.isEmpty():
         return components
     strays = unsettled.where(F.col("component") != F.col("largest")).withColumnRenamed("cell", "own_cell")

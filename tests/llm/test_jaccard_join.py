@@ -1,5 +1,6 @@
 import itertools
 import random
+import re
 
 import numpy as np
 import pytest
@@ -11,7 +12,7 @@ from freguesia.llm.arrays import Tally, mix
 from freguesia.llm.jaccard_join import drop_near_copies, near_copy_groups
 from freguesia.llm.shingle_sets import Similarity
 from tests.llm.samples import ODD_TEXTS, documents, lower_words_of, prose, with_clashing_columns
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, recorded_plans
 
 
 def brute_force(texts: list[str | None], similarity: Similarity = Similarity()) -> list[tuple]:
@@ -86,5 +87,13 @@ def test_rows_that_are_repeated_in_other_partitions_lose_no_link(spark):
     assert_same_rows(near_copy_groups(docs.union(docs.repartition(2))), brute_force(texts) * 2)
 
 
+def test_bucket_members_are_joined_to_their_components_once(spark):
+    texts = family(3, 30, 110)
+    with recorded_plans() as plans:
+        groups = near_copy_groups(documents(spark, texts), cell_shingles=2_000)
+    assert sum(bool(re.search(r"Join \[id#\d+L\], \[id#\d+L\], LeftOuter", plan)) for plan in plans) == 1
+    assert_same_rows(groups, brute_force(texts))
+
+
 def test_an_empty_table(spark):
     assert near_copy_groups(documents(spark, [])).count() == 0
