@@ -20,7 +20,7 @@ from freguesia.session import build_session
 from freguesia.sources.tables import Table
 
 _JOB_MODULES = (bronze, matching, silver, gold, quality, retention, models, streams)
-_PARSERS = {int: int, float: float, str: str, date: date.fromisoformat}
+_PARSERS = {int: int, int | None: int, float: float, str: str, date: date.fromisoformat}
 # Their next run builds on what this one stores, so they must not write to a scratch folder. Nor must streams.
 _JOBS_WITH_STATE = (
     bronze.snapshot_backfill,

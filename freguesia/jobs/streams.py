@@ -10,10 +10,10 @@ from freguesia.jobs.inputs import ARCHIVE, LEDGER, REGISTER, Inputs, Outputs
 from freguesia.runtime import scratch_table
 from freguesia.sources.deliveries import unpack_archive
 from freguesia.streaming import files, ledger, register
-from freguesia.streaming.runner import BATCH_ROWS, replay
+from freguesia.streaming.runner import replay
 
 
-def _replay_ledger(spark: SparkSession, data_dir: str, folder: str, batch_rows: int) -> DataFrame:
+def _replay_ledger(spark: SparkSession, data_dir: str, folder: str, batch_rows: int | None) -> DataFrame:
     return replay(spark, Inputs(spark, data_dir).path(LEDGER), ledger.SCHEMA, f"{folder}/replay", batch_rows)
 
 
@@ -35,7 +35,7 @@ def stream_file_ingest(
 
 
 def stream_silver_transactions(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_rows: int = BATCH_ROWS
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_rows: int | None = None
 ) -> DataFrame:
     """Append transactions to a silver table as they arrive, flagging those without a customer.
 
@@ -47,7 +47,7 @@ def stream_silver_transactions(
 
 
 def stream_customer_upsert(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_rows: int = BATCH_ROWS
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_rows: int | None = None
 ) -> DataFrame:
     """Keep one current row per customer while snapshot rows arrive in any order.
 
@@ -63,7 +63,7 @@ def stream_rfv_segments(
     data_dir: str,
     out_dir: str | None = None,
     rules: RfvRules = STANDARD_RULES,
-    batch_rows: int = BATCH_ROWS,
+    batch_rows: int | None = None,
 ) -> DataFrame:
     """Keep every buyer's scores and segment current as transactions arrive.
 
@@ -74,7 +74,7 @@ def stream_rfv_segments(
 
 
 def stream_daily_product_sales(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_rows: int = BATCH_ROWS
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_rows: int | None = None
 ) -> DataFrame:
     """Keep daily sales per product, with rows over a week late booked as corrections.
 
@@ -85,7 +85,7 @@ def stream_daily_product_sales(
 
 
 def stream_drop_resends(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_rows: int = BATCH_ROWS
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_rows: int | None = None
 ) -> DataFrame:
     """Pass each transaction on once, dropping copies from the same or a later delivery.
 
@@ -96,7 +96,7 @@ def stream_drop_resends(
 
 
 def stream_activity_spells(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_rows: int = BATCH_ROWS
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_rows: int | None = None
 ) -> DataFrame:
     """Keep each buyer's spells of activity, so that lapses and comebacks show as they happen.
 
@@ -107,7 +107,7 @@ def stream_activity_spells(
 
 
 def stream_quality_monitor(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_rows: int = BATCH_ROWS
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_rows: int | None = None
 ) -> DataFrame:
     """Keep one record of nulls, refunds, future dates and orphans per delivery day.
 

@@ -13,7 +13,6 @@ from freguesia.sources.hadoop import Folder
 from freguesia.sources.tables import Table
 from freguesia.streaming.sinks import Sink
 
-BATCH_ROWS = 1_000_000
 MIN_REPLAY_BATCHES = 3
 
 # State per buyer or per transaction outgrows the heap, so it goes to RocksDB unless the session
@@ -101,9 +100,13 @@ def watch_parquet(
 
 
 def replay(
-    spark: SparkSession, table_path: str, schema: str, copy_dir: str, batch_rows: int = BATCH_ROWS
+    spark: SparkSession, table_path: str, schema: str, copy_dir: str, batch_rows: int | None = None
 ) -> DataFrame:
-    """All rows of a stored Parquet table, unchanged, in several batches of up to about ``batch_rows``.
+    """All rows of a stored Parquet table, unchanged, in several batches.
+
+    Whatever its size, a batch visits every state partition, which reports to the driver, and scans the tables
+    that it is joined to. A larger table therefore comes in larger batches, not in more of them, unless
+    ``batch_rows`` asks for batches of up to about that size.
 
     A batch is made of whole files. A folder is therefore streamed as it is, and a later run takes up the
     files added to it. A table in a single file is cut into several under ``copy_dir``, once, so that a
@@ -111,7 +114,7 @@ def replay(
     """
     table = spark.read.schema(schema).parquet(table_path)
     n_rows = table.count()
-    n_batches = max(math.ceil(n_rows / batch_rows), MIN_REPLAY_BATCHES)
+    n_batches = max(math.ceil(n_rows / batch_rows) if batch_rows else 0, MIN_REPLAY_BATCHES)
     if Folder(spark, table_path).is_file():
         copy = Table(spark, copy_dir)
         if not copy.exists():

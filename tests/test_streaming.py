@@ -4,6 +4,7 @@ import json
 import random
 from pathlib import Path
 
+import duckdb
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -151,3 +152,31 @@ def test_a_batch_does_not_shuffle_the_customers(wide, small, tmp_path, start):
 def test_the_batch_size_is_a_setting(spark, small, tmp_path):
     streams.stream_daily_product_sales(spark, small, str(tmp_path), batch_rows=900)
     assert len(list(tmp_path.glob("*/table/batch_id=*"))) >= 5
+
+
+@pytest.fixture(scope="module")
+def long_ledger(tmp_path_factory) -> str:
+    """Six made-up deliveries of 900,000 rows. Each is empty but for one sale to each of the ids 0 to 2."""
+    folder = tmp_path_factory.mktemp("long") / "raw_transacoes.parquet"
+    folder.mkdir()
+    delivery = duckdb.sql("""
+        SELECT sales.*, DATE '2024-01-02' AS ingest_date
+        FROM range(900000) lines (n) LEFT JOIN (
+            SELECT range AS id_pessoa, '2024-01-01' AS data_transacao, 'vale' AS produto,
+                   '10.00' AS valor_transacao, '1' AS num_loja
+            FROM range(3)
+        ) sales ON n = id_pessoa
+    """)
+    for n in range(6):
+        delivery.write_parquet(str(folder / f"{n}.parquet"))
+    return str(folder.parent)
+
+
+def n_batches(out_dir: Path) -> int:
+    return len(list(out_dir.glob("*/table/batch_id=*")))
+
+
+def test_a_longer_ledger_is_not_replayed_in_more_batches(spark, long_ledger, tmp_path):
+    scores = streams.stream_rfv_segments(spark, long_ledger, str(tmp_path))
+    assert_same_rows(scores.select("id_pessoa", "frequencia_total"), [(n, 6) for n in range(3)])
+    assert n_batches(tmp_path) == 3
