@@ -36,12 +36,13 @@ def silver_transactions(
     """Append cleaned, typed and standardised rows, with ``is_orphan`` for ids not in ``customers``."""
 
     def prepare(batch: DataFrame, _: int) -> DataFrame:
+        accounts = count_by(batch, "id_pessoa")
         rows, orphans = concurrently(
             batch.sparkSession,
             lambda: transactions.silver(batch),
-            lambda: Lookup(_with_orphan_flag(count_by(batch, "id_pessoa"), customers), "id_pessoa"),
+            lambda: Lookup(_with_orphan_flag(accounts, customers).where("is_orphan"), "id_pessoa"),
         )
-        return orphans.attach(rows, "is_orphan")
+        return orphans.attach(rows, "is_orphan").fillna({"is_orphan": False})
 
     table = AppendedRows(raw.sparkSession, f"{out_dir}/table")
     return LiveTable([start(raw, table, f"{out_dir}/progress", prepare=prepare, every=every)], table.read)

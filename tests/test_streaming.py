@@ -3,6 +3,7 @@
 import json
 import random
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow.parquet as pq
@@ -10,6 +11,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from freguesia.jobs import sql, streams
+from freguesia.operators.lookup import Lookup
 from freguesia.runtime import small_table
 from freguesia.streaming import files, ledger
 from freguesia.streaming.runner import replay, watch_parquet
@@ -180,3 +182,11 @@ def test_a_longer_ledger_is_not_replayed_in_more_batches(spark, long_ledger, tmp
     scores = streams.stream_rfv_segments(spark, long_ledger, str(tmp_path))
     assert_same_rows(scores.select("id_pessoa", "frequencia_total"), [(n, 6) for n in range(3)])
     assert n_batches(tmp_path) == 3
+
+
+def test_only_the_orphans_of_a_batch_are_sent_to_its_rows(spark, long_ledger, tmp_path):
+    raw = replay(spark, f"{long_ledger}/raw_transacoes.parquet", ledger.SCHEMA, str(tmp_path / "replay"))
+    with mock.patch.object(Lookup, "attach", autospec=True, side_effect=Lookup.attach) as attach:
+        rows = ledger.silver_transactions(raw, spark.range(2).toDF("id_pessoa"), str(tmp_path / "out")).wait()
+    assert [call.args[0].n_keys for call in attach.call_args_list if call.args[2] == "is_orphan"] == [1, 1, 1]
+    assert_same_rows(rows.select("id_pessoa", "is_orphan"), [(0, False), (1, False), (2, True)] * 6)
