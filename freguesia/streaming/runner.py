@@ -23,6 +23,8 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # Every state partition of an executor keeps a buffer of its own outside the heap, and large batches fill it.
+    "spark.sql.streaming.stateStore.rocksdb.writeBufferSizeMB": "16",
 }
 
 

@@ -190,3 +190,9 @@ def test_only_the_orphans_of_a_batch_are_sent_to_its_rows(spark, long_ledger, tm
         rows = ledger.silver_transactions(raw, spark.range(2).toDF("id_pessoa"), str(tmp_path / "out")).wait()
     assert [call.args[0].n_keys for call in attach.call_args_list if call.args[2] == "is_orphan"] == [1, 1, 1]
     assert_same_rows(rows.select("id_pessoa", "is_orphan"), [(0, False), (1, False), (2, True)] * 6)
+
+
+def test_a_longer_ledger_does_not_commit_the_seen_rows_more_often(spark, long_ledger, tmp_path):
+    rows = streams.stream_drop_resends(spark, long_ledger, str(tmp_path))
+    assert_same_rows(rows.select("id_pessoa", "valor_transacao"), [(n, "10.00") for n in range(3)])
+    assert len(list(tmp_path.glob("*/progress/commits/[0-9]*"))) == 3
