@@ -72,6 +72,11 @@ class Inputs:
             return stored.select(*columns)
         return coerce_columns(transactions.cleaned(self.ledger).select(*columns), transactions.COERCIONS)
 
+    def n_ledger_rows(self) -> int:
+        """An upper bound on the number of transactions, for which no column is read."""
+        stored = self._published(SILVER_TRANSACTIONS)
+        return (self.ledger if stored is None else stored).count()
+
     def purchases(self, with_products: bool = False) -> DataFrame:
         stored = self._published(SILVER_TRANSACTIONS)
         if stored is None:

@@ -126,8 +126,9 @@ def refund_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per buyer, amount, day of refund and day of purchase. A purchase covers at most one refund.
     Refunds that cannot be traced stay, with the reason, so the counts add up to the ledger's negative rows.
     """
-    rows = Inputs(spark, data_dir).transactions("id_pessoa", "data_transacao", "valor_transacao")
-    return corrections.match_refunds(rows)
+    inputs = Inputs(spark, data_dir)
+    rows = inputs.transactions("id_pessoa", "data_transacao", "valor_transacao")
+    return corrections.match_refunds(rows, inputs.n_ledger_rows())
 
 
 def receipt_refund_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from freguesia.operators.lookup import count_by
 from freguesia.plans import gold
 from freguesia.plans.gold import OVERALL
 from freguesia.plans.transactions import SOURCE_COLUMNS
+from freguesia.runtime import spread_keys
 
 
 def recoverable_amounts(cleaned_ledger: DataFrame) -> DataFrame:
@@ -34,18 +35,29 @@ def recoverable_amounts(cleaned_ledger: DataFrame) -> DataFrame:
     )
 
 
-def _refund_balances(transactions: DataFrame) -> DataFrame:
+def _refunded_amounts(transactions: DataFrame, n_rows: int) -> DataFrame:
+    """Each day's refunds and purchases, for the buyers and amounts that have a refund on any day."""
+    amount = F.col("valor_transacao")
+    return (
+        transactions.where(amount != 0)
+        .groupBy("id_pessoa", F.abs(amount).alias("amount"), F.col("data_transacao").alias("day"))
+        .agg(F.count_if(amount < 0).alias("n_refunds"), F.count_if(amount > 0).alias("n_purchases"))
+        .transform(spread_keys, n_rows, "id_pessoa", "amount")
+        .withColumn("has_refund", F.max("n_refunds").over(Window.partitionBy("id_pessoa", "amount")) > 0)
+        .where("has_refund")
+        .drop("has_refund")
+    )
+
+
+def _refund_balances(days: DataFrame) -> DataFrame:
     """Per buyer, amount and day: the purchases and the matched refunds so far, and the day's other refunds."""
-    amount, in_time = F.col("valor_transacao"), Window.partitionBy("id_pessoa", "amount").orderBy("day")
+    in_time = Window.partitionBy("id_pessoa", "amount").orderBy("day")
     is_traceable = F.col("id_pessoa").isNotNull() & F.col("day").isNotNull()
     # The refunds that are left over so far are the highest excess of refunds over purchases so far.
     left_over = F.greatest(F.max(F.col("refunded") - F.col("bought")).over(in_time), F.lit(0))
     newly_left_over = F.col("left_over") - F.lag("left_over", default=0).over(in_time)
     return (
-        transactions.where(amount != 0)
-        .groupBy("id_pessoa", F.abs(amount).alias("amount"), F.col("data_transacao").alias("day"))
-        .agg(F.count_if(amount < 0).alias("n_refunds"), F.count_if(amount > 0).alias("n_purchases"))
-        .withColumns({
+        days.withColumns({
             total: F.sum(F.when(is_traceable, F.col(count)).otherwise(0)).over(in_time)
             for total, count in (("bought", "n_purchases"), ("refunded", "n_refunds"))
         })
@@ -57,7 +69,7 @@ def _refund_balances(transactions: DataFrame) -> DataFrame:
     )
 
 
-def match_refunds(transactions: DataFrame) -> DataFrame:
+def match_refunds(transactions: DataFrame, n_rows: int | None = None) -> DataFrame:
     """All refunds by buyer, day and amount, with the ``purchase_date`` that they undo or why there is none.
 
     A refund uses up the buyer's oldest unused purchase of that amount, from its own day or earlier. The
@@ -65,8 +77,10 @@ def match_refunds(transactions: DataFrame) -> DataFrame:
 
     The n-th matched refund belongs to the n-th purchase. So both running counts are laid on one line, and
     each stretch between two marks pairs the next refund day with the next purchase day. No rows are joined,
-    and a window has three rows per day at most.
+    and a window has three rows per day at most. ``n_rows``, about the number of transactions, sizes the tasks
+    and does not affect the result; by default they are counted.
     """
+    days = _refunded_amounts(transactions, transactions.count() if n_rows is None else n_rows)
     day, nothing = F.col("day"), F.lit(None)
     marks = F.stack(
         F.lit(3),
@@ -88,7 +102,7 @@ def match_refunds(transactions: DataFrame) -> DataFrame:
         .otherwise("no_purchase")
     )
     return (
-        _refund_balances(transactions)
+        _refund_balances(days)
         .select("id_pessoa", "amount", marks)
         .withColumns(next_days | {"n_refunds": F.coalesce("n_refunds", stretch)})
         .where((F.col("n_refunds") > 0) & (F.col("refund_date").isNotNull() | ~on_line))

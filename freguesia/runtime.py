@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_ACTIONS = 4
+SORTED_ROWS_PER_TASK = 500_000
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -72,6 +73,14 @@ def spread_rows(df: DataFrame, rows_per_task: float) -> DataFrame:
     return kept.repartition(tasks_for(df.sparkSession, size["n_rows"], rows_per_task))
 
 
+def spread_keys(df: DataFrame, n_rows: int, *keys: str) -> DataFrame:
+    """Deal ``df`` out by ``keys`` to as many tasks as it takes to hold ``n_rows`` rows in memory.
+
+    Spark sizes tasks by compressed bytes, however many sorts and aggregations then keep a copy of each row.
+    """
+    return df.repartition(tasks_for(df.sparkSession, n_rows, SORTED_ROWS_PER_TASK), *keys)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:

@@ -6,11 +6,12 @@ from decimal import Decimal
 
 import pytest
 
+from freguesia import runtime
 from freguesia.jobs import quality
 from freguesia.plans import campaigns, corrections, ingest_log, migration, stores
 from freguesia.plans.transactions import DIGITAL, VOUCHER
 from freguesia.runtime import small_table
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, largest_task
 
 
 def january(day: int | None) -> date | None:
@@ -46,6 +47,14 @@ def test_each_refund_names_the_purchase_that_it_used_up_or_why_there_is_none(spa
     )
 
 
+def test_more_refunds_are_matched_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(runtime, "SORTED_ROWS_PER_TASK", 100)
+    rows = ledger(spark, *((n, day, amount) for n in range(1000) for day, amount in ((1, 10), (2, -10), (3, 99))))
+    matched = corrections.match_refunds(rows)
+    assert_same_rows(matched, [(n, january(2), Decimal("10.00"), "matched", january(1), 1) for n in range(1000)])
+    assert largest_task(matched) < 70
+
+
 def test_numbered_refunds_are_held_against_their_sales(spark, tmp_path):
     sales = [(1, None, 7, 5, "99"), (1, None, 7, 5, "12,50"), (2, None, 7, 5, "20"), (3, None, 7, 5, "20")]
     refunds = {
