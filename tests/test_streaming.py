@@ -196,3 +196,11 @@ def test_a_longer_ledger_does_not_commit_the_seen_rows_more_often(spark, long_le
     rows = streams.stream_drop_resends(spark, long_ledger, str(tmp_path))
     assert_same_rows(rows.select("id_pessoa", "valor_transacao"), [(n, "10.00") for n in range(3)])
     assert len(list(tmp_path.glob("*/progress/commits/[0-9]*"))) == 3
+
+
+def test_a_longer_ledger_does_not_broadcast_its_accounts_more_often(spark, long_ledger, tmp_path):
+    raw = replay(spark, f"{long_ledger}/raw_transacoes.parquet", ledger.SCHEMA, str(tmp_path / "replay"))
+    with recorded_plans() as plans:
+        records = ledger.quality_monitor(raw, spark.range(2).toDF("id_pessoa"), str(tmp_path / "out")).wait()
+    assert sum("LeftSemi, BuildRight" in plan for plan in plans) == 3
+    assert_same_rows(records.select("n_rows", "n_empty", "n_orphans"), [(5_400_000, 5_400_000 - 18, 6)])
