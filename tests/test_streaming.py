@@ -204,3 +204,10 @@ def test_a_longer_ledger_does_not_broadcast_its_accounts_more_often(spark, long_
         records = ledger.quality_monitor(raw, spark.range(2).toDF("id_pessoa"), str(tmp_path / "out")).wait()
     assert sum("LeftSemi, BuildRight" in plan for plan in plans) == 3
     assert_same_rows(records.select("n_rows", "n_empty", "n_orphans"), [(5_400_000, 5_400_000 - 18, 6)])
+
+
+def test_a_longer_ledger_does_not_read_the_stored_spells_more_often(spark, long_ledger, tmp_path):
+    with mock.patch.object(KeyedRows, "before", autospec=True, side_effect=KeyedRows.before) as before:
+        spells = streams.stream_activity_spells(spark, long_ledger, str(tmp_path))
+    assert before.call_count == 2
+    assert_same_rows(spells.select("id_pessoa", "n_purchases"), [(n, 6) for n in range(3)])
