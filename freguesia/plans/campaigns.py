@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from freguesia.functions.measures import ratio, sum_money
 from freguesia.functions.rfv import AS_OF
+from freguesia.runtime import scratch_table, spread_keys
 
 WINDOW_DAYS = 30
 CONTROL = "control"
@@ -23,11 +24,13 @@ def effects(
     """
     contact = ["id_pessoa", "campaign", "arm", "contact_date"]
     days = purchases.groupBy("id_pessoa", "data_transacao").agg(F.sum("valor_transacao").alias("spent"))
+    contacts, days = scratch_table(contacts.select(contact)), scratch_table(days)
+    n_rows = contacts.count() + days.count()
+    days = spread_keys(days, n_rows, "id_pessoa").withColumnRenamed("id_pessoa", "buyer").hint("merge")
     in_window = F.datediff("data_transacao", "contact_date").between(0, window_days - 1)
     outcomes = (
-        contacts.select(contact)
-        .distinct()
-        .join(days.withColumnRenamed("id_pessoa", "buyer"), (F.col("id_pessoa") == F.col("buyer")) & in_window, "left")
+        spread_keys(contacts.distinct(), n_rows, "id_pessoa")
+        .join(days, (F.col("id_pessoa") == F.col("buyer")) & in_window, "left")
         .groupBy(contact)
         .agg(sum_money("spent").alias("spend"), (F.count("spent") > 0).cast("int").alias("returned"))
     )

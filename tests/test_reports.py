@@ -1,6 +1,7 @@
 """Reports on a few made-up rows, against results worked out by hand."""
 
 import json
+import re
 from datetime import date, timedelta
 from decimal import Decimal
 
@@ -11,7 +12,7 @@ from freguesia.jobs import quality
 from freguesia.plans import campaigns, corrections, ingest_log, migration, stores
 from freguesia.plans.transactions import DIGITAL, VOUCHER
 from freguesia.runtime import small_table
-from tests.support import assert_same_rows, largest_task
+from tests.support import assert_same_rows, largest_task, plan_of
 
 
 def january(day: int | None) -> date | None:
@@ -109,3 +110,13 @@ def test_a_campaign_is_measured_against_its_control_arm(spark):
     purchases = ledger(spark, (1, 10, 10), (1, 10, 10), (2, 14, 12), (3, 12, 6), (4, 9, 50), (4, 15, 50))
     expected = [("a", 2, 2, 0.5, 0.5, 13.0, 5.0, 26.0, True), ("b", 1, 0, None, None, None, None, None, False)]
     assert_same_rows(campaigns.effects(contacts, purchases, window_days=5, as_of=january(14)), expected)
+
+
+def test_more_contacts_and_purchases_meet_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(runtime, "SORTED_ROWS_PER_TASK", 10)
+    columns = "id_pessoa bigint, campaign string, arm string, contact_date date"
+    contacts = small_table(spark, [(n, "a", "mail" if n % 2 else "control", january(1)) for n in range(400)], columns)
+    effects = campaigns.effects(contacts, ledger(spark, *((n, 2, 10) for n in range(1, 400, 2))))
+    n_tasks = re.findall(r"Exchange hashpartitioning\((?:id_pessoa|buyer)#\d+L, (\d+)\)", plan_of(effects))
+    assert n_tasks == [str(max(60, runtime.parallelism(spark)))] * 2
+    assert_same_rows(effects, [("a", 200, 200, 1.0, 0.0, 10.0, 0.0, 2000.0, True)])
