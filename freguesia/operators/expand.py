@@ -8,7 +8,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 _BATCH_ROWS = 10_000
-_BATCH_BYTES = 16 << 20
+# A worker holds several copies of a batch: as Python values, in Arrow, and on its way through the socket.
+_BATCH_BYTES = 1 << 20
+# The session settings for an action whose input rows hold whole files.
+SMALL_INPUT_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(_BATCH_BYTES)}
 
 
 def expand_rows(

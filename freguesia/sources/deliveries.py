@@ -12,8 +12,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freguesia.operators.expand import expand_rows
-from freguesia.runtime import small_table
+from freguesia.operators.expand import SMALL_INPUT_BATCHES, expand_rows
+from freguesia.runtime import session_defaults, small_table
 from freguesia.sources import listing
 from freguesia.sources.blobs import write_file
 from freguesia.sources.hadoop import Folder
@@ -139,4 +139,5 @@ def unpack_archive(archive: DataFrame, root: str) -> int:
         yield (path,)
 
     columns = ["file_id", "ingest_date", "dataset", "file_name", "file_bytes"]
-    return expand_rows(archive, unpack, columns, "path string", carry=[]).count()
+    with session_defaults(archive.sparkSession, SMALL_INPUT_BATCHES):
+        return expand_rows(archive, unpack, columns, "path string", carry=[]).count()

@@ -1,14 +1,13 @@
 """Starting streaming queries into the sinks, and replaying a stored table as a stream."""
 
 import math
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from freguesia.runtime import parallelism
+from freguesia.runtime import parallelism, session_defaults
 from freguesia.sources.hadoop import Folder
 from freguesia.sources.tables import Table
 from freguesia.streaming.sinks import Sink
@@ -49,19 +48,6 @@ class LiveTable:
         return self.read()
 
 
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """A query copies the session's settings when it starts, so they are needed only that long."""
-    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _STATE_SETTINGS[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
-
-
 def start(
     stream: DataFrame,
     sink: Sink,
@@ -87,7 +73,8 @@ def start(
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update" if stateful else "append").foreachBatch(take)
-    with _state_defaults(stream.sparkSession):
+    # A query copies the session's settings when it starts, so they are needed only that long.
+    with session_defaults(stream.sparkSession, _STATE_SETTINGS):
         return writer.option("checkpointLocation", progress_dir).trigger(**trigger).start()
 
 
