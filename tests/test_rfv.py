@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from freguesia.functions.rfv import STANDARD_RULES, RfvRules, Segment
+from freguesia.operators.lookup import count_by
 from freguesia.plans import checks, gold, transactions
 from freguesia.plans.transactions import DIGITAL, VOUCHER
 from freguesia.runtime import small_table
@@ -115,19 +116,22 @@ def test_the_rules_are_parameters(customers, measures):
 
 def test_the_checks_find_planted_faults(customers, ledger, measures):
     cube, pivot = gold.rfv_cube(customers, measures), gold.volume_pivot(customers, measures)
+    tables = {checks.RFV_CUBE: cube, checks.VOLUME_PIVOT: pivot}
+    silver = checks.GoldInputs(customers, count_by(ledger, "id_pessoa"))
     assert_same_rows(
-        checks.gold_sanity(cube, pivot, customers, ledger),
+        checks.gold_sanity(tables, checks.repeated_gold_keys(tables), silver),
         [("rfv_cube", 6, 5, 0, 0, 1, 0, 0, 0, 0, 2), ("customer_volume_pivot", 5, 5, 0, 0, 1, 0, 0, 0, 0, 2)],
     )
 
     bad_cube = cube.union(cube.where("id_pessoa IN (3, 4)").withColumn("valor_total_prod", F.lit(-1)))
     faults = {"id_pessoa": F.lit(None), "nivel_cliente": F.lit(None), "volume_total": F.lit(-1)}
     bad_pivot = pivot.union(pivot.where("id_pessoa > 2").withColumns(faults))
+    bad_tables = {checks.RFV_CUBE: bad_cube, checks.VOLUME_PIVOT: bad_pivot}
     assert_same_rows(
-        checks.gold_sanity(bad_cube, bad_pivot, customers, ledger),
+        checks.gold_sanity(bad_tables, checks.repeated_gold_keys(bad_tables), silver),
         [("rfv_cube", 8, 5, 2, 0, 1, 0, 0, 1, 0, 2), ("customer_volume_pivot", 8, 5, 1, 3, 1, 3, 3, 0, 0, 2)],
     )
     assert_same_rows(
-        checks.repeated_gold_keys(bad_cube, bad_pivot),
+        checks.repeated_gold_keys(bad_tables),
         [("rfv_cube", 3, None, 2), ("rfv_cube", 4, DIGITAL, 2), ("customer_volume_pivot", None, None, 3)],
     )
