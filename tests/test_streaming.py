@@ -188,7 +188,8 @@ def test_only_the_orphans_of_a_batch_are_sent_to_its_rows(spark, long_ledger, tm
     raw = replay(spark, f"{long_ledger}/raw_transacoes.parquet", ledger.SCHEMA, str(tmp_path / "replay"))
     with mock.patch.object(Lookup, "attach", autospec=True, side_effect=Lookup.attach) as attach:
         rows = ledger.silver_transactions(raw, spark.range(2).toDF("id_pessoa"), str(tmp_path / "out")).wait()
-    assert [call.args[0].n_keys for call in attach.call_args_list if call.args[2] == "is_orphan"] == [1, 1, 1]
+    # Of the four ids in a batch, only 2 and the null of the empty rows have no customer.
+    assert [call.args[0].n_keys for call in attach.call_args_list if call.args[2] == "is_orphan"] == [2, 2, 2]
     assert_same_rows(rows.select("id_pessoa", "is_orphan"), [(0, False), (1, False), (2, True)] * 6)
 
 
