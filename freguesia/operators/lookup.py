@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from freguesia.runtime import checkpoint_measured
 
 BROADCAST_BYTES = 32 << 20
+# A stream collects and sends a broadcast anew with every batch, so its budget is much smaller.
+BATCH_BROADCAST_BYTES = 2 << 20
 MAX_HOT_KEYS = 10_000
 _FIELD_OVERHEAD_BYTES = 16
 
@@ -35,15 +37,15 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
 
 
-def rows_for(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+def rows_for(stored: DataFrame, batch: DataFrame, key: str, broadcast_bytes: int | None = None) -> DataFrame:
     """The rows of a large ``stored`` table whose key is in ``batch``.
 
     The batch's keys are measured. Within the broadcast budget they filter the table where it is read, so
-    only the rows that are asked for get shuffled.
+    only the rows that are asked for get shuffled. Beyond it they never leave the executors.
     """
-    keys = Lookup(count_by(batch, key), key)
-    wanted = keys.table.select(key)
-    return stored.join(F.broadcast(wanted) if keys.n_bytes <= keys.broadcast_bytes else wanted, key, "left_semi")
+    keys = Lookup(count_by(batch, key), key, broadcast_bytes=broadcast_bytes)
+    strategy = "broadcast" if keys.n_bytes <= keys.broadcast_bytes else "merge"
+    return stored.join(keys.table.select(key).hint(strategy), key, "left_semi")
 
 
 def _row_bytes(df: DataFrame) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from freguesia.functions.measures import sum_counts, sum_money
 from freguesia.functions.rfv import STANDARD_RULES, RfvRules
-from freguesia.operators.lookup import Lookup, count_by, rows_for
+from freguesia.operators.lookup import BATCH_BROADCAST_BYTES, Lookup, count_by, rows_for
 from freguesia.operators.quality import flag_orphans
 from freguesia.plans import activity, gold, transactions
 from freguesia.plans.gold import OVERALL
@@ -27,7 +27,9 @@ SCHEMA = """
 def _with_orphan_flag(accounts: DataFrame, customers: DataFrame) -> DataFrame:
     """Join a batch's accounts to just those customers that occur in it."""
     accounts = checkpoint(accounts)
-    return flag_orphans(accounts, rows_for(customers, accounts, "id_pessoa"), "id_pessoa")
+    known = rows_for(customers, accounts, "id_pessoa", BATCH_BROADCAST_BYTES)
+    # Stored ids compress well, so Spark would take them for a small table and broadcast them in every batch.
+    return flag_orphans(accounts, known.hint("merge"), "id_pessoa")
 
 
 def silver_transactions(

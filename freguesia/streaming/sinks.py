@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from freguesia.operators.lookup import rows_for
+from freguesia.operators.lookup import BATCH_BROADCAST_BYTES, rows_for
 from freguesia.sources.tables import PartedTable
 
 _BATCH = "batch_id"
@@ -76,7 +76,7 @@ class KeyedRows(Sink):
     def before(self, batch_id: int, keys: DataFrame) -> DataFrame:
         """The rows that the given keys had before a batch other than the first."""
         rows = self._batches.read(self._live_batches(batch_id - 1))
-        return self._newest(rows_for(rows, keys, self._key))
+        return self._newest(rows_for(rows, keys, self._key, BATCH_BROADCAST_BYTES))
 
     def read(self) -> DataFrame:
         return self._newest(self._batches.read(self._live_batches(self._last_batch())))

@@ -212,3 +212,30 @@ def test_a_longer_ledger_does_not_read_the_stored_spells_more_often(spark, long_
         spells = streams.stream_activity_spells(spark, long_ledger, str(tmp_path))
     assert before.call_count == 2
     assert_same_rows(spells.select("id_pessoa", "n_purchases"), [(n, 6) for n in range(3)])
+
+
+def deliver_sales(inbox: Path, day: str, n_buyers: int) -> None:
+    """Add a made-up delivery with one sale to each of the first ``n_buyers`` ids."""
+    inbox.mkdir(exist_ok=True)
+    duckdb.sql(f"""
+        SELECT range AS id_pessoa, '{day}' AS data_transacao, 'vale' AS produto, '10.00' AS valor_transacao,
+               '1' AS num_loja, DATE '{day}' AS ingest_date
+        FROM range({n_buyers})
+    """).write_parquet(str(inbox / f"{day}.parquet"))
+
+
+def test_the_monitor_broadcasts_neither_many_accounts_nor_their_customers(spark, tmp_path):
+    deliver_sales(tmp_path / "inbox", "2024-01-01", 100_000)
+    raw = watch_parquet(spark, str(tmp_path / "inbox"), ledger.SCHEMA)
+    with recorded_plans() as plans:
+        records = ledger.quality_monitor(raw, spark.range(90_000).toDF("id_pessoa"), str(tmp_path / "out")).wait()
+    assert not any("BroadcastExchange" in plan for plan in plans)
+    assert_same_rows(records.select("n_rows", "n_orphans"), [(100_000, 10_000)])
+
+
+def test_many_keys_are_not_broadcast_to_the_stored_table(spark, tmp_path):
+    table = KeyedRows(spark, tmp_path, "id")
+    table.take(0, spark.range(3).selectExpr("id", "-id AS value"))
+    asked_for = table.before(1, spark.range(1, 100_000))
+    assert_same_rows(asked_for, [(1, -1), (2, -2)])
+    assert "BroadcastExchange" not in plan_of(asked_for)
