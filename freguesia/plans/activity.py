@@ -10,12 +10,13 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from freguesia.functions.measures import month_number, month_start, ratio, sum_money
+from freguesia.functions.measures import MONEY_TOTAL, month_number, month_start, ratio, sum_money
 from freguesia.functions.rfv import AS_OF
 from freguesia.plans.transactions import DIGITAL, PRODUCTS, VOUCHER, is_product, product_group
 
 ACTIVE_DAYS = 30
 SPELL_GAP_DAYS = 60
+_SPELL = f"struct<first_date: date, last_date: date, n_purchases: bigint, purchase_value: {MONEY_TOTAL}>"
 
 
 def of_known_products(purchases: DataFrame) -> DataFrame:
@@ -190,33 +191,33 @@ def rolling_active_buyers(purchases: DataFrame, window_days: int = ACTIVE_DAYS)
 
 
 def spell_fragments(purchases: DataFrame, gap_days: int = SPELL_GAP_DAYS) -> DataFrame:
-    """Purchases summed per buyer and fixed stretch of days too short to hold a break."""
-    stretch = F.floor(F.unix_date("data_transacao") / (gap_days + 1)).alias("stretch")
-    return (
-        purchases.groupBy("id_pessoa", stretch)
-        .agg(
-            F.min("data_transacao").alias("first_date"),
-            F.max("data_transacao").alias("last_date"),
-            F.count("*").alias("n_purchases"),
-            sum_money("valor_transacao").alias("purchase_value"),
-        )
-        .drop("stretch")
+    """One row per buyer with a list of ``fragments``: sums over fixed stretches too short to hold a break."""
+    stretch = F.floor(F.unix_date("data_transacao") / (gap_days + 1))
+    fragment = F.struct(
+        F.min("data_transacao").alias("first_date"),
+        F.max("data_transacao").alias("last_date"),
+        F.count("*").alias("n_purchases"),
+        sum_money("valor_transacao").alias("purchase_value"),
     )
+    sums = purchases.groupBy("id_pessoa", stretch).agg(fragment.alias("fragment"))
+    # Gathering partial lists before the shuffle would sort all fragments once more and save nothing.
+    return sums.repartition("id_pessoa").groupBy("id_pessoa").agg(F.collect_list("fragment").alias("fragments"))
 
 
-def join_spells(fragments: DataFrame, gap_days: int = SPELL_GAP_DAYS) -> DataFrame:
-    """Join each buyer's fragments or spells that overlap or lie at most ``gap_days`` apart."""
-    in_time = Window.partitionBy("id_pessoa").orderBy("first_date", "last_date")
-    active_until = F.max("last_date").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        fragments.withColumn("after_break", F.datediff("first_date", active_until) > gap_days)
-        .withColumn("spell_no", F.count_if("after_break").over(in_time))
-        .groupBy("id_pessoa", "spell_no")
-        .agg(
-            F.min("first_date").alias("first_date"),
-            F.max("last_date").alias("last_date"),
-            F.sum("n_purchases").alias("n_purchases"),
-            sum_money("purchase_value").alias("purchase_value"),
+def join_spells(fragments: Column, gap_days: int = SPELL_GAP_DAYS) -> Column:
+    """Join those in a buyer's list of fragments or spells that overlap or lie at most ``gap_days`` apart."""
+
+    def add(spells: Column, fragment: Column) -> Column:
+        latest = F.try_element_at(spells, F.lit(-1))
+        extended = F.struct(
+            latest.first_date.alias("first_date"),
+            F.greatest(latest.last_date, fragment.last_date).alias("last_date"),
+            (latest.n_purchases + fragment.n_purchases).alias("n_purchases"),
+            (latest.purchase_value + fragment.purchase_value).cast(MONEY_TOTAL).alias("purchase_value"),
         )
-        .drop("spell_no")
-    )
+        return F.when(
+            F.datediff(fragment.first_date, latest.last_date) <= gap_days,
+            F.concat(F.slice(spells, 1, F.size(spells) - 1), F.array(extended)),
+        ).otherwise(F.concat(spells, F.array(fragment)))
+
+    return F.aggregate(F.sort_array(fragments), F.array().cast(f"array<{_SPELL}>"), add)

@@ -5,7 +5,7 @@ every result is built from sums, minima and maxima, which do not care about the
 Each function starts its query under ``out_dir``; see :func:`freguesia.streaming.runner.start`.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freguesia.functions.measures import sum_counts, sum_money
@@ -114,6 +114,34 @@ def drop_resends(raw: DataFrame, out_dir: str, every: str | None = None) -> Live
     return LiveTable([query], table.read)
 
 
+class _Spells(KeyedRows):
+    """Each buyer's list of spells, into which the purchases of a raw batch are merged.
+
+    A batch with fewer rows than the table picks out and writes only its own buyers. A larger one writes the
+    whole table: that is cheaper than listing its buyers, and leaves the next reader no outdated rows to drop.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, gap_days: int):
+        super().__init__(spark, path, "id_pessoa")
+        self._gap_days = gap_days
+
+    def _merged(self, buyers: DataFrame, stored: DataFrame, how: str) -> DataFrame:
+        fragments = F.concat(F.coalesce("spells", F.array()), "fragments")
+        spells = F.coalesce(activity.join_spells(fragments, self._gap_days), "spells")
+        return buyers.join(stored.hint("merge"), "id_pessoa", how).select("id_pessoa", spells.alias("spells"))
+
+    def take(self, batch_id: int, rows: DataFrame) -> None:
+        purchases = transactions.traceable(transactions.raw_purchases(rows))
+        buyers = activity.spell_fragments(purchases, self._gap_days)
+        if batch_id == 0:
+            spells = activity.join_spells(F.col("fragments"), self._gap_days)
+            self.take_whole(batch_id, buyers.select("id_pessoa", spells.alias("spells")))
+        elif rows.count() < self.n_rows_before(batch_id):
+            super().take(batch_id, self._merged(buyers, self.before(batch_id, rows), "left"))
+        else:
+            self.take_whole(batch_id, self._merged(buyers, self.before(batch_id), "full"))
+
+
 def activity_spells(
     raw: DataFrame, out_dir: str, gap_days: int = activity.SPELL_GAP_DAYS, every: str | None = None
 ) -> LiveTable:
@@ -122,23 +150,11 @@ def activity_spells(
     A buyer's spells are stored in one row, so writing it also removes the spells that were joined.
     They lie more than ``gap_days`` apart, so the calendar bounds their number.
     """
-    table = KeyedRows(raw.sparkSession, f"{out_dir}/table", "id_pessoa")
-
-    def spells_of(buyers: DataFrame) -> DataFrame:
-        return buyers.select("id_pessoa", F.inline("spells"))
-
-    def prepare(batch: DataFrame, batch_id: int) -> DataFrame:
-        purchases = transactions.traceable(transactions.raw_purchases(batch))
-        fragments = activity.spell_fragments(purchases, gap_days)
-        if batch_id > 0:
-            fragments = checkpoint(fragments)
-            stored = table.before(batch_id, fragments)
-            fragments = fragments.unionByName(spells_of(stored))
-        spells = activity.join_spells(fragments, gap_days)
-        return spells.groupBy("id_pessoa").agg(F.collect_list(F.struct(*spells.columns[1:])).alias("spells"))
-
-    query = start(raw, table, f"{out_dir}/progress", prepare=prepare, every=every)
-    return LiveTable([query], lambda: spells_of(table.read()))
+    table = _Spells(raw.sparkSession, f"{out_dir}/table", gap_days)
+    # A batch comes with all columns of its stream, whether or not they are used.
+    used = raw.select("id_pessoa", "data_transacao", "valor_transacao")
+    query = start(used, table, f"{out_dir}/progress", every=every)
+    return LiveTable([query], lambda: table.read().select("id_pessoa", F.inline("spells")))
 
 
 def quality_monitor(

@@ -73,13 +73,26 @@ class KeyedRows(Sink):
             rows = self._newest(rows.withColumn(_BATCH, F.lit(batch_id)).unionByName(stored))
         self._batches.part(batch_id).replace(rows, notes={"whole_table": compacting or not live})
 
-    def before(self, batch_id: int, keys: DataFrame) -> DataFrame:
-        """The rows that the given keys had before a batch other than the first."""
-        rows = self._batches.read(self._live_batches(batch_id - 1))
-        return self._newest(rows_for(rows, keys, self._key, BATCH_BROADCAST_BYTES))
+    def take_whole(self, batch_id: int, rows: DataFrame) -> None:
+        """Take a batch whose rows are the whole table, with each key once."""
+        self._batches.part(batch_id).replace(rows, notes={"whole_table": True, "unique_keys": True})
+
+    def n_rows_before(self, batch_id: int) -> int:
+        """How many rows, outdated ones included, a batch other than the first has to look through."""
+        return self._batches.read(self._live_batches(batch_id - 1)).count()
+
+    def _after(self, batch_id: int, keys: DataFrame | None = None) -> DataFrame:
+        rows = self._batches.read(self._live_batches(batch_id))
+        if keys is not None:
+            rows = rows_for(rows, keys, self._key, BATCH_BROADCAST_BYTES)
+        return rows.drop(_BATCH) if self._batches.part(batch_id).notes().get("unique_keys") else self._newest(rows)
+
+    def before(self, batch_id: int, keys: DataFrame | None = None) -> DataFrame:
+        """The rows that the given keys, or else all keys, had before a batch other than the first."""
+        return self._after(batch_id - 1, keys)
 
     def read(self) -> DataFrame:
-        return self._newest(self._batches.read(self._live_batches(self._last_batch())))
+        return self._after(self._last_batch())
 
 
 class RunningTotals(Sink):

@@ -2,6 +2,7 @@
 
 import json
 import random
+from datetime import date, timedelta
 from pathlib import Path
 from unittest import mock
 
@@ -239,3 +240,37 @@ def test_many_keys_are_not_broadcast_to_the_stored_table(spark, tmp_path):
     asked_for = table.before(1, spark.range(1, 100_000))
     assert_same_rows(asked_for, [(1, -1), (2, -2)])
     assert "BroadcastExchange" not in plan_of(asked_for)
+
+
+def test_a_batch_as_large_as_the_stored_spells_is_merged_in_one_pass(spark, tmp_path):
+    def deliver(day: str, n_buyers: int):
+        deliver_sales(tmp_path / "inbox", day, n_buyers)
+        raw = watch_parquet(spark, str(tmp_path / "inbox"), ledger.SCHEMA)
+        return ledger.activity_spells(raw, str(tmp_path / "out")).wait()
+
+    deliver("2024-01-01", 3)
+    with recorded_plans() as plans:
+        spells = deliver("2024-03-01", 4)
+    assert len(plans) == 1
+    assert "Exchange" not in plan_of(spells)
+    assert_same_rows(spells.select("id_pessoa", "n_purchases"), [(0, 2), (1, 2), (2, 2), (3, 1)])
+
+
+def test_small_and_large_batches_join_spells_and_keep_the_other_buyers(spark, tmp_path):
+    def day(n: int) -> date:
+        return date(2024, 1, 1) + timedelta(n)
+
+    def deliver(*sales: tuple[int | None, int]):
+        # Made-up sales, each given as its buyer and the number of its day.
+        rows = [(buyer, str(day(n)), "vale", "10.00", "1", day(400)) for buyer, n in sales]
+        small_table(spark, rows, ledger.SCHEMA).write.mode("append").parquet(str(tmp_path / "inbox"))
+        raw = watch_parquet(spark, str(tmp_path / "inbox"), ledger.SCHEMA)
+        return ledger.activity_spells(raw, str(tmp_path / "out")).wait()
+
+    deliver((1, 0), (1, 120), (2, 0), (2, 120), (3, 0))
+    deliver((1, 60))
+    spells = deliver((2, 60), (1, 10), (1, 180), (2, 181), (4, 5), (None, 5))
+    expected = [(1, 0, 180, 5), (2, 0, 120, 3), (2, 181, 181, 1), (3, 0, 0, 1), (4, 5, 5, 1)]
+    assert_same_rows(spells, [(buyer, day(first), day(last), n, 10 * n) for buyer, first, last, n in expected])
+    written = [spark.read.parquet(f"{tmp_path}/out/table/batch_id={n}").count() for n in range(3)]
+    assert written == [3, 1, 4]
