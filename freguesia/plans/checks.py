Find repeated transactions in one shuffle

Symptom: duplicate_transactions wrote and read 295 MB of shuffle for 0.04 GB of input.
Evidence: counting distinct delivery days shuffled 3.95 million rows twice, 146 MB and 150 MB, to return 56,999.
Fix: shuffle and sort once by the transaction's values, drop the single rows and count deliveries on the rest. A count per hash bucket comes first, so a transaction with very many copies reaches the sort as one row per delivery.
Effect: at 1 GB of input CPU 536 -> 475 s, shuffle 3.26 -> 1.49 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.85 GB, longest task 21 -> 12 s, peak JVM execution memory of a task 604 -> 268 MB; at 6 GB of input CPU 2830 -> 1440 s, shuffle 21.55 -> 8.86 GB, spill 10.44 -> 0.00 GB, read 2.54 -> 5.07 GB, longest task 40 -> 14 s, peak JVM execution memory of a task 772 -> 201 MB; with hot keys, at 1 GB of input CPU 462 -> 446 s, shuffle 3.24 -> 1.48 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.82 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 638 -> 268 MB.

@@ -6,16 +6,16 @@ from decimal import Decimal
 from functools import partial, reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from freguesia.functions.coercion import to_money
 from freguesia.functions.measures import MONEY_TOTAL, sum_counts, sum_money
 from freguesia.functions.rfv import AS_OF
 from freguesia.operators import quality
-from freguesia.operators.cleaning import clean_columns
+from freguesia.operators.cleaning import clean_columns, compute_once
 from freguesia.operators.keys import repeated_keys
-from freguesia.operators.lookup import count_by, join_null_safe
+from freguesia.operators.lookup import count_by, hot_keys, join_null_safe
 from freguesia.plans import customers as register
 from freguesia.plans import transactions as ledger
 
@@ -26,6 +26,9 @@ AMOUNT_BOUNDS, TIER_BOUNDS = (Decimal("0.01"), Decimal("10000.00")), (1, 5)
 RFV_CUBE, VOLUME_PIVOT = "rfv_cube", "customer_volume_pivot"
 GOLD_KEYS = {RFV_CUBE: ("id_pessoa", "produto"), VOLUME_PIVOT: ("id_pessoa",)}
 
+# Transactions are counted in hash buckets to spot those with too many copies for one task to sort.
+N_BUCKETS, MAX_BUCKET_ROWS = 20_000, 100_000
+
 
 def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The raw profile of every column but the delivery day, for tables given by name."""
@@ -74,17 +77,34 @@ def repeated_customer_ids(typed_snapshots: DataFrame) -> DataFrame:
     )
 
 
+def _collapse_hot_rows(rows: DataFrame) -> DataFrame:
+    """Each transaction with ``n_rows`` 1, except that those of overfull buckets are counted per delivery."""
+    columns = (*ledger.SOURCE_COLUMNS, "ingest_date")
+    bucketed = compute_once(rows, {"bucket": F.pmod(F.xxhash64(*ledger.SOURCE_COLUMNS), F.lit(N_BUCKETS))})
+    is_hot = F.col("bucket").isin(hot_keys(bucketed, "bucket", MAX_BUCKET_ROWS))
+    ordinary = bucketed.where(~is_hot).select(*columns, F.lit(1).alias("n_rows"))
+    return ordinary.unionByName(count_by(bucketed.where(is_hot), *columns))
+
+
 def repeated_transactions(cleaned_ledger: DataFrame) -> DataFrame:
-    """Rows delivered more than once, and the value that their copies add to the scores."""
+    """Rows delivered more than once, and the value that their copies add to the scores.
+
+    One shuffle and one sort bring the copies together; a distinct count would shuffle every row twice.
+    """
     amount = F.greatest(to_money("valor_transacao"), F.lit(0))
+    in_time = Window.partitionBy(*ledger.SOURCE_COLUMNS).orderBy("ingest_date")
+    copies = in_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
-        cleaned_ledger.groupBy(*ledger.SOURCE_COLUMNS)
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.count_distinct("ingest_date").alias("n_deliveries"),
-            F.min("ingest_date").alias("first_ingest_date"),
-        )
+        _collapse_hot_rows(cleaned_ledger)
+        .withColumn("n_rows", F.sum("n_rows").over(copies))
         .where(F.col("n_rows") > 1)
+        .withColumns({
+            "n_deliveries": F.size(F.collect_set("ingest_date").over(copies)).cast("bigint"),
+            "first_ingest_date": F.min("ingest_date").over(copies),
+            "copy_no": F.row_number().over(in_time),
+        })
+        .where(F.col("copy_no") == 1)
+        .drop("ingest_date", "copy_no")
         .withColumn("excess_value", ((F.col("n_rows") - 1) * amount).cast(MONEY_TOTAL))
     )
 

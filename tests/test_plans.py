@@ -42,6 +42,11 @@ def test_each_side_of_the_join_by_id_is_shuffled_once(wide, small, name):
     assert plan_of(jobs()[name](wide, small)).count("Exchange hashpartitioning") == 2
 
 
+def test_duplicate_transactions_take_one_shuffle_one_sort_and_no_broadcast(wide, small):
+    plan = plan_of(jobs()["duplicate_transactions"](wide, small))
+    assert re.findall("Exchange|Sort|Aggregate", plan) == ["Sort", "Exchange"]
+
+
 @pytest.mark.parametrize(
     "name",
     [

@@ -9,7 +9,7 @@ import pytest
 
 from freguesia import runtime
 from freguesia.jobs import quality
-from freguesia.plans import campaigns, corrections, ingest_log, migration, stores
+from freguesia.plans import campaigns, checks, corrections, ingest_log, migration, stores
 from freguesia.plans.transactions import DIGITAL, VOUCHER
 from freguesia.runtime import small_table
 from tests.support import assert_same_rows, largest_task, plan_of
@@ -56,6 +56,38 @@ def test_more_refunds_are_matched_in_more_tasks(spark, monkeypatch):
     assert largest_task(matched) < 70
 
 
+def delivered(spark, *rows: tuple):
+    texts = "data_transacao string, produto string, valor_transacao string, num_loja string"
+    dated = [(*values, january(day)) for *values, day in rows]
+    return small_table(spark, dated, f"id_pessoa bigint, {texts}, ingest_date date")
+
+
+@pytest.mark.parametrize("n_buckets, most_rows", [(1000, 1000), (1000, 3), (1, 3)])
+def test_copies_are_counted_alike_in_ordinary_and_in_full_buckets(wide, monkeypatch, n_buckets, most_rows):
+    monkeypatch.setattr(checks, "N_BUCKETS", n_buckets)
+    monkeypatch.setattr(checks, "MAX_BUCKET_ROWS", most_rows)
+    sale, refund = ((1, "2024-01-01", "vale", amount, "007") for amount in ("10.50", "-5"))
+    no_id, only_id = (None, None, "vale", "2", None), (2, None, None, None, None)
+    singles = [(1, "2024-01-01", "VALE", "10.50", "007", 1), (None, "vale", None, "2", None, 1)]
+    days = {sale: (3, 1, 3, 9), refund: (2, 2), no_id: (None, 4), only_id: (None, None)}
+    rows = delivered(wide, *singles, *((*values, day) for values in days for day in days[values]))
+    expected = [
+        (*sale, 4, 3, january(1), Decimal("31.50")),
+        (*refund, 2, 1, january(2), Decimal("0.00")),
+        (*no_id, 2, 1, january(4), Decimal("2.00")),
+        (*only_id, 2, 0, None, Decimal("0.00")),
+    ]
+    assert_same_rows(checks.repeated_transactions(rows), expected)
+    assert_same_rows(checks.repeated_transactions(delivered(wide)), [])
+
+
+def test_a_transaction_with_very_many_copies_is_sorted_as_one_row_per_delivery(wide, monkeypatch):
+    monkeypatch.setattr(checks, "MAX_BUCKET_ROWS", 100)
+    rows = delivered(wide, *((n if n % 3 else None, "2024-01-01", "vale", "5", "007", 1 + n % 2) for n in range(900)))
+    collapsed = checks._collapse_hot_rows(rows).select("id_pessoa", "n_rows")
+    assert_same_rows(collapsed, [(None, 150)] * 2 + [(n, 1) for n in range(900) if n % 3])
+
+
 def test_numbered_refunds_are_held_against_their_sales(spark, tmp_path):
     sales = [(1, None, 7, 5, "99"), (1, None, 7, 5, "12,50"), (2, None, 7, 5, "20"), (3, None, 7, 5, "20")]
     refunds = {
